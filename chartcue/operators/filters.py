@@ -33,6 +33,11 @@ def is_recent(column: str, as_of: Column, days: int) -> Column:
     return F.col(column) > shift_time(as_of, timedelta(days=-days))
 
 
+def filter_present(df: DataFrame, *columns: str) -> DataFrame:
+    """Keep rows in which none of `columns` is null. Unlike `dropna`, this reaches the scan."""
+    return df.filter(reduce(operator.and_, map(F.isnotnull, columns)))
+
+
 def filter_equals(df: DataFrame, **values: str | int) -> DataFrame:
     """Keep rows in which every named column has the given value."""
     tests = (_is_listed(column, [value]) for column, value in values.items())

@@ -54,7 +54,7 @@ def division_memberships(tables: Tables, config: ReportConfig, at: Column) -> Da
     )
 
 
-def with_division(providers: DataFrame, tables: Tables, config: ReportConfig) -> DataFrame:
+def _with_division(providers: DataFrame, tables: Tables, config: ReportConfig) -> DataFrame:
     """Add each provider's division at the run time."""
     memberships = division_memberships(tables, config, run_clock(config.run_time))
     return lookup_first(
@@ -64,7 +64,14 @@ def with_division(providers: DataFrame, tables: Tables, config: ReportConfig) ->
 
 def build_divisions(tables: Tables, config: ReportConfig) -> DataFrame:
     """The rows of `provider_division`."""
-    return with_division(tables["providers"].select("provider_id"), tables, config)
+    return _with_division(tables["providers"].select("provider_id"), tables, config)
+
+
+def join_division(
+    df: DataFrame, provider: str, tables: Tables, config: ReportConfig, how: str = "inner"
+) -> DataFrame:
+    """Add the division of the provider whose id is in the column `provider`."""
+    return join_splittable(df, build_divisions(tables, config), {provider: "provider_id"}, how)
 
 
 def primary_codes(tables: Tables, config: ReportConfig) -> DataFrame:
@@ -101,7 +108,7 @@ def build_roster(tables: Tables, config: ReportConfig) -> DataFrame:
     """The rows of `provider_roster`."""
     cutoff = account_cutoff(config, single_run(config))
     current = filter_unexpired(_billable_providers(tables, config), "account_expires_at", cutoff)
-    return with_division(current.drop("account_expires_at"), tables, config)
+    return _with_division(current.drop("account_expires_at"), tables, config)
 
 
 def build_roster_periods(tables: Tables, config: ReportConfig, clock: Clock) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartcue.config import FINAL_STATUSES, SIGNED_IN_FULL, ReportConfig
-from chartcue.functions.codes import decode_code
+from chartcue.functions.codes import decode_code, is_true
 from chartcue.operators.joins import join_splittable
 from chartcue.plans.roster import providers_in_role
 from chartcue.plans.scope import codable_notes
@@ -32,6 +32,15 @@ def final_times(history: DataFrame) -> DataFrame:
     return finalizing.groupBy("note_id").agg(F.min("created_at").alias("final_at"))
 
 
+def latest_signatures(history: DataFrame, *per: str) -> DataFrame:
+    """Per note, the last written time `signed_at`, and whether a change then `signed_in_full`."""
+    latest = F.max("created_at")
+    latest_signature = F.max(F.when(is_full_signature(), F.col("created_at")))
+    return history.groupBy("note_id", *per).agg(
+        latest.alias("signed_at"), is_true(latest_signature == latest).alias("signed_in_full")
+    )
+
+
 def notes_with_final_time(tables: Tables, config: ReportConfig) -> DataFrame:
     """The codable notes with `final_at`, which is null for those that never became final."""
     finals = final_times(tables["note_history"])
