@@ -6,14 +6,14 @@ compared ignoring case and trailing spaces.
 
 import operator
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartcue.functions.text import text_in
-from chartcue.functions.times import shift_time
+from chartcue.functions.times import day_of, shift_time, to_datetime
 
 
 def _is_listed(column: str, values: Sequence[str | int]) -> Column:
@@ -33,6 +33,13 @@ def is_recent(column: str, as_of: Column, days: int) -> Column:
     return F.col(column) > shift_time(as_of, timedelta(days=-days))
 
 
+def is_on_days(column: str, days: Sequence[date]) -> Column:
+    """Whether the time falls on one of `days`, stated with bounds by which a scan can skip data."""
+    time = F.col(column)
+    start, end = F.lit(min(days)), F.lit(max(days) + timedelta(days=1))
+    return (time >= to_datetime(start)) & (time < to_datetime(end)) & day_of(time).isin(*days)
+
+
 def filter_present(df: DataFrame, *columns: str) -> DataFrame:
     """Keep rows in which none of `columns` is null. Unlike `dropna`, this reaches the scan."""
     return df.filter(reduce(operator.and_, map(F.isnotnull, columns)))

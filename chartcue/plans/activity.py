@@ -44,6 +44,12 @@ def with_window_changes(notes: DataFrame, history: DataFrame, clock: Clock) -> D
     )
 
 
+def scoped_changes(tables: Tables, config: ReportConfig, clock: Clock) -> DataFrame:
+    """The window's changes with their notes in scope. The window selects most, so it goes first."""
+    changes = with_window_changes(codable_notes(tables, config), tables["note_history"], clock)
+    return keep_in_scope(changes, tables, config, clock)
+
+
 def describe_changes(
     changes: DataFrame,
     roster: DataFrame,
@@ -88,12 +94,9 @@ def describe_changes(
 
 
 def build_activity(tables: Tables, config: ReportConfig) -> DataFrame:
-    """The rows of `note_activity`. The window is the most selective input, so it joins first."""
-    clock = single_run(config)
-    changes = with_window_changes(codable_notes(tables, config), tables["note_history"], clock)
-    return describe_changes(
-        keep_in_scope(changes, tables, config, clock), build_roster(tables, config), config
-    )
+    """The rows of `note_activity`."""
+    changes = scoped_changes(tables, config, single_run(config))
+    return describe_changes(changes, build_roster(tables, config), config)
 
 
 def latest_changes(activity: DataFrame, per: Sequence[str] = ()) -> DataFrame:

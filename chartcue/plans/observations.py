@@ -84,17 +84,20 @@ def with_service(notes: DataFrame, tables: Tables, config: ReportConfig) -> Data
 
 
 def observation_facts(
-    wanted: DataFrame, tables: Tables, config: ReportConfig, clock: Clock
+    tables: Tables, config: ReportConfig, clock: Clock, wanted: DataFrame | None = None
 ) -> DataFrame:
-    """`attested` and `service` for the notes that occur in `wanted`, per run of the clock.
+    """`attested` and `service` per note and run of the clock, both from one scan.
 
-    Both come from one scan, and observations of other notes are dropped before any aggregation.
+    Args:
+        wanted: Rows with a `note_id` and the clock's keys. Observations of other notes are dropped
+            before they meet their values.
     """
     attests, names_service = is_attestation_item(config), is_service_item(config)
     observed = live_observations(tables, attests | names_service)
     observed = filter_lookback(observed, "recorded_at", clock.first_run_time, config.lookback_days)
-    notes = wanted.select("note_id", *clock.keys).distinct()
-    observed = join_splittable(observed, notes, ["note_id"])
+    if wanted is not None:
+        notes = wanted.select("note_id", *clock.keys).distinct()
+        observed = join_splittable(observed, notes, ["note_id"])
     if clock.keys:
         observed = filter_lookback(observed, "recorded_at", clock.run_time, config.lookback_days)
 

@@ -10,19 +10,13 @@ from pyspark.sql import functions as F
 
 from chartcue.config import PINNED_RUN, ReportConfig
 from chartcue.functions.codes import is_true, yes_no_flag
-from chartcue.functions.times import day_of, day_window
-from chartcue.operators.filters import filter_between
+from chartcue.functions.times import day_of
+from chartcue.operators.filters import filter_between, is_on_days
 from chartcue.operators.ranking import sort_rows
-from chartcue.plans.activity import (
-    build_activity,
-    describe_changes,
-    latest_changes,
-    with_window_changes,
-)
+from chartcue.plans.activity import build_activity, describe_changes, latest_changes, scoped_changes
 from chartcue.plans.clock import Clock, daily_runs, single_run
 from chartcue.plans.observations import observation_facts
 from chartcue.plans.roster import build_roster_periods, roster_in_force
-from chartcue.plans.scope import codable_notes, keep_in_scope
 from chartcue.sources.schemas import NOTE_KEYS, REPORT_SCHEMA
 from chartcue.sources.tables import Tables, read_tables
 
@@ -81,19 +75,17 @@ def report_rows(observed: DataFrame, clock: Clock) -> DataFrame:
     return clock.stamp_window(flagged).select(*clock.keys, *REPORT_SCHEMA.names)
 
 
-def _report(
-    latest: DataFrame, history: DataFrame, tables: Tables, config: ReportConfig, clock: Clock
-) -> DataFrame:
+def _report(latest: DataFrame, tables: Tables, config: ReportConfig, clock: Clock) -> DataFrame:
+    history = tables["note_history"]
     changed = filter_between(history, "history_at", clock.window_start, clock.window_end)
-    facts = observation_facts(changed, tables, config, clock)
+    facts = observation_facts(tables, config, clock, wanted=changed)
     # Both sides are already partitioned by these keys.
     return report_rows(latest.join(facts, [*NOTE_KEYS, *clock.keys], "left"), clock)
 
 
 def build_report(latest: DataFrame, tables: Tables, config: ReportConfig) -> DataFrame:
     """The sorted report of one run, from the latest changes of its activity."""
-    rows = _report(latest, tables["note_history"], tables, config, single_run(config))
-    return sort_rows(rows, REPORT_ORDER)
+    return sort_rows(_report(latest, tables, config, single_run(config)), REPORT_ORDER)
 
 
 def build_daily_reports(
@@ -108,21 +100,17 @@ def build_daily_reports(
         as_delivered: Leave out history that had not been written yet when its day's run started.
     """
     clock = daily_runs(days, config)
-    first, last = day_window(F.lit(min(days)))[0], day_window(F.lit(max(days)))[1]
-    history = (
-        filter_between(tables["note_history"], "history_at", first, last)
-        .withColumn("report_date", day_of("history_at"))
-        .filter(F.col("report_date").isin(*days))
-    )
+    history = tables["note_history"].filter(is_on_days("history_at", days))
+    history = history.withColumn("report_date", day_of("history_at"))
     if as_delivered:
         history = history.filter(~is_true(F.col("created_at") > clock.run_time))
+    tables = {**tables, "note_history": history}
 
-    changes = with_window_changes(codable_notes(tables, config), history, clock)
     activity = describe_changes(
-        keep_in_scope(changes, tables, config, clock),
+        scoped_changes(tables, config, clock),
         build_roster_periods(tables, config, clock),
         config,
         keep=clock.keys,
         in_force=partial(roster_in_force, config=config, clock=clock),
     )
-    return _report(latest_changes(activity, clock.keys), history, tables, config, clock)
+    return _report(latest_changes(activity, clock.keys), tables, config, clock)

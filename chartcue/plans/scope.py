@@ -45,7 +45,7 @@ def eligible_notes(
     belongs to a visit that is open or ended inside the lookback.
     """
     tables = read_tables(spark, source, *SCOPE_TABLES)
-    return build_eligible_notes(tables, config).select(*ELIGIBLE_COLUMNS)
+    return build_eligible_notes(tables, config).drop("to_be_signed")
 
 
 def codable_notes(tables: Tables, config: ReportConfig) -> DataFrame:
@@ -97,5 +97,6 @@ def keep_in_scope(
 
 
 def build_eligible_notes(tables: Tables, config: ReportConfig) -> DataFrame:
-    """The rows of `eligible_notes`, with all columns of the note and its visit."""
-    return keep_in_scope(codable_notes(tables, config), tables, config, single_run(config))
+    """The rows of `eligible_notes`, with the flag that the finalized report tests."""
+    notes = keep_in_scope(codable_notes(tables, config), tables, config, single_run(config))
+    return notes.select(*ELIGIBLE_COLUMNS, "to_be_signed")
