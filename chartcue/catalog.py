@@ -5,7 +5,7 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from chartcue import analytics, audits, plans, streaming
+from chartcue import analytics, audits, models, plans, steps, streaming
 from chartcue.jobs import rehearsals
 
 Query = Callable[..., DataFrame]
@@ -15,7 +15,9 @@ QUERY_GROUPS: dict[str, ModuleType] = {
     "rehearsals": rehearsals,
     "analytics": analytics,
     "audits": audits,
+    "models": models,
     "streaming": streaming,
+    "steps": steps,
 }
 
 QUERIES: dict[str, Query] = {

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, time, timedelta
+from typing import Any
 
 # Occupations whose notes can be billed.
 BILLABLE_OCCUPATIONS = (
@@ -50,6 +52,7 @@ class ReportConfig:
         window: First and last instant to report, both included. By default this is the day before
             the run, from 00:00:00 to 23:59:59.
         finalized_only: Report only complete or final notes that are signed in full.
+        scheduled_at: When the daily run starts. Jobs that cover past days judge each as of then.
         lookback_days: How old a note, an ended visit or an observation may be.
         expiry_grace_days: How long after its expiry an account still counts.
         excluded_id_prefix: Marks the codes of outside referrers, who cannot sign.
@@ -60,6 +63,7 @@ class ReportConfig:
     run_time: datetime = field(default_factory=datetime.now)
     window: tuple[datetime, datetime] | None = None
     finalized_only: bool = False
+    scheduled_at: time = time(6)
     lookback_days: int = 365
     expiry_grace_days: int = 1
 
@@ -87,14 +91,31 @@ class ReportConfig:
         if self.window and self.window[0] > self.window[1]:
             raise ValueError(f"the window starts at {self.window[0]}, after its end")
 
+    @classmethod
+    def from_rules(cls, rules: Mapping[str, Any]) -> ReportConfig:
+        """A config on the local clock with a site's own rules, given as they parse from JSON."""
+        settings = {}
+        for name, value in rules.items():
+            if isinstance(value, list):
+                settings[name] = tuple(value)
+            elif isinstance(value, Mapping):
+                settings[name] = {int(code): meaning for code, meaning in value.items()}
+            else:
+                settings[name] = time.fromisoformat(value) if name == "scheduled_at" else value
+        defaults = vars(cls())
+        for name, value in settings.items():
+            if name not in defaults or type(value) is not type(defaults[name]):
+                raise ValueError(f"{name} is not a rule that takes {rules[name]!r}")
+        return cls(**settings)
+
     @property
     def report_date(self) -> date:
         """The day that a scheduled run at `run_time` reports."""
         return self.run_time.date() - timedelta(days=1)
 
     def for_report_date(self, day: date) -> ReportConfig:
-        """The scheduled run that reports `day`: same time of day, on the day after."""
-        run_time = datetime.combine(day + timedelta(days=1), self.run_time.time())
+        """The scheduled run that reports `day`, on the day after."""
+        run_time = datetime.combine(day + timedelta(days=1), self.scheduled_at)
         return replace(self, run_time=run_time, window=None)
 
 

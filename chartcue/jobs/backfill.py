@@ -37,8 +37,8 @@ def backfill_reports(
 ) -> list[date]:
     """Deliver the report of every day in a range that `destination` does not have yet.
 
-    Each day is reported as by a run on the day after, at `config`'s time of day. A day counts as
-    finished once it is published, even without rows, so a restart redoes only the rest.
+    Each day is reported as by its scheduled run on the day after. A day counts as finished once it
+    is published, even without rows, so a restart redoes only the rest.
 
     Args:
         days_per_pass: How many days share one pass over the tables, and are lost if it stops.
@@ -89,7 +89,7 @@ def recover_late_changes(
 
     The corrections are stored first, and then only the days that have any are replaced. Repeating
     the recovery finds none and leaves the reports unchanged. Days that were never delivered are
-    left to `backfill_reports`. `config` must have the time of day at which the reports were run.
+    left to `backfill_reports`.
 
     Returns:
         The report rows that this call added or removed.

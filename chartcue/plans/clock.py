@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date, datetime, time
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,8 +49,8 @@ def single_run(config: ReportConfig) -> Clock:
 
 
 def scheduled_run_time(day: Column | str, config: ReportConfig) -> Column:
-    """When the scheduled run for a day starts: on the next day, at `config`'s time of day."""
-    delay = config.run_time - datetime.combine(config.report_date, time.min)
+    """When the scheduled run that reports a day starts."""
+    delay = config.for_report_date(date.min).run_time - datetime.min
     return shift_time(day_floor(day), delay)
 
 
