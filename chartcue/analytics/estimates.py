@@ -29,8 +29,7 @@ def _estimate(sketch: Column) -> Column:
 def approx_patients_by_division(
     spark: SparkSession, source: str, config: ReportConfig = PINNED_RUN
 ) -> DataFrame:
-    """Per month, the changes made by each division's users and about how many patients and notes
-    they touched."""
+    """Per month, each division's changes and about how many patients and notes they touched."""
     tables = read_tables(spark, source, *DIVISION_TABLES, "note_history")
     changes = filter_present(tables["note_history"], "history_at")
     return (

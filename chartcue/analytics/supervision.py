@@ -44,9 +44,6 @@ def cosign_turnaround(
         F.count("wait").alias("cosigned_count"),
         F.try_divide(in_hours(F.sum("wait")), F.count("wait")).alias("mean_hours"),
     )
-    spread = exact_percentiles(waits, ["division"], "wait", {"median": 0.5, "p90": 0.9})
-    return totals.join(spread, "division", "left").select(
-        *totals.columns,
-        in_hours("median").alias("median_hours"),
-        in_hours("p90").alias("p90_hours"),
-    )
+    hours = waits.withColumn("hours", in_hours("wait"))
+    wanted = {"median_hours": 0.5, "p90_hours": 0.9}
+    return totals.join(exact_percentiles(hours, ["division"], "hours", wanted), "division", "left")

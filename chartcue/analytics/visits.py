@@ -79,18 +79,15 @@ def discharge_to_ready_lag(
         .join(ready_times, "visit_id")
         .select(
             month_of("discharged_at").alias("discharge_month"),
-            seconds_waited("discharged_at", "ready_at").alias("lag"),
+            in_hours(seconds_waited("discharged_at", "ready_at")).alias("lag"),
         )
     )
     counts = lags.groupBy("discharge_month").agg(
         F.count("*").alias("visit_count"), F.count("lag").alias("ready_count")
     )
-    spread = exact_percentiles(lags, ["discharge_month"], "lag", {"median": 0.5, "p90": 0.9})
-    return counts.join(spread, "discharge_month", "left").select(
-        *counts.columns,
-        in_hours("median").alias("median_hours"),
-        in_hours("p90").alias("p90_hours"),
-    )
+    wanted = {"median_hours": 0.5, "p90_hours": 0.9}
+    spread = exact_percentiles(lags, ["discharge_month"], "lag", wanted)
+    return counts.join(spread, "discharge_month", "left")
 
 
 def status_at_discharge(

@@ -65,8 +65,8 @@ def seconds_waited(start: Column | str, end: Column | str) -> Column:
 
 
 def in_hours(seconds: Column | str) -> Column:
-    """Seconds as hours with fractions."""
-    return _column(seconds).cast("double") / 3600
+    """Decimal seconds as the nearest double number of hours."""
+    return (_column(seconds) * 1_000_000).cast("double") / 3_600_000_000
 
 
 def time_slot(time: Column | str, width: timedelta) -> Column:

@@ -45,5 +45,6 @@ def author_habit_clusters(
         return authors.withColumn("cluster_no", F.lit(0))
 
     points = authors.withColumn("features", array_to_vector(F.array(*habits)))
-    model = KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-3, predictionCol="cluster_no")
-    return model.fit(points).transform(points).drop("features")
+    # The block solver fails when there are fewer distinct points than clusters.
+    model = KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-3, solver="row").fit(points)
+    return model.transform(points).select(*authors.columns, F.col("prediction").alias("cluster_no"))

@@ -18,6 +18,14 @@ _FORMAT = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
+_STRICT_READING = {
+    "multiLine": "true",
+    "enforceSchema": "false",
+    "mode": "FAILFAST",
+    "unescapedQuoteHandling": "RAISE_ERROR",
+    # By default this is the NUL character, which would then be lost next to a quote.
+    "charToEscapeQuoteEscaping": '"',
+}
 
 
 def write_delimited(df: DataFrame, folder: str) -> None:
@@ -29,7 +37,7 @@ def read_delimited(spark: SparkSession, folder: str, schema: StructType) -> Data
     """Read such files. A wrong header or a malformed record fails the query that meets it."""
     return (
         spark.read.schema(schema)
-        .options(**_FORMAT, multiLine="true", enforceSchema="false", mode="FAILFAST")
+        .options(**_FORMAT, **_STRICT_READING)
         # With the default marker for null, the reader would take quoted empty text for null too.
         .option("nullValue", uuid.uuid4().hex)
         .csv(folder)
