@@ -36,10 +36,15 @@ from chartcue.analytics.statuses import (
     status_intervals,
     status_transitions,
 )
-from chartcue.analytics.supervision import cosign_turnaround, resident_attestation_rates
+from chartcue.analytics.supervision import (
+    cosign_turnaround,
+    resident_attestation_rates,
+    unattested_cosignatures,
+)
 from chartcue.analytics.visits import (
     discharge_to_ready_lag,
     latest_note_per_visit,
+    reported_visit_worklist,
     status_at_discharge,
     visit_coding_readiness,
     visit_documentation_gaps,
@@ -71,11 +76,13 @@ __all__ = [
     "patient_note_index",
     "provider_monthly_output",
     "provider_reliance_rank",
+    "reported_visit_worklist",
     "resident_attestation_rates",
     "status_at_discharge",
     "status_intervals",
     "status_transitions",
     "top_note_types_by_division",
+    "unattested_cosignatures",
     "unsigned_note_aging",
     "user_work_sessions",
     "visit_coding_readiness",

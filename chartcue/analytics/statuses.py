@@ -7,7 +7,7 @@ from chartcue.config import CANCELLED_STATUS, PINNED_RUN, UNFINISHED_STATUSES, R
 from chartcue.functions.codes import is_true
 from chartcue.functions.times import seconds_between
 from chartcue.operators.joins import join_splittable
-from chartcue.operators.ranking import latest_per_key
+from chartcue.operators.ranking import keep_greatest
 from chartcue.operators.sequences import collapse_runs, with_next
 from chartcue.plans.signing import final_times, latest_signatures, status_label
 from chartcue.sources.tables import scan_table
@@ -28,7 +28,7 @@ def current_note_status(
     """Each note's most recently written status. Different statuses that tie give a row each."""
     history = scan_table(spark, source, "note_history")
     labelled = history.withColumn("status_label", status_label(config))
-    return latest_per_key(latest_signatures(labelled, "status_label"), ["note_id"], "signed_at")
+    return keep_greatest(latest_signatures(labelled, "status_label"), ["note_id"], "signed_at")
 
 
 def status_transitions(spark: SparkSession, source: str) -> DataFrame:

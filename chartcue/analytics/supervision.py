@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chartcue.config import PINNED_RUN, ReportConfig
 from chartcue.functions.times import in_hours, month_of, seconds_waited
-from chartcue.operators.joins import mark_membership
+from chartcue.operators.joins import join_anti, mark_membership
 from chartcue.operators.percentiles import exact_percentiles
 from chartcue.plans.observations import ATTESTATION_TABLES, ever_attested_notes
 from chartcue.plans.roster import DIVISION_TABLES, join_division
@@ -28,6 +28,16 @@ def resident_attestation_rates(
     )
 
 
+def unattested_cosignatures(
+    spark: SparkSession, source: str, config: ReportConfig = PINNED_RUN
+) -> DataFrame:
+    """Residents' notes that an attending co-signed without attesting, and whom to ask for it."""
+    tables = read_tables(spark, source, "providers", "note_history", *ATTESTATION_TABLES)
+    notes = resident_notes(tables, config).select("note_id", "visit_id", "author_id")
+    unattested = join_anti(notes, ever_attested_notes(tables, config), ["note_id"])
+    return unattested.join(cosignatures(tables, config), "note_id")
+
+
 def cosign_turnaround(
     spark: SparkSession, source: str, config: ReportConfig = PINNED_RUN
 ) -> DataFrame:

@@ -13,6 +13,7 @@ from chartcue.operators.percentiles import exact_percentiles
 from chartcue.operators.ranking import top_one_per_key
 from chartcue.operators.sequences import collapse_runs
 from chartcue.operators.throttling import throttle
+from chartcue.plans.activity import ACTIVITY_TABLES, build_latest_changes
 from chartcue.plans.observations import (
     ATTESTATION_TABLES,
     SERVICE_TABLES,
@@ -23,7 +24,7 @@ from chartcue.plans.roster import providers_in_role
 from chartcue.plans.scope import codable_notes, is_open_visit
 from chartcue.plans.signing import attending_signatures, notes_with_final_time
 from chartcue.sources.scratch import materialize
-from chartcue.sources.tables import read_tables, scan_table
+from chartcue.sources.tables import Tables, read_tables, scan_table
 
 
 def visit_coding_readiness(
@@ -35,6 +36,30 @@ def visit_coding_readiness(
     is not final, and while a resident's note lacks an attestation.
     """
     tables = read_tables(spark, source, "providers", "visits", "note_history", *ATTESTATION_TABLES)
+    return _readiness(tables, config)
+
+
+def reported_visit_worklist(
+    spark: SparkSession, source: str, config: ReportConfig = PINNED_RUN
+) -> DataFrame:
+    """The visits that the daily report touches, each with whether it can now be coded.
+
+    The report shows only the notes that changed. This judges their visits by all of their notes, as
+    `visit_coding_readiness` does, so coders need not open each chart to find out.
+    """
+    tables = read_tables(spark, source, *ACTIVITY_TABLES, *ATTESTATION_TABLES)
+    reported = (
+        build_latest_changes(tables, config)
+        .groupBy("visit_id", "visit_number", "mrn", "patient_name")
+        .agg(
+            F.count_distinct("note_id").alias("reported_notes"),
+            F.max("signed_at").alias("last_signed_at"),
+        )
+    )
+    return reported.join(_readiness(tables, config), "visit_id")
+
+
+def _readiness(tables: Tables, config: ReportConfig) -> DataFrame:
     attested = ever_attested_notes(tables, config).distinct().withColumn("attested", F.lit(True))
     notes = notes_with_final_time(tables, config).join(attested, "note_id", "left")
     residents = providers_in_role(tables, config.resident_role, "author_id")

@@ -2,14 +2,14 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartcue.config import PINNED_RUN, ReportConfig
 from chartcue.functions.codes import is_true
 from chartcue.functions.text import text_key
-from chartcue.functions.times import day_window, run_clock
-from chartcue.operators.filters import filter_between, is_recent
+from chartcue.functions.times import day_window, in_hours, run_clock, seconds_waited
+from chartcue.operators.filters import filter_between, filter_present, is_recent
 from chartcue.operators.joins import join_left_lookup, join_splittable, mark_membership
 from chartcue.plans.activity import ACTIVITY_TABLES, HISTORY_KEYS
 from chartcue.plans.clock import scheduled_run_time, single_run
@@ -98,6 +98,26 @@ def missed_changes(
     )
 
 
+def history_arrival_delays(
+    spark: SparkSession, source: str, config: ReportConfig = PINNED_RUN
+) -> DataFrame:
+    """How many daily runs pass before changes are written, to choose how far back to recover.
+
+    `runs_missed` is 0 for a change that its own day's run saw. `share_caught` is the share of timed
+    changes that get reported if each run is followed by a recovery of that many earlier days.
+    """
+    history = filter_present(scan_table(spark, source, "note_history"), "history_at", "created_at")
+    overdue = seconds_waited(scheduled_run_time("history_at", config), "created_at")
+    runs_missed = F.ceil(in_hours(overdue) / 24).cast("int").alias("runs_missed")
+    # One row per day of delay, so this window needs no partitioning.
+    caught = F.sum("change_count").over(Window.orderBy("runs_missed"))
+    return (
+        history.groupBy(runs_missed)
+        .agg(F.count("*").alias("change_count"))
+        .withColumn("share_caught", caught / F.sum("change_count").over(Window.partitionBy()))
+    )
+
+
 def ambiguous_lookups(
     spark: SparkSession, source: str, config: ReportConfig = PINNED_RUN
 ) -> DataFrame:

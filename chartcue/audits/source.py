@@ -6,9 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
+from chartcue.config import PINNED_RUN, ReportConfig
+from chartcue.functions.codes import decode_code, is_true
 from chartcue.functions.text import text_key
 from chartcue.operators.filters import filter_present
-from chartcue.sources.schemas import TEXT
+from chartcue.operators.joins import join_role
+from chartcue.plans.activity import HISTORY_KEYS
+from chartcue.plans.scope import VISIT_KEYS
+from chartcue.sources.schemas import NOTE_KEYS, TEXT, UNIQUE_KEYS
 from chartcue.sources.tables import read_tables
 
 # The links that the report follows, from the referring column to the one it should be found in.
@@ -61,6 +66,22 @@ def source_schema_check(spark: SparkSession, source: str) -> DataFrame:
     return reduce(DataFrame.union, profiles).select(F.inline("columns"))
 
 
+def source_key_check(spark: SparkSession, source: str) -> DataFrame:
+    """For each table that must have one row per id, its missing and repeated ids."""
+    profiles = [
+        df.groupBy(F.col(UNIQUE_KEYS[name]).alias("key"))
+        .count()
+        .select(
+            F.lit(name).alias("table_name"),
+            F.zeroifnull(F.sum("count")).alias("row_count"),
+            F.zeroifnull(F.sum(F.when(F.isnull("key"), F.col("count")))).alias("null_count"),
+            F.count_if(F.isnotnull("key") & (F.col("count") > 1)).alias("repeated_keys"),
+        )
+        for name, df in read_tables(spark, source, *UNIQUE_KEYS).items()
+    ]
+    return reduce(DataFrame.union, profiles)
+
+
 def broken_references(spark: SparkSession, source: str) -> DataFrame:
     """For each link that the report follows, the rows that point nowhere and would drop out."""
     tables = read_tables(spark, source)
@@ -90,6 +111,40 @@ def broken_references(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def key_disagreements(
+    spark: SparkSession, source: str, config: ReportConfig = PINNED_RUN
+) -> DataFrame:
+    """Rows that find their parent but disagree with it on patient, chart or archive type.
+
+    The report joins on all of these, so it drops such rows although no link is broken. A null on
+    either side disagrees.
+    """
+    tables = read_tables(spark, source, "visits", "notes", "note_history", "observations")
+    archive = F.col("archive_type")
+    recoded = decode_code(archive, config.archive_remap, archive)
+    visits = tables["visits"].withColumn("archive_type", recoded)
+    parents = {
+        "notes": (visits, (*VISIT_KEYS, "archive_type")),
+        "note_history": (tables["notes"], HISTORY_KEYS),
+        "observations": (tables["notes"], NOTE_KEYS),
+    }
+
+    def compared(child: str) -> DataFrame:
+        parent, (key, *copies) = parents[child]
+        counts = [
+            F.struct(
+                F.lit(f"{child}.{copy}").alias("copied_key"),
+                F.count("*").alias("linked_count"),
+                F.count_if(~is_true(F.col(copy) == F.col(f"parent_{copy}"))).alias("differ_count"),
+            )
+            for copy in copies
+        ]
+        linked = join_role(tables[child], parent, key, key, "parent", "inner")
+        return linked.agg(F.array(counts).alias("counts"))
+
+    return reduce(DataFrame.union, map(compared, parents)).select(F.inline("counts"))
+
+
 def spelling_variants(spark: SparkSession, source: str) -> DataFrame:
     """Values that compare as equal but are stored in several spellings, with the usual one."""
     columns = {path: path.split(".") for path in RESPELLED_COLUMNS}

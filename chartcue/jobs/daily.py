@@ -12,7 +12,8 @@ from chartcue.config import ReportConfig
 from chartcue.plans.activity import (
     build_activity,
     describe_changes,
-    latest_changes,
+    latest_of_activity,
+    reportable_history,
     with_window_changes,
 )
 from chartcue.plans.clock import single_run
@@ -56,7 +57,7 @@ def daily_run(
     given = {} if history is None else {"note_history": conform(history, "note_history")}
     tables = read_tables(spark, source, *(SOURCE_SCHEMAS.keys() - given.keys())) | given
     with stage_result(build_activity(tables, config), "note_activity") as activity:
-        report = build_report(latest_changes(activity), tables, config)
+        report = build_report(latest_of_activity(activity), tables, config)
         yield DailyResults(config.report_date, activity, report)
 
 
@@ -118,8 +119,9 @@ def report_stages(
 
         roster = stage("provider_roster", build_roster(tables, config))
         notes = stage("eligible_notes", build_eligible_notes(tables, config))
-        changes = with_window_changes(notes, tables["note_history"], single_run(config))
+        history = reportable_history(tables["note_history"], config)
+        changes = with_window_changes(notes, history, single_run(config))
         activity = stage("note_activity", describe_changes(changes, roster, config))
-        latest = stage("latest_note_status", latest_changes(activity))
+        latest = stage("latest_note_status", latest_of_activity(activity))
         stage("daily_notes_report", build_report(latest, tables, config))
         yield stages

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chartcue.config import ReportConfig
-from chartcue.plans.activity import ACTIVITY_TABLES, describe_changes, scoped_changes
-from chartcue.plans.clock import single_run
+from chartcue.plans.activity import ACTIVITY_TABLES, build_activity
 from chartcue.plans.report import daily_notes_report
 from chartcue.plans.roster import build_roster
 from chartcue.sources.clustered import write_clustered
@@ -44,7 +43,7 @@ def store_clustered_tables(
     tables = read_tables(spark, source, *ACTIVITY_TABLES)
     roster = build_roster(tables, config)
     roster = write_clustered(roster, roster_table, destination, ["provider_id"])
-    activity = describe_changes(scoped_changes(tables, config, single_run(config)), roster, config)
+    activity = build_activity(tables, config, roster)
     return roster, write_clustered(
         activity, activity_table, destination, ACTIVITY_CLUSTER_KEYS, then_by=["signed_at"]
     )

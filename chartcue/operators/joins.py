@@ -4,6 +4,7 @@ Nothing here asks for a broadcast. Spark broadcasts a side only when its size is
 `spark.sql.autoBroadcastJoinThreshold`, and shuffles it otherwise.
 """
 
+import zlib
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -26,7 +27,7 @@ def join_splittable(
     shuffle and the next step does not reuse that partitioning. So it silently gives up on the most
     common shapes: joining rows to their own aggregate, or aggregating by the join key afterwards.
     Joining on a hash of the keys as well matches the same rows, but gives the join a partitioning
-    of its own.
+    of its own. The hash is salted with the join's columns, so chained joins do not share one.
 
     An inner join can be split on either side. The other kinds can be split on the left only, so
     `right` should then have few rows per key.
@@ -44,7 +45,8 @@ def join_splittable(
 
     hidden = {theirs: f"_right_{theirs}" for theirs in pairs.values()}
     conditions = [F.col(ours) == F.col(hidden[theirs]) for ours, theirs in pairs.items()]
-    conditions.append(F.xxhash64(*pairs) == F.xxhash64(*hidden.values()))
+    salt = F.lit(zlib.crc32(repr((left.columns, right.columns, how)).encode()))
+    conditions.append(F.hash(salt, *pairs) == F.hash(salt, *hidden.values()))
     if where is not None:
         conditions.append(where)
     return left.join(right.withColumnsRenamed(hidden), conditions, how).drop(*hidden.values())

@@ -11,20 +11,20 @@ from chartcue.operators.joins import join_splittable
 from chartcue.sources.scratch import materialize
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    """The distinct rows that hold the greatest non-null `time` of their key. Ties all stay.
+def keep_greatest(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """The rows that hold the greatest non-null `column` of their key. Ties all stay.
 
-    Copies collapse first, and Spark applies a rank limit before its shuffle too, so only each
-    partition's own winners of a key meet in one task.
+    Spark applies a rank limit before its shuffle too, so only each partition's own winners of a
+    key meet in one task.
     """
-    newest_first = Window.partitionBy(*keys).orderBy(F.desc(time))
-    return (
-        df.filter(F.col(time).isNotNull())
-        .distinct()
-        .withColumn("_rank", F.rank().over(newest_first))
-        .filter(F.col("_rank") == 1)
-        .drop("_rank")
-    )
+    rank = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc(column)))
+    ranked = df.filter(F.isnotnull(column)).withColumn("_rank", rank)
+    return ranked.filter(F.col("_rank") == 1).drop("_rank")
+
+
+def latest_per_key(df: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """The distinct rows with their key's latest `time`. Copies collapse before they are ranked."""
+    return keep_greatest(df.distinct(), keys, time)
 
 
 def top_per_key(

@@ -1,6 +1,7 @@
 """The first result set: the window's changes to notes in scope."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,10 +9,11 @@ from pyspark.sql import functions as F
 from chartcue.config import PINNED_RUN, ReportConfig
 from chartcue.functions.codes import sentinel_fallback, yes_no_flag
 from chartcue.functions.text import text_equals
-from chartcue.operators.joins import join_role, join_time_window
-from chartcue.operators.ranking import latest_per_key
+from chartcue.operators.filters import filter_between, filter_equals
+from chartcue.operators.joins import group_max, join_role, join_splittable, join_time_window
+from chartcue.operators.ranking import keep_greatest, latest_per_key
 from chartcue.plans.clock import Clock, single_run
-from chartcue.plans.roster import ROSTER_TABLES, build_roster
+from chartcue.plans.roster import ROSTER_TABLES, build_roster, build_roster_periods, roster_in_force
 from chartcue.plans.scope import SCOPE_TABLES, codable_notes, keep_in_scope
 from chartcue.plans.signing import is_finalizing, status_label
 from chartcue.sources.schemas import ACTIVITY_SCHEMA, NOTE_KEYS
@@ -34,7 +36,12 @@ def latest_note_status(
     spark: SparkSession, source: str, config: ReportConfig = PINNED_RUN
 ) -> DataFrame:
     """Each note's latest change within the window, going by the signed time. Ties all stay."""
-    return latest_changes(note_activity(spark, source, config))
+    return build_latest_changes(read_tables(spark, source, *ACTIVITY_TABLES), config)
+
+
+def reportable_history(history: DataFrame, config: ReportConfig) -> DataFrame:
+    """The changes that count under the report's rule: all of them, or only finalizing ones."""
+    return history.filter(is_finalizing()) if config.finalized_only else history
 
 
 def with_window_changes(notes: DataFrame, history: DataFrame, clock: Clock) -> DataFrame:
@@ -44,10 +51,18 @@ def with_window_changes(notes: DataFrame, history: DataFrame, clock: Clock) -> D
     )
 
 
-def scoped_changes(tables: Tables, config: ReportConfig, clock: Clock) -> DataFrame:
-    """The window's changes with their notes in scope. The window selects most, so it goes first."""
-    changes = with_window_changes(codable_notes(tables, config), tables["note_history"], clock)
-    return keep_in_scope(changes, tables, config, clock)
+def last_window_changes(history: DataFrame, config: ReportConfig, clock: Clock) -> DataFrame:
+    """Only the last written of each note's changes in the window, with the columns reports use.
+
+    A note joins the log on all of `HISTORY_KEYS`, and every later rule keeps or drops its changes
+    together. So its latest changes can be picked here, from narrow rows and before any join.
+    """
+    keys = [*HISTORY_KEYS, *clock.keys]
+    in_window = filter_between(history, "history_at", clock.window_start, clock.window_end)
+    per_editor = group_max(
+        reportable_history(in_window, config), [*keys, "user_id", "status_code"], "created_at"
+    )
+    return keep_greatest(per_editor, keys, "created_at")
 
 
 def describe_changes(
@@ -57,7 +72,7 @@ def describe_changes(
     keep: Sequence[str] = (),
     in_force: Callable[[str], Column] = lambda role: F.lit(True),
 ) -> DataFrame:
-    """Turn changes, joined to their notes in scope, into activity rows.
+    """Turn reportable changes, joined to their notes in scope, into activity rows.
 
     The attending of a change is the user who made it, if that user is an attending. Otherwise the
     author's code and name stand in, but the division stays null.
@@ -68,7 +83,7 @@ def describe_changes(
     """
     label = status_label(config)
     if config.finalized_only:
-        changes = changes.filter((F.col("to_be_signed") == 0) & is_finalizing())
+        changes = filter_equals(changes, to_be_signed=0)
         label = F.lit(config.finalized_label)
 
     authored = join_role(
@@ -93,12 +108,38 @@ def describe_changes(
     return attended.withColumns(described).select(*ACTIVITY_SCHEMA.names, *keep)
 
 
-def build_activity(tables: Tables, config: ReportConfig) -> DataFrame:
-    """The rows of `note_activity`."""
-    changes = scoped_changes(tables, config, single_run(config))
-    return describe_changes(changes, build_roster(tables, config), config)
+def build_activity(
+    tables: Tables, config: ReportConfig, roster: DataFrame | None = None
+) -> DataFrame:
+    """The rows of `note_activity`, from a `roster` that is at hand or from a new one.
 
+    The window selects most, so it joins first, and only the day's notes go on to meet their visits.
+    """
+    clock = single_run(config)
+    history = reportable_history(tables["note_history"], config)
+    changes = with_window_changes(codable_notes(tables, config), history, clock)
+    roster = build_roster(tables, config) if roster is None else roster
+    return describe_changes(keep_in_scope(changes, tables, config, clock), roster, config)
+
+
+def latest_of_activity(activity: DataFrame) -> DataFrame:
+    """The rows of `latest_note_status`, from an activity that is computed anyway."""
+    return latest_per_key(activity, NOTE_KEYS, "signed_at")
 
-def latest_changes(activity: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """The distinct activity rows with their note's greatest signed time, within `per`."""
-    return latest_per_key(activity, [*NOTE_KEYS, *per], "signed_at")
+
+def build_latest_changes(
+    tables: Tables, config: ReportConfig, clock: Clock | None = None
+) -> DataFrame:
+    """The rows of `latest_note_status` for each run of the clock, without the whole activity."""
+    clock = clock or single_run(config)
+    latest = last_window_changes(tables["note_history"], config, clock)
+    changes = join_splittable(latest, codable_notes(tables, config), HISTORY_KEYS)
+    changes = keep_in_scope(changes, tables, config, clock)
+    if clock.keys:
+        rosters = build_roster_periods(tables, config, clock)
+        in_force = partial(roster_in_force, config=config, clock=clock)
+        described = describe_changes(changes, rosters, config, clock.keys, in_force)
+    else:
+        described = describe_changes(changes, build_roster(tables, config), config)
+    # Only ties are left of each note, so one shuffle can serve both this and the next join.
+    return described.repartition(*NOTE_KEYS, *clock.keys).distinct()

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +12,9 @@ from chartcue.functions.codes import is_true, yes_no_flag
 from chartcue.functions.times import day_of
 from chartcue.operators.filters import filter_between, is_on_days
 from chartcue.operators.ranking import sort_rows
-from chartcue.plans.activity import build_activity, describe_changes, latest_changes, scoped_changes
+from chartcue.plans.activity import build_latest_changes
 from chartcue.plans.clock import Clock, daily_runs, single_run
 from chartcue.plans.observations import observation_facts
-from chartcue.plans.roster import build_roster_periods, roster_in_force
 from chartcue.sources.schemas import NOTE_KEYS, REPORT_SCHEMA
 from chartcue.sources.tables import Tables, read_tables
 
@@ -36,7 +34,7 @@ def daily_notes_report(
     with the note activity, on the local clock.
     """
     tables = read_tables(spark, source)
-    return build_report(latest_changes(build_activity(tables, config)), tables, config)
+    return build_report(build_latest_changes(tables, config), tables, config)
 
 
 def report_for_window(
@@ -105,12 +103,4 @@ def build_daily_reports(
     if as_delivered:
         history = history.filter(~is_true(F.col("created_at") > clock.run_time))
     tables = {**tables, "note_history": history}
-
-    activity = describe_changes(
-        scoped_changes(tables, config, clock),
-        build_roster_periods(tables, config, clock),
-        config,
-        keep=clock.keys,
-        in_force=partial(roster_in_force, config=config, clock=clock),
-    )
-    return _report(latest_changes(activity, clock.keys), tables, config, clock)
+    return _report(build_latest_changes(tables, config, clock), tables, config, clock)

@@ -9,6 +9,8 @@ SESSION_SETTINGS = {
     # Joins rely on adaptive execution to split hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # One report compiles more classes than the default of 100, which later days could reuse.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -95,6 +95,17 @@ SOURCE_SCHEMAS = {
     ),
 }
 
+# The tables that have one row per id. Every job relies on that; `source_key_check` verifies it.
+UNIQUE_KEYS = {
+    "providers": "provider_id",
+    "signature_groups": "group_id",
+    "visits": "visit_id",
+    "notes": "note_id",
+    "note_templates": "template_id",
+    "review_categories": "category_id",
+    "observation_items": "item_id",
+}
+
 _NOTE_CHANGE = schema_of(
     note_id=ID,
     visit_number=TEXT,

@@ -9,7 +9,12 @@ from chartcue.functions.times import day_of, day_window
 from chartcue.operators.filters import filter_present
 from chartcue.operators.joins import join_splittable
 from chartcue.operators.ranking import latest_per_key
-from chartcue.plans.activity import HISTORY_KEYS, describe_changes, with_window_changes
+from chartcue.plans.activity import (
+    HISTORY_KEYS,
+    describe_changes,
+    last_window_changes,
+    reportable_history,
+)
 from chartcue.plans.clock import single_run
 from chartcue.plans.observations import observation_facts
 from chartcue.plans.report import report_rows
@@ -37,7 +42,8 @@ def stream_note_activity(
     tables = read_tables(spark, source, *ROSTER_TABLES, *SCOPE_TABLES)
     roster = materialize(build_roster(tables, config))
     notes = materialize(build_eligible_notes(tables, config))
-    changes = filter_present(change_stream(spark, source, pace), "history_at")
+    timed = filter_present(change_stream(spark, source, pace), "history_at")
+    changes = reportable_history(timed, config)
     activity = describe_changes(
         join_splittable(changes, notes, HISTORY_KEYS), roster, config, keep=["history_at"]
     )
@@ -71,13 +77,14 @@ def stream_daily_report(
 
     def update(changes: DataFrame, batch_id: int) -> None:
         activity = describe_changes(
-            with_window_changes(notes, changes, own_day),
+            join_splittable(last_window_changes(changes, config, own_day), notes, HISTORY_KEYS),
             roster,
             config,
             keep=["report_date", "attested", "service"],
         )
         stored = reports.read(matching=changes.select(*keys), before=batch_id)
-        candidates = report_rows(activity, own_day).unionByName(stored)
+        # Only ties are left of each note and day, so they need no combining before the shuffle.
+        candidates = report_rows(activity, own_day).unionByName(stored).repartition(*keys)
         reports.upsert(latest_per_key(candidates, keys, "signed_at"), batch_id)
 
     dated = change_stream(spark, source, pace).withColumn("report_date", day_of("history_at"))

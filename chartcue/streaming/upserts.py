@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from chartcue.operators.joins import join_semi
+from chartcue.operators.ranking import keep_greatest
 from chartcue.sources.published import PublishedTable
 from chartcue.sources.schemas import COUNT, schema_of
 
@@ -58,6 +58,5 @@ class UpsertTable:
         if matching is not None:
             rows = join_semi(rows, matching, matching.columns)
         if len(batch_ids) > 1:
-            age = F.rank().over(Window.partitionBy(*self._keys).orderBy(F.desc("batch")))
-            rows = rows.withColumn("_age", age).filter(F.col("_age") == 1)
-        return rows.drop("batch", "_age")
+            rows = keep_greatest(rows, self._keys, "batch")
+        return rows.drop("batch")

@@ -53,6 +53,13 @@ class TestSourceTables:
                 expected.append((table, column, len(rows), values.count(None), blanks))
         assert_same_rows(audits.source_schema_check(spark, tangled).collect(), expected)
 
+    def test_missing_and_repeated_ids_are_counted(self, spark, tmp_path):
+        hospital = Hospital()
+        for note_id in (1, 1, 1, 2, None, None):
+            hospital.add("notes", note_id=note_id)
+        found = audits.source_key_check(spark, hospital.write(tmp_path)).filter("row_count > 0")
+        assert_same_rows(found.collect(), [("notes", 6, 2, 1)])
+
 
 class TestScratch:
     @pytest.fixture

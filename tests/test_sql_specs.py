@@ -8,7 +8,13 @@ from tests.support.compare import assert_matches_spec, final_plan
 
 STATED = [name for name in QUERIES if has_sql_spec(name)]
 UNSCALABLE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
-ROWS_WITHOUT_DATA = {"source_schema_check": 66, "broken_references": 12, "report_stage_counts": 5}
+ROWS_WITHOUT_DATA = {
+    "broken_references": 12,
+    "key_disagreements": 7,
+    "report_stage_counts": 5,
+    "source_key_check": 7,
+    "source_schema_check": 66,
+}
 
 
 @pytest.mark.parametrize("name", STATED)
