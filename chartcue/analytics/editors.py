@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from chartcue.config import PINNED_RUN, ReportConfig
 from chartcue.functions.codes import is_true
-from chartcue.functions.times import time_slot
 from chartcue.operators.filters import filter_present
-from chartcue.operators.joins import join_back_max, join_left_lookup, join_role, join_splittable
-from chartcue.operators.sequences import label_sessions, slot_spans
+from chartcue.operators.joins import join_back_max, join_left_lookup, join_role
+from chartcue.operators.sequences import aggregate_sessions
 from chartcue.operators.spans import close_encounters, count_in_span
 from chartcue.plans.roster import primary_codes
 from chartcue.plans.signing import is_full_signature
@@ -59,20 +58,14 @@ def user_work_sessions(
 ) -> DataFrame:
     """Each user's sittings: changes that follow one another with pauses of at most `gap`."""
     history = filter_present(scan_table(spark, source, "note_history"), "user_id", "history_at")
-    spans = slot_spans(history, ["user_id"], "history_at", gap)
-    sessions = label_sessions(spans, ["user_id"], gap).select("user_id", "slot", "session_no")
-    changes = history.distinct().withColumn("slot", time_slot("history_at", gap))
-    return (
-        join_splittable(changes, sessions, ["user_id", "slot"])
-        .groupBy("user_id", "session_no")
-        .agg(
-            F.min("history_at").alias("started_at"),
-            F.max("history_at").alias("ended_at"),
-            F.count("*").alias("change_count"),
-            F.count_distinct("note_id").alias("note_count"),
-            F.count_if(is_full_signature()).alias("signature_count"),
-        )
-        .drop("session_no")
+    return aggregate_sessions(
+        history,
+        ["user_id"],
+        "history_at",
+        gap,
+        F.count("*").alias("change_count"),
+        F.count_distinct("note_id").alias("note_count"),
+        F.count_if(is_full_signature()).alias("signature_count"),
     )
 
 

@@ -16,10 +16,10 @@ CHANGE_ORDER = ("created_at", "history_at", "status_code")
 
 
 def _status_changes(spark: SparkSession, source: str) -> DataFrame:
-    """The log without unwritten rows, and with rows that differ only in other columns as one."""
+    """The written rows of the log. Those that are equal in these columns are one change."""
     history = scan_table(spark, source, "note_history")
     written = history.filter(F.col("created_at").isNotNull())
-    return written.select("note_id", *CHANGE_ORDER).distinct()
+    return written.select("note_id", *CHANGE_ORDER)
 
 
 def current_note_status(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chartcue.config import PINNED_RUN, ReportConfig
 from chartcue.functions.text import nonblank_text_key
 from chartcue.functions.times import day_of, in_hours, month_of, seconds_waited
+from chartcue.operators.filters import filter_present
 from chartcue.operators.joins import join_splittable, mark_membership
 from chartcue.operators.percentiles import exact_percentiles
 from chartcue.operators.ranking import top_one_per_key
@@ -164,11 +165,10 @@ def visit_service_episodes(
 ) -> DataFrame:
     """Each visit's runs of consecutive notes from one service, which show its handovers."""
     tables = read_tables(spark, source, *SERVICE_TABLES)
-    notes = (
-        with_service(codable_notes(tables, config), tables, config)
-        .select("visit_id", "authored_at", "note_id", nonblank_text_key("service").alias("service"))
-        .filter(F.col("service").isNotNull())
+    served = with_service(codable_notes(tables, config), tables, config).select(
+        "visit_id", "authored_at", "note_id", nonblank_text_key("service").alias("service")
     )
+    notes = materialize(filter_present(served, *served.columns))
     return collapse_runs(notes, ["visit_id"], ["authored_at", "note_id"], "service").select(
         "visit_id",
         F.col("run_no").cast("int").alias("episode_no"),

@@ -52,7 +52,7 @@ class ReportConfig:
         window: First and last instant to report, both included. By default this is the day before
             the run, from 00:00:00 to 23:59:59.
         finalized_only: Report only complete or final notes that are signed in full.
-        scheduled_at: When the daily run starts. Jobs that cover past days judge each as of then.
+        scheduled_at: When the daily run starts. Jobs that cover past days take each as of then.
         lookback_days: How old a note, an ended visit or an observation may be.
         expiry_grace_days: How long after its expiry an account still counts.
         excluded_id_prefix: Marks the codes of outside referrers, who cannot sign.

@@ -56,4 +56,5 @@ def predict_by_best_rule(
         .agg(most_reliable.alias("prediction"))
     )
     fallback = examples.groupBy(label).count().select(_commonest(label)).scalar()
-    return cases.join(best, key, "left").withColumn("prediction", F.coalesce("prediction", fallback))
+    predicted = cases.join(best, key, "left")
+    return predicted.withColumn("prediction", F.coalesce("prediction", fallback))

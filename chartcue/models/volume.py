@@ -52,11 +52,9 @@ def note_volume_forecast(
 
     # One row per division, and there are no more divisions than signature groups.
     hospital = Window.partitionBy("day_no")
-    on_weekday = F.col("by_weekday")[F.col("day_no") % 7]
-    usual_share = (F.sum(on_weekday).over(hospital) + 1) / (F.sum("rhythm_notes").over(hospital) + 7)
-    share = (on_weekday + usual_share * _RHYTHM_PRIOR_NOTES) / (
-        F.col("rhythm_notes") + _RHYTHM_PRIOR_NOTES
-    )
+    on_weekday, on_all_days = F.col("by_weekday")[F.col("day_no") % 7], F.col("rhythm_notes")
+    usual_share = (F.sum(on_weekday).over(hospital) + 1) / (F.sum(on_all_days).over(hospital) + 7)
+    share = (on_weekday + usual_share * _RHYTHM_PRIOR_NOTES) / (on_all_days + _RHYTHM_PRIOR_NOTES)
     return ahead.select(
         "division",
         F.date_add(F.lit(start), "day_no").alias("forecast_date"),

@@ -1,9 +1,8 @@
 """Operators over each key's rows in time order: next rows, runs of one value, and sessions.
 
-A window partitioned by key alone would sort all rows of a hot key in one task. These operators cut
-each key's timeline into slots, do the row-level work per slot, and then stitch the slots together
-from a summary of each. What one task sees of a key is then limited by the length of the calendar,
-not by the number of rows.
+An ordinary key is sorted whole, in a single shuffle. A hot key's timeline is cut into slots: the
+row-level work is done per slot, and the slots are then stitched together from a summary of each.
+What one task sees of such a key is limited by the length of the calendar, not by its rows.
 
 Keys and times must not be null.
 """
@@ -16,7 +15,8 @@ from pyspark.sql import functions as F
 
 from chartcue.functions.codes import is_true
 from chartcue.functions.times import shift_time, time_slot
-from chartcue.operators.filters import filter_present
+from chartcue.operators.hot_keys import route_by_key_size
+from chartcue.operators.joins import join_splittable
 
 SLOT_WIDTH = timedelta(hours=1)
 
@@ -24,83 +24,125 @@ SLOT_WIDTH = timedelta(hours=1)
 def with_next(
     df: DataFrame, keys: Sequence[str], order_by: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
-    """Add the struct `next` with `columns` of the key's next row, or null on its last row.
+    """The distinct rows with the struct `next`: `columns` of the key's next row, or null.
 
-    `order_by` starts with the time and must have no ties within a key.
+    `order_by` starts with the time and must tell a key's distinct rows apart.
     """
-    in_slot = Window.partitionBy(*keys, time_slot(order_by[0], SLOT_WIDTH)).orderBy(*order_by)
     following = F.lead(F.struct(*columns))
-    local = df.withColumns(
-        {"next": following.over(in_slot), "_opens_slot": F.row_number().over(in_slot) == 1}
-    )
-    closes_slot = F.col("next").isNull()
-    stitched = (
-        local.filter(F.col("_opens_slot") | closes_slot)
-        .withColumn("_next", following.over(Window.partitionBy(*keys).orderBy(*order_by)))
-        .filter(closes_slot)
-        .select(*df.columns, F.col("_next").alias("next"))
-    )
-    return local.filter(~closes_slot).select(*df.columns, "next").unionByName(stitched)
+    in_key = Window.partitionBy(*keys).orderBy(*order_by)
+    in_slot = Window.partitionBy(*keys, time_slot(order_by[0], SLOT_WIDTH)).orderBy(*order_by)
+
+    def whole(rows: DataFrame) -> DataFrame:
+        return rows.distinct().withColumn("next", following.over(in_key))
+
+    def sliced(rows: DataFrame) -> DataFrame:
+        local = rows.distinct().withColumns(
+            {"_next": following.over(in_slot), "_opens_slot": F.row_number().over(in_slot) == 1}
+        )
+        closes_slot = F.isnull("_next")
+        inner = local.filter(~closes_slot).withColumn("next", F.col("_next"))
+        stitched = (
+            local.filter(F.col("_opens_slot") | closes_slot)
+            .withColumn("next", following.over(in_key))
+            .filter(closes_slot)
+        )
+        return inner.unionByName(stitched).drop("_next", "_opens_slot")
+
+    return route_by_key_size(df, keys, whole, sliced)
 
 
 def collapse_runs(
     df: DataFrame, keys: Sequence[str], order_by: Sequence[str], value: str
 ) -> DataFrame:
-    """One row per run of a key's consecutive rows with the same `value`, nulls being equal.
+    """One row per run of a key's consecutive distinct rows with the same `value`, nulls equal.
 
-    `order_by` starts with the time and must have no ties within a key.
+    `order_by` starts with the time and must tell a key's distinct rows apart.
 
     Returns:
         The keys, `run_no` from 1, the value, `first_at`, `last_at`, `row_count`, and `next_at`,
         which is when the next run starts.
     """
-    time = order_by[0]
-    slot_keys = [*keys, "_slot"]
-
-    # A piece is the part of a run that lies in one slot.
-    in_slot = Window.partitionBy(*slot_keys).orderBy(*order_by)
-    same_as_before = F.struct(value).eqNullSafe(F.lag(F.struct(value)).over(in_slot))
-    pieces = (
-        filter_present(df, *keys, time)
-        .withColumn("_slot", time_slot(time, SLOT_WIDTH))
-        .withColumn("_opens_piece", ~same_as_before)
-        .withColumn("_piece", F.count_if("_opens_piece").over(in_slot))
-        .groupBy(*slot_keys, "_piece", value)
+
+    def whole(rows: DataFrame) -> DataFrame:
+        return _runs(rows.distinct(), keys, order_by, value)
+
+    def sliced(rows: DataFrame) -> DataFrame:
+        slotted = rows.distinct().withColumn("_slot", time_slot(order_by[0], SLOT_WIDTH))
+        return _stitch_runs(_runs(slotted, [*keys, "_slot"], order_by, value), keys, value)
+
+    return route_by_key_size(df, keys, whole, sliced)
+
+
+def _runs(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], value: str) -> DataFrame:
+    time, group = order_by[0], Window.partitionBy(*keys)
+    in_order = group.orderBy(*order_by)
+    # Inside a struct, a null value differs from there being no row before.
+    same_as_before = F.struct(value).eqNullSafe(F.lag(F.struct(value)).over(in_order))
+    return (
+        rows.withColumn("_opens", ~same_as_before)
+        .withColumn("run_no", F.count_if("_opens").over(in_order))
+        .groupBy(*keys, "run_no", value)
         .agg(
             F.min(time).alias("first_at"),
             F.max(time).alias("last_at"),
             F.count("*").alias("row_count"),
         )
+        .withColumn("next_at", F.lead("first_at").over(group.orderBy("run_no")))
     )
 
-    summaries = pieces.groupBy(*slot_keys).agg(
-        F.max("_piece").alias("pieces"),
+
+def _stitch_runs(pieces: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Renumber runs found per `_slot` across their key, uniting those that a slot's end cut."""
+    summaries = pieces.groupBy(*keys, "_slot").agg(
+        F.max("run_no").alias("pieces"),
         F.min("first_at").alias("first_at"),
-        F.struct(F.min_by(value, "_piece").alias(value)).alias("opening"),
-        F.struct(F.max_by(value, "_piece").alias(value)).alias("closing"),
+        F.struct(F.min_by(value, "run_no").alias(value)).alias("opening"),
+        F.struct(F.max_by(value, "run_no").alias(value)).alias("closing"),
     )
     across = Window.partitionBy(*keys).orderBy("_slot")
     carries_on = F.col("opening").eqNullSafe(F.lag("closing").over(across))
     offsets = summaries.withColumn("new_runs", F.col("pieces") - carries_on.cast("int")).select(
-        *slot_keys,
+        *keys,
+        "_slot",
         (F.sum("new_runs").over(across) - F.col("pieces")).alias("_offset"),
         F.lead("first_at").over(across).alias("_next_slot_at"),
     )
-
-    next_piece_at = F.lead("first_at").over(Window.partitionBy(*slot_keys).orderBy("_piece"))
     return (
-        pieces.withColumn("_next_piece_at", next_piece_at)
-        .join(offsets, slot_keys, "left")
-        .groupBy(*keys, (F.col("_offset") + F.col("_piece")).alias("run_no"), value)
+        pieces.join(offsets, [*keys, "_slot"], "left")
+        .groupBy(*keys, (F.col("_offset") + F.col("run_no")).alias("run_no"), value)
         .agg(
             F.min("first_at").alias("first_at"),
             F.max("last_at").alias("last_at"),
             F.sum("row_count").alias("row_count"),
-            F.max_by(F.coalesce("_next_piece_at", "_next_slot_at"), "_slot").alias("next_at"),
+            F.max_by(F.coalesce("next_at", "_next_slot_at"), "_slot").alias("next_at"),
         )
     )
 
 
+def aggregate_sessions(
+    df: DataFrame, keys: Sequence[str], time: str, gap: timedelta, *aggregates: Column
+) -> DataFrame:
+    """Aggregate a key's distinct rows by session: rows with pauses of at most `gap` between them.
+
+    Returns:
+        The keys, `started_at`, `ended_at`, and the aggregates, which may be of any kind.
+    """
+
+    def summarize(labelled: DataFrame) -> DataFrame:
+        bounds = F.min(time).alias("started_at"), F.max(time).alias("ended_at")
+        return labelled.groupBy(*keys, "session_no").agg(*bounds, *aggregates).drop("session_no")
+
+    def whole(rows: DataFrame) -> DataFrame:
+        return summarize(_label_sessions(rows.distinct(), keys, gap, time, time))
+
+    def sliced(rows: DataFrame) -> DataFrame:
+        sessions = _label_sessions(slot_spans(rows, keys, time, gap), keys, gap)
+        slotted = rows.distinct().withColumn("slot", time_slot(time, gap))
+        return summarize(join_splittable(slotted, sessions, [*keys, "slot"]))
+
+    return route_by_key_size(df, keys, whole, sliced)
+
+
 def slot_spans(
     df: DataFrame, keys: Sequence[str], time: str, gap: timedelta, *aggregates: Column
 ) -> DataFrame:
@@ -114,11 +156,17 @@ def slot_spans(
     )
 
 
-def label_sessions(spans: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFrame:
+def _label_sessions(
+    spans: DataFrame,
+    keys: Sequence[str],
+    gap: timedelta,
+    start: str = "started_at",
+    end: str = "ended_at",
+) -> DataFrame:
     """Give spans that overlap or lie at most `gap` apart the same `session_no`, from 1 per key."""
-    in_order = Window.partitionBy(*keys).orderBy("started_at")
-    reach = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    carries_on = is_true(F.col("started_at") <= shift_time(reach, gap))
+    in_order = Window.partitionBy(*keys).orderBy(start)
+    reach = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    carries_on = is_true(F.col(start) <= shift_time(reach, gap))
     return (
         spans.withColumn("_opens", ~carries_on)
         .withColumn("session_no", F.count_if("_opens").over(in_order))
@@ -131,7 +179,7 @@ def merge_sessions(
 ) -> DataFrame:
     """One span per session. Merging the sessions of several inputs gives those of their union."""
     return (
-        label_sessions(spans, keys, gap)
+        _label_sessions(spans, keys, gap)
         .groupBy(*keys, "session_no")
         .agg(
             F.min("started_at").alias("started_at"),

@@ -6,11 +6,13 @@ Keys and times must not be null.
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chartcue.functions.times import shift_time, time_slot
+from chartcue.operators.hot_keys import route_by_key_size
 from chartcue.operators.joins import join_splittable
+from chartcue.sources.scratch import materialize
 
 _TICK = timedelta(microseconds=1)
 
@@ -96,6 +98,26 @@ def least_in_span(
     return parts.select(*probes.columns, F.least("_head", "_tail").alias(value))
 
 
+def _in_company(events: DataFrame, keys: Sequence[str], within: timedelta) -> DataFrame:
+    """Drop the events that have no other actor's event `within` reach, which is nearly all."""
+    in_order = Window.partitionBy(*keys).orderBy("at", "actor")
+    reversed_order = Window.partitionBy(*keys).orderBy(F.desc("at"), F.desc("actor"))
+
+    def handover(order: WindowSpec) -> Column:
+        return F.when(F.lag("actor").over(order) != F.col("actor"), F.lag("at").over(order))
+
+    met_before = F.max("_before").over(in_order) >= shift_time("at", -within)
+    met_after = F.min("_after").over(reversed_order) <= shift_time("at", within)
+    return (
+        events.withColumn("_before", handover(in_order))
+        .withColumn("_met", met_before)
+        .withColumn("_after", handover(reversed_order))
+        .withColumn("_met", F.col("_met") | met_after)
+        .filter("_met")
+        .select(*events.columns)
+    )
+
+
 def close_encounters(
     events: DataFrame, keys: Sequence[str], actor: str, time: str, within: timedelta
 ) -> DataFrame:
@@ -109,7 +131,14 @@ def close_encounters(
         The keys, the lesser and the greater actor as `actor_a` and `actor_b`, `pair_count`, and
         `first_at`, the earliest time in any of their pairs. Equal events count once.
     """
-    events = events.select(*keys, F.col(actor).alias("actor"), F.col(time).alias("at")).distinct()
+    events = materialize(
+        route_by_key_size(
+            events.select(*keys, F.col(actor).alias("actor"), F.col(time).alias("at")),
+            keys,
+            ordinary=lambda rows: _in_company(rows, keys, within).distinct(),
+            hot=lambda rows: rows.distinct(),
+        )
+    )
     presence = events.groupBy(
         *keys, F.col("actor").alias("other"), time_slot("at", within).alias("slot")
     ).agg(F.min("at").alias("arrives"), F.max("at").alias("leaves"))

@@ -9,34 +9,31 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartcue.functions.times import shift_time, time_slot
+from chartcue.operators.filters import filter_present
+from chartcue.operators.hot_keys import route_by_key_size
 from chartcue.operators.joins import join_splittable
 from chartcue.operators.sequences import SLOT_WIDTH
 from chartcue.sources.scratch import materialize
 
 
-def throttle(
-    events: DataFrame, key: str, time: str, pause: timedelta, fold_limit: int = 50_000
-) -> DataFrame:
+def throttle(events: DataFrame, key: str, time: str, pause: timedelta) -> DataFrame:
     """A key's first time triggers, and then each earliest time at least `pause` after the last.
 
-    A key with up to `fold_limit` distinct times is folded as one array. A larger one is never
-    gathered in one place: it goes through joins that give exactly the same triggers. Rows without
-    key or time are ignored.
+    An ordinary key's times are folded as one array of bounded size. A hot key is never gathered in
+    one place: it goes through joins that give exactly the same triggers. Rows without key or time
+    are ignored.
 
     Returns:
         The key, `trigger_no` from 1, `triggered_at`, and `covered_times`, the number of distinct
         times from this trigger up to the next.
     """
-    times = materialize(
-        events.select(F.col(key).alias("key"), F.col(time).alias("at")).dropna().distinct()
+    timed = filter_present(events, key, time).select(key, time).toDF("key", "at")
+    triggers = route_by_key_size(
+        materialize(timed),
+        ["key"],
+        ordinary=lambda times: _by_folding(times, pause),
+        hot=lambda times: _by_doubling(materialize(times.distinct()), pause),
     )
-    hot_keys = times.groupBy("key").count().filter(F.col("count") > fold_limit)
-    if hot_keys.isEmpty():
-        triggers = _by_folding(times, pause)
-    else:
-        ordinary = join_splittable(times, hot_keys, ["key"], "left_anti")
-        hot = materialize(join_splittable(times, hot_keys, ["key"], "left_semi"))
-        triggers = _by_folding(ordinary, pause).unionByName(_by_doubling(hot, pause))
     return triggers.withColumnRenamed("key", key)
 
 
@@ -58,7 +55,7 @@ def _by_folding(times: DataFrame, pause: timedelta) -> DataFrame:
     all_places = F.sequence(F.lit(0), F.size(timeline) - 1)
     return (
         times.groupBy("key")
-        .agg(F.sort_array(F.collect_list("at")).alias("timeline"))
+        .agg(F.sort_array(F.collect_set("at")).alias("timeline"))
         .withColumn("places", F.aggregate(all_places, F.array(F.lit(0)), admit))
         .select("key", F.inline(F.transform(places, describe)))
     )

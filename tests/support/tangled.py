@@ -1,7 +1,7 @@
 """A small, deliberately corrupted hospital, made up for the tests.
 
-Values come from tiny domains, so ties, repeats, nulls, dangling keys and times exactly on a boundary
-are the rule. One note, one user and one visit each hold about a third of the rows.
+Values come from tiny domains, so ties, repeats, nulls, dangling keys and times exactly on a
+boundary are the rule. One note, one user and one visit each hold about a third of the rows.
 """
 
 import random
@@ -75,7 +75,8 @@ def _add_provider(hospital, rng):
         hospital.code(provider, rng.choice(["009", "A "]), id_type=kind)
     for _ in range(rng.randrange(5)):
         expiry = rng.choice([None, _near_a_run(rng), _near_a_run(rng)])
-        hospital.add("user_groups", user_id=provider, group_id=rng.randint(1, 10), expires_at=expiry)
+        group = rng.randint(1, 10)
+        hospital.add("user_groups", user_id=provider, group_id=group, expires_at=expiry)
     return provider
 
 

@@ -32,7 +32,8 @@ def test_every_query_is_listed_with_a_whole_sentence(run):
 def test_a_day_of_operations(spark, run, tangled, tmp_path):
     days = ("--days", "2024-01-12", "2024-01-15")
     run("load-history", tangled, tmp_path, "--days", "2024-01-15", "2024-01-15")
-    assert run("daily", tangled, tmp_path, "--history", tmp_path, *PINNED) == "delivered 2024-01-15\n"
+    delivered = run("daily", tangled, tmp_path, "--history", tmp_path, *PINNED)
+    assert delivered == "delivered 2024-01-15\n"
     assert run("backfill", tangled, tmp_path, *days) == "delivered 3 days\n"
     assert run("recover", tangled, tmp_path, *days) == "issued 0 corrections\n"
     assert run("merge", tmp_path, *days) == "merged 4 days\n"

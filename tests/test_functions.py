@@ -69,9 +69,9 @@ def test_time_arithmetic_ignores_the_session_zone(evaluate, settings, zone):
     ]
 
 
-@pytest.mark.parametrize("start", [datetime(1900, 1, 1), datetime(1970, 1, 1), datetime(9999, 1, 1)])
-def test_slots_are_equally_wide_in_every_era(evaluate, start):
-    width, tick = timedelta(minutes=5), timedelta(microseconds=1)
+@pytest.mark.parametrize("year", [1900, 1970, 9999])
+def test_slots_are_equally_wide_in_every_era(evaluate, year):
+    start, width, tick = datetime(year, 1, 1), timedelta(minutes=5), timedelta(microseconds=1)
     moments = [start - tick, start, start + width - tick, start + width]
     slots = evaluate(*(times.time_slot(times.run_clock(moment), width) for moment in moments))
     assert [slot - slots[1] for slot in slots] == [-1, 0, 0, 1]

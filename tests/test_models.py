@@ -19,7 +19,8 @@ IS_LATE = "coalesce(final_at > authored_at + INTERVAL 24 HOUR, true)"
 def without_records(source, folder, table, since):
     """A copy of the source in which `table` has nothing on the notes written `since` a time."""
     hospital = Hospital.read(source)
-    hidden = {n["note_id"] for n in hospital.tables["notes"] if (n["authored_at"] or since) >= since}
+    notes = hospital.tables["notes"]
+    hidden = {note["note_id"] for note in notes if (note["authored_at"] or since) >= since}
     hospital.tables[table] = [row for row in hospital.tables[table] if row["note_id"] not in hidden]
     return hospital.write(folder)
 
@@ -128,7 +129,8 @@ def test_the_forecast_covers_every_day_and_ignores_the_future(spark, tangled, tm
     assert_same_rows([row[:4] for row in rows], sql_rows(tangled, counts))
     assert all(row.forecast_notes >= 0 for row in rows)
 
-    blind = models.note_volume_forecast(spark, without_records(tangled, tmp_path, "notes", NEW_YEAR))
+    past = without_records(tangled, tmp_path, "notes", NEW_YEAR)
+    blind = models.note_volume_forecast(spark, past)
     assert_same_rows(blind.drop("actual_notes").collect(), [row[:2] + row[3:] for row in rows])
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from chartcue.functions.times import run_clock
 from chartcue.operators import sequences, spans
+from chartcue.operators.hot_keys import HOT_KEY_SETTING
 from chartcue.operators.percentiles import exact_percentiles
 from chartcue.operators.throttling import throttle
 from tests.support.compare import assert_same_rows
@@ -41,26 +42,32 @@ def events(spark, timelines):
     return spark.createDataFrame(rows, "k int, t timestamp_ntz, n int, v int")
 
 
-def test_next_rows(events, timelines):
-    found = sequences.with_next(events, ["k"], ["t", "n"], ["n"]).select("k", "n", "next.n")
+@pytest.fixture(params=[1000, 50, 0], ids=["no hot keys", "some hot keys", "all keys hot"])
+def any_route(request, settings):
+    settings({HOT_KEY_SETTING: request.param})
+
+
+def test_next_rows(events, timelines, any_route):
+    found = sequences.with_next(events.union(events), ["k"], ["t", "n"], ["n"])
     expected = []
     for key, rows in timelines.items():
         serials = [n for _, n, _ in rows]
         expected += [(key, *pair) for pair in zip(serials, [*serials[1:], None])]
-    assert_same_rows(found.collect(), expected)
+    assert_same_rows(found.select("k", "n", "next.n").collect(), expected)
 
 
-def test_runs(events, timelines):
+def test_runs(events, timelines, any_route):
     expected = []
     for key, rows in timelines.items():
         runs = [(v, [t for t, _, _ in run]) for v, run in groupby(rows, lambda row: row[2])]
         for number, (value, moments) in enumerate(runs, 1):
             next_at = runs[number][1][0] if number < len(runs) else None
             expected.append((key, number, value, moments[0], moments[-1], len(moments), next_at))
-    assert_same_rows(sequences.collapse_runs(events, ["k"], ["t", "n"], "v").collect(), expected)
+    found = sequences.collapse_runs(events.union(events), ["k"], ["t", "n"], "v")
+    assert_same_rows(found.collect(), expected)
 
 
-def test_sessions_are_the_same_whether_built_whole_or_merged_from_parts(events, timelines):
+def test_sessions_built_at_once_or_merged_from_parts(events, timelines, any_route):
     expected = []
     for key, rows in timelines.items():
         sessions = []
@@ -77,6 +84,8 @@ def test_sessions_are_the_same_whether_built_whole_or_merged_from_parts(events,
         return merged(sequences.slot_spans(rows, ["k"], "t", WIDTH, F.count("*").alias("size")))
 
     halves = [sessions_of(events.filter(F.col("n") % 2 == half)) for half in (0, 1)]
+    at_once = sequences.aggregate_sessions(events.union(events), ["k"], "t", WIDTH, F.count("*"))
+    assert_same_rows(at_once.collect(), expected)
     assert_same_rows(sessions_of(events).collect(), expected)
     assert_same_rows(merged(halves[0].union(halves[1])).collect(), expected)
 
@@ -103,9 +112,8 @@ def test_counts_in_a_span(events, timelines, include_start):
 
 
 def test_least_values_in_a_span(events, timelines):
-    found = spans.least_in_span(
-        events.select("k", "t"), events.filter("v = 2"), ["k"], "t", "n", end=F.col("t"), width=WIDTH
-    )
+    probes, rare = events.select("k", "t"), events.filter("v = 2")
+    found = spans.least_in_span(probes, rare, ["k"], "t", "n", end=F.col("t"), width=WIDTH)
     expected = [
         (key, end, min((n for t, n, v in rows if v == 2 and end - WIDTH <= t <= end), default=None))
         for key, rows in timelines.items()
@@ -114,7 +122,7 @@ def test_least_values_in_a_span(events, timelines):
     assert_same_rows(found.collect(), expected)
 
 
-def test_close_encounters(events, timelines):
+def test_close_encounters(events, timelines, any_route):
     counts, first_times = Counter(), {}
     for key, rows in timelines.items():
         distinct = sorted({(t, v) for t, _, v in rows if v is not None})
@@ -137,8 +145,7 @@ def test_ten_billion_encounters_are_counted_without_being_formed(spark):
     assert_same_rows(found.collect(), [(1, 0, 1, 100_000**2, START)])
 
 
-@pytest.mark.parametrize("fold_limit", [1000, 50, 0], ids=["folded", "mixed", "doubled"])
-def test_throttling(events, timelines, fold_limit):
+def test_throttling(events, timelines, any_route):
     pause = timedelta(hours=3)
     expected = []
     for key, rows in timelines.items():
@@ -148,7 +155,7 @@ def test_throttling(events, timelines, fold_limit):
                 covered.append([])
             covered[-1].append(moment)
         expected += [(key, n, group[0], len(group)) for n, group in enumerate(covered, 1)]
-    assert_same_rows(throttle(events, "k", "t", pause, fold_limit).collect(), expected)
+    assert_same_rows(throttle(events, "k", "t", pause).collect(), expected)
 
 
 def test_exact_percentiles(spark):

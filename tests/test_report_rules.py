@@ -1,7 +1,7 @@
 """The report's rules one by one, with answers worked out by hand.
 
-Every case starts from one open visit, one note by a resident of Surgery, and one change at noon by an
-attending of Cardiology. All cases share one made-up hospital, so the report runs only once.
+Every case starts from one open visit, one note by a resident of Surgery, and one change at noon by
+an attending of Cardiology. All cases share one made-up hospital, so the report runs only once.
 """
 
 from collections import defaultdict
@@ -242,7 +242,8 @@ def test_finalized_rule_applies_before_the_latest_change_is_chosen(by_case):
 def test_a_longer_window_closes_the_gap_and_has_one_latest_change(by_case):
     rerun = by_case(plans.report_for_window, start=DAY_START, end=DAY_START + 2 * DAY)
     assert len(rerun["changed within the last second"]) == 1
-    assert [row.status_label for row in rerun["a later change outside the window"]] == ["Incomplete"]
+    (latest,) = rerun["a later change outside the window"]
+    assert latest.status_label == "Incomplete"
 
 
 def test_the_default_window_given_explicitly_changes_nothing(by_case, report):
@@ -274,8 +275,8 @@ def test_a_site_can_change_the_rules(by_case):
 )
 def test_report_order(spark, tangled, query):
     def place(row):
-        name, kind = (text and text.rstrip(" ").lower() for text in (row.patient_name, row.note_type))
-        return [(key is not None, key) for key in (name, kind, row.service_at, row.note_id)]
+        texts = [text and text.rstrip(" ").lower() for text in (row.patient_name, row.note_type)]
+        return [(key is not None, key) for key in (*texts, row.service_at, row.note_id)]
 
     places = [place(row) for row in query(spark, tangled).collect()]
     assert len(places) > 20 and places == sorted(places)

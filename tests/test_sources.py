@@ -26,7 +26,8 @@ MONDAY, TUESDAY = date(2024, 1, 15), date(2024, 1, 16)
 class TestSourceTables:
     def test_every_missing_or_mistyped_column_is_named(self, spark, tmp_path):
         source = Hospital().write(tmp_path)
-        pq.write_table(pa.table({"user_id": [1.0], "group_id": [1]}), f"{source}/user_groups.parquet")
+        mistyped = pa.table({"user_id": [1.0], "group_id": [1]})
+        pq.write_table(mistyped, f"{source}/user_groups.parquet")
         problems = "user_groups.user_id is double, not bigint; user_groups.expires_at is missing"
         with pytest.raises(SchemaError, match=problems):
             plans.daily_notes_report(spark, source)

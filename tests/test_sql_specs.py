@@ -3,6 +3,7 @@
 import pytest
 
 from chartcue.catalog import QUERIES, QUERY_GROUPS
+from chartcue.operators.hot_keys import HOT_KEY_SETTING
 from chartcue.specs import has_sql_spec
 from tests.support.compare import assert_matches_spec, final_plan
 
@@ -25,7 +26,9 @@ def test_realistic_tables(spark, small, name):
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_corrupted_tables(spark, tangled, name):
+def test_corrupted_tables(spark, settings, tangled, name):
+    # Low enough for the busy note, user and visit of these tables to count as hot.
+    settings({HOT_KEY_SETTING: 100})
     assert assert_matches_spec(QUERIES[name](spark, tangled), tangled, name) > 0
 
 
