@@ -8,6 +8,7 @@ from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from chartcue import jobs, streaming
@@ -15,6 +16,7 @@ from chartcue.catalog import QUERIES, QUERY_GROUPS, Query
 from chartcue.config import ReportConfig, days_between
 from chartcue.session import build_session
 from chartcue.sources.database import Database
+from chartcue.sources.tables import require_source
 from chartcue.streaming.runner import Pace
 
 Arguments = argparse.Namespace
@@ -105,8 +107,6 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
 
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run any query by name."""
-    if args.query not in QUERIES:
-        raise ValueError(f"there is no query {args.query}; see the command 'list'")
     query = QUERIES[args.query]
     result = query(spark, args.source, **_config_if_used(query, args))
     if args.output:
@@ -122,13 +122,14 @@ def _print_queries() -> None:
             print(f"  {name}: {inspect.getdoc(QUERIES[name]).splitlines()[0]}")
 
 
+_PATH_FAULTS = {"PATH_NOT_FOUND": "does not exist", "PATH_ALREADY_EXISTS": "already exists"}
 _DAYS = {"nargs": 2, "type": date.fromisoformat, "metavar": ("FIRST", "LAST")}
 _POSITIONALS = {
     "source": {"help": "a folder of <table>.parquet, or catalog:<database>"},
     "destination": {"help": "a folder that all executors can reach"},
     "database": {"type": Path, "help": "a JSON file with the JDBC url and options"},
     "stream": {"choices": streaming.__all__, "metavar": "stream", "help": "one of %(choices)s"},
-    "query": {"help": "a name shown by the command 'list'"},
+    "query": {"choices": QUERIES, "metavar": "query", "help": "a name shown by the command 'list'"},
 }
 
 
@@ -173,13 +174,21 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command. A fault in the arguments or the source's schema ends it with one line."""
+    """Run one command. A fault in the arguments, a path or a schema ends it with one line."""
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "list":
         _print_queries()
         return
+    spark = build_session()
     try:
-        args.run(build_session(), args)
-    except ValueError as problem:
+        if "source" in args:
+            require_source(spark, args.source)
+        args.run(spark, args)
+    except (ValueError, OSError) as problem:
         parser.exit(1, f"chartcue: {problem}\n")
+    except AnalysisException as problem:
+        if problem.getCondition() not in _PATH_FAULTS:
+            raise
+        (path,) = problem.getMessageParameters().values()
+        parser.exit(1, f"chartcue: {path} {_PATH_FAULTS[problem.getCondition()]}\n")

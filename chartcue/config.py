@@ -122,6 +122,7 @@ class ReportConfig:
 # Queries default to this run, so that the same tables always give the same answer.
 # Jobs and the command line default to the local clock.
 PINNED_RUN = ReportConfig(run_time=datetime(2024, 1, 16, 6))
+PINNED_WINDOW = (datetime(2023, 12, 1), datetime(2024, 1, 14, 17, 59, 59, 997000))
 
 
 def days_between(first: date, last: date) -> list[date]:

@@ -48,6 +48,8 @@ def backfill_reports(
         The days that this call delivered.
     """
     config = config or ReportConfig()
+    if last_day > config.report_date:
+        raise ValueError(f"{last_day} has not ended, so its report would be incomplete")
     tables = read_tables(spark, source)
     reports = stored_reports(spark, destination)
     finished = reports.partitions

@@ -7,7 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartcue.config import PINNED_RUN, ReportConfig
+from chartcue.config import PINNED_RUN, PINNED_WINDOW, ReportConfig
 from chartcue.functions.codes import is_true, yes_no_flag
 from chartcue.functions.times import day_of
 from chartcue.operators.filters import filter_between, is_on_days
@@ -41,15 +41,18 @@ def report_for_window(
     spark: SparkSession,
     source: str,
     config: ReportConfig = PINNED_RUN,
-    start: datetime = datetime(2023, 12, 1),
-    end: datetime = datetime(2024, 1, 14, 17, 59, 59, 997000),
+    start: datetime | None = None,
+    end: datetime | None = None,
 ) -> DataFrame:
     """The report over any window, both ends included; latest means latest in the whole window.
 
     Lookbacks and group expiry still follow the run time, and flags are read as they are stored
-    now, so this is a rerun and not a picture of the past.
+    now, so this is a rerun and not a picture of the past. A bound that is not given comes from
+    `config`'s window, or else from `PINNED_WINDOW`.
     """
-    return daily_notes_report(spark, source, replace(config, window=(start, end)))
+    usual_start, usual_end = config.window or PINNED_WINDOW
+    window = (start or usual_start, end or usual_end)
+    return daily_notes_report(spark, source, replace(config, window=window))
 
 
 def finalized_notes_report(

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartcue.sources.files import Folder
+
 
 def write_clustered(
     df: DataFrame,
@@ -31,6 +33,8 @@ def write_clustered(
     if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType == "MANAGED":
         raise ValueError(f"{table} is a managed table, and replacing it would delete its files")
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # The catalog would look for a relative path in its warehouse.
+    path = Folder(spark, f"{folder}/{table}/{uuid.uuid4().hex}").uri
     (
         # Rebalancing by bucket gives one file per bucket, but shares a hot one among tasks.
         df.withColumn("_bucket", F.pmod(F.hash(*keys), F.lit(buckets)))
@@ -38,6 +42,6 @@ def write_clustered(
         .drop("_bucket")
         .write.bucketBy(buckets, *keys)
         .sortBy(*keys, *then_by)
-        .saveAsTable(table, "parquet", "overwrite", path=f"{folder}/{table}/{uuid.uuid4().hex}")
+        .saveAsTable(table, "parquet", "overwrite", path=path)
     )
     return spark.table(table)

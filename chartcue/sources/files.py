@@ -14,9 +14,14 @@ class Folder:
         self._system = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._root = self._system.makeQualified(root)
 
+    @property
+    def uri(self) -> str:
+        """The folder's absolute location, with its scheme."""
+        return self._root.toString()
+
     def find(self, pattern: str) -> list[str]:
         """The paths that match a glob pattern, sorted and relative to this folder."""
-        prefix = f"{self._root.toString()}/"
+        prefix = f"{self.uri}/"
         found = self._system.globStatus(self._path(self._root, pattern)) or []
         return sorted(status.getPath().toString().removeprefix(prefix) for status in found)
 
@@ -42,4 +47,4 @@ class Folder:
         finally:
             stream.close()
         if self._system.exists(final) or not self._system.rename(draft, final):
-            raise FileExistsError(final.toString())
+            raise FileExistsError(f"another writer has created {final.toString()}")

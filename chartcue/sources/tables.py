@@ -9,6 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from chartcue.sources.files import Folder
 from chartcue.sources.schemas import SOURCE_SCHEMAS
 
 CATALOG_PREFIX = "catalog:"
@@ -44,9 +45,19 @@ def _catalog_name(source: str, name: str) -> str:
     return f"{source.removeprefix(CATALOG_PREFIX)}.{name}"
 
 
+def require_source(spark: SparkSession, source: str) -> None:
+    """Raise FileNotFoundError unless `source` is a folder of tables or a catalog database."""
+    if source.startswith(CATALOG_PREFIX):
+        found = spark.catalog.databaseExists(source.removeprefix(CATALOG_PREFIX))
+    else:
+        found = bool(Folder(spark, source).find("*.parquet"))
+    if not found:
+        raise FileNotFoundError(f"there are no source tables in {source}")
+
+
 def scan_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """One source table, checked against its declared schema."""
-    if source.startswith(CATALOG_PREFIX):
+    if str(source).startswith(CATALOG_PREFIX):
         return conform(spark.read.table(_catalog_name(source, name)), name)
     return conform(spark.read.parquet(f"{source}/{name}.parquet"), name)
 
@@ -69,7 +80,7 @@ def stream_table(spark: SparkSession, source: str, name: str, batch_bytes: int)
     reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
     # By default Spark skips files stamped a week before the newest, which would lose late rows.
     reader = reader.option("maxFileAge", "36500d")
-    if source.startswith(CATALOG_PREFIX):
+    if str(source).startswith(CATALOG_PREFIX):
         return conform(reader.table(_catalog_name(source, name)), name)
     # The braces make the path a pattern, which a stream accepts for a file as well as a folder.
     return reader.schema(declared).parquet(f"{source}/{{{name}.parquet}}")

@@ -10,7 +10,6 @@ from chartcue.functions.times import hour_floor
 from chartcue.operators.filters import filter_present
 from chartcue.operators.sequences import merge_sessions, slot_spans
 from chartcue.plans.signing import is_full_signature, status_label
-from chartcue.sources.published import PublishedTable
 from chartcue.sources.schemas import COUNT, ID, TIME, schema_of
 from chartcue.sources.scratch import scratch_folder
 from chartcue.streaming.runner import CATCH_UP, Pace, apply_batches, change_stream
@@ -35,12 +34,9 @@ def stream_distinct_changes(
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
         .filter("is_new")
     )
-    schema = schema_of(changes.schema, batch=COUNT)
-    table = PublishedTable(spark, f"{destination}/changes", schema, "batch")
-    apply_batches(
-        new_rows, lambda rows, batch_id: table.replace_partition(batch_id, rows), destination, pace
-    )
-    return table.read().drop("batch")
+    table = UpsertTable(spark, f"{destination}/changes", changes.schema)
+    apply_batches(new_rows, table.upsert, destination, pace)
+    return table.read()
 
 
 def stream_current_status(

@@ -1,4 +1,4 @@
-"""A Parquet table that a stream updates by key."""
+"""A Parquet table that a stream updates by key, or only appends to."""
 
 from collections.abc import Sequence
 
@@ -14,8 +14,12 @@ from chartcue.sources.schemas import COUNT, schema_of
 class UpsertTable:
     """Each micro-batch stores only the keys it changed, and a key's newest batch holds its rows.
 
-    A batch that comes again replaces itself, so it never counts twice. Once `compact_after`
-    batches have piled up they are folded into one. Keys must not be null.
+    A batch that comes again replaces itself, so it never counts twice. Every `fan_in` batches are
+    folded into one, every `fan_in` of those into one again, and so on. A long-running stream thus
+    keeps few folders, and rewrites each row only a few times.
+
+    Args:
+        keys: Columns that are never null. Without any, every batch just adds its rows.
     """
 
     def __init__(
@@ -23,12 +27,14 @@ class UpsertTable:
         spark: SparkSession,
         location: str,
         schema: StructType,
-        keys: Sequence[str],
-        compact_after: int = 30,
+        keys: Sequence[str] = (),
+        fan_in: int = 16,
     ) -> None:
+        if fan_in < 2:
+            raise ValueError("at least two batches must be folded at a time")
         self._batches = PublishedTable(spark, location, schema_of(schema, batch=COUNT), "batch")
         self._keys = keys
-        self._compact_after = compact_after
+        self._fan_in = fan_in
 
     def batch_ids(self, before: int | None = None) -> list[int]:
         """The stored batches, in order; all of them or those `before` one."""
@@ -37,9 +43,7 @@ class UpsertTable:
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Make `rows` the only rows of the keys that occur in them."""
-        earlier = self.batch_ids(before=batch_id)
-        if len(earlier) >= self._compact_after:
-            self._batches.replace_partition(earlier[-1], self.read(before=batch_id), forget=earlier)
+        self._compact(before=batch_id)
         self._batches.replace_partition(batch_id, rows)
 
     def written_by(self, *batch_ids: int) -> DataFrame:
@@ -53,10 +57,21 @@ class UpsertTable:
             matching: Some key columns. Only rows with those values are read.
             before: A batch id, to read the table as that batch found it.
         """
-        batch_ids = self.batch_ids(before)
+        return self._newest(self.batch_ids(before), matching)
+
+    def _newest(self, batch_ids: Sequence[int], matching: DataFrame | None = None) -> DataFrame:
         rows = self._batches.read(batch_ids)
         if matching is not None:
             rows = join_semi(rows, matching, matching.columns)
-        if len(batch_ids) > 1:
+        if self._keys and len(batch_ids) > 1:
             rows = keep_greatest(rows, self._keys, "batch")
         return rows.drop("batch")
+
+    def _compact(self, before: int) -> None:
+        """Fold only earlier batches, since they are finished and cannot come again."""
+        span = 1
+        while before and before % (span * self._fan_in) == 0:
+            span *= self._fan_in
+        folded = [batch_id for batch_id in self.batch_ids(before) if batch_id >= before - span]
+        if len(folded) > 1:
+            self._batches.replace_partition(folded[-1], self._newest(folded), forget=folded)

@@ -66,7 +66,24 @@ def test_a_stream_resumes(run, tangled, tmp_path):
     assert run("stream", "stream_distinct_changes", tangled, tmp_path) == first
 
 
-def test_a_day_that_was_not_loaded_is_not_delivered_as_empty(run, capsys, tangled, tmp_path):
+def test_a_query_takes_its_window_from_the_command_line(run, tangled):
+    window = ("--window", "2024-01-09", "2024-01-11")
+    shown = run("query", "report_for_window", tangled, *PINNED, *window)
+    assert "|2024-01-09 00:00:00|2024-01-11 00:00:00|" in shown
+
+
+@pytest.mark.parametrize(
+    ("command", "complaint"),
+    [
+        ("daily {source} {folder} --history {folder}", "has not been loaded"),
+        ("daily {folder} {folder}", "no source tables"),
+        ("daily {source} {folder} --rules {folder}/site.json", "site.json"),
+        ("backfill {source} {folder} --days 2024-01-01 9999-01-01", "has not ended"),
+        ("query declared_notes {source} --output {folder}", "already exists"),
+    ],
+)
+def test_a_mistake_ends_in_one_line(run, capsys, tangled, tmp_path, command, complaint):
     with pytest.raises(SystemExit) as stop:
-        run("daily", tangled, tmp_path, "--history", tmp_path, *PINNED)
-    assert stop.value.code == 1 and "has not been loaded" in capsys.readouterr().err
+        run(*command.format(source=tangled, folder=tmp_path).split())
+    assert stop.value.code == 1 and complaint in capsys.readouterr().err.splitlines()[-1]
+    assert not list(tmp_path.iterdir())

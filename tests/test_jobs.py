@@ -11,7 +11,7 @@ import pytest
 from chartcue import PINNED_RUN, jobs, plans
 from chartcue.config import days_between
 from chartcue.specs import sql_spec
-from tests.support.compare import assert_matches_spec, assert_same_rows, sql_rows
+from tests.support.compare import assert_matches_spec, assert_same_rows, final_plan, sql_rows
 from tests.support.failures import Stopped, stopped_before_publishing
 from tests.support.hospital import NOON, Hospital
 
@@ -173,6 +173,8 @@ def test_all_stages_can_be_queried_and_are_released_after_a_failure(spark, tangl
     with pytest.raises(Stopped), jobs.report_stages(spark, tangled, PINNED_RUN) as stages:
         assert len(stages) == 5 and all(map(spark.catalog.isCached, stages))
         assert_matches_spec(spark.table("latest_note_status"), tangled, "latest_note_status")
+        for later in ("note_activity", "latest_note_status", "daily_notes_report"):
+            assert final_plan(spark.table(later)).count("InMemoryTableScan") > 2
         raise Stopped
     assert not any(map(spark.catalog.tableExists, stages))
     assert not any(stage.storageLevel.useDisk for stage in stages.values())

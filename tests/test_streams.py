@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from chartcue import streaming
 from chartcue.sources.schemas import ID, schema_of
+from chartcue.sources.tables import scan_table
 from chartcue.streaming.runner import Pace
 from chartcue.streaming.upserts import UpsertTable
 from tests.support.compare import assert_matches_spec, assert_same_rows
@@ -113,12 +114,21 @@ def test_a_stream_leaves_the_session_as_it_was(spark, feed):
     assert spark.conf.getAll == before and not spark.streams.active
 
 
-def test_compaction_survives_a_repeated_batch(spark, tmp_path):
+def test_a_catalog_table_can_be_streamed(spark, tangled):
+    spark.sql("CREATE DATABASE live")
+    scan_table(spark, tangled, "note_history").write.saveAsTable("live.note_history")
+    statuses = streaming.stream_current_status(spark, "catalog:live")
+    assert_matches_spec(statuses, tangled, "stream_current_status")
+
+
+def test_compaction_is_tiered_and_survives_repeated_batches(spark, tmp_path):
     schema = schema_of(key=ID, value=ID)
-    table = UpsertTable(spark, str(tmp_path), schema, ["key"], compact_after=2)
-    batches = [[(1, 0), (1, 1), (2, 0)], [(1, 2), (3, 0), (3, 1)], [(2, 3)]]
-    for batch_id in (0, 1, 2, 2):
+    table = UpsertTable(spark, str(tmp_path), schema, ["key"], fan_in=2)
+    batches = [[(1, 0), (1, 1), (2, 0)], [(1, 2), (3, 0), (3, 1)], [(2, 3)], [], [(1, 4)]]
+    stored = []
+    for batch_id in (0, 1, 2, 2, 3, 4, 4):
         table.upsert(spark.createDataFrame(batches[batch_id], schema), batch_id)
-    assert table.batch_ids() == [1, 2]
-    assert_same_rows(table.read().collect(), [(1, 2), (2, 3), (3, 0), (3, 1)])
-    assert_same_rows(table.read(before=2).collect(), [(1, 2), (2, 0), (3, 0), (3, 1)])
+        stored.append(table.batch_ids())
+    assert stored == [[0], [0, 1], [1, 2], [1, 2], [1, 2, 3], [3, 4], [3, 4]]
+    assert_same_rows(table.read().collect(), [(1, 4), (2, 3), (3, 0), (3, 1)])
+    assert_same_rows(table.read(before=4).collect(), [(1, 2), (2, 3), (3, 0), (3, 1)])
