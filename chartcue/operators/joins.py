@@ -5,7 +5,7 @@ Nothing here asks for a broadcast. Spark broadcasts a side only when its size is
 """
 
 import zlib
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,12 +44,16 @@ def join_splittable(
             raise TypeError(f"join keys {ours} and {theirs} have different types")
 
     hidden = {theirs: f"_right_{theirs}" for theirs in pairs.values()}
-    conditions = [F.col(ours) == F.col(hidden[theirs]) for ours, theirs in pairs.items()]
-    salt = F.lit(zlib.crc32(repr((left.columns, right.columns, how)).encode()))
-    conditions.append(F.hash(salt, *pairs) == F.hash(salt, *hidden.values()))
-    if where is not None:
-        conditions.append(where)
-    return left.join(right.withColumnsRenamed(hidden), conditions, how).drop(*hidden.values())
+    salt = zlib.crc32(repr((left.columns, right.columns, how)).encode())
+    terms = zip(_with_hash(pairs, salt), _with_hash(hidden.values(), salt))
+    matches = F.expr(" AND ".join(f"{ours} = {theirs}" for ours, theirs in terms))
+    condition = matches if where is None else matches & where
+    return left.join(right.withColumnsRenamed(hidden), condition, how).drop(*hidden.values())
+
+
+def _with_hash(columns: Iterable[str], salt: int) -> list[str]:
+    quoted = [f"`{column}`" for column in columns]
+    return [*quoted, f"hash({salt}, {', '.join(quoted)})"]
 
 
 def join_semi(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:

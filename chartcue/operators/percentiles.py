@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartcue.operators.joins import join_splittable
+from chartcue.sources.scratch import materialize
 
 _BINS_PER_DOUBLING = 256
 
@@ -38,7 +39,7 @@ def exact_percentiles(
 
     group = Window.partitionBy(*keys)
     places = [end(position(share)) for share in fractions.values() for end in (F.floor, F.ceil)]
-    wanted_bins = (
+    wanted_bins = materialize(
         values.groupBy(*keys, "_bin")
         .agg(F.count("*").alias("_rows"))
         .withColumn("_before", F.sum("_rows").over(group.orderBy("_bin")) - F.col("_rows"))

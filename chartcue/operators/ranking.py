@@ -66,7 +66,7 @@ def number_rows(df: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
     sizes = ranged.groupBy("_range").agg(F.count("*").alias("rows"), F.max("_serial").alias("last"))
     # One row per range, so this window needs no partitioning.
     rows_so_far = F.sum("rows").over(Window.orderBy("_range"))
-    shifts = sizes.select("_range", (rows_so_far - F.col("last")).alias("_shift"))
+    shifts = materialize(sizes.select("_range", (rows_so_far - F.col("last")).alias("_shift")))
     return join_splittable(ranged, shifts, ["_range"]).select(
         *df.columns, (F.col("_serial") + F.col("_shift")).alias(name)
     )

@@ -104,6 +104,7 @@ def _in_company(events: DataFrame, keys: Sequence[str], within: timedelta) -> Da
     reversed_order = Window.partitionBy(*keys).orderBy(F.desc("at"), F.desc("actor"))
 
     def handover(order: WindowSpec) -> Column:
+        """The neighbour's time where the actor changes; carried on, the nearest other actor's."""
         return F.when(F.lag("actor").over(order) != F.col("actor"), F.lag("at").over(order))
 
     met_before = F.max("_before").over(in_order) >= shift_time("at", -within)

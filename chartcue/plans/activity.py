@@ -135,7 +135,9 @@ def build_latest_changes(
     latest = last_window_changes(tables["note_history"], config, clock)
     changes = join_splittable(latest, codable_notes(tables, config), HISTORY_KEYS)
     changes = keep_in_scope(changes, tables, config, clock)
-    if clock.keys:
+    # Repeats of a code would multiply once per role, only to collapse again at the end.
+    tables = {**tables, "provider_ids": tables["provider_ids"].distinct()}
+    if clock.varies:
         rosters = build_roster_periods(tables, config, clock)
         in_force = partial(roster_in_force, config=config, clock=clock)
         described = describe_changes(changes, rosters, config, clock.keys, in_force)

@@ -36,6 +36,11 @@ class Clock:
     first_run_time: Column
     keys: tuple[str, ...] = ()
 
+    @property
+    def varies(self) -> bool:
+        """Whether rows can have a later run time than the first."""
+        return self.run_time is not self.first_run_time
+
     def stamp_window(self, df: DataFrame) -> DataFrame:
         """Put the window's bounds on every row."""
         return df.withColumns({"window_start": self.window_start, "window_end": self.window_end})

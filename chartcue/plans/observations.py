@@ -98,7 +98,7 @@ def observation_facts(
     if wanted is not None:
         notes = wanted.select("note_id", *clock.keys).distinct()
         observed = join_splittable(observed, notes, ["note_id"])
-    if clock.keys:
+    if clock.varies:
         observed = filter_lookback(observed, "recorded_at", clock.run_time, config.lookback_days)
 
     values = least_per_key(active_values(tables), VALUE_KEYS, "item_value")

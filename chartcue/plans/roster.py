@@ -18,6 +18,7 @@ from chartcue.operators.filters import (
 )
 from chartcue.operators.joins import join_splittable, lookup_first
 from chartcue.plans.clock import Clock, single_run
+from chartcue.sources.scratch import materialize
 from chartcue.sources.tables import Tables, read_tables
 
 DIVISION_TABLES = ("providers", "user_groups", "signature_groups")
@@ -70,8 +71,13 @@ def build_divisions(tables: Tables, config: ReportConfig) -> DataFrame:
 def join_division(
     df: DataFrame, provider: str, tables: Tables, config: ReportConfig, how: str = "inner"
 ) -> DataFrame:
-    """Add the division of the provider whose id is in the column `provider`."""
-    return join_splittable(df, build_divisions(tables, config), {provider: "provider_id"}, how)
+    """Add the division of the provider whose id is in the column `provider`.
+
+    The divisions are stored first. Knowing their true size, Spark leaves `df` unshuffled if they
+    are small enough to broadcast.
+    """
+    divisions = materialize(build_divisions(tables, config))
+    return join_splittable(df, divisions, {provider: "provider_id"}, how)
 
 
 def primary_codes(tables: Tables, config: ReportConfig) -> DataFrame:

@@ -88,7 +88,7 @@ def keep_in_scope(
     recent = filter_lookback(notes, "authored_at", clock.first_run_time, config.lookback_days)
     visits = current_visits(tables["visits"], config, clock.first_run_time)
     scoped = join_remapped_key(recent, visits, VISIT_KEYS, "archive_type", config.archive_remap)
-    if clock.keys:
+    if clock.varies:
         scoped = filter_lookback(scoped, "authored_at", clock.run_time, config.lookback_days)
         scoped = current_visits(scoped, config, clock.run_time)
     return scoped.join(template_types(tables), "template_id").withColumns(

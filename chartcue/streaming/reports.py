@@ -66,7 +66,7 @@ def stream_daily_report(
     destination = destination or scratch_folder(spark, "reports")
     tables = read_tables(spark, source)
     clock = single_run(config)
-    roster = materialize(build_roster(tables, config))
+    roster = materialize(build_roster(tables, config).distinct())
     facts = observation_facts(tables, config, clock)
     notes = materialize(build_eligible_notes(tables, config).join(facts, list(NOTE_KEYS), "left"))
 

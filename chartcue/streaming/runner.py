@@ -1,10 +1,11 @@
 """Starting streams and waiting for them."""
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from chartcue.sources.tables import stream_table
 
@@ -16,6 +17,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -40,20 +42,23 @@ def change_stream(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
     return stream_table(spark, source, "note_history", pace.batch_bytes)
 
 
+def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """A query copies the session's settings as it starts, so ours are set only for that moment."""
+    with _STARTING:
+        unchosen = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+        for name in unchosen:
+            spark.conf.set(name, _STATE_SETTINGS[name])
+        try:
+            return writer.start()
+        finally:
+            for name in unchosen:
+                spark.conf.unset(name)
+
+
 def _run(spark: SparkSession, writer: DataStreamWriter, destination: str, pace: Pace) -> None:
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = writer.trigger(**trigger).option("checkpointLocation", f"{destination}/checkpoint")
-
-    # A query copies the session's settings when it starts. Those the cluster chose are respected.
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
-        query = writer.start()
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
+    query = _start(spark, writer)
     try:
         query.awaitTermination()
     finally:

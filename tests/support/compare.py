@@ -46,7 +46,12 @@ def assert_same_rows(actual, expected):
 
 def assert_matches_spec(df, source, name):
     """The DataFrame has the columns, types and rows of the statement `name`. Returns its size."""
-    actual, expected = df.toArrow(), run_sql(source, sql_spec(name))
+    return assert_table_matches_spec(df.toArrow(), source, name)
+
+
+def assert_table_matches_spec(actual, source, name):
+    """`assert_matches_spec` for rows that are already in an Arrow table."""
+    expected = run_sql(source, sql_spec(name))
     assert actual.schema.names == expected.schema.names, (actual.schema, expected.schema)
     assert actual.schema.types == expected.schema.types, (actual.schema, expected.schema)
     assert_same_rows(_tuples(actual), _tuples(expected))

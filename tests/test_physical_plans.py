@@ -6,6 +6,7 @@ import pytest
 
 from chartcue import plans
 from tests.support.compare import assert_matches_spec, final_plan
+from tests.support.hospital import SERVICE_ITEM, Hospital
 
 
 @pytest.fixture
@@ -33,6 +34,19 @@ def test_the_tables_that_span_a_year_are_read_once_and_narrowly(scans):
     assert "to_be_signed" not in scans["notes"][0]
 
 
+def test_repeated_rows_do_not_multiply_on_their_way_to_the_report(spark, tmp_path):
+    """Pairing up these repeats would take billions of rows."""
+    hospital = Hospital.with_catalogs()
+    attending = hospital.provider("Attending")
+    note = hospital.note(hospital.visit(), attending)
+    hospital.change(note, attending)
+    hospital.observation(note, SERVICE_ITEM, "Renal")
+    for table in ("provider_ids", "note_history", "observations", "observation_values"):
+        hospital.tables[table] *= 100_000
+    report = plans.daily_notes_report(spark, hospital.write(tmp_path))
+    assert [row.service for row in report.collect()] == ["Renal"]
+
+
 def test_the_report_needs_no_broadcast(spark, settings, tangled):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "13"})
     report = plans.daily_notes_report(spark, tangled)

@@ -1,11 +1,13 @@
 """Every query against its SQL statement, on realistic, corrupted and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from chartcue.catalog import QUERIES, QUERY_GROUPS
 from chartcue.operators.hot_keys import HOT_KEY_SETTING
 from chartcue.specs import has_sql_spec
-from tests.support.compare import assert_matches_spec, final_plan
+from tests.support.compare import assert_table_matches_spec, final_plan
 
 STATED = [name for name in QUERIES if has_sql_spec(name)]
 UNSCALABLE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
@@ -18,22 +20,56 @@ ROWS_WITHOUT_DATA = {
 }
 
 
+def run_side_by_side(request, spark, source):
+    """Yield the future rows and plan of each query whose selected test uses the calling fixture.
+
+    Queries this small spend their time planning on one core, so several can run at once.
+    """
+
+    def run(name):
+        result = QUERIES[name](spark, source)
+        return result.toArrow(), final_plan(result)
+
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    pool = ThreadPoolExecutor(5)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def on_realistic(request, spark, small):
+    yield from run_side_by_side(request, spark, small)
+
+
+@pytest.fixture(scope="module")
+def on_corrupted(request, spark, tangled):
+    session = spark.newSession()
+    # Low enough for the busy note, user and visit of these tables to count as hot.
+    session.conf.set(HOT_KEY_SETTING, 100)
+    yield from run_side_by_side(request, session, tangled)
+
+
+@pytest.fixture(scope="module")
+def on_empty(request, spark, empty):
+    yield from run_side_by_side(request, spark, empty)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_realistic_tables(spark, small, name):
-    result = QUERIES[name](spark, small)
-    assert_matches_spec(result, small, name)
-    assert not [node for node in UNSCALABLE_NODES if node in final_plan(result)]
+def test_realistic_tables(on_realistic, small, name):
+    rows, plan = on_realistic[name].result()
+    assert_table_matches_spec(rows, small, name)
+    assert not [node for node in UNSCALABLE_NODES if node in plan]
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_corrupted_tables(spark, settings, tangled, name):
-    # Low enough for the busy note, user and visit of these tables to count as hot.
-    settings({HOT_KEY_SETTING: 100})
-    assert assert_matches_spec(QUERIES[name](spark, tangled), tangled, name) > 0
+def test_corrupted_tables(on_corrupted, tangled, name):
+    rows, _ = on_corrupted[name].result()
+    assert assert_table_matches_spec(rows, tangled, name) > 0
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - set(QUERY_GROUPS["steps"].__all__)))
-def test_empty_tables(spark, empty, name):
-    rows = QUERIES[name](spark, empty).collect()
+def test_empty_tables(on_empty, name):
+    rows = on_empty[name].result()[0].to_pylist()
     assert len(rows) == ROWS_WITHOUT_DATA.get(name, 0)
-    assert all(value == 0 for row in rows for value in row if not isinstance(value, str))
+    assert all(value == 0 for row in rows for value in row.values() if not isinstance(value, str))
