@@ -21,8 +21,8 @@ def last_change_per_user(spark: SparkSession, source: str) -> DataFrame:
 
     That includes other users' rows of the same moment. Equal rows come once.
     """
-    history = scan_table(spark, source, "note_history")
-    return join_back_max(history, ["note_id", "user_id"], ["note_id"], "created_at").distinct()
+    history = scan_table(spark, source, "note_history").distinct()
+    return join_back_max(history, ["note_id", "user_id"], ["note_id"], "created_at")
 
 
 def history_with_roles(

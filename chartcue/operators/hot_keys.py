@@ -32,3 +32,13 @@ def route_by_key_size(df: DataFrame, keys: Sequence[str], ordinary: Plan, hot: P
         return ordinary(df.repartition(*keys))
     small = join_splittable(df, hot_keys, keys, "left_anti").repartition(*keys)
     return ordinary(small).unionByName(hot(join_splittable(df, hot_keys, keys, "left_semi")))
+
+
+def with_range(df: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    """Cut rows into ranges of about equal size, numbered in `_range` in the order of `order_by`.
+
+    Unlike slots of time, ranges also divide a burst. Rows that tie stay together. The cuts come
+    from a random sample, so the result is stored before anything reads it twice.
+    """
+    ranged = df.repartitionByRange(*order_by).withColumn("_range", F.spark_partition_id())
+    return materialize(ranged)

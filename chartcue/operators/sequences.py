@@ -1,8 +1,7 @@
 """Operators over each key's rows in time order: next rows, runs of one value, and sessions.
 
-An ordinary key is sorted whole, in a single shuffle. A hot key's timeline is cut into slots: the
-row-level work is done per slot, and the slots are then stitched together from a summary of each.
-What one task sees of such a key is limited by the length of the calendar, not by its rows.
+An ordinary key is sorted whole, in a single shuffle. A hot key's timeline is cut into parts: the
+row-level work is done per part, and the parts are then stitched together from a summary of each.
 
 Keys and times must not be null.
 """
@@ -15,11 +14,9 @@ from pyspark.sql import functions as F
 
 from chartcue.functions.codes import is_true
 from chartcue.functions.times import shift_time, time_slot
-from chartcue.operators.hot_keys import route_by_key_size
+from chartcue.operators.hot_keys import route_by_key_size, with_range
 from chartcue.operators.joins import join_splittable
 
-SLOT_WIDTH = timedelta(hours=1)
-
 
 def with_next(
     df: DataFrame, keys: Sequence[str], order_by: Sequence[str], columns: Sequence[str]
@@ -30,23 +27,23 @@ def with_next(
     """
     following = F.lead(F.struct(*columns))
     in_key = Window.partitionBy(*keys).orderBy(*order_by)
-    in_slot = Window.partitionBy(*keys, time_slot(order_by[0], SLOT_WIDTH)).orderBy(*order_by)
+    in_range = Window.partitionBy(*keys, "_range").orderBy(*order_by)
 
     def whole(rows: DataFrame) -> DataFrame:
         return rows.distinct().withColumn("next", following.over(in_key))
 
     def sliced(rows: DataFrame) -> DataFrame:
-        local = rows.distinct().withColumns(
-            {"_next": following.over(in_slot), "_opens_slot": F.row_number().over(in_slot) == 1}
+        local = with_range(rows.distinct(), [*keys, *order_by]).withColumns(
+            {"_next": following.over(in_range), "_opens_range": F.row_number().over(in_range) == 1}
         )
-        closes_slot = F.isnull("_next")
-        inner = local.filter(~closes_slot).withColumn("next", F.col("_next"))
+        closes_range = F.isnull("_next")
+        inner = local.filter(~closes_range).withColumn("next", F.col("_next"))
         stitched = (
-            local.filter(F.col("_opens_slot") | closes_slot)
+            local.filter(F.col("_opens_range") | closes_range)
             .withColumn("next", following.over(in_key))
-            .filter(closes_slot)
+            .filter(closes_range)
         )
-        return inner.unionByName(stitched).drop("_next", "_opens_slot")
+        return inner.unionByName(stitched).drop("_range", "_next", "_opens_range")
 
     return route_by_key_size(df, keys, whole, sliced)
 
@@ -67,8 +64,8 @@ def collapse_runs(
         return _runs(rows.distinct(), keys, order_by, value)
 
     def sliced(rows: DataFrame) -> DataFrame:
-        slotted = rows.distinct().withColumn("_slot", time_slot(order_by[0], SLOT_WIDTH))
-        return _stitch_runs(_runs(slotted, [*keys, "_slot"], order_by, value), keys, value)
+        ranged = with_range(rows.distinct(), [*keys, *order_by])
+        return _stitch_runs(_runs(ranged, [*keys, "_range"], order_by, value), keys, value)
 
     return route_by_key_size(df, keys, whole, sliced)
 
@@ -92,29 +89,29 @@ def _runs(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], value:
 
 
 def _stitch_runs(pieces: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Renumber runs found per `_slot` across their key, uniting those that a slot's end cut."""
-    summaries = pieces.groupBy(*keys, "_slot").agg(
+    """Renumber runs found per `_range` across their key, uniting those that a range's end cut."""
+    summaries = pieces.groupBy(*keys, "_range").agg(
         F.max("run_no").alias("pieces"),
         F.min("first_at").alias("first_at"),
         F.struct(F.min_by(value, "run_no").alias(value)).alias("opening"),
         F.struct(F.max_by(value, "run_no").alias(value)).alias("closing"),
     )
-    across = Window.partitionBy(*keys).orderBy("_slot")
+    across = Window.partitionBy(*keys).orderBy("_range")
     carries_on = F.col("opening").eqNullSafe(F.lag("closing").over(across))
     offsets = summaries.withColumn("new_runs", F.col("pieces") - carries_on.cast("int")).select(
         *keys,
-        "_slot",
+        "_range",
         (F.sum("new_runs").over(across) - F.col("pieces")).alias("_offset"),
-        F.lead("first_at").over(across).alias("_next_slot_at"),
+        F.lead("first_at").over(across).alias("_next_range_at"),
     )
     return (
-        pieces.join(offsets, [*keys, "_slot"], "left")
+        pieces.join(offsets, [*keys, "_range"], "left")
         .groupBy(*keys, (F.col("_offset") + F.col("run_no")).alias("run_no"), value)
         .agg(
             F.min("first_at").alias("first_at"),
             F.max("last_at").alias("last_at"),
             F.sum("row_count").alias("row_count"),
-            F.max_by(F.coalesce("next_at", "_next_slot_at"), "_slot").alias("next_at"),
+            F.max_by(F.coalesce("next_at", "_next_range_at"), "_range").alias("next_at"),
         )
     )
 

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from chartcue.functions.times import shift_time, time_slot
 from chartcue.operators.filters import filter_present
-from chartcue.operators.hot_keys import route_by_key_size
+from chartcue.operators.hot_keys import route_by_key_size, with_range
 from chartcue.operators.joins import join_splittable
-from chartcue.operators.sequences import SLOT_WIDTH
 from chartcue.sources.scratch import materialize
 
 
@@ -65,23 +64,20 @@ def _successors(times: DataFrame, pause: timedelta) -> DataFrame:
     """For each time `at`, the time `to` that would trigger next if `at` were a trigger."""
     points = times.select("key", F.col("at").alias("point"), F.col("at").alias("candidate"))
     rests = times.select("key", shift_time("at", pause).alias("point"), "at")
-    slotted = points.unionByName(rests, allowMissingColumns=True).withColumn(
-        "slot", time_slot("point", SLOT_WIDTH)
-    )
+    ranged = with_range(points.unionByName(rests, allowMissingColumns=True), ["key", "point"])
 
-    later_slots = (
-        Window.partitionBy("key").orderBy(F.desc("slot")).rowsBetween(Window.unboundedPreceding, -1)
-    )
+    backwards = Window.partitionBy("key").orderBy(F.desc("_range"))
+    later_ranges = backwards.rowsBetween(Window.unboundedPreceding, -1)
     beyond = (
-        slotted.groupBy("key", "slot")
+        ranged.groupBy("key", "_range")
         .agg(F.min("candidate").alias("first"))
-        .select("key", "slot", F.min("first").over(later_slots).alias("beyond_slot"))
+        .select("key", "_range", F.min("first").over(later_ranges).alias("beyond_range"))
     )
-    rest_of_slot = Window.partitionBy("key", "slot").orderBy(F.desc("point"))
+    rest_of_range = Window.partitionBy("key", "_range").orderBy(F.desc("point"))
     return (
-        slotted.withColumn("in_slot", F.min("candidate").over(rest_of_slot))
-        .join(beyond, ["key", "slot"])
-        .select("key", "at", F.coalesce("in_slot", "beyond_slot").alias("to"))
+        ranged.withColumn("in_range", F.min("candidate").over(rest_of_range))
+        .join(beyond, ["key", "_range"])
+        .select("key", "at", F.coalesce("in_range", "beyond_range").alias("to"))
         .dropna()
     )
 

@@ -44,7 +44,9 @@ def events(spark, timelines):
 
 @pytest.fixture(params=[1000, 50, 0], ids=["no hot keys", "some hot keys", "all keys hot"])
 def any_route(request, settings):
-    settings({HOT_KEY_SETTING: request.param})
+    # Spark would merge so few rows into a single range, which leaves nothing to stitch.
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    settings({HOT_KEY_SETTING: request.param, merging: "false"})
 
 
 def test_next_rows(events, timelines, any_route):
@@ -67,6 +69,16 @@ def test_runs(events, timelines, any_route):
     assert_same_rows(found.collect(), expected)
 
 
+def test_long_runs_within_a_single_instant(spark, any_route):
+    burst = spark.range(900).select(
+        F.lit(1).alias("k"), run_clock(START).alias("t"), "id", (F.col("id") < 700).alias("v")
+    )
+    assert_same_rows(
+        sequences.collapse_runs(burst, ["k"], ["t", "id"], "v").collect(),
+        [(1, 1, True, START, START, 700, START), (1, 2, False, START, START, 200, None)],
+    )
+
+
 def test_sessions_built_at_once_or_merged_from_parts(events, timelines, any_route):
     expected = []
     for key, rows in timelines.items():

@@ -45,8 +45,9 @@ def on_realistic(request, spark, small):
 @pytest.fixture(scope="module")
 def on_corrupted(request, spark, tangled):
     session = spark.newSession()
-    # Low enough for the busy note, user and visit of these tables to count as hot.
+    # Low enough for the busy note, user and visit of these tables to count as hot and be split.
     session.conf.set(HOT_KEY_SETTING, 100)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "4k")
     yield from run_side_by_side(request, session, tangled)
 
 
