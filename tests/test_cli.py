@@ -61,6 +61,13 @@ def test_a_query_follows_the_rules_of_the_site(spark, run, tangled, tmp_path):
     assert "Unassigned" in divisions
 
 
+def test_clustering_twice_leaves_one_copy_of_each_table(spark, run, tangled, tmp_path):
+    for _ in range(2):
+        run("cluster", tangled, tmp_path, *PINNED)
+    assert_matches_spec(spark.table("clustered_roster"), tangled, "provider_roster")
+    assert_matches_spec(spark.table("clustered_activity"), tangled, "note_activity")
+
+
 def test_a_stream_resumes(run, tangled, tmp_path):
     first = run("stream", "stream_distinct_changes", tangled, tmp_path)
     assert run("stream", "stream_distinct_changes", tangled, tmp_path) == first
