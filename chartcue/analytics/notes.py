@@ -10,7 +10,7 @@ from chartcue.config import PINNED_RUN, ReportConfig
 from chartcue.functions.codes import is_true
 from chartcue.functions.text import text_equals, text_in
 from chartcue.functions.times import day_diff, day_floor, day_of, run_clock, shift_time
-from chartcue.operators.joins import join_splittable, least_per_key
+from chartcue.operators.joins import group_max, join_splittable, least_per_key
 from chartcue.operators.ranking import number_rows
 from chartcue.plans.observations import SERVICE_TABLES, VALUE_KEYS, active_values, live_observations
 from chartcue.plans.report import REPORT_ORDER
@@ -62,6 +62,7 @@ def note_observation_pivot(
     """
     tables = read_tables(spark, source, *SERVICE_TABLES)
     observed = live_observations(tables, text_in("item_name", items.values()))
+    observed = group_max(observed, [*NOTE_KEYS, "observation_doc_id", "item_name"], "recorded_at")
     values = least_per_key(active_values(tables), VALUE_KEYS, "item_value")
     # A later time has a lesser age, so that one `min` picks both the time and the value.
     age = run_clock(datetime.max) - F.col("recorded_at")

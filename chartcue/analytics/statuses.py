@@ -71,8 +71,7 @@ def changes_after_final(spark: SparkSession, source: str) -> DataFrame:
     afterwards = F.col("created_at") > F.col("final_at")
     status = F.col("status_code")
     return (
-        join_splittable(history, final_times(history), ["note_id"], where=afterwards)
-        .distinct()
+        join_splittable(history.distinct(), final_times(history), ["note_id"], where=afterwards)
         .groupBy("note_id", "final_at")
         .agg(
             F.count("*").alias("change_count"),

@@ -226,5 +226,5 @@ def visit_review_triggers(
     """When a changed visit goes back to its coder, who hears of it at most once per `pause`."""
     tables = read_tables(spark, source, "notes", "note_history")
     notes = codable_notes(tables, config).select("note_id", "visit_id")
-    changes = join_splittable(tables["note_history"], notes, ["note_id"])
-    return throttle(changes, "visit_id", "history_at", pause)
+    times = tables["note_history"].select("note_id", "history_at").distinct()
+    return throttle(join_splittable(times, notes, ["note_id"]), "visit_id", "history_at", pause)

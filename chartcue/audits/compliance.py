@@ -53,12 +53,11 @@ def invalid_account_activity(spark: SparkSession, source: str) -> DataFrame:
         .when(~F.col("enabled"), "inactive")
         .when(F.col("history_at") >= F.col("account_expires_at"), "expired")
     )
-    history = filter_present(tables["note_history"], "user_id")
+    history = filter_present(tables["note_history"], "user_id").distinct()
     return (
         join_splittable(history, accounts, {"user_id": "provider_id"}, "left")
-        .select(*history.columns, reason.alias("reason"))
+        .withColumn("reason", reason)
         .filter(F.col("reason").isNotNull())
-        .distinct()
         .groupBy("user_id", "reason")
         .agg(
             F.count("*").alias("change_count"),

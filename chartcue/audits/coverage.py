@@ -131,12 +131,9 @@ def ambiguous_lookups(
     memberships = division_memberships(tables, config, run_clock(config.run_time))
     divisions = join_splittable(memberships, tables["providers"], ["provider_id"], "left_semi")
     topics = recent_observations(tables, config, is_service_item(config))
+    topics = topics.select(*NOTE_KEYS, "observation_doc_id").distinct()
     topics = join_splittable(topics, tables["notes"], NOTE_KEYS, "left_semi")
-    services = join_splittable(
-        topics.select("note_id", *VALUE_KEYS).distinct(),
-        active_values(tables).distinct(),
-        VALUE_KEYS,
-    )
+    services = join_splittable(topics, active_values(tables).distinct(), VALUE_KEYS)
     choices = [
         build_roster(tables, config).select(F.lit("primary_id"), "provider_id", "id_code"),
         divisions.select(F.lit("division"), "provider_id", "division"),

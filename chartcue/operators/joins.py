@@ -30,7 +30,8 @@ def join_splittable(
     of its own. The hash is salted with the join's columns, so chained joins do not share one.
 
     An inner join can be split on either side. The other kinds can be split on the left only, so
-    `right` should then have few rows per key.
+    `right` should then have few rows per key. Spark goes by compressed bytes and so underrates
+    exact copies of a row; collapse them first wherever the result allows it.
 
     Args:
         keys: Names that both sides share, or left names mapped to right names. The result has
@@ -138,9 +139,10 @@ def lookup_via_bridge(
 ) -> DataFrame:
     """`lookup_first` over values that are reached through a bridge table.
 
-    The values are reduced per link first, so a link that repeats in both tables is not multiplied.
+    Both tables are reduced before they meet, so a link that repeats in them is not multiplied.
     """
-    detail = join_splittable(bridge, least_per_key(values, link, value), link)
+    links = bridge.select(*dict.fromkeys([*keys, *link])).distinct()
+    detail = join_splittable(links, least_per_key(values, link, value), link)
     return lookup_first(df, detail, keys, value, default)
 
 

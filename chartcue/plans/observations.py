@@ -7,7 +7,7 @@ from chartcue.config import PINNED_RUN, ReportConfig
 from chartcue.functions.codes import yes_no_flag
 from chartcue.functions.text import prefix_pattern, text_equals
 from chartcue.functions.times import run_clock
-from chartcue.operators.filters import filter_equals, filter_lookback
+from chartcue.operators.filters import filter_equals, filter_lookback, is_recent
 from chartcue.operators.joins import (
     join_left_lookup,
     join_splittable,
@@ -95,18 +95,23 @@ def observation_facts(
     attests, names_service = is_attestation_item(config), is_service_item(config)
     observed = live_observations(tables, attests | names_service)
     observed = filter_lookback(observed, "recorded_at", clock.first_run_time, config.lookback_days)
+    observed = observed.groupBy(*NOTE_KEYS, "observation_doc_id").agg(
+        F.max(F.when(attests, F.col("recorded_at"))).alias("attested_at"),
+        F.max(F.when(names_service, F.col("recorded_at"))).alias("service_named_at"),
+    )
     if wanted is not None:
         notes = wanted.select("note_id", *clock.keys).distinct()
         observed = join_splittable(observed, notes, ["note_id"])
-    if clock.varies:
-        observed = filter_lookback(observed, "recorded_at", clock.run_time, config.lookback_days)
+
+    def counts(time: str) -> Column:
+        return is_recent(time, clock.run_time, config.lookback_days)
 
     values = least_per_key(active_values(tables), VALUE_KEYS, "item_value")
     return (
         join_left_lookup(observed, values, VALUE_KEYS)
         .groupBy(*NOTE_KEYS, *clock.keys)
         .agg(
-            F.bool_or(attests).alias("attested"),
-            F.min(F.when(names_service, F.col("item_value"))).alias("service"),
+            F.bool_or(counts("attested_at")).alias("attested"),
+            F.min(F.when(counts("service_named_at"), F.col("item_value"))).alias("service"),
         )
     )
