@@ -46,6 +46,24 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return ordered[run_offsets(ordered)[:-1]]
 
 
+def stable_order(values: np.ndarray) -> np.ndarray:
+    """A fast stable `argsort` for non-negative integers below 2 ** 32."""
+    keyed = values.astype(np.uint64) << 32 | np.arange(len(values), dtype=np.uint64)
+    keyed.sort()
+    return keyed.view(np.int64) & 0xFFFFFFFF
+
+
+def pack_records(records: np.ndarray) -> bytes:
+    """All first bytes of the records, then all second ones and so on, which compresses well."""
+    return records.view(np.uint8).reshape(len(records), records.itemsize).T.tobytes()
+
+
+def unpack_records(packed: bytes, layout: np.dtype) -> np.ndarray:
+    """Undo `pack_records`."""
+    planes = np.frombuffer(packed, np.uint8).reshape(layout.itemsize, -1)
+    return np.frombuffer(planes.T.tobytes(), layout)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """A bijection of unsigned 64-bit integers in which every bit depends on every other."""
     mixed = values ^ (values >> 30)
@@ -110,6 +128,12 @@ class Block:
         buffers = [None, offsets, pa.py_buffer(np.ascontiguousarray(self.data))]
         return pa.Array.from_buffers(pa.binary(), len(self.offsets) - 1, buffers)
 
+    def to_matrix(self, width: int) -> np.ndarray:
+        """One row per string, filled up with zeros. No string may be longer than `width`."""
+        matrix = np.zeros((len(self.offsets) - 1, width), np.uint8)
+        matrix[np.arange(width) < self.sizes[:, None]] = self.data
+        return matrix
+
     def excerpts(self, starts: np.ndarray, ends: np.ndarray) -> "Block":
         """A block of the given stretches of `data`, which may overlap."""
         return Block(self.data.take(ranges(starts, ends - starts)), offsets_of(ends - starts))

@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartcue.llm.exact_dedup import mark_exact_copies, sha256
+from chartcue.llm.near_dedup.groups import mark_near_copies
+from chartcue.llm.repeats.suffix_array import remove_repeated_bytes
+from chartcue.llm.repeats.suffix_tree import remove_repeated_words
 from chartcue.llm.runtime import whole_text
 from chartcue.llm.tokens.bpe import BpeTokenizer, with_decoded_text, with_token_ids
 from chartcue.llm.tokens.spec import tokenizer_path
@@ -25,6 +28,31 @@ def exact_copy_groups(spark: SparkSession, source: str) -> DataFrame:
     return mark_exact_copies(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
+def near_copy_groups(spark: SparkSession, source: str) -> DataFrame:
+    """Every document with its group of texts that are linked by 85% of their three-word shingles."""
+    docs = read_table(spark, source, "documents")
+    marked = mark_near_copies(docs, shingle_words=3, threshold=0.85)
+    return marked.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def repeated_byte_removal(spark: SparkSession, source: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings that an earlier one has."""
+    return remove_repeated_bytes(read_table(spark, source, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        sha256(F.col("kept_bytes")).alias("kept_sha256"),
+    )
+
+
+def repeated_word_removal(spark: SparkSession, source: str) -> DataFrame:
+    """What is left of every document without the 13-word passages that an earlier one has."""
+    return remove_repeated_words(read_table(spark, source, "documents")).select(
+        "doc_id", "n_words", "n_removed", sha256(F.col("kept_text")).alias("kept_sha256")
+    )
+
+
 def stored_token_ids(
     spark: SparkSession, source: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
