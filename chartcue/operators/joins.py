@@ -41,7 +41,8 @@ def join_splittable(
     """
     pairs = dict(keys) if isinstance(keys, Mapping) else {key: key for key in keys}
     for ours, theirs in pairs.items():
-        if left.schema[ours].dataType != right.schema[theirs].dataType:
+        types = left.schema[ours].dataType, right.schema[theirs].dataType
+        if len({kind.simpleString() for kind in types}) > 1:
             raise TypeError(f"join keys {ours} and {theirs} have different types")
 
     hidden = {theirs: f"_right_{theirs}" for theirs in pairs.values()}
