@@ -1,9 +1,11 @@
 """Each operator on the whole tables in a folder, with digests in place of long results."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartcue.llm.decontamination.leaks import mark_contaminated
 from chartcue.llm.exact_dedup import mark_exact_copies, sha256
+from chartcue.llm.extraction.main_text import extract_main_text
 from chartcue.llm.near_dedup.groups import mark_near_copies
 from chartcue.llm.repeats.suffix_array import remove_repeated_bytes
 from chartcue.llm.repeats.suffix_tree import remove_repeated_words
@@ -11,10 +13,12 @@ from chartcue.llm.runtime import whole_text
 from chartcue.llm.tokens.bpe import BpeTokenizer, with_decoded_text, with_token_ids
 from chartcue.llm.tokens.spec import tokenizer_path
 from chartcue.llm.tokens.store import read_token_store, tokenize, write_token_store
+from chartcue.llm.toxicity.classifier import ToxicityModel, fit_toxicity, score_toxicity
 from chartcue.sources.scratch import scratch_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
+TOXIC_FROM = 0.3
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -22,6 +26,37 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source}/{name}.parquet")
 
 
+def page_main_texts(spark: SparkSession, source: str) -> DataFrame:
+    """The article on every page."""
+    pages = extract_main_text(read_table(spark, source, "pages"))
+    return pages.select("page_id", "url", "text", "n_chars")
+
+
+def is_held_out() -> Column:
+    """Whether a document is in the quarter whose labels are kept for evaluation."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def toxicity_model(spark: SparkSession, source: str) -> ToxicityModel:
+    """A classifier that has learned from the labelled documents that are not held out."""
+    labels = read_table(spark, source, "labels").filter(~is_held_out())
+    return fit_toxicity(read_table(spark, source, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's toxicity score and verdict, and whether its label was held out."""
+    scored = score_toxicity(read_table(spark, source, "documents"), toxicity_model(spark, source))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+
+
+def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
+    """Whether each document contains benchmark items, how many, and the closest one."""
+    docs, benchmark = (read_table(spark, source, name) for name in ("documents", "benchmark"))
+    marked = mark_contaminated(docs, benchmark)
+    return marked.select("doc_id", "contaminated", "n_items", "item_id", "similarity")
+
+
 def exact_copy_groups(spark: SparkSession, source: str) -> DataFrame:
     """Every document with its group of identical texts, of which the largest id stays."""
     docs = read_table(spark, source, "documents").withColumn("text_sha256", sha256(whole_text()))
