@@ -48,3 +48,21 @@ class Folder:
             stream.close()
         if self._system.exists(final) or not self._system.rename(draft, final):
             raise FileExistsError(f"another writer has created {final.toString()}")
+
+
+class OwnFolder(Folder):
+    """A folder that this process makes under a name of its own, and removes when it exits.
+
+    It is the only kind of folder in which the library ever removes anything.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, stem: str) -> None:
+        self.location = f"{parent.rstrip('/')}/{stem}-{uuid.uuid4().hex[:12]}"
+        super().__init__(spark, self.location)
+        if self._system.exists(self._root) or not self._system.mkdirs(self._root):
+            raise OSError(f"{self.uri} could not be made")
+        self._system.deleteOnExit(self._root)
+
+    def release(self, name: str) -> None:
+        """Remove one of its subfolders, if that exists."""
+        self._system.delete(self._path(self._root, name), True)

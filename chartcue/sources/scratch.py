@@ -5,24 +5,58 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chartcue.sources.files import OwnFolder
+
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
+# The folder that this process has made for itself, by the root that it lies in and the application.
+_HOMES: dict[tuple[str, str], OwnFolder] = {}
+_SCOPE: ContextVar[list[tuple[OwnFolder, str]] | None] = ContextVar("scratch_scope", default=None)
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """The path of a new folder that all executors can reach, below `spark.checkpoint.dir`.
 
-    Only a session that runs on one machine may fall back on that machine's temporary folder.
-    """
+def _home(spark: SparkSession) -> OwnFolder:
     context = spark.sparkContext
     root = spark.conf.get(SCRATCH_SETTING, None) or context.getCheckpointDir()
     if not root:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {SCRATCH_SETTING} to a folder that the whole cluster shares")
         root = tempfile.gettempdir()
-    return f"{root.rstrip('/')}/chartcue-{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    key = root, context.applicationId
+    if key not in _HOMES:
+        _HOMES[key] = OwnFolder(spark, root, f"chartcue-{context.applicationId}")
+    return _HOMES[key]
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """The path of a new folder that all executors can reach, below `spark.checkpoint.dir`.
+
+    It is released at the end of the enclosing `scratch_scope`, or else when the application exits.
+    Only a session that runs on one machine may fall back on that machine's temporary folder.
+    """
+    home, name = _home(spark), f"{purpose}-{uuid.uuid4().hex}"
+    if (scope := _SCOPE.get()) is not None:
+        scope.append((home, name))
+    return f"{home.location}/{name}"
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release the scratch folders that this thread makes inside the block, also after a failure.
+
+    Nothing that reads them may be used afterwards. This also works as a decorator.
+    """
+    made: list[tuple[OwnFolder, str]] = []
+    outer = _SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(outer)
+        for home, name in made:
+            home.release(name)
 
 
 def materialize(df: DataFrame) -> DataFrame:

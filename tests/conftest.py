@@ -2,10 +2,12 @@
 
 import os
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from chartcue.session import build_session
+from chartcue.sources.scratch import scratch_folder
 from tests.support.hospital import Hospital
 from tests.support.tangled import tangled_hospital
 
@@ -30,6 +32,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -58,6 +62,13 @@ def empty(tmp_path_factory):
     return Hospital().write(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def scratch_files(spark):
+    """Lists what lies in the session's scratch folder."""
+    home = Path(urlparse(scratch_folder(spark, "probe")).path).parent
+    return lambda: set(home.iterdir())
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test; None unsets one."""
