@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 
 from chartcue.functions.codes import decode_code
 from chartcue.operators.filters import filter_between
+from chartcue.operators.pruning import sieve
+
+# The metadata of a column by which a stored table is bucketed: how many such columns it has.
+BUCKET_KEYS = "bucket_keys"
 
 
 def join_splittable(
@@ -33,6 +37,9 @@ def join_splittable(
     `right` should then have few rows per key. Spark goes by compressed bytes and so underrates
     exact copies of a row; collapse them first wherever the result allows it.
 
+    If a side is stored in buckets by just these keys, this is a plain join, which leaves that side
+    where it is. Between two sides that are unique by their keys, use a plain join anyway.
+
     Args:
         keys: Names that both sides share, or left names mapped to right names. The result has
             only the left ones.
@@ -47,12 +54,18 @@ def join_splittable(
 
     hidden = {theirs: f"_right_{theirs}" for theirs in pairs.values()}
     salt = zlib.crc32(repr((left.columns, right.columns, how)).encode())
-    terms = zip(_with_hash(pairs, salt), _with_hash(hidden.values(), salt))
+    terms = list(zip(_with_hash(pairs, salt), _with_hash(hidden.values(), salt)))
+    if _is_bucketed(left, list(pairs)) or _is_bucketed(right, list(hidden)):
+        terms.pop()
     matches = F.expr(" AND ".join(f"{ours} = {theirs}" for ours, theirs in terms))
     condition = matches if where is None else matches & where
     return left.join(right.withColumnsRenamed(hidden), condition, how).drop(*hidden.values())
 
 
+def _is_bucketed(df: DataFrame, keys: Sequence[str]) -> bool:
+    return all(df.schema[key].metadata.get(BUCKET_KEYS) == len(keys) for key in keys)
+
+
 def _with_hash(columns: Iterable[str], salt: int) -> list[str]:
     quoted = [f"`{column}`" for column in columns]
     return [*quoted, f"hash({salt}, {', '.join(quoted)})"]
@@ -63,6 +76,11 @@ def join_semi(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame
     return join_splittable(df, other.select(*keys).distinct(), keys, "left_semi")
 
 
+def narrow_to(df: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """`join_semi` of a large table with stored rows, which shuffles little more than it keeps."""
+    return join_semi(sieve(df, stored, key), stored, [key])
+
+
 def join_anti(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep the rows whose keys do not occur in `other`."""
     return join_splittable(df, other.select(*keys).distinct(), keys, "left_anti")
@@ -122,10 +140,21 @@ def least_per_key(detail: DataFrame, keys: Sequence[str], value: str) -> DataFra
 
 
 def lookup_first(
-    df: DataFrame, detail: DataFrame, keys: Sequence[str], value: str, default: str | None = None
+    df: DataFrame,
+    detail: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    default: str | None = None,
+    unique: bool = False,
 ) -> DataFrame:
-    """Give each row the least `value` among its detail rows, or `default` if there is none."""
-    found = join_left_lookup(df, least_per_key(detail, keys, value), keys)
+    """Give each row the least `value` among its detail rows, or `default` if there is none.
+
+    Args:
+        unique: No two rows of `df` share their keys. Then none is hot, and the join can reuse the
+            shuffle of the aggregate.
+    """
+    least = least_per_key(detail, keys, value)
+    found = df.join(least, list(keys), "left") if unique else join_left_lookup(df, least, keys)
     return found if default is None else found.withColumn(value, F.coalesce(value, F.lit(default)))
 
 
@@ -137,6 +166,7 @@ def lookup_via_bridge(
     link: Sequence[str],
     value: str,
     default: str | None = None,
+    unique: bool = False,
 ) -> DataFrame:
     """`lookup_first` over values that are reached through a bridge table.
 
@@ -144,7 +174,13 @@ def lookup_via_bridge(
     """
     links = bridge.select(*dict.fromkeys([*keys, *link])).distinct()
     detail = join_splittable(links, least_per_key(values, link, value), link)
-    return lookup_first(df, detail, keys, value, default)
+    return lookup_first(df, detail, keys, value, default, unique)
+
+
+def differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each row that two tables hold a different number of times, with its `surplus` in `after`."""
+    signed = after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
+    return signed.groupBy(*after.columns).agg(F.sum("sign").alias("surplus")).filter("surplus != 0")
 
 
 def group_max(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:

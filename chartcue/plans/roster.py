@@ -59,7 +59,7 @@ def _with_division(providers: DataFrame, tables: Tables, config: ReportConfig) -
     """Add each provider's division at the run time."""
     memberships = division_memberships(tables, config, run_clock(config.run_time))
     return lookup_first(
-        providers, memberships, ["provider_id"], "division", config.no_division_label
+        providers, memberships, ["provider_id"], "division", config.no_division_label, unique=True
     )
 
 

@@ -3,12 +3,22 @@
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartcue.operators.joins import BUCKET_KEYS
 from chartcue.sources.files import Folder
 
 
+def read_clustered(spark: SparkSession, table: str) -> DataFrame:
+    """A catalog table, with its bucket columns marked so that `join_splittable` uses them."""
+    df = spark.table(table)
+    keys = [column.name for column in spark.catalog.listColumns(table) if column.isBucket]
+    for key in keys:
+        df = df.withMetadata(key, {BUCKET_KEYS: len(keys)})
+    return df
+
+
 def write_clustered(
     df: DataFrame,
     table: str,
@@ -44,4 +54,4 @@ def write_clustered(
         .sortBy(*keys, *then_by)
         .saveAsTable(table, "parquet", "overwrite", path=path)
     )
-    return spark.table(table)
+    return read_clustered(spark, table)
