@@ -4,15 +4,23 @@ A source is either a folder with one Parquet file or folder `<table>.parquet` pe
 `catalog:<database>` for tables in the session's catalog.
 """
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from chartcue.sources.clustered import read_clustered
+from chartcue.sources.drift import drifted_file, marking_absence, refusing_absence
 from chartcue.sources.files import Folder
 from chartcue.sources.schemas import SOURCE_SCHEMAS
 
 CATALOG_PREFIX = "catalog:"
+# The column by which a source may partition its change log: the date of `history_at`.
+DAY_PARTITION = "history_date"
 
 Tables = dict[str, DataFrame]
 
@@ -55,32 +63,67 @@ def require_source(spark: SparkSession, source: str) -> None:
         raise FileNotFoundError(f"there are no source tables in {source}")
 
 
-def scan_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """One source table, checked against its declared schema."""
-    if str(source).startswith(CATALOG_PREFIX):
-        return conform(spark.read.table(_catalog_name(source, name)), name)
-    return conform(spark.read.parquet(f"{source}/{name}.parquet"), name)
+def _on_days(df: DataFrame, days: Sequence[date] | None) -> DataFrame:
+    if days is None or DAY_PARTITION not in df.columns:
+        return df
+    return df.filter(F.col(DAY_PARTITION).between(min(days), max(days)))
+
+
+def _check_every_file(
+    spark: SparkSession, path: str, name: str, days: Sequence[date] | None
+) -> None:
+    marked = spark.read.schema(marking_absence(SOURCE_SCHEMAS[name])).parquet(path)
+    if drifted := drifted_file(_on_days(marked, days)):
+        try:
+            conform(spark.read.parquet(unquote(drifted)), name)
+        except SchemaError as problem:
+            raise SchemaError(f"{problem} in {drifted}") from None
+
 
+def scan_table(
+    spark: SparkSession, source: str, name: str, days: Sequence[date] | None = None
+) -> DataFrame:
+    """One source table, after checking each of its files against the declared schema.
 
-def read_tables(spark: SparkSession, source: str, *names: str) -> Tables:
-    """The named source tables, or all twelve. They are listed and checked side by side."""
+    Args:
+        days: Only the changes of these days are needed. Of a table that is partitioned by
+            `history_date`, earlier and later days are then neither checked nor read.
+    """
+    if str(source).startswith(CATALOG_PREFIX):
+        return conform(_on_days(read_clustered(spark, _catalog_name(source, name)), days), name)
+    path = f"{source}/{name}.parquet"
+    table = conform(_on_days(spark.read.parquet(path), days), name)
+    # Counting in the JVM saves fetching the name of every file.
+    if len(table._jdf.inputFiles()) > 1:
+        _check_every_file(spark, path, name, days)
+    return table
+
+
+def read_tables(
+    spark: SparkSession, source: str, *names: str, days: Sequence[date] | None = None
+) -> Tables:
+    """`scan_table` for the named tables, or all twelve, side by side."""
     wanted = list(dict.fromkeys(names or SOURCE_SCHEMAS))
 
     @inheritable_thread_target(spark)
     def scan(name: str) -> DataFrame:
-        return scan_table(spark, source, name)
+        return scan_table(spark, source, name, days)
 
     with ThreadPoolExecutor(len(wanted)) as pool:
         return dict(zip(wanted, pool.map(scan, wanted)))
 
 
 def stream_table(spark: SparkSession, source: str, name: str, batch_bytes: int) -> DataFrame:
-    """One source table as a stream of its files, about `batch_bytes` of them per micro-batch."""
-    declared = scan_table(spark, source, name).schema
+    """One source table as a stream of its files, about `batch_bytes` of them per micro-batch.
+
+    A file that lacks or mistypes a column stops the stream before its batch is stored.
+    """
     reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
     # By default Spark skips files stamped a week before the newest, which would lose late rows.
     reader = reader.option("maxFileAge", "36500d")
     if str(source).startswith(CATALOG_PREFIX):
         return conform(reader.table(_catalog_name(source, name)), name)
+    declared = conform(spark.read.parquet(f"{source}/{name}.parquet"), name).schema
     # The braces make the path a pattern, which a stream accepts for a file as well as a folder.
-    return reader.schema(declared).parquet(f"{source}/{{{name}.parquet}}")
+    marked = reader.schema(marking_absence(declared)).parquet(f"{source}/{{{name}.parquet}}")
+    return refusing_absence(marked, name)

@@ -122,8 +122,9 @@ class Hospital:
         }
         return self.add("observations", item_id=item_id, **doc | usual | changes)
 
-    def write(self, folder):
-        """Write a source folder, and return its location."""
+    def write(self, folder, folders=()):
+        """Write a source folder and return its location. Tables in `folders` become folders."""
         for name, rows in self.tables.items():
-            write_rows(f"{folder}/{name}.parquet", name, rows)
+            part = "/part-0.parquet" if name in folders else ""
+            write_rows(f"{folder}/{name}.parquet{part}", name, rows)
         return str(folder)

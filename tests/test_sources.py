@@ -8,17 +8,26 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from chartcue import audits, plans
+from chartcue import audits, plans, streaming
+from chartcue.operators.joins import join_splittable
 from chartcue.sources.clustered import write_clustered
 from chartcue.sources.delimited import read_delimited, write_delimited
 from chartcue.sources.published import PublishedTable
 from chartcue.sources.schemas import DATE, ID, SOURCE_SCHEMAS, TEXT, TIME, schema_of
-from chartcue.sources.scratch import SCRATCH_SETTING, materialize, scratch_folder, stage_result
+from chartcue.sources.scratch import (
+    SCRATCH_SETTING,
+    materialize,
+    scratch_folder,
+    scratch_scope,
+    stage_result,
+)
 from chartcue.sources.tables import SchemaError, scan_table
 from tests.support.compare import assert_matches_spec, assert_same_rows, final_plan
-from tests.support.hospital import Hospital
+from tests.support.hospital import Hospital, write_rows
+from tests.support.work import measured_work
 
 MONDAY, TUESDAY = date(2024, 1, 15), date(2024, 1, 16)
 
@@ -32,6 +41,50 @@ class TestSourceTables:
         with pytest.raises(SchemaError, match=problems):
             plans.daily_notes_report(spark, source)
 
+    @pytest.mark.parametrize(
+        ("column", "stored_as", "problem"),
+        [
+            ("archive_type", None, "note_history.archive_type is missing"),
+            ("created_at", None, "note_history.created_at is missing"),
+            ("user_id", pa.string(), "note_history.user_id is string, not bigint"),
+        ],
+    )
+    def test_one_drifted_file_stops_the_run(self, spark, tmp_path, column, stored_as, problem):
+        hospital = Hospital.with_catalogs()
+        hospital.change(hospital.note(hospital.visit(), None), 1)
+        source = hospital.write(tmp_path / "a source", folders=["note_history"])
+        log = pq.read_table(f"{source}/note_history.parquet")
+        drifted = log.drop_columns(column)
+        if stored_as:
+            drifted = drifted.append_column(column, log[column].cast(stored_as))
+        pq.write_table(drifted, f"{source}/note_history.parquet/part-1.parquet")
+        for query in (plans.daily_notes_report, audits.source_schema_check):
+            with pytest.raises(SchemaError, match=f"{problem} in .*part-1.parquet"):
+                query(spark, source)
+        with pytest.raises(StreamingQueryException, match=f"note_history.*{column}"):
+            streaming.stream_current_status(spark, source)
+
+    def test_footers_spare_reading_rows_to_check_a_table(self, spark, tmp_path):
+        for part in range(3):
+            groups = [{"group_id": part, "description": "A Group"}]
+            write_rows(
+                tmp_path / f"signature_groups.parquet/{part}.parquet", "signature_groups", groups
+            )
+        with measured_work(spark) as work:
+            table = scan_table(spark, str(tmp_path), "signature_groups")
+        assert work.read == 0 and table.count() == 3
+        pq.write_table(pa.table({"group_id": [3]}), tmp_path / "signature_groups.parquet/3.parquet")
+        with pytest.raises(SchemaError, match="signature_groups.description is missing"):
+            scan_table(spark, str(tmp_path), "signature_groups")
+
+    def test_a_log_partitioned_by_date_is_read_by_day(self, spark, tmp_path):
+        for day, count in ((MONDAY, 2), (TUESDAY, 1000)):
+            path = tmp_path / f"note_history.parquet/history_date={day}/0.parquet"
+            write_rows(path, "note_history", [{"note_id": 1}] * count)
+        with measured_work(spark) as work:
+            assert scan_table(spark, str(tmp_path), "note_history", [MONDAY]).count() == 2
+        assert work.read < 10
+
     def test_other_columns_and_the_case_of_names_do_not_matter(self, spark, tmp_path):
         stored = pa.table({"extra": ["x"], "CATEGORY_ID": [2], "Template_Id": [1]})
         pq.write_table(stored, tmp_path / "note_templates.parquet")
@@ -83,6 +136,15 @@ class TestScratch:
         with pytest.raises(RuntimeError, match=SCRATCH_SETTING):
             scratch_folder(spark, "test")
 
+    def test_a_scope_releases_only_its_own_tables(self, spark, scratch_files):
+        outer = materialize(spark.range(3))
+        before = scratch_files()
+        with pytest.raises(ZeroDivisionError), scratch_scope():
+            materialize(outer)
+            assert len(scratch_files() - before) == 1
+            raise ZeroDivisionError
+        assert scratch_files() == before and outer.count() == 3
+
     def test_a_stage_replaces_a_leftover_and_is_released_after_a_failure(self, spark):
         leftover, fresh = spark.range(11).persist(), spark.range(22)
         leftover.createOrReplaceTempView("stage")
@@ -173,7 +235,7 @@ class TestClusteredTables:
         write_clustered(spark.range(7), "lefts", str(tmp_path), ["id"])
         lefts = write_clustered(spark.range(50), "lefts", str(tmp_path), ["id"])
         rights = write_clustered(spark.range(30), "rights", str(tmp_path), ["id"])
-        joined = lefts.join(rights, "id")
+        joined = join_splittable(lefts, rights, ["id"])
         assert len(joined.collect()) == 30 and "Exchange" not in final_plan(joined)
 
     def test_a_managed_table_is_left_alone(self, spark, tmp_path):
