@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chartcue.functions.times import shift_time, time_slot
-from chartcue.operators.hot_keys import route_by_key_size
+from chartcue.operators.hot_keys import route_by_key_size, with_range
 from chartcue.operators.joins import join_splittable
 from chartcue.sources.scratch import materialize
 
@@ -30,7 +30,8 @@ def _aggregate_in_span(
 
     With slots as wide as the span, a span is the head of the slot in which it ends plus the tail
     of the slot before. So every event goes to its own slot and, shifted by one width, to the next.
-    One forward and one backward running aggregate per key and slot then answer all probes.
+    One forward and one backward running aggregate per key and slot then answer all probes. A hot
+    slot, such as an interface's burst, is cut into sorted ranges.
     """
     entries = F.array(
         F.struct(F.col("_time").alias("_at"), F.lit(True).alias("_in_head")),
@@ -50,18 +51,35 @@ def _aggregate_in_span(
             "_is_probe": F.lit(True),
         }
     )
-    slot = Window.partitionBy(*keys, "_slot")
-    return (
-        asked.unionByName(placed, allowMissingColumns=True)
-        .withColumn("_slot", time_slot("_at", width))
-        .withColumns(
-            {
-                "_head": aggregate("_head").over(slot.orderBy("_at")),
-                "_tail": aggregate("_tail").over(slot.orderBy(F.desc("_from"))),
-            }
+    rows = asked.unionByName(placed, allowMissingColumns=True)
+    slot = [*keys, "_slot"]
+
+    def answer(rows: DataFrame, *within: str) -> DataFrame:
+        part = Window.partitionBy(*slot, *within)
+        running = {
+            "_head": aggregate("_head").over(part.orderBy(F.asc_nulls_first("_at"))),
+            "_tail": aggregate("_tail").over(part.orderBy(F.desc_nulls_first("_from"))),
+        }
+        return rows.withColumns(running).filter("_is_probe").drop(*within)
+
+    def answer_in_ranges(rows: DataFrame) -> DataFrame:
+        """Each range gets one more event, first in both orders, that sums up the other ranges."""
+        ranged = with_range(rows, [*slot, "_at"])
+        totals = ranged.groupBy(*slot, "_range").agg(
+            aggregate("_head").alias("_head"), aggregate("_tail").alias("_tail")
         )
-        .filter("_is_probe")
-    )
+        in_order = Window.partitionBy(*slot).orderBy("_range")
+        others = {
+            "_head": aggregate("_head").over(in_order.rowsBetween(Window.unboundedPreceding, -1)),
+            "_tail": aggregate("_tail").over(in_order.rowsBetween(1, Window.unboundedFollowing)),
+        }
+        carried = totals.withColumns(others)
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        complete = ranged.unionByName(carried, allowMissingColumns=True)
+        return answer(complete.repartitionById(tasks, "_range"), "_range")
+
+    rows = materialize(rows.withColumn("_slot", time_slot("_at", width)))
+    return route_by_key_size(rows, slot, answer, answer_in_ranges)
 
 
 def count_in_span(

@@ -49,6 +49,12 @@ def any_route(request, settings):
     settings({HOT_KEY_SETTING: request.param, merging: "false"})
 
 
+@pytest.fixture(params=[1000, 3], ids=["no hot slots", "most slots hot"])
+def any_slot_route(request, settings):
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    settings({HOT_KEY_SETTING: request.param, merging: "false"})
+
+
 def test_next_rows(events, timelines, any_route):
     found = sequences.with_next(events.union(events), ["k"], ["t", "n"], ["n"])
     expected = []
@@ -103,7 +109,7 @@ def test_sessions_built_at_once_or_merged_from_parts(events, timelines, any_rout
 
 
 @pytest.mark.parametrize("include_start", [True, False])
-def test_counts_in_a_span(events, timelines, include_start):
+def test_counts_in_a_span(events, timelines, include_start, any_slot_route):
     found = spans.count_in_span(
         events.select("k", "t"),
         events,
@@ -123,7 +129,7 @@ def test_counts_in_a_span(events, timelines, include_start):
     assert_same_rows(found.collect(), expected)
 
 
-def test_least_values_in_a_span(events, timelines):
+def test_least_values_in_a_span(events, timelines, any_slot_route):
     probes, rare = events.select("k", "t"), events.filter("v = 2")
     found = spans.least_in_span(probes, rare, ["k"], "t", "n", end=F.col("t"), width=WIDTH)
     expected = [
