@@ -9,7 +9,7 @@ from chartcue.config import PINNED_RUN, ReportConfig
 from chartcue.functions.text import nonblank_text_key
 from chartcue.functions.times import day_of, in_hours, month_of, seconds_waited
 from chartcue.operators.filters import filter_present
-from chartcue.operators.joins import join_splittable, mark_membership
+from chartcue.operators.joins import join_splittable, mark_membership, narrow_to
 from chartcue.operators.percentiles import exact_percentiles
 from chartcue.operators.ranking import top_one_per_key
 from chartcue.operators.sequences import collapse_runs
@@ -49,7 +49,7 @@ def reported_visit_worklist(
     `visit_coding_readiness` does, so coders need not open each chart to find out.
     """
     tables = read_tables(spark, source, *ACTIVITY_TABLES, *ATTESTATION_TABLES)
-    reported = (
+    reported = materialize(
         build_latest_changes(tables, config)
         .groupBy("visit_id", "visit_number", "mrn", "patient_name")
         .agg(
@@ -57,7 +57,17 @@ def reported_visit_worklist(
             F.max("signed_at").alias("last_signed_at"),
         )
     )
-    return reported.join(_readiness(tables, config), "visit_id")
+    notes = narrow_to(codable_notes(tables, config), reported, "visit_id")
+    notes = materialize(
+        notes.select("note_id", "visit_id", "author_id", "is_canceled", "entry_type")
+    )
+    narrowed = {
+        "visits": narrow_to(tables["visits"], reported, "visit_id"),
+        "notes": notes,
+        "note_history": narrow_to(tables["note_history"], notes, "note_id"),
+        "observations": narrow_to(tables["observations"], notes, "note_id"),
+    }
+    return reported.join(_readiness(tables | narrowed, config), "visit_id")
 
 
 def _readiness(tables: Tables, config: ReportConfig) -> DataFrame:

@@ -16,6 +16,7 @@ from chartcue.catalog import QUERIES, QUERY_GROUPS, Query
 from chartcue.config import ReportConfig, days_between
 from chartcue.session import build_session
 from chartcue.sources.database import Database
+from chartcue.sources.scratch import scratch_scope
 from chartcue.sources.tables import require_source
 from chartcue.streaming.runner import Pace
 
@@ -39,12 +40,7 @@ def _config_if_used(query: Query, args: Arguments) -> dict[str, ReportConfig]:
 def _daily(spark: SparkSession, args: Arguments) -> None:
     """Deliver yesterday's note activity and report."""
     config = _config(args)
-    history = None
-    if args.history:
-        landed = jobs.history_table(spark, args.history)
-        if str(config.report_date) not in landed.partitions:
-            raise ValueError(f"{config.report_date} has not been loaded into {args.history}")
-        history = landed.read([config.report_date])
+    history = jobs.landed_days(spark, args.history, [config.report_date]) if args.history else None
     jobs.export_extract(spark, args.source, args.destination, config, history)
     print(f"delivered {config.report_date}")
 
@@ -56,15 +52,17 @@ def _report(spark: SparkSession, args: Arguments) -> None:
 
 
 def _backfill(spark: SparkSession, args: Arguments) -> None:
-    """Deliver the reports of the days in a range that are still missing."""
-    days = jobs.backfill_reports(spark, args.source, args.destination, *args.days, _config(args))
+    """Deliver the days in a range that are still missing."""
+    days = jobs.backfill_reports(
+        spark, args.source, args.destination, *args.days, _config(args), landed=args.history
+    )
     print(f"delivered {len(days)} days")
 
 
 def _recover(spark: SparkSession, args: Arguments) -> None:
     """Correct delivered reports for history that was written late."""
     found = jobs.recover_late_changes(
-        spark, args.source, args.destination, *args.days, _config(args)
+        spark, args.source, args.destination, *args.days, _config(args), landed=args.history
     )
     print(f"issued {found.count()} corrections")
 
@@ -152,11 +150,10 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     daily = command(_daily, "source", "destination")
-    daily.add_argument("--history", help="read the day from this destination of load-history")
     report = command(_report, "source", "destination")
-    command(_backfill, "source", "destination").add_argument("--days", required=True, **_DAYS)
-    command(_recover, "source", "destination").add_argument("--days", required=True, **_DAYS)
-    command(_merge, "destination", rules=False).add_argument("--days", required=True, **_DAYS)
+    backfill = command(_backfill, "source", "destination")
+    recover = command(_recover, "source", "destination")
+    merge = command(_merge, "destination", rules=False)
     command(_load_history, "source", "destination", rules=False).add_argument("--days", **_DAYS)
     cluster = command(_cluster, "source", "destination")
     pull = command(_pull, "database", "destination")
@@ -165,6 +162,10 @@ def _parser() -> argparse.ArgumentParser:
     query = command(_query, "query", "source")
     query.add_argument("--output", help="write all rows to this new folder, not a few on screen")
 
+    for sub in (backfill, recover, merge):
+        sub.add_argument("--days", required=True, **_DAYS)
+    for sub in (daily, backfill, recover):
+        sub.add_argument("--history", help="read changes from this destination of load-history")
     moment = datetime.fromisoformat
     for sub in (daily, report, cluster, pull, stream, query):
         sub.add_argument("--run-time", type=moment, help="by default the local clock")
@@ -184,7 +185,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     try:
         if "source" in args:
             require_source(spark, args.source)
-        args.run(spark, args)
+        with scratch_scope():
+            args.run(spark, args)
     except (ValueError, OSError) as problem:
         parser.exit(1, f"chartcue: {problem}\n")
     except AnalysisException as problem:

@@ -15,10 +15,11 @@ from chartcue.jobs.landing import (
     history_load_totals,
     history_quarantine,
     history_table,
+    landed_days,
     load_history,
-    pull_report_tables,
 )
 from chartcue.jobs.merging import coder_table, merge_report
+from chartcue.jobs.pulling import pull_report_tables
 
 __all__ = [
     "DailyResults",
@@ -30,6 +31,7 @@ __all__ = [
     "history_load_totals",
     "history_quarantine",
     "history_table",
+    "landed_days",
     "load_history",
     "merge_report",
     "pull_report_tables",

@@ -7,22 +7,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartcue.config import ReportConfig, days_between
-from chartcue.jobs.daily import stored_reports
+from chartcue.jobs.daily import stored_activity, stored_reports
+from chartcue.jobs.landing import landed_days
+from chartcue.operators.joins import differences
 from chartcue.operators.ranking import sort_rows
-from chartcue.plans.report import REPORT_ORDER, build_daily_reports
+from chartcue.plans.clock import daily_runs
+from chartcue.plans.inputs import read_for_days
+from chartcue.plans.report import REPORT_ORDER, build_daily_activity, report_of_activity
 from chartcue.sources.published import PublishedTable
 from chartcue.sources.schemas import COUNT, DATE, REPORT_SCHEMA, TEXT, schema_of
-from chartcue.sources.scratch import materialize
-from chartcue.sources.tables import read_tables
+from chartcue.sources.scratch import materialize, scratch_scope
+from chartcue.sources.tables import Tables
 
 CORRECTION_SCHEMA = schema_of(
     schema_of(report_date=DATE, correction=TEXT), REPORT_SCHEMA, corrects_revision=COUNT
 )
 
 
-def _deliver(reports: PublishedTable, rows: DataFrame, days: Sequence[date]) -> None:
-    # Sorting by range gives a quiet day one file and shares a busy day among many tasks.
-    reports.replace(sort_rows(rows, ["report_date", *REPORT_ORDER]), days)
+def _read(spark: SparkSession, source: str, days: Sequence[date], landed: str | None) -> Tables:
+    history = None if landed is None else landed_days(spark, landed, days)
+    return read_for_days(spark, source, days, history=history)
+
+
+def _deliver_activity(table: PublishedTable, rows: DataFrame, days: Sequence[date]) -> None:
+    # Rebalancing, like sorting by range, gives a quiet day one file and a busy day many tasks.
+    on_days = rows.filter(F.col("report_date").isin(*days))
+    table.replace(on_days.hint("rebalance", "report_date"), days)
+
+
+def _deliver_reports(table: PublishedTable, rows: DataFrame, days: Sequence[date]) -> None:
+    on_days = rows.filter(F.col("report_date").isin(*days))
+    table.replace(sort_rows(on_days, ["report_date", *REPORT_ORDER]), days)
+
+
+def _days_in(rows: DataFrame) -> list[date]:
+    return [day for (day,) in rows.select("report_date").distinct().collect()]
 
 
 def backfill_reports(
@@ -34,29 +53,38 @@ def backfill_reports(
     config: ReportConfig | None = None,
     days_per_pass: int = 31,
     as_delivered: bool = False,
+    landed: str | None = None,
 ) -> list[date]:
-    """Deliver the report of every day in a range that `destination` does not have yet.
+    """Deliver both result sets of every day in a range that `destination` does not have yet.
 
-    Each day is reported as by its scheduled run on the day after. A day counts as finished once it
-    is published, even without rows, so a restart redoes only the rest.
+    Each day is reported as by its scheduled run on the day after. A day counts as finished once its
+    report is published, even without rows, so a restart redoes only the rest.
 
     Args:
         days_per_pass: How many days share one pass over the tables, and are lost if it stops.
         as_delivered: Rebuild what the scheduled runs saw, without history written after them.
+        landed: A destination of `load_history`, from which to read just the missing days.
 
     Returns:
         The days that this call delivered.
+
+    Raises:
+        ValueError: Before any work, if the changes of a missing day are not at hand.
     """
     config = config or ReportConfig()
     if last_day > config.report_date:
         raise ValueError(f"{last_day} has not ended, so its report would be incomplete")
-    tables = read_tables(spark, source)
-    reports = stored_reports(spark, destination)
+    activity, reports = stored_activity(spark, destination), stored_reports(spark, destination)
     finished = reports.partitions
     missing = [day for day in days_between(first_day, last_day) if str(day) not in finished]
+    tables = _read(spark, source, missing, landed) if missing else {}
     for start in range(0, len(missing), days_per_pass):
         days = missing[start : start + days_per_pass]
-        _deliver(reports, build_daily_reports(tables, days, config, as_delivered), days)
+        with scratch_scope():
+            rows = build_daily_activity(tables, days, config, as_delivered)
+            _deliver_activity(activity, rows, days)
+            rows = report_of_activity(activity.read(days), tables, config, daily_runs(days, config))
+            _deliver_reports(reports, rows, days)
     return missing
 
 
@@ -66,19 +94,7 @@ def stored_corrections(spark: SparkSession, destination: str) -> PublishedTable:
     return PublishedTable(spark, location, CORRECTION_SCHEMA, "corrects_revision")
 
 
-def _differences(delivered: DataFrame, corrected: DataFrame) -> DataFrame:
-    """The rows in only one of two sets of distinct rows, marked as 'added' or 'removed'."""
-    signed = corrected.withColumn("sign", F.lit(1)).unionByName(
-        delivered.withColumn("sign", F.lit(-1))
-    )
-    balance = F.sum("sign")
-    return (
-        signed.groupBy(*corrected.columns)
-        .agg(F.when(balance > 0, "added").when(balance < 0, "removed").alias("correction"))
-        .filter(F.col("correction").isNotNull())
-    )
-
-
+@scratch_scope()
 def recover_late_changes(
     spark: SparkSession,
     source: str,
@@ -86,30 +102,41 @@ def recover_late_changes(
     first_day: date,
     last_day: date,
     config: ReportConfig | None = None,
+    landed: str | None = None,
 ) -> DataFrame:
-    """Bring the delivered reports of a range up to date with history that was written late.
+    """Bring the delivered days of a range up to date with history that was written late.
+
+    The corrections are stored first, and then only the days that differ are replaced, in either
+    result set. Repeating the recovery finds none and changes nothing. Days that were never
+    delivered are left to `backfill_reports`.
 
-    The corrections are stored first, and then only the days that have any are replaced. Repeating
-    the recovery finds none and leaves the reports unchanged. Days that were never delivered are
-    left to `backfill_reports`.
+    Args:
+        landed: A destination of `load_history`, from which to read just these days.
 
     Returns:
         The report rows that this call added or removed.
+
+    Raises:
+        ValueError: Before any work, if the changes of a delivered day are not at hand.
     """
-    reports = stored_reports(spark, destination)
+    config = config or ReportConfig()
+    activity, reports = stored_activity(spark, destination), stored_reports(spark, destination)
     issued = stored_corrections(spark, destination)
     revision, delivered = reports.revision, reports.partitions
     days = [day for day in days_between(first_day, last_day) if str(day) in delivered]
     if not days:
         return issued.read([]).drop("corrects_revision")
 
-    tables = read_tables(spark, source)
-    corrected = materialize(build_daily_reports(tables, days, config or ReportConfig()))
-    issued.replace_partition(revision, _differences(reports.read(days), corrected))
+    tables = _read(spark, source, days, landed)
+    complete = materialize(build_daily_activity(tables, days, config))
+    corrected = materialize(report_of_activity(complete, tables, config, daily_runs(days, config)))
+    kind = F.when(F.col("surplus") > 0, "added").otherwise("removed")
+    found = differences(reports.read(days), corrected).withColumn("correction", kind)
+    issued.replace_partition(revision, found)
     corrections = issued.read([revision]).drop("corrects_revision")
 
-    # At most one row per day of the range.
-    changed = [day for (day,) in corrections.select("report_date").distinct().collect()]
-    if changed:
-        _deliver(reports, corrected.filter(F.col("report_date").isin(changed)), changed)
+    if stale := _days_in(differences(activity.read(days), complete)):
+        _deliver_activity(activity, complete, stale)
+    if stale := _days_in(corrections):
+        _deliver_reports(reports, corrected, stale)
     return corrections

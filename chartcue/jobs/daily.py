@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartcue.config import ReportConfig
+from chartcue.operators.joins import differences
+from chartcue.operators.ranking import sort_rows
 from chartcue.plans.activity import (
     build_activity,
     describe_changes,
@@ -17,13 +19,13 @@ from chartcue.plans.activity import (
     with_window_changes,
 )
 from chartcue.plans.clock import single_run
-from chartcue.plans.report import build_report
+from chartcue.plans.inputs import read_for_run
+from chartcue.plans.report import REPORT_ORDER, build_report, report_of_activity
 from chartcue.plans.roster import build_roster
 from chartcue.plans.scope import build_eligible_notes
 from chartcue.sources.published import PublishedTable
-from chartcue.sources.schemas import DATED_ACTIVITY_SCHEMA, DATED_REPORT_SCHEMA, SOURCE_SCHEMAS
-from chartcue.sources.scratch import stage_result
-from chartcue.sources.tables import conform, read_tables
+from chartcue.sources.schemas import DATED_ACTIVITY_SCHEMA, DATED_REPORT_SCHEMA
+from chartcue.sources.scratch import scratch_scope, stage_result
 
 
 @dataclass(frozen=True)
@@ -45,20 +47,22 @@ def daily_run(
     """Run the daily job, by default on the local clock, and hand over both result sets.
 
     The activity is computed once for both. One left by a stopped run is cleared first, and this
-    one is released when the block ends.
+    one is released when the block ends, with the run's scratch tables.
 
     Args:
         history: A change log to use in place of the source's, such as one landed day.
 
     Raises:
         SchemaError: Before any work, if a source column is missing or mistyped.
+        ValueError: If the source was pulled for another window.
     """
     config = config or ReportConfig()
-    given = {} if history is None else {"note_history": conform(history, "note_history")}
-    tables = read_tables(spark, source, *(SOURCE_SCHEMAS.keys() - given.keys())) | given
-    with stage_result(build_activity(tables, config), "note_activity") as activity:
-        report = build_report(latest_of_activity(activity), tables, config)
-        yield DailyResults(config.report_date, activity, report)
+    tables = read_for_run(spark, source, config, history=history)
+    with scratch_scope(), stage_result(build_activity(tables, config), "note_activity") as activity:
+        # Filling the cache first tells the planner how small the day is.
+        activity.count()
+        report = report_of_activity(activity, tables, config, single_run(config))
+        yield DailyResults(config.report_date, activity, sort_rows(report, REPORT_ORDER))
 
 
 def stored_activity(spark: SparkSession, destination: str) -> PublishedTable:
@@ -80,14 +84,21 @@ def export_extract(
 ) -> None:
     """Do a `daily_run` and deliver each result set to its folder for the report date.
 
-    A rerun replaces its day, also when the new result is empty, and leaves other days alone. The
-    report is published last, so a stopped first run does not count as a delivered day.
+    A rerun replaces its day, also when the new result is empty, and leaves other days alone. If it
+    finds the rows that are already there, it writes nothing. The report is published last, so a
+    stopped first run does not count as a delivered day.
     """
     if config and config.window:
         raise ValueError("an extract is stored under one day, so it cannot have its own window")
     with daily_run(spark, source, config, history) as run:
-        stored_activity(spark, destination).replace_partition(run.report_date, run.activity)
-        stored_reports(spark, destination).replace_partition(run.report_date, run.report)
+        _deliver(stored_activity(spark, destination), run.report_date, run.activity)
+        _deliver(stored_reports(spark, destination), run.report_date, run.report)
+
+
+def _deliver(table: PublishedTable, day: date, rows: DataFrame) -> None:
+    delivered = table.read([day]).drop("report_date")
+    if str(day) not in table.partitions or not differences(delivered, rows).isEmpty():
+        table.replace_partition(day, rows)
 
 
 def read_extract(spark: SparkSession, destination: str) -> DataFrame:
@@ -109,9 +120,9 @@ def report_stages(
     This keeps all notes in scope and not only the day's, so it costs more than `daily_run`.
     """
     config = config or ReportConfig()
-    tables = read_tables(spark, source)
+    tables = read_for_run(spark, source, config)
     stages: dict[str, DataFrame] = {}
-    with ExitStack() as kept:
+    with scratch_scope(), ExitStack() as kept:
 
         def stage(name: str, df: DataFrame) -> DataFrame:
             stages[name] = kept.enter_context(stage_result(df, name))

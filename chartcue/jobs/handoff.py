@@ -4,16 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartcue.config import ReportConfig
 from chartcue.plans.activity import ACTIVITY_TABLES, build_activity
+from chartcue.plans.inputs import read_for_run
 from chartcue.plans.report import daily_notes_report
 from chartcue.plans.roster import build_roster
 from chartcue.sources.clustered import write_clustered
 from chartcue.sources.delimited import read_delimited, write_delimited
 from chartcue.sources.schemas import REPORT_SCHEMA
-from chartcue.sources.tables import read_tables
+from chartcue.sources.scratch import scratch_scope
 
 ACTIVITY_CLUSTER_KEYS = ("patient_id", "chart_id", "visit_id", "note_id")
 
 
+@scratch_scope()
 def hand_off_report(
     spark: SparkSession, source: str, destination: str, config: ReportConfig | None = None
 ) -> DataFrame:
@@ -26,6 +28,7 @@ def hand_off_report(
     return read_delimited(spark, destination, REPORT_SCHEMA)
 
 
+@scratch_scope()
 def store_clustered_tables(
     spark: SparkSession,
     source: str,
@@ -40,7 +43,7 @@ def store_clustered_tables(
         The stored roster and activity, which replace older tables of the same names.
     """
     config = config or ReportConfig()
-    tables = read_tables(spark, source, *ACTIVITY_TABLES)
+    tables = read_for_run(spark, source, config, ACTIVITY_TABLES)
     roster = build_roster(tables, config)
     roster = write_clustered(roster, roster_table, destination, ["provider_id"])
     activity = build_activity(tables, config, roster)

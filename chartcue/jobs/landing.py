@@ -1,35 +1,68 @@
 """Landing source data where daily runs can read it cheaply."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from chartcue.config import ReportConfig
 from chartcue.functions.times import day_of
-from chartcue.operators.filters import filter_equals, filter_lookback, is_on_days
+from chartcue.operators.filters import is_on_days
 from chartcue.operators.joins import join_left_lookup
-from chartcue.plans.clock import single_run
-from chartcue.plans.scope import codable_notes
-from chartcue.sources.database import Database, scan_database_period, scan_database_table
+from chartcue.sources.coverage import coverage_of, require_days
 from chartcue.sources.published import PublishedTable
 from chartcue.sources.schemas import DATE, SOURCE_SCHEMAS, TEXT, schema_of
-from chartcue.sources.scratch import cached
 from chartcue.sources.tables import read_tables
 
 DATED_HISTORY_SCHEMA = schema_of(SOURCE_SCHEMAS["note_history"], history_date=DATE)
 QUARANTINE_SCHEMA = schema_of(DATED_HISTORY_SCHEMA, outcome=TEXT)
 
+_REJECTIONS = {"no_time", "unknown_note", "wrong_patient"}
+# Usable rows lie under their day and others under their outcome, so that one write stores them all.
+_PLACE = "outcome_or_history_date"
 
-def history_table(spark: SparkSession, destination: str) -> PublishedTable:
+
+@dataclass(frozen=True)
+class LandedRows:
+    """The usable or the rejected part of a landed change log."""
+
+    table: PublishedTable
+    partitions: set[str]
+    schema: StructType
+
+    def read(self, partitions: Iterable | None = None) -> DataFrame:
+        """The rows of some or all of its partitions. Others are not even listed."""
+        wanted = self.partitions if partitions is None else set(map(str, partitions))
+        rows = self.table.read(wanted & self.partitions)
+        derived = {"history_date": day_of("history_at"), "outcome": F.col(_PLACE)}
+        return rows.withColumns(derived).select(*self.schema.names)
+
+
+def _landed_table(spark: SparkSession, destination: str) -> PublishedTable:
+    schema = schema_of(SOURCE_SCHEMAS["note_history"], **{_PLACE: TEXT})
+    return PublishedTable(spark, f"{destination}/landed_history", schema, _PLACE)
+
+
+def history_table(spark: SparkSession, destination: str) -> LandedRows:
     """The usable rows of the change log, by the date of the change."""
-    return PublishedTable(spark, f"{destination}/history", DATED_HISTORY_SCHEMA, "history_date")
+    table = _landed_table(spark, destination)
+    return LandedRows(table, table.partitions - _REJECTIONS, DATED_HISTORY_SCHEMA)
 
 
-def history_quarantine(spark: SparkSession, destination: str) -> PublishedTable:
+def history_quarantine(spark: SparkSession, destination: str) -> LandedRows:
     """The rows of the change log that no report can use, by the reason."""
-    return PublishedTable(spark, f"{destination}/quarantine", QUARANTINE_SCHEMA, "outcome")
+    table = _landed_table(spark, destination)
+    return LandedRows(table, table.partitions & _REJECTIONS, QUARANTINE_SCHEMA)
+
+
+def landed_days(spark: SparkSession, destination: str, days: Sequence[date]) -> DataFrame:
+    """The usable rows of some days. Raises ValueError if one of them has not been loaded."""
+    landed = history_table(spark, destination)
+    if lacking := [day for day in days if str(day) not in landed.partitions]:
+        raise ValueError(f"{lacking[0]} has not been loaded into {destination}")
+    return landed.read(days)
 
 
 def load_history(
@@ -38,34 +71,35 @@ def load_history(
     """Land the change log by day, so that a day can be read without the rest.
 
     Rows without a time, of an unknown note, or with another patient than their note's go to the
-    quarantine instead. Loading again replaces what was loaded and never doubles it.
+    quarantine instead. Loading again replaces what was loaded and never doubles it. A source that
+    was pulled for some days replaces only those.
 
     Args:
         days: Load only these days and the rows without a time, and keep the other stored days.
     """
-    tables = read_tables(spark, source, "notes", "note_history")
+    coverage = coverage_of(spark, source)
+    if coverage:
+        days = (coverage.days or [coverage.start.date()]) if days is None else days
+        require_days(spark, source, days)
     untimed = F.isnull("history_at")
-    in_load = F.lit(True) if days is None else untimed | is_on_days("history_at", days)
+    in_load = F.lit(True)
+    if days is not None:
+        in_load = F.when(untimed, coverage is None).otherwise(is_on_days("history_at", days))
+
+    tables = read_tables(spark, source, "notes", "note_history")
     owners = tables["notes"].select("note_id", F.col("patient_id").alias("owner"))
-    outcome = (
+    place = (
         F.when(untimed, "no_time")
         .when(F.isnull("owner"), "unknown_note")
         .when(F.col("owner") != F.col("patient_id"), "wrong_patient")
+        .otherwise(day_of("history_at").cast("string"))
     )
-    judged = (
-        join_left_lookup(tables["note_history"].filter(in_load), owners, ["note_id"])
-        .withColumns({"history_date": day_of("history_at"), "outcome": outcome})
-        .drop("owner")
-    )
-    quarantine = history_quarantine(spark, destination)
-
-    with cached(judged):
-        # Rebalancing gives a quiet day one file and shares a busy day among many tasks.
-        usable = judged.filter(F.isnull("outcome")).hint("rebalance", "history_date")
-        history_table(spark, destination).replace(usable, days)
-        rejected = judged.filter(F.isnotnull("outcome"))
-        rejected = rejected.unionByName(quarantine.read().filter(~in_load))
-        quarantine.replace(rejected.hint("rebalance", "outcome"))
+    judged = join_left_lookup(tables["note_history"].filter(in_load), owners, ["note_id"])
+    landed = _landed_table(spark, destination)
+    rows = judged.withColumn(_PLACE, place).drop("owner")
+    rows = rows.unionByName(landed.read(_REJECTIONS).filter(~in_load))
+    # Rebalancing gives a quiet day one file and shares a busy day among many tasks.
+    landed.replace(rows.hint("rebalance", _PLACE), None if days is None else [*days, *_REJECTIONS])
 
 
 def history_load_totals(spark: SparkSession, destination: str) -> DataFrame:
@@ -76,34 +110,3 @@ def history_load_totals(spark: SparkSession, destination: str) -> DataFrame:
         .groupBy("history_date", "outcome")
         .agg(F.count("*").alias("row_count"), F.count_distinct("note_id").alias("note_count"))
     )
-
-
-def pull_report_tables(
-    spark: SparkSession, database: Database, destination: str, config: ReportConfig | None = None
-) -> None:
-    """Copy what one run needs from the live database into the new source folder `destination`.
-
-    The database sends only the declared columns, the window's changes, and notes and observations
-    inside the lookback. The run then works from files: its joins put no load on the database, and
-    a task that has to be repeated sees the same rows again.
-    """
-    config = config or ReportConfig()
-    clock = single_run(config)
-    window = spark.range(1).select(clock.window_start, clock.window_end).first()
-
-    def recent(df: DataFrame, time: str) -> DataFrame:
-        return filter_lookback(df, time, clock.run_time, config.lookback_days)
-
-    tables = {
-        name: scan_database_table(spark, database, name)
-        for name in SOURCE_SCHEMAS.keys() - {"note_history"}
-    }
-    tables.update(
-        note_history=scan_database_period(spark, database, "note_history", "history_at", *window),
-        notes=recent(codable_notes(tables, config), "authored_at"),
-        observations=recent(filter_equals(tables["observations"], is_canceled=0), "recorded_at"),
-        observation_values=filter_equals(tables["observation_values"], active=1),
-    )
-    # One table at a time, so the database never serves more than `database.connections` readers.
-    for name in SOURCE_SCHEMAS:
-        tables[name].write.parquet(f"{destination}/{name}.parquet")

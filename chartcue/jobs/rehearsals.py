@@ -16,7 +16,7 @@ from chartcue.jobs.handoff import hand_off_report, store_clustered_tables
 from chartcue.jobs.landing import history_load_totals, load_history
 from chartcue.jobs.merging import coder_table, merge_report
 from chartcue.operators.joins import lookup_first
-from chartcue.sources.scratch import materialize, scratch_folder
+from chartcue.sources.scratch import scratch_folder
 
 __all__ = [
     "clustered_activity_table",
@@ -119,5 +119,7 @@ def report_stage_counts(
             F.count_distinct(entity).alias("entity_count"),
         )
 
+    destination = scratch_folder(spark, "stage-counts")
     with report_stages(spark, source, config) as stages:
-        return materialize(reduce(DataFrame.union, map(totals, stages, stages.values())))
+        reduce(DataFrame.union, map(totals, stages, stages.values())).write.parquet(destination)
+    return spark.read.parquet(destination)

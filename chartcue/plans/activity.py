@@ -11,13 +11,16 @@ from chartcue.functions.codes import sentinel_fallback, yes_no_flag
 from chartcue.functions.text import text_equals
 from chartcue.operators.filters import filter_between, filter_equals
 from chartcue.operators.joins import group_max, join_role, join_splittable, join_time_window
+from chartcue.operators.pruning import fits_broadcast, sieve
 from chartcue.operators.ranking import keep_greatest, latest_per_key
 from chartcue.plans.clock import Clock, single_run
+from chartcue.plans.inputs import read_for_run
 from chartcue.plans.roster import ROSTER_TABLES, build_roster, build_roster_periods, roster_in_force
 from chartcue.plans.scope import SCOPE_TABLES, codable_notes, keep_in_scope
 from chartcue.plans.signing import is_finalizing, status_label
 from chartcue.sources.schemas import ACTIVITY_SCHEMA, NOTE_KEYS
-from chartcue.sources.tables import Tables, read_tables
+from chartcue.sources.scratch import materialize
+from chartcue.sources.tables import Tables
 
 ACTIVITY_TABLES = (*ROSTER_TABLES, *SCOPE_TABLES, "note_history")
 HISTORY_KEYS = ("note_id", "patient_id", "archive_type")
@@ -29,14 +32,14 @@ def note_activity(spark: SparkSession, source: str, config: ReportConfig = PINNE
     Nothing is deduplicated: a repeated history row, or a provider with two primary codes, gives
     two rows.
     """
-    return build_activity(read_tables(spark, source, *ACTIVITY_TABLES), config)
+    return build_activity(read_for_run(spark, source, config, ACTIVITY_TABLES), config)
 
 
 def latest_note_status(
     spark: SparkSession, source: str, config: ReportConfig = PINNED_RUN
 ) -> DataFrame:
     """Each note's latest change within the window, going by the signed time. Ties all stay."""
-    return build_latest_changes(read_tables(spark, source, *ACTIVITY_TABLES), config)
+    return build_latest_changes(read_for_run(spark, source, config, ACTIVITY_TABLES), config)
 
 
 def reportable_history(history: DataFrame, config: ReportConfig) -> DataFrame:
@@ -108,40 +111,76 @@ def describe_changes(
     return attended.withColumns(described).select(*ACTIVITY_SCHEMA.names, *keep)
 
 
-def build_activity(
-    tables: Tables, config: ReportConfig, roster: DataFrame | None = None
+def _describe_stored_changes(
+    changes: DataFrame,
+    tables: Tables,
+    config: ReportConfig,
+    clock: Clock,
+    roster: DataFrame | None = None,
+) -> DataFrame:
+    """The activity rows of stored changes. Only their own notes and visits are shuffled."""
+    notes = sieve(codable_notes(tables, config), changes, "note_id")
+    changes = join_splittable(changes, notes, HISTORY_KEYS)
+    if not fits_broadcast(tables["visits"]):
+        changes = materialize(changes)
+        tables = {**tables, "visits": sieve(tables["visits"], changes, "visit_id")}
+    changes = keep_in_scope(changes, tables, config, clock)
+    keep = [*clock.keys, *{"history_at"}.intersection(changes.columns)]
+    if clock.varies:
+        rosters = build_roster_periods(tables, config, clock)
+        in_force = partial(roster_in_force, config=config, clock=clock)
+        return describe_changes(changes, rosters, config, keep, in_force)
+    roster = build_roster(tables, config) if roster is None else roster
+    return describe_changes(changes, roster, config, keep)
+
+
+def timed_activity(
+    history: DataFrame,
+    tables: Tables,
+    config: ReportConfig,
+    clock: Clock,
+    roster: DataFrame | None = None,
 ) -> DataFrame:
-    """The rows of `note_activity`, from a `roster` that is at hand or from a new one.
+    """The activity rows of all of `history`, each with the clock's keys and its `history_at`.
 
-    The window selects most, so it joins first, and only the day's notes go on to meet their visits.
+    The changes are stored first. Knowing their true size, Spark can broadcast a small day.
     """
-    clock = single_run(config)
-    history = reportable_history(tables["note_history"], config)
-    changes = with_window_changes(codable_notes(tables, config), history, clock)
-    roster = build_roster(tables, config) if roster is None else roster
-    return describe_changes(keep_in_scope(changes, tables, config, clock), roster, config)
+    columns = [*HISTORY_KEYS, *clock.keys, "user_id", "status_code", "created_at", "history_at"]
+    changes = materialize(reportable_history(history, config).select(*columns))
+    return _describe_stored_changes(changes, tables, config, clock, roster)
 
 
-def latest_of_activity(activity: DataFrame) -> DataFrame:
+def build_activity(
+    tables: Tables,
+    config: ReportConfig,
+    roster: DataFrame | None = None,
+    clock: Clock | None = None,
+) -> DataFrame:
+    """The rows of `note_activity` for each run of the clock, from a given or a new `roster`."""
+    clock = clock or single_run(config)
+    window = clock.window_start, clock.window_end
+    in_window = filter_between(tables["note_history"], "history_at", *window)
+    return timed_activity(in_window, tables, config, clock, roster).drop("history_at")
+
+
+def latest_of_activity(activity: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The rows of `latest_note_status`, from an activity that is computed anyway."""
-    return latest_per_key(activity, NOTE_KEYS, "signed_at")
+    return latest_per_key(activity, [*NOTE_KEYS, *per], "signed_at")
 
 
-def build_latest_changes(
-    tables: Tables, config: ReportConfig, clock: Clock | None = None
+def describe_latest_changes(
+    changes: DataFrame, tables: Tables, config: ReportConfig, clock: Clock
 ) -> DataFrame:
-    """The rows of `latest_note_status` for each run of the clock, without the whole activity."""
-    clock = clock or single_run(config)
-    latest = last_window_changes(tables["note_history"], config, clock)
-    changes = join_splittable(latest, codable_notes(tables, config), HISTORY_KEYS)
-    changes = keep_in_scope(changes, tables, config, clock)
+    """The rows of `latest_note_status` for each run, from stored `last_window_changes`."""
     # Repeats of a code would multiply once per role, only to collapse again at the end.
     tables = {**tables, "provider_ids": tables["provider_ids"].distinct()}
-    if clock.varies:
-        rosters = build_roster_periods(tables, config, clock)
-        in_force = partial(roster_in_force, config=config, clock=clock)
-        described = describe_changes(changes, rosters, config, clock.keys, in_force)
-    else:
-        described = describe_changes(changes, build_roster(tables, config), config)
+    described = _describe_stored_changes(changes, tables, config, clock)
     # Only ties are left of each note, so one shuffle can serve both this and the next join.
     return described.repartition(*NOTE_KEYS, *clock.keys).distinct()
+
+
+def build_latest_changes(tables: Tables, config: ReportConfig) -> DataFrame:
+    """The rows of `latest_note_status`, without the whole activity."""
+    clock = single_run(config)
+    changes = materialize(last_window_changes(tables["note_history"], config, clock))
+    return describe_latest_changes(changes, tables, config, clock)

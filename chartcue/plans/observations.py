@@ -7,16 +7,19 @@ from chartcue.config import PINNED_RUN, ReportConfig
 from chartcue.functions.codes import yes_no_flag
 from chartcue.functions.text import prefix_pattern, text_equals
 from chartcue.functions.times import run_clock
-from chartcue.operators.filters import filter_equals, filter_lookback, is_recent
+from chartcue.operators.filters import filter_equals, filter_lookback, filter_present, is_recent
 from chartcue.operators.joins import (
     join_left_lookup,
     join_splittable,
     least_per_key,
     lookup_first,
     lookup_via_bridge,
+    narrow_to,
 )
+from chartcue.operators.pruning import sieve
 from chartcue.plans.clock import Clock
 from chartcue.sources.schemas import NOTE_KEYS
+from chartcue.sources.scratch import materialize
 from chartcue.sources.tables import Tables, read_tables
 
 ATTESTATION_TABLES = ("notes", "observation_items", "observations")
@@ -30,7 +33,8 @@ def note_attestation(
     """For every note, whether it carries a live attestation, and the least id of one."""
     tables = read_tables(spark, source, *ATTESTATION_TABLES)
     attestations = recent_observations(tables, config, is_attestation_item(config))
-    return lookup_first(tables["notes"], attestations, NOTE_KEYS, "observation_id").select(
+    notes = lookup_first(tables["notes"], attestations, NOTE_KEYS, "observation_id", unique=True)
+    return notes.select(
         "note_id",
         F.col("observation_id").alias("attestation_id"),
         yes_no_flag(F.col("observation_id").isNotNull()).alias("attestation_present"),
@@ -80,33 +84,39 @@ def with_service(notes: DataFrame, tables: Tables, config: ReportConfig) -> Data
     """Add each note's `service` as stored, or null."""
     topics = recent_observations(tables, config, is_service_item(config))
     services = active_values(tables).withColumnRenamed("item_value", "service")
-    return lookup_via_bridge(notes, topics, services, NOTE_KEYS, VALUE_KEYS, "service")
+    return lookup_via_bridge(notes, topics, services, NOTE_KEYS, VALUE_KEYS, "service", unique=True)
 
 
 def observation_facts(
-    tables: Tables, config: ReportConfig, clock: Clock, wanted: DataFrame | None = None
+    tables: Tables, config: ReportConfig, clock: Clock, wanted: DataFrame
 ) -> DataFrame:
-    """`attested` and `service` per note and run of the clock, both from one scan.
+    """`attested` and `service` per wanted note and run of the clock, both from one scan.
+
+    Observations are narrowed to those notes, and values to those observations, before either is
+    aggregated. So what is shuffled follows the size of the day and not that of the archive.
 
     Args:
-        wanted: Rows with a `note_id` and the clock's keys. Observations of other notes are dropped
-            before they meet their values.
+        wanted: Stored rows with a `note_id` and the clock's keys.
     """
     attests, names_service = is_attestation_item(config), is_service_item(config)
     observed = live_observations(tables, attests | names_service)
     observed = filter_lookback(observed, "recorded_at", clock.first_run_time, config.lookback_days)
-    observed = observed.groupBy(*NOTE_KEYS, "observation_doc_id").agg(
-        F.max(F.when(attests, F.col("recorded_at"))).alias("attested_at"),
-        F.max(F.when(names_service, F.col("recorded_at"))).alias("service_named_at"),
+    notes = wanted.select("note_id", *clock.keys)
+    observed = materialize(
+        join_splittable(sieve(observed, notes, "note_id"), notes.distinct(), ["note_id"])
+        .groupBy(*NOTE_KEYS, *clock.keys, "observation_doc_id")
+        .agg(
+            F.max(F.when(attests, F.col("recorded_at"))).alias("attested_at"),
+            F.max(F.when(names_service, F.col("recorded_at"))).alias("service_named_at"),
+        )
     )
-    if wanted is not None:
-        notes = wanted.select("note_id", *clock.keys).distinct()
-        observed = join_splittable(observed, notes, ["note_id"])
 
     def counts(time: str) -> Column:
         return is_recent(time, clock.run_time, config.lookback_days)
 
-    values = least_per_key(active_values(tables), VALUE_KEYS, "item_value")
+    topics = filter_present(observed, "service_named_at").select("observation_doc_id")
+    values = narrow_to(active_values(tables), topics, "observation_doc_id")
+    values = least_per_key(values, VALUE_KEYS, "item_value")
     return (
         join_left_lookup(observed, values, VALUE_KEYS)
         .groupBy(*NOTE_KEYS, *clock.keys)

@@ -10,13 +10,20 @@ from pyspark.sql import functions as F
 from chartcue.config import PINNED_RUN, PINNED_WINDOW, ReportConfig
 from chartcue.functions.codes import is_true, yes_no_flag
 from chartcue.functions.times import day_of
-from chartcue.operators.filters import filter_between, is_on_days
+from chartcue.operators.filters import is_on_days
 from chartcue.operators.ranking import sort_rows
-from chartcue.plans.activity import build_latest_changes
+from chartcue.plans.activity import (
+    build_activity,
+    describe_latest_changes,
+    last_window_changes,
+    latest_of_activity,
+)
 from chartcue.plans.clock import Clock, daily_runs, single_run
+from chartcue.plans.inputs import read_for_run
 from chartcue.plans.observations import observation_facts
 from chartcue.sources.schemas import NOTE_KEYS, REPORT_SCHEMA
-from chartcue.sources.tables import Tables, read_tables
+from chartcue.sources.scratch import materialize
+from chartcue.sources.tables import Tables
 
 REPORT_ORDER = ("patient_name", "note_type", "service_at", "note_id")
 
@@ -30,11 +37,10 @@ def daily_notes_report(
     latest status, attending, attestation, service and division. Rows come by patient name, note
     type, service time and note id. Tied changes or several primary codes give a note several rows.
 
-    This is one lazy plan that leaves nothing behind. `chartcue.jobs.daily_run` delivers it together
-    with the note activity, on the local clock.
+    `chartcue.jobs.daily_run` delivers it together with the note activity, on the local clock.
     """
-    tables = read_tables(spark, source)
-    return build_report(build_latest_changes(tables, config), tables, config)
+    tables = read_for_run(spark, source, config)
+    return sort_rows(report_of_history(tables, config, single_run(config)), REPORT_ORDER)
 
 
 def report_for_window(
@@ -47,11 +53,13 @@ def report_for_window(
     """The report over any window, both ends included; latest means latest in the whole window.
 
     Lookbacks and group expiry still follow the run time, and flags are read as they are stored
-    now, so this is a rerun and not a picture of the past. A bound that is not given comes from
-    `config`'s window, or else from `PINNED_WINDOW`.
+    now, so this is a rerun and not a picture of the past. Give both bounds, here or as `config`'s
+    window. Only the pinned run time has a window by default, `PINNED_WINDOW`.
     """
-    usual_start, usual_end = config.window or PINNED_WINDOW
-    window = (start or usual_start, end or usual_end)
+    pinned = PINNED_WINDOW if config.run_time == PINNED_RUN.run_time else None
+    window = (start, end) if start or end else config.window or pinned
+    if window is None or None in window:
+        raise ValueError("give both the start and the end of the window")
     return daily_notes_report(spark, source, replace(config, window=window))
 
 
@@ -66,33 +74,47 @@ def finalized_notes_report(
     return daily_notes_report(spark, source, replace(config, finalized_only=True))
 
 
-def report_rows(observed: DataFrame, clock: Clock) -> DataFrame:
-    """Shape latest changes, joined to their `observation_facts`, into report rows.
+def _report(latest: DataFrame, facts: DataFrame, clock: Clock) -> DataFrame:
+    """Shape latest changes and their `observation_facts` into report rows.
 
     The latest changes are distinct and every dropped column follows from the note id, so the
     report is distinct without another shuffle.
     """
+    # Both sides are already partitioned by these keys.
+    observed = latest.join(facts, [*NOTE_KEYS, *clock.keys], "left")
     flagged = observed.withColumn("attestation_present", yes_no_flag(F.col("attested")))
     return clock.stamp_window(flagged).select(*clock.keys, *REPORT_SCHEMA.names)
 
 
-def _report(latest: DataFrame, tables: Tables, config: ReportConfig, clock: Clock) -> DataFrame:
-    history = tables["note_history"]
-    changed = filter_between(history, "history_at", clock.window_start, clock.window_end)
-    facts = observation_facts(tables, config, clock, wanted=changed)
-    # Both sides are already partitioned by these keys.
-    return report_rows(latest.join(facts, [*NOTE_KEYS, *clock.keys], "left"), clock)
+def report_of_history(tables: Tables, config: ReportConfig, clock: Clock) -> DataFrame:
+    """The unsorted report of each run of the clock, straight from the change log.
+
+    The log is read once. Its latest changes are stored, and narrow every other large table.
+    """
+    changes = materialize(last_window_changes(tables["note_history"], config, clock))
+    latest = describe_latest_changes(changes, tables, config, clock)
+    return _report(latest, observation_facts(tables, config, clock, changes), clock)
+
+
+def report_of_activity(
+    activity: DataFrame, tables: Tables, config: ReportConfig, clock: Clock
+) -> DataFrame:
+    """The unsorted report of each run of the clock, from its stored activity."""
+    latest = latest_of_activity(activity, clock.keys)
+    return _report(latest, observation_facts(tables, config, clock, activity), clock)
 
 
 def build_report(latest: DataFrame, tables: Tables, config: ReportConfig) -> DataFrame:
-    """The sorted report of one run, from the latest changes of its activity."""
-    return sort_rows(_report(latest, tables, config, single_run(config)), REPORT_ORDER)
+    """The sorted report of one run, from its stored latest changes."""
+    clock = single_run(config)
+    facts = observation_facts(tables, config, clock, latest)
+    return sort_rows(_report(latest, facts, clock), REPORT_ORDER)
 
 
-def build_daily_reports(
+def build_daily_activity(
     tables: Tables, days: Sequence[date], config: ReportConfig, as_delivered: bool = False
 ) -> DataFrame:
-    """The unsorted reports of the scheduled runs for `days`, each row with its `report_date`.
+    """The note activity of the scheduled runs for `days`, each row with its `report_date`.
 
     A change belongs to one day only, so all days share one pass over the tables, while each row
     is judged by its own day's run time.
@@ -105,5 +127,4 @@ def build_daily_reports(
     history = history.withColumn("report_date", day_of("history_at"))
     if as_delivered:
         history = history.filter(~is_true(F.col("created_at") > clock.run_time))
-    tables = {**tables, "note_history": history}
-    return _report(build_latest_changes(tables, config, clock), tables, config, clock)
+    return build_activity({**tables, "note_history": history}, config, clock=clock)

@@ -8,7 +8,8 @@ SELECT r.run_time, r.window_start, r.window_end,
        coalesce(editor.display_name, author.display_name) AS attending_name,
        if(lower(rtrim(author.occupation, ' ')) = 'resident', 'Yes', 'No') AS resident_involvement,
        if(r.finalized_only, 'Finalized', h.status_label) AS status_label,
-       if(editor.division = 'No Division', author.division, editor.division) AS division,
+       if(lower(rtrim(editor.division, ' ')) = 'no division', author.division, editor.division)
+           AS division,
        n.patient_id, n.chart_id, n.visit_id, n.author_id, h.history_at
 FROM runs r
 JOIN {labelled_history} h ON h.history_at BETWEEN r.window_start AND r.window_end

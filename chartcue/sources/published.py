@@ -59,14 +59,17 @@ class PublishedTable:
         reader = self._spark.read.schema(self._schema).option("basePath", self._location)
         return reader.parquet(*sorted(paths)).select(*self._schema.names)
 
-    def replace_partition(self, partition: object, rows: DataFrame, forget: Iterable = ()) -> None:
+    def replace_partition(
+        self, partition: object, rows: DataFrame, forget: Iterable = (), **options: str
+    ) -> None:
         """Make `rows` the content of one partition, and in the same step `forget` others.
 
         `rows` need no partition column. The files, in name order, keep the order of the rows.
+        `options` go to the Parquet writer.
         """
         folder = f"{self._partition_by}={partition}/version={self._new_version()}"
         columns = [name for name in self._schema.names if name != self._partition_by]
-        rows.select(*columns).write.parquet(f"{self._location}/{folder}")
+        rows.select(*columns).write.options(**options).parquet(f"{self._location}/{folder}")
         forgotten = set(map(str, forget))
         kept = {name: path for name, path in self._current.items() if name not in forgotten}
         self._publish({**kept, str(partition): folder})

@@ -11,9 +11,9 @@ from chartcue.operators.filters import filter_present
 from chartcue.operators.sequences import merge_sessions, slot_spans
 from chartcue.plans.signing import is_full_signature, status_label
 from chartcue.sources.schemas import COUNT, ID, TIME, schema_of
-from chartcue.sources.scratch import scratch_folder
+from chartcue.sources.scratch import materialize, scratch_folder
 from chartcue.streaming.runner import CATCH_UP, Pace, apply_batches, change_stream
-from chartcue.streaming.upserts import UpsertTable
+from chartcue.streaming.upserts import UpsertTable, table_by_note
 
 BURST_SCHEMA = schema_of(note_id=ID, started_at=TIME, ended_at=TIME, change_count=COUNT)
 
@@ -104,12 +104,13 @@ def stream_note_edit_bursts(
     with the stored bursts of the notes it touches, so a late change can still unite two of them.
     """
     destination = destination or scratch_folder(spark, "edit-bursts")
-    bursts = UpsertTable(spark, f"{destination}/bursts", BURST_SCHEMA, ["note_id"])
+    bursts = table_by_note(spark, f"{destination}/bursts", BURST_SCHEMA)
 
     def update(changes: DataFrame, batch_id: int) -> None:
         counted = F.count("*").alias("change_count")
         spans = slot_spans(changes, ["note_id"], "history_at", gap, counted).drop("slot")
-        stored = bursts.read(matching=changes.select("note_id"), before=batch_id)
+        spans = materialize(spans)
+        stored = bursts.read(matching=spans.select("note_id"), before=batch_id)
         total = F.sum("change_count").alias("change_count")
         bursts.upsert(merge_sessions(spans.unionByName(stored), ["note_id"], gap, total), batch_id)
 

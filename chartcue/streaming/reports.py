@@ -7,24 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from chartcue.config import PINNED_RUN, ReportConfig
 from chartcue.functions.times import day_of, day_window
 from chartcue.operators.filters import filter_present
-from chartcue.operators.joins import join_splittable
 from chartcue.operators.ranking import latest_per_key
-from chartcue.plans.activity import (
-    HISTORY_KEYS,
-    describe_changes,
-    last_window_changes,
-    reportable_history,
-)
+from chartcue.plans.activity import timed_activity
 from chartcue.plans.clock import single_run
-from chartcue.plans.observations import observation_facts
-from chartcue.plans.report import report_rows
-from chartcue.plans.roster import ROSTER_TABLES, build_roster
-from chartcue.plans.scope import SCOPE_TABLES, build_eligible_notes
-from chartcue.sources.schemas import DATED_REPORT_SCHEMA, NOTE_KEYS
+from chartcue.plans.observations import SERVICE_TABLES
+from chartcue.plans.report import report_of_history
+from chartcue.plans.roster import ROSTER_TABLES
+from chartcue.plans.scope import SCOPE_TABLES
+from chartcue.sources.schemas import ACTIVITY_SCHEMA, DATED_REPORT_SCHEMA, TIME, schema_of
 from chartcue.sources.scratch import materialize, scratch_folder
 from chartcue.sources.tables import read_tables
-from chartcue.streaming.runner import CATCH_UP, Pace, append_rows, apply_batches, change_stream
-from chartcue.streaming.upserts import UpsertTable
+from chartcue.streaming.runner import CATCH_UP, Pace, apply_batches, change_stream
+from chartcue.streaming.upserts import UpsertTable, table_by_note
 
 
 def stream_note_activity(
@@ -36,18 +30,19 @@ def stream_note_activity(
 ) -> DataFrame:
     """Append note activity as changes arrive, whatever their day, each with its `history_at`.
 
-    The roster and the notes in scope are prepared once, when the stream starts.
+    Each batch looks up its own notes in the other tables as they are then, so new notes are seen.
     """
     destination = destination or scratch_folder(spark, "activity")
-    tables = read_tables(spark, source, *ROSTER_TABLES, *SCOPE_TABLES)
-    roster = materialize(build_roster(tables, config))
-    notes = materialize(build_eligible_notes(tables, config))
+    schema = schema_of(ACTIVITY_SCHEMA, history_at=TIME)
+    activity = UpsertTable(spark, f"{destination}/activity", schema)
+
+    def append(changes: DataFrame, batch_id: int) -> None:
+        tables = read_tables(spark, source, *ROSTER_TABLES, *SCOPE_TABLES)
+        activity.upsert(timed_activity(changes, tables, config, single_run(config)), batch_id)
+
     timed = filter_present(change_stream(spark, source, pace), "history_at")
-    changes = reportable_history(timed, config)
-    activity = describe_changes(
-        join_splittable(changes, notes, HISTORY_KEYS), roster, config, keep=["history_at"]
-    )
-    return append_rows(activity, destination, pace)
+    apply_batches(timed, append, destination, pace)
+    return activity.read()
 
 
 def stream_daily_report(
@@ -60,31 +55,22 @@ def stream_daily_report(
     """Keep the report of every day up to date, so that a late change corrects its own day.
 
     A change with a greater signed time replaces its note's rows for that day, and a tie adds to
-    them. Roster, scope, attestations and services are those of `config`'s run time for all days,
-    and are prepared once, when the stream starts.
+    them. Roster, scope, attestations and services are those of `config`'s run time for all days.
+    Each batch looks up its own notes in the other tables as they are then, so new notes are seen.
     """
     destination = destination or scratch_folder(spark, "reports")
-    tables = read_tables(spark, source)
-    clock = single_run(config)
-    roster = materialize(build_roster(tables, config).distinct())
-    facts = observation_facts(tables, config, clock)
-    notes = materialize(build_eligible_notes(tables, config).join(facts, list(NOTE_KEYS), "left"))
-
     start, end = day_window("report_date")
-    own_day = replace(clock, window_start=start, window_end=end, keys=("report_date",))
+    own_day = replace(single_run(config), window_start=start, window_end=end, keys=("report_date",))
     keys = ["report_date", "note_id"]
-    reports = UpsertTable(spark, f"{destination}/reports", DATED_REPORT_SCHEMA, keys)
+    reports = table_by_note(spark, f"{destination}/reports", DATED_REPORT_SCHEMA, keys)
 
     def update(changes: DataFrame, batch_id: int) -> None:
-        activity = describe_changes(
-            join_splittable(last_window_changes(changes, config, own_day), notes, HISTORY_KEYS),
-            roster,
-            config,
-            keep=["report_date", "attested", "service"],
-        )
-        stored = reports.read(matching=changes.select(*keys), before=batch_id)
+        tables = read_tables(spark, source, *ROSTER_TABLES, *SCOPE_TABLES, *SERVICE_TABLES)
+        tables["note_history"] = changes
+        arrived = materialize(report_of_history(tables, config, own_day))
+        stored = reports.read(matching=arrived.select(*keys), before=batch_id)
         # Only ties are left of each note and day, so they need no combining before the shuffle.
-        candidates = report_rows(activity, own_day).unionByName(stored).repartition(*keys)
+        candidates = arrived.unionByName(stored).repartition(*keys)
         reports.upsert(latest_per_key(candidates, keys, "signed_at"), batch_id)
 
     dated = change_stream(spark, source, pace).withColumn("report_date", day_of("history_at"))

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from chartcue.sources.scratch import scratch_scope
 from chartcue.sources.tables import stream_table
 
 # No row is ever too late, so state only grows and belongs on the executors' disks, not their heaps.
@@ -55,29 +56,24 @@ def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
                 spark.conf.unset(name)
 
 
-def _run(spark: SparkSession, writer: DataStreamWriter, destination: str, pace: Pace) -> None:
-    trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    writer = writer.trigger(**trigger).option("checkpointLocation", f"{destination}/checkpoint")
-    query = _start(spark, writer)
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-
-def append_rows(rows: DataFrame, destination: str, pace: Pace) -> DataFrame:
-    """Append a stream to a Parquet table exactly once, and return the table."""
-    spark, table = rows.sparkSession, f"{destination}/rows"
-    _run(spark, rows.writeStream.format("parquet").option("path", table), destination, pace)
-    return spark.read.schema(rows.schema).parquet(table)
-
-
 def apply_batches(
     rows: DataFrame, apply: Callable[[DataFrame, int], None], destination: str, pace: Pace
 ) -> None:
     """Call `apply` with each micro-batch's new or updated rows and its id.
 
-    After a stop, the last batch may come again under the same id.
+    After a stop, the last batch may come again under the same id. The scratch tables of a batch are
+    released when it ends.
     """
-    writer = rows.writeStream.outputMode("update").foreachBatch(apply)
-    _run(rows.sparkSession, writer, destination, pace)
+
+    def apply_in_scope(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            apply(batch, batch_id)
+
+    trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
+    writer = rows.writeStream.outputMode("update").foreachBatch(apply_in_scope).trigger(**trigger)
+    writer = writer.option("checkpointLocation", f"{destination}/checkpoint")
+    query = _start(rows.sparkSession, writer)
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()

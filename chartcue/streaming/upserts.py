@@ -6,9 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from chartcue.operators.joins import join_semi
+from chartcue.operators.pruning import in_ranges_of, sieve
 from chartcue.operators.ranking import keep_greatest
 from chartcue.sources.published import PublishedTable
 from chartcue.sources.schemas import COUNT, schema_of
+from chartcue.sources.scratch import cached
+
+# A lookup reads whole pages, so they are kept small.
+_LOOKUP_LAYOUT = {"parquet.page.row.count.limit": "1000"}
 
 
 class UpsertTable:
@@ -20,6 +25,8 @@ class UpsertTable:
 
     Args:
         keys: Columns that are never null. Without any, every batch just adds its rows.
+        sorted_by: An integer column by which rows are looked up. Batches are stored in its order,
+            so that a lookup reads only the pages in which its values lie.
     """
 
     def __init__(
@@ -29,12 +36,14 @@ class UpsertTable:
         schema: StructType,
         keys: Sequence[str] = (),
         fan_in: int = 16,
+        sorted_by: str | None = None,
     ) -> None:
         if fan_in < 2:
             raise ValueError("at least two batches must be folded at a time")
         self._batches = PublishedTable(spark, location, schema_of(schema, batch=COUNT), "batch")
         self._keys = keys
         self._fan_in = fan_in
+        self._sorted_by = sorted_by
 
     def batch_ids(self, before: int | None = None) -> list[int]:
         """The stored batches, in order; all of them or those `before` one."""
@@ -44,7 +53,16 @@ class UpsertTable:
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Make `rows` the only rows of the keys that occur in them."""
         self._compact(before=batch_id)
-        self._batches.replace_partition(batch_id, rows)
+        self._store(batch_id, rows)
+
+    def _store(self, batch_id: int, rows: DataFrame, forget: Sequence[int] = ()) -> None:
+        if self._sorted_by is None:
+            self._batches.replace_partition(batch_id, rows, forget)
+            return
+        # Sorting reads the rows twice, first for a sample.
+        with cached(rows):
+            ordered = rows.orderBy(self._sorted_by)
+            self._batches.replace_partition(batch_id, ordered, forget, **_LOOKUP_LAYOUT)
 
     def written_by(self, *batch_ids: int) -> DataFrame:
         """The rows that some batches stored, whether or not they are still current."""
@@ -54,14 +72,17 @@ class UpsertTable:
         """The current rows.
 
         Args:
-            matching: Some key columns. Only rows with those values are read.
+            matching: Some key columns of stored rows. Only rows with those values are read.
             before: A batch id, to read the table as that batch found it.
         """
         return self._newest(self.batch_ids(before), matching)
 
     def _newest(self, batch_ids: Sequence[int], matching: DataFrame | None = None) -> DataFrame:
         rows = self._batches.read(batch_ids)
-        if matching is not None:
+        if matching is not None and batch_ids:
+            if self._sorted_by in matching.columns:
+                rows = rows.filter(in_ranges_of(matching, self._sorted_by))
+                rows = sieve(rows, matching, self._sorted_by)
             rows = join_semi(rows, matching, matching.columns)
         if self._keys and len(batch_ids) > 1:
             rows = keep_greatest(rows, self._keys, "batch")
@@ -74,4 +95,11 @@ class UpsertTable:
             span *= self._fan_in
         folded = [batch_id for batch_id in self.batch_ids(before) if batch_id >= before - span]
         if len(folded) > 1:
-            self._batches.replace_partition(folded[-1], self._newest(folded), forget=folded)
+            self._store(folded[-1], self._newest(folded), forget=folded)
+
+
+def table_by_note(
+    spark: SparkSession, location: str, schema: StructType, keys: Sequence[str] = ("note_id",)
+) -> UpsertTable:
+    """A table in which each batch looks up the notes that it touches."""
+    return UpsertTable(spark, location, schema, keys, sorted_by="note_id")

@@ -8,25 +8,31 @@ from pyspark.sql.types import BooleanType
 
 from chartcue.config import CANCELLED_STATUS, PINNED_RUN, ReportConfig
 from chartcue.functions.codes import is_true
-from chartcue.functions.times import run_clock, shift_time
+from chartcue.functions.times import run_clock, shift_time, time_slot
 from chartcue.operators.filters import filter_between, filter_present
-from chartcue.operators.joins import join_anti, join_splittable, least_per_key, mark_membership
+from chartcue.operators.joins import join_anti, least_per_key, narrow_to
+from chartcue.operators.pruning import in_ranges_of
 from chartcue.operators.spans import least_in_span
 from chartcue.plans.observations import is_attestation_item, live_observations
 from chartcue.plans.scope import codable_notes, is_open_visit
-from chartcue.plans.signing import final_times, is_finalizing, is_full_signature
+from chartcue.plans.signing import is_finalizing, is_full_signature
 from chartcue.sources.schemas import COUNT, ID, TIME, schema_of
 from chartcue.sources.scratch import materialize, scratch_folder
 from chartcue.sources.tables import read_tables, scan_table, stream_table
 from chartcue.streaming.runner import CATCH_UP, Pace, apply_batches, change_stream
-from chartcue.streaming.upserts import UpsertTable
+from chartcue.streaming.upserts import UpsertTable, table_by_note
 
-READY_VISIT_SCHEMA = schema_of(visit_id=ID, note_count=COUNT, ready_at=TIME)
-ALERT_SCHEMA = schema_of(
-    note_id=ID, opened_at=TIME, due_at=TIME, resolved_at=TIME, raised=BooleanType()
-)
+READY_VISIT_SCHEMA = schema_of(visit_id=ID, note_count=COUNT, ready_at=TIME, ready=BooleanType())
+ALERT_SCHEMA = schema_of(note_id=ID, opened_at=TIME, due_at=TIME, resolved_at=TIME)
 MATCH_SCHEMA = schema_of(note_id=ID, patient_id=ID, history_at=TIME, attestation_id=ID)
 
+_MINUTE = timedelta(minutes=1)
+
+
+def _look_up(df: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The rows with the keys of some stored rows, skipping what the layout of `df` allows."""
+    return narrow_to(df.filter(in_ranges_of(stored, key)), stored, key)
+
 
 def stream_ready_visits(
     spark: SparkSession,
@@ -37,37 +43,37 @@ def stream_ready_visits(
 ) -> DataFrame:
     """Keep the coders' worklist: ended visits whose codable notes are all final, and since when.
 
-    Visits and notes are read once, when the stream starts. Each batch looks again only at the
-    visits of the notes that it finalizes.
+    Any change to a note has its visit judged again, by the visits and notes as they are then. So a
+    new unsigned note takes its visit off the list. No other visit is looked at.
     """
     destination = destination or scratch_folder(spark, "ready-visits")
-    tables = read_tables(spark, source, "visits", "notes")
-    ended = tables["visits"].filter(~is_true(is_open_visit(config)))
-    notes = codable_notes(tables, config).select("note_id", "visit_id")
-    notes = materialize(join_splittable(notes, ended, ["visit_id"], "left_semi"))
-
-    finalized = final_times(change_stream(spark, source, pace))
-    finals = UpsertTable(spark, f"{destination}/final_notes", finalized.schema, ["note_id"])
+    final_at = F.min(F.when(is_finalizing(), F.col("created_at"))).alias("final_at")
+    progress = change_stream(spark, source, pace).groupBy("note_id").agg(final_at)
+    finals = table_by_note(spark, f"{destination}/final_notes", progress.schema)
     worklist = UpsertTable(spark, f"{destination}/worklist", READY_VISIT_SCHEMA, ["visit_id"])
 
     def update(rows: DataFrame, batch_id: int) -> None:
         finals.upsert(rows, batch_id)
-        touched = notes.join(finals.written_by(batch_id), "note_id").select("visit_id").distinct()
-        ready = (
-            join_splittable(notes, touched, ["visit_id"], "left_semi")
-            .join(finals.read(), "note_id", "left")
+        tables = read_tables(spark, source, "visits", "notes")
+        changed = _look_up(tables["notes"], finals.written_by(batch_id), "note_id")
+        touched = materialize(filter_present(changed, "visit_id").select("visit_id").distinct())
+        notes = _look_up(codable_notes(tables, config), touched, "visit_id")
+        notes = materialize(notes.select("note_id", "visit_id"))
+        totals = (
+            notes.join(finals.read(matching=notes.select("note_id")), "note_id", "left")
             .groupBy("visit_id")
             .agg(
                 F.count("*").alias("note_count"),
                 F.max("final_at").alias("ready_at"),
                 F.bool_and(F.isnotnull("final_at")).alias("all_final"),
             )
-            .filter("all_final")
         )
-        worklist.upsert(ready, batch_id)
+        visits = _look_up(tables["visits"], touched, "visit_id").join(totals, "visit_id", "left")
+        ready = is_true(F.col("all_final")) & ~is_true(is_open_visit(config))
+        worklist.upsert(visits.withColumn("ready", ready), batch_id)
 
-    apply_batches(finalized, update, destination, pace)
-    return worklist.read()
+    apply_batches(progress, update, destination, pace)
+    return worklist.read().filter("ready").drop("ready")
 
 
 def stream_overdue_alerts(
@@ -94,30 +100,34 @@ def stream_overdue_alerts(
             F.max("history_at").alias("last_change_at"),
         )
     )
-    notes = UpsertTable(spark, f"{destination}/notes", progress.schema, ["note_id"])
-    alerts = UpsertTable(spark, f"{destination}/alerts", ALERT_SCHEMA, ["note_id"])
+    alerts = table_by_note(
+        spark, f"{destination}/alerts", schema_of(ALERT_SCHEMA, raised=BooleanType())
+    )
+    # The notes that may yet fall due, in order of their deadline.
+    deadline_schema = schema_of(note_id=ID, due_minute=COUNT)
+    deadlines = UpsertTable(spark, f"{destination}/due", deadline_schema, sorted_by="due_minute")
+    clock = UpsertTable(spark, f"{destination}/clock", schema_of(id=ID, now=TIME), ["id"])
 
-    def newest_change(rows: DataFrame) -> datetime:
-        return rows.select(F.max("last_change_at")).first()[0] or datetime.min
+    def newest(rows: DataFrame, time: str) -> datetime:
+        return rows.select(F.max(time)).first()[0] or datetime.min
 
     def update(rows: DataFrame, batch_id: int) -> None:
-        notes.upsert(rows, batch_id)
-        changed = notes.written_by(batch_id)
-        earlier = notes.written_by(*notes.batch_ids(before=batch_id))
-        then = run_clock(newest_change(earlier))
-        now = F.greatest(then, run_clock(newest_change(changed)))
+        changed = materialize(rows)
+        then = run_clock(newest(clock.read(before=batch_id), "now"))
+        now = F.greatest(then, run_clock(newest(changed, "last_change_at")))
 
         # Besides the changed notes, only those whose deadline the clock just passed can differ.
-        fell_due = join_anti(filter_between(earlier, "due_at", then, now), changed, ["note_id"])
-        touched = changed.unionByName(notes.read(matching=fell_due.select("note_id")))
-        standing = alerts.read(matching=touched.select("note_id"), before=batch_id).filter("raised")
-        in_time = is_true(F.col("resolved_at") <= F.col("due_at"))
-        verdicts = (
-            mark_membership(touched, "note_id", standing.select("note_id"), "was_raised")
-            .withColumn("raised", (F.col("due_at") < now) & ~in_time)
-            .filter(F.col("raised") | F.col("was_raised"))
-        )
-        alerts.upsert(verdicts, batch_id)
+        passed = time_slot(then, _MINUTE), time_slot(now, _MINUTE)
+        fell_due = filter_between(deadlines.read(before=batch_id), "due_minute", *passed)
+        fell_due = materialize(join_anti(fell_due, changed, ["note_id"]).select("note_id"))
+        waiting = alerts.read(matching=fell_due, before=batch_id)
+        touched = changed.unionByName(waiting, allowMissingColumns=True)
+        at_risk = ~is_true(F.col("resolved_at") <= F.col("due_at"))
+        alerts.upsert(touched.withColumn("raised", at_risk & (F.col("due_at") < now)), batch_id)
+
+        pending = changed.filter(at_risk & (F.col("due_at") >= now))
+        deadlines.upsert(pending.withColumn("due_minute", time_slot("due_at", _MINUTE)), batch_id)
+        clock.upsert(spark.range(1, numPartitions=1).withColumn("now", now), batch_id)
 
     apply_batches(progress, update, destination, pace)
     return alerts.read().filter("raised").drop("raised")

@@ -1,6 +1,7 @@
 """Jobs that store results: reruns, stops and restarts."""
 
 import csv
+import re
 from dataclasses import replace
 from datetime import date, datetime, time, timedelta
 from pathlib import Path
@@ -10,10 +11,12 @@ import pytest
 
 from chartcue import PINNED_RUN, jobs, plans
 from chartcue.config import days_between
+from chartcue.sources.coverage import Coverage, record_coverage
 from chartcue.specs import sql_spec
 from tests.support.compare import assert_matches_spec, assert_same_rows, final_plan, sql_rows
 from tests.support.failures import Stopped, stopped_before_publishing
-from tests.support.hospital import NOON, Hospital
+from tests.support.hospital import DAY_START, NOON, Hospital
+from tests.support.work import written_plans
 
 DAY = timedelta(days=1)
 LAST_DAY = PINNED_RUN.report_date
@@ -56,6 +59,74 @@ def test_an_empty_rerun_replaces_its_day_and_no_other(spark, empty, tmp_path):
     assert_same_rows(left, [("activity", LAST_DAY - DAY), ("report", LAST_DAY - DAY)])
 
 
+def test_a_plain_reader_sees_a_repeated_export_once(spark, small, scratch_files, tmp_path):
+    before = scratch_files()
+    for _ in range(2):
+        jobs.export_extract(spark, small, str(tmp_path), PINNED_RUN)
+    delivered = spark.read.parquet(f"{tmp_path}/report/report_date={LAST_DAY}").drop("version")
+    assert_matches_spec(delivered, small, "daily_notes_report")
+    assert scratch_files() == before
+
+
+def test_a_failed_job_leaves_no_scratch_tables(spark, scratch_files, tmp_path):
+    source, before = one_note_hospital(NOON)[0].write(tmp_path / "source"), scratch_files()
+    with pytest.raises(Stopped), stopped_before_publishing():
+        jobs.backfill_reports(spark, source, str(tmp_path / "out"), LAST_DAY, LAST_DAY)
+    assert scratch_files() == before
+
+
+class TestSourceOfOneDay:
+    """Two days were delivered and landed from the whole log. Then only the second is pulled."""
+
+    DAYS = (LAST_DAY - DAY, LAST_DAY)
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def folders(cls, spark, tmp_path_factory):
+        home = tmp_path_factory.mktemp("one-day")
+        hospital, note = one_note_hospital(NOON - DAY, NOON)
+        hospital.change(note, None, None)
+        whole, destination = hospital.write(home / "whole"), str(home / "out")
+        jobs.backfill_reports(spark, whole, destination, *cls.DAYS)
+        jobs.load_history(spark, whole, destination)
+        hospital.tables["note_history"] = hospital.tables["note_history"][1:2]
+        pulled = str(home / "pulled")
+        record_coverage(spark, pulled, Coverage(DAY_START, DAY_START + timedelta(seconds=86399)))
+        return hospital.write(pulled), destination
+
+    def test_recovery_is_refused(self, spark, folders):
+        with pytest.raises(ValueError, match="not those of 2024-01-14"):
+            jobs.recover_late_changes(spark, *folders, *self.DAYS)
+        assert jobs.stored_reports(spark, folders[1]).read().count() == 2
+
+    def test_other_days_are_not_delivered_as_empty(self, spark, folders):
+        earlier = LAST_DAY - 2 * DAY
+        with pytest.raises(ValueError, match="not those of 2024-01-13"):
+            jobs.backfill_reports(spark, *folders, earlier, LAST_DAY)
+        with pytest.raises(ValueError, match="not those of 2024-01-13"):
+            jobs.export_extract(spark, *folders, PINNED_RUN.for_report_date(earlier))
+        with pytest.raises(ValueError, match="holds only"):
+            plans.report_for_window(spark, folders[0])
+        assert jobs.stored_reports(spark, folders[1]).partitions == set(map(str, self.DAYS))
+
+    def test_loading_keeps_the_other_days_and_the_quarantine(self, spark, folders):
+        with written_plans() as stored:
+            jobs.load_history(spark, *folders)
+        assert len(stored) == 1 and "InMemoryTableScan" not in stored[0]
+        expected = [*((day, "loaded", 1, 1) for day in self.DAYS), (None, "no_time", 1, 1)]
+        assert_same_rows(jobs.history_load_totals(spark, folders[1]).collect(), expected)
+        with pytest.raises(ValueError, match="not those of 2024-01-14"):
+            jobs.load_history(spark, *folders, list(self.DAYS))
+
+    def test_landed_days_stand_in_for_the_source(self, spark, settings, folders, tmp_path):
+        settings({"spark.sql.maxMetadataStringLength": "2000"})
+        (pulled, landed), day = folders, self.DAYS[0]
+        with written_plans() as stored:
+            jobs.backfill_reports(spark, pulled, str(tmp_path), day, day, landed=landed)
+        assert set(re.findall(r"history_date=([\d-]+)", "".join(stored))) == {str(day)}
+        assert jobs.stored_reports(spark, str(tmp_path)).read().count() == 1
+
+
 def test_an_extract_refuses_a_window_of_its_own(spark, empty, tmp_path):
     with pytest.raises(ValueError, match="window"):
         jobs.export_extract(spark, empty, str(tmp_path), replace(PINNED_RUN, window=(NOON, NOON)))
@@ -89,7 +160,8 @@ def test_a_stopped_backfill_redoes_only_unfinished_days(spark, tangled, tmp_path
             spark, tangled, str(tmp_path), first_day, LAST_DAY, days_per_pass=7
         )
 
-    with pytest.raises(Stopped), stopped_before_publishing(after=1):
+    # The second pass has published its activity, but not its reports.
+    with pytest.raises(Stopped), stopped_before_publishing(after=3):
         backfill()
     assert backfill() == days_between(first_day + 7 * DAY, LAST_DAY)
     assert backfill() == []
@@ -97,6 +169,10 @@ def test_a_stopped_backfill_redoes_only_unfinished_days(spark, tangled, tmp_path
     reports = jobs.stored_reports(spark, str(tmp_path))
     assert str(first_day) in reports.partitions and reports.read([first_day]).isEmpty()
     assert_reports_since(reports, tangled, first_day)
+    last_two_days = jobs.read_extract(spark, str(tmp_path)).filter(
+        f"report_date >= '{LAST_DAY - DAY}'"
+    )
+    assert_matches_spec(last_two_days, tangled, "daily_extract_export")
 
 
 def test_recovery_replaces_only_corrected_days_and_only_once(spark, tmp_path):
@@ -124,6 +200,8 @@ def test_recovery_replaces_only_corrected_days_and_only_once(spark, tmp_path):
     assert jobs.stored_corrections(spark, destination).read().count() == 2
     stored = jobs.stored_reports(spark, destination).read().select("report_date", "status_label")
     assert_same_rows(stored.collect(), [(days[0], "Incomplete"), (days[1], "Final")])
+    activity = jobs.stored_activity(spark, destination).read().select(*stored.columns)
+    assert_same_rows(activity.collect(), [(days[0], "Final"), *stored.collect()])
 
 
 def test_merges_may_come_in_any_order_and_be_stopped(spark, tangled, tmp_path):

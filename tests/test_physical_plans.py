@@ -1,20 +1,28 @@
 """What the report's plan must look like to hold up on a large cluster."""
 
 import re
+from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
-from chartcue import plans
+from chartcue import analytics, plans
+from chartcue.functions.times import run_clock
+from chartcue.jobs import rehearsals
+from chartcue.sources.schemas import SOURCE_SCHEMAS
 from tests.support.compare import assert_matches_spec, final_plan
-from tests.support.hospital import SERVICE_ITEM, Hospital
+from tests.support.hospital import ATTESTATION_ITEM, NOON, SERVICE_ITEM, TICK, Hospital
+from tests.support.work import measured_work, written_plans
 
 
 @pytest.fixture
 def scans(spark, settings, small):
-    """The scans in the report's plan, by table."""
+    """The scans in all plans of the report, by table."""
     settings({"spark.sql.maxMetadataStringLength": "2000"})
+    with written_plans() as stored:
+        report = plans.daily_notes_report(spark, small)
     found = {}
-    for line in final_plan(plans.daily_notes_report(spark, small)).splitlines():
+    for line in "\n".join([*stored, final_plan(report)]).splitlines():
         if table := re.search(r"FileScan.*/(\w+)\.parquet", line):
             found.setdefault(table[1], []).append(line.partition("PushedFilters")[2])
     return found
@@ -29,7 +37,7 @@ def test_the_window_and_the_lookback_reach_the_scans(scans):
 
 
 def test_the_tables_that_span_a_year_are_read_once_and_narrowly(scans):
-    for table in ("visits", "notes", "observations", "observation_values"):
+    for table in ("visits", "notes", "note_history", "observations", "observation_values"):
         assert len(scans[table]) == 1
     assert "to_be_signed" not in scans["notes"][0]
 
@@ -52,3 +60,53 @@ def test_the_report_needs_no_broadcast(spark, settings, tangled):
     report = plans.daily_notes_report(spark, tangled)
     assert_matches_spec(report, tangled, "daily_notes_report")
     assert "Broadcast" not in final_plan(report) and "SinglePartition" not in final_plan(report)
+
+
+def one_change_and_an_archive(folder, old_notes):
+    hospital = Hospital.with_catalogs()
+    attending = hospital.provider("Attending")
+    for at in [NOON] + [NOON - timedelta(days=9)] * old_notes:
+        note = hospital.note(hospital.visit(), attending)
+        hospital.change(note, attending, at)
+        hospital.observation(note, SERVICE_ITEM, "Renal")
+        hospital.observation(note, ATTESTATION_ITEM)
+    return hospital.write(folder)
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+@pytest.mark.parametrize("query", [plans.daily_notes_report, analytics.reported_visit_worklist])
+def test_the_archive_reaches_no_aggregate_and_no_shuffle(
+    spark, settings, tmp_path, query, broadcast_limit
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    source = one_change_and_an_archive(tmp_path, old_notes=3000)
+    with measured_work(spark) as work:
+        assert len(query(spark, source).collect()) == 1
+    assert work.read > 12_000 and work.shuffled < 150
+
+
+def test_a_clustered_roster_is_joined_where_it_lies(spark, settings, tangled):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with written_plans() as stored:
+        result = rehearsals.clustered_activity_table(spark, tangled)
+    # Spark keeps a scan's buckets only if they spare an exchange above it.
+    scans = re.findall(
+        r"FileScan parquet \S*rehearsed_roster.*", "".join([*stored, final_plan(result)])
+    )
+    assert len(scans) == 3 and all("Bucketed: true" in scan for scan in scans)
+
+
+def test_a_burst_of_signatures_is_spread_over_tasks(spark, settings, tmp_path):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    burst = spark.range(1_000_000).select(
+        F.col("id").alias("note_id"),
+        F.lit(1).cast("long").alias("user_id"),
+        (run_clock(NOON) + F.lit(500 * TICK) * F.col("id")).alias("history_at"),
+        F.lit(4).alias("signature_status"),
+    )
+    burst.to(SOURCE_SCHEMAS["note_history"]).write.parquet(f"{tmp_path}/note_history.parquet")
+    with measured_work(spark) as work:
+        peaks = analytics.bulk_signing_peaks(spark, str(tmp_path)).collect()
+    assert [tuple(row) for row in peaks] == [(1, 1_000_000, 1_000_000, NOON + 499_999_500 * TICK)]
+    # Each signature is three rows: one question, and one event in each of two slots.
+    assert work.largest_task <= 3_000_000 / 4

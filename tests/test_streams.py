@@ -4,18 +4,21 @@ import os
 import random
 from datetime import timedelta
 from itertools import count
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from chartcue import streaming
 from chartcue.sources.schemas import ID, schema_of
+from chartcue.sources.scratch import materialize
 from chartcue.sources.tables import scan_table
 from chartcue.streaming.runner import Pace
-from chartcue.streaming.upserts import UpsertTable
+from chartcue.streaming.upserts import UpsertTable, table_by_note
 from tests.support.compare import assert_matches_spec, assert_same_rows
 from tests.support.failures import stopped_after_publishing
 from tests.support.hospital import NOON, TICK, Hospital, write_rows
+from tests.support.work import measured_work
 
 HOUR = timedelta(hours=1)
 FILE_BY_FILE = Pace(batch_bytes=1)
@@ -27,9 +30,9 @@ PUBLISHED_TABLES = {
     "stream_daily_report": 1,
     "stream_distinct_changes": 1,
     "stream_hourly_status_counts": 1,
-    "stream_note_activity": 0,
+    "stream_note_activity": 1,
     "stream_note_edit_bursts": 1,
-    "stream_overdue_alerts": 2,
+    "stream_overdue_alerts": 3,
     "stream_ready_visits": 2,
 }
 
@@ -69,11 +72,10 @@ def test_shuffled_arrival_with_a_stop_and_restarts(spark, tangled, tmp_path, nam
     deliver(0)
     feed.run(stream)
     deliver(1)
-    if PUBLISHED_TABLES[name]:
-        # The batch is stored in full but not recorded as done, so it comes again.
-        stop = stopped_after_publishing(PUBLISHED_TABLES[name])
-        with pytest.raises(StreamingQueryException, match="Stopped"), stop:
-            feed.run(stream)
+    # The batch is stored in full but not recorded as done, so it comes again.
+    stop = stopped_after_publishing(PUBLISHED_TABLES[name])
+    with pytest.raises(StreamingQueryException, match="Stopped"), stop:
+        feed.run(stream)
     deliver(2)
     assert_matches_spec(feed.run(stream), tangled, name)
 
@@ -107,6 +109,53 @@ def test_a_late_change_in_an_old_file_unites_two_bursts(feed):
     assert_same_rows(united.collect(), [(1, NOON, NOON + 4 * HOUR, 3)])
 
 
+def test_a_new_unsigned_note_withdraws_its_visit(spark, tmp_path):
+    hospital = Hospital()
+    visit = hospital.visit(visit_status="DSC")
+    feed = Feed(spark, tmp_path, hospital, streamed=("notes", "note_history"))
+
+    def ready_after(note, **change):
+        feed.deliver([hospital.change(note, None, **change)])
+        return [tuple(row) for row in feed.run(streaming.stream_ready_visits).collect()]
+
+    first, second = hospital.note(visit, None), hospital.note(visit, None)
+    feed.deliver([first], "notes")
+    assert ready_after(first) == [(visit["visit_id"], 1, NOON)]
+    feed.deliver([second], "notes")
+    assert ready_after(second, signature_status=1) == []
+    assert ready_after(second, at=NOON + HOUR) == [(visit["visit_id"], 2, NOON + HOUR)]
+
+
+@pytest.mark.parametrize("stream", [streaming.stream_note_activity, streaming.stream_daily_report])
+def test_a_running_stream_sees_notes_newer_than_itself(spark, scratch_files, tmp_path, stream):
+    hospital = Hospital.with_catalogs()
+    author, visit = hospital.provider("Attending"), hospital.visit()
+    feed = Feed(spark, tmp_path, hospital, streamed=("notes", "note_history"))
+    old, new = notes = [hospital.note(visit, author) for _ in range(2)]
+    feed.deliver([old], "notes")
+    for age, note in enumerate(notes, 1):
+        os.utime(feed.deliver([hospital.change(note, author)]), (age, age))
+    upsert, before = UpsertTable.upsert, scratch_files()
+
+    def upsert_and_add_a_note(table, rows, batch_id):
+        upsert(table, rows, batch_id)
+        feed.deliver([new] if batch_id == 0 else [], "notes")
+
+    with patch.object(UpsertTable, "upsert", upsert_and_add_a_note):
+        reported = [row.note_id for row in feed.run(stream).collect()]
+    assert sorted(reported) == [old["note_id"], new["note_id"]] and scratch_files() == before
+
+
+def test_a_small_batch_reads_only_the_state_that_it_touches(spark, tmp_path):
+    table = table_by_note(spark, str(tmp_path), schema_of(note_id=ID))
+    for batch_id in range(20):
+        table.upsert(spark.range(batch_id, 1_000_000, 20, 1).toDF("note_id"), batch_id)
+    touched = materialize(spark.createDataFrame([(7,), (600_018,)], "note_id long"))
+    with measured_work(spark) as work:
+        assert sorted(table.read(matching=touched).collect()) == [(7,), (600_018,)]
+    assert work.read < 20_000
+
+
 def test_a_stream_leaves_the_session_as_it_was(spark, feed):
     before = spark.conf.getAll
     feed.deliver([change(1, NOON)])
