@@ -104,16 +104,20 @@ def history_arrival_delays(
 ) -> DataFrame:
     """How many daily runs pass before changes are written, to choose how far back to recover.
 
-    `runs_missed` is 0 for a change that its own day's run saw. `share_caught` is the share of timed
-    changes that get reported if each run is followed by a recovery of that many earlier days.
+    `runs_missed` is 0 for a change that its own day's run saw, and null for one in a day's last
+    second, which no run ever sees. `share_caught` is the share of all timed changes that get
+    reported if each run is followed by a recovery of that many earlier days.
     """
     history = filter_present(scan_table(spark, source, "note_history"), "history_at", "created_at")
     overdue = seconds_waited(scheduled_run_time("history_at", config), "created_at")
-    runs_missed = F.ceil(in_hours(overdue) / 24).cast("int").alias("runs_missed")
+    reportable = F.col("history_at") <= day_window("history_at")[1]
+    runs_missed = F.when(reportable, F.ceil(in_hours(overdue) / 24).cast("int"))
     # One row per day of delay, so this window needs no partitioning.
-    caught = F.sum("change_count").over(Window.orderBy("runs_missed"))
+    in_order = Window.orderBy(F.asc_nulls_last("runs_missed"))
+    counted = F.when(F.isnotnull("runs_missed"), F.col("change_count")).otherwise(0)
+    caught = F.sum(counted).over(in_order)
     return (
-        history.groupBy(runs_missed)
+        history.groupBy(runs_missed.alias("runs_missed"))
         .agg(F.count("*").alias("change_count"))
         .withColumn("share_caught", caught / F.sum("change_count").over(Window.partitionBy()))
     )

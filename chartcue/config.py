@@ -113,6 +113,10 @@ class ReportConfig:
         """The day that a scheduled run at `run_time` reports."""
         return self.run_time.date() - timedelta(days=1)
 
+    def weeks_before_report(self, weeks: int) -> datetime:
+        """The midnight that lies so many weeks before the start of the report date."""
+        return datetime.combine(self.report_date - timedelta(weeks=weeks), time.min)
+
     def for_report_date(self, day: date) -> ReportConfig:
         """The scheduled run that reports `day`, on the day after."""
         run_time = datetime.combine(day + timedelta(days=1), self.scheduled_at)

@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from chartcue.functions.text import text_equals
+
 
 def decode_code(code: Column, labels: Mapping, default: Column | str) -> Column:
     """The label of each code, or `default` for unlisted codes and null."""
@@ -15,8 +17,9 @@ def decode_code(code: Column, labels: Mapping, default: Column | str) -> Column:
 
 
 def sentinel_fallback(value: Column, sentinel: str | int, other: Column) -> Column:
-    """`other` where the value is the sentinel. Unlike `coalesce`, this leaves null as null."""
-    return F.when(value == sentinel, other).otherwise(value)
+    """`other` where the value is the sentinel, however that is spelled. Null stays null."""
+    is_sentinel = text_equals(value, sentinel) if isinstance(sentinel, str) else value == sentinel
+    return F.when(is_sentinel, other).otherwise(value)
 
 
 def is_true(condition: Column) -> Column:

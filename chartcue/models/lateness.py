@@ -32,8 +32,8 @@ def late_signature_risk(
     spark: SparkSession,
     source: str,
     config: ReportConfig = PINNED_RUN,
-    start: datetime = datetime(2023, 12, 18),
-    end: datetime = datetime(2024, 1, 15),
+    start: datetime | None = None,
+    end: datetime | None = None,
 ) -> DataFrame:
     """The chance that each codable note written from `start` up to `end` misses the deadline.
 
@@ -41,8 +41,11 @@ def late_signature_risk(
     log odds of the author's occupation and the weekday, of the template, and of the author. Each
     set of effects is one penalised Newton step, which is a plain aggregation, so millions of
     authors cost no more than a join. Unknown values have no effect. `is_late` is what really
-    happened, and the risk never looks at it.
+    happened, and the risk never looks at it. By default the period is the four weeks before the
+    report date.
     """
+    end = end or config.weeks_before_report(0)
+    start = start or end - timedelta(weeks=4)
     tables = read_tables(spark, source, "providers", "notes", "note_history")
     authors = tables["providers"].select("provider_id", text_key("occupation").alias("occupation"))
     notes = notes_with_final_time(tables, config).filter(F.col("authored_at") < run_clock(end))

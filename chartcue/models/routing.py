@@ -48,13 +48,15 @@ def missing_service_prediction(
     spark: SparkSession,
     source: str,
     config: ReportConfig = PINNED_RUN,
-    learn_before: datetime = datetime(2024, 1, 1),
+    learn_before: datetime | None = None,
 ) -> DataFrame:
     """Suggest a service for codable notes from their author, visit and template.
 
     It learns from notes with a service that were written before `learn_before`, and predicts all
-    others. Newer notes that do have a `known_service` show how often it is right.
+    others. Newer notes that do have a `known_service` show how often it is right. By default it
+    learns up to two weeks before the report date.
     """
+    learn_before = learn_before or config.weeks_before_report(2)
     tables = read_tables(spark, source, *SERVICE_TABLES)
     notes = with_service(codable_notes(tables, config), tables, config)
     service = nonblank_text_key("service")
@@ -67,13 +69,15 @@ def cosigner_prediction(
     spark: SparkSession,
     source: str,
     config: ReportConfig = PINNED_RUN,
-    learn_before: datetime = datetime(2024, 1, 1),
+    learn_before: datetime | None = None,
 ) -> DataFrame:
     """Predict which attending will co-sign each resident's note written since `learn_before`.
 
     Until one does, the report can only name the resident. `actual_attending_id` is the first
-    attending who has signed in full, if any; the prediction never looks at it.
+    attending who has signed in full, if any; the prediction never looks at it. By default it learns
+    up to two weeks before the report date.
     """
+    learn_before = learn_before or config.weeks_before_report(2)
     tables = read_tables(spark, source, "providers", "notes", "note_history")
     notes = filter_present(resident_notes(tables, config), "authored_at")
     notes = notes.join(cosignatures(tables, config), "note_id", "left")

@@ -21,15 +21,17 @@ def note_volume_forecast(
     spark: SparkSession,
     source: str,
     config: ReportConfig = PINNED_RUN,
-    start: date = date(2024, 1, 1),
+    start: date | None = None,
     days: int = 14,
 ) -> DataFrame:
     """Each division's expected codable notes for `days` from `start`, to staff the coding team.
 
     `baseline_notes` is the division's daily mean over the four weeks before. The forecast shares
     that out over the week as the last eight weeks did, leaning on the whole hospital's rhythm where
-    the division is small. `actual_notes` is there for comparison only.
+    the division is small. `actual_notes` is there for comparison only. By default the forecast
+    starts two weeks before the report date, so that it can be held against what happened.
     """
+    start = start or config.weeks_before_report(2).date()
     tables = read_tables(spark, source, *DIVISION_TABLES, "notes")
     end = to_datetime(F.lit(start + timedelta(days=days)))
     notes = codable_notes(tables, config).filter(F.col("authored_at") < end)
