@@ -95,7 +95,8 @@ def _audit(batches: Batches) -> Batches:
                 n_turns += len(turns)
                 loss_chars += len(masked)
                 formatted_chars += len(formatted)
-            yield conv_id, n_turns, said.hexdigest(), loss_chars, learned.hexdigest(), formatted_chars
+            turns_sha256, loss_sha256 = said.hexdigest(), learned.hexdigest()
+            yield conv_id, n_turns, turns_sha256, loss_chars, loss_sha256, formatted_chars
 
     return batches_of(audits(), _AUDITS)
 

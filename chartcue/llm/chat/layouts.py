@@ -134,7 +134,8 @@ def read_turns(record: Any, layout: Layout) -> Iterator[tuple[str, str]]:
     """The role and the text of each turn. What is missing or null is empty."""
     for turn in layout.turns:
         for source in _values_at(record, turn.each):
-            role, text = turn.role or _text_at(source, [turn.role_path]), _text_at(source, turn.text)
+            role = turn.role or _text_at(source, [turn.role_path])
+            text = _text_at(source, turn.text)
             if text or not turn.optional:
                 yield layout.roles.get(role, role), text
 
@@ -163,8 +164,9 @@ def recognize_layouts(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -
                 if len(chosen) == _REMEMBERED_FINGERPRINTS:
                     chosen.clear()
                 chosen[key] = next((each for each in layouts if paths.issuperset(each.paths)), None)
-            layout = chosen[key]
-            return (key, layout.name, list(read_turns(record, layout))) if layout else (key, None, None)
+            if (layout := chosen[key]) is None:
+                return key, None, None
+            return key, layout.name, list(read_turns(record, layout))
 
         for texts in batches:
             for rows in slices(texts, 1 << 21):
@@ -189,14 +191,15 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
             One of an unknown layout fails the job, so that nothing is lost unnoticed; sort those
             out with `recognize_layouts`. A null record has no turns.
     """
-    known = recognize_layouts(records.select("conv_id", "turn", "record").dropna(subset="record"), layouts)
+    present = records.select("conv_id", "turn", "record").filter(F.isnotnull("record"))
+    known = recognize_layouts(present, layouts)
     unknown = F.raise_error(F.concat(F.lit("no layout fits the fingerprint "), "fingerprint"))
     steps = known.select("conv_id", "turn", F.posexplode(F.coalesce("turns", unknown)))
     return steps.select("conv_id", "turn", F.col("pos").alias("step"), "col.role", "col.text")
 
 
 def as_records(table: DataFrame) -> DataFrame:
-    """Records from a table with `conv_id` and `turn`. Its other columns, nested or not, are the fields."""
+    """Records from a table with `conv_id` and `turn`. Its other columns become the fields."""
     fields = F.struct("*").dropFields("conv_id", "turn")
     record = F.to_json(fields, {"ignoreNullFields": "false"})
     return table.select("conv_id", "turn", record.alias("record"))

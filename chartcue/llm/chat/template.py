@@ -1,23 +1,27 @@
 """A chat template that can be read back exactly, whatever the texts say.
 
-    <s>[SYS] system text [/SYS][INST] user text [/INST][ANS] assistant text </s>[ROLE] tool [SAYS] text [/ROLE]
+    <s>[SYS] system text [/SYS][INST] user text [/INST][ANS] assistant text </s>
+
+Any other role is spelled out, as in `[ROLE] tool [SAYS] its text [/ROLE]`.
 
 No text can forge a turn. Where it spells a control string, a backslash goes after the first
-character, so `</s>` becomes `<\\/s>`, and `<\\/s>` in turn becomes `<\\\\/s>`. All else stays as it is.
+character, so `</s>` becomes `<\\/s>`, and `<\\/s>` in turn becomes `<\\\\/s>`. All else stays as it
+is.
 """
 
 import re
 from collections.abc import Iterable
+from itertools import chain
 
 BEGIN = "<s>"
-# The control strings before and after the text of each role. Any other role is spelled out.
+# The control strings before and after the text of each role.
 _FRAMES = {
     "system": ("[SYS]", "[/SYS]"),
     "user": ("[INST]", "[/INST]"),
     "assistant": ("[ANS]", "</s>"),
 }
 _ROLE, _SAYS, _END_ROLE = "[ROLE]", "[SAYS]", "[/ROLE]"
-CONTROL_STRINGS = (BEGIN, *(mark for pair in _FRAMES.values() for mark in pair), _ROLE, _SAYS, _END_ROLE)
+CONTROL_STRINGS = (BEGIN, *chain(*_FRAMES.values()), _ROLE, _SAYS, _END_ROLE)
 
 _CONTROL = re.compile(f"({'|'.join(map(re.escape, CONTROL_STRINGS))})")
 _LOOKALIKE = re.compile(

@@ -1,4 +1,4 @@
-"""Scanning a corpus for benchmark items, a bounded block of items at a time. No text is shuffled."""
+"""Scanning a corpus for benchmark items, a bounded block of items at a time."""
 
 from collections.abc import Iterator
 from functools import partial, reduce
@@ -58,8 +58,8 @@ def find_leaks(
     """One row for each document and benchmark item that it contains, in a scratch table.
 
     A row has `doc_id`, `text_hash`, `item_id`, and the `first_word`, `n_words` and `similarity` of
-    the best passage. Case, punctuation and spacing are ignored. A null text, like one without words,
-    matches nothing. Null ids are reported as they are, and a repeated row is reported again.
+    the best passage. Case, punctuation and spacing are ignored. A null text, like one without
+    words, matches nothing. Null ids are reported as they are, and a repeated row is reported again.
 
     Args:
         benchmark: Has `item_id` and `text`.
@@ -85,8 +85,8 @@ def find_leaks(
 def mark_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
     """Add `contaminated`, the number `n_items` of item ids found, and the closest one.
 
-    That one has its `item_id`, the least among ties, and its `similarity`; both are null for a clean
-    document. Each row is judged by its own text, also if its id is null or repeated.
+    That one has its `item_id`, the least among ties, and its `similarity`; both are null for a
+    clean document. Each row is judged by its own text, also if its id is null or repeated.
 
     Args:
         options: As for `find_leaks`.

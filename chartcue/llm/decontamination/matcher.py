@@ -89,7 +89,8 @@ class ItemMatcher:
         # A text that is shorter than a window can still hold most of an item, so it counts as one.
         for row in np.flatnonzero((words.counts > 0) & (words.counts < widest)):
             first, stop = words.offsets[row : row + 2].tolist()
-            whole = SlidingSimHash(hashes[first:stop], weights[first:stop]).fingerprints(stop - first)
+            sliding = SlidingSimHash(hashes[first:stop], weights[first:stop])
+            whole = sliding.fingerprints(stop - first)
             for size in self._indexes:
                 if size > stop - first:
                     yield size, stop - first, first, whole

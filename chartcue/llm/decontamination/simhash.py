@@ -1,7 +1,7 @@
 """SimHash fingerprints of sliding windows, and a multi-index for finding those within a radius.
 
-See Charikar, "Similarity estimation techniques from rounding algorithms" (2002), and Norouzi, Punjani
-and Fleet, "Fast search in Hamming space with multi-index hashing" (2012).
+See Charikar, "Similarity estimation techniques from rounding algorithms" (2002), and Norouzi,
+Punjani and Fleet, "Fast search in Hamming space with multi-index hashing" (2012).
 """
 
 import numpy as np
@@ -20,8 +20,8 @@ _SHIFTS = np.arange(16, dtype=np.uint64)[:, None]
 class SlidingSimHash:
     """The running sums of the votes of weighted features, from which any window's follow.
 
-    One 64-bit integer holds the counters of four bits, so sixteen sums cover a fingerprint. The sums
-    overflow, but their differences over a window are right.
+    One 64-bit integer holds the counters of four bits, so sixteen sums cover a fingerprint. The
+    sums overflow, but their differences over a window are right.
     """
 
     def __init__(self, hashes: np.ndarray, weights: np.ndarray) -> None:
@@ -34,7 +34,7 @@ class SlidingSimHash:
         self._weights = offsets_of(weights.view(np.int64)).view(np.uint64)
 
     def fingerprints(self, size: int) -> np.ndarray:
-        """For each `size` consecutive features, the bits that over half of their weight votes for."""
+        """For each `size` consecutive features, the bits that most of their weight votes for."""
         half = (self._weights[size:] - self._weights[:-size]) >> 1
         counters = self._votes[:, size:] - self._votes[:, :-size]
         # With this bias, a counter's top bit is set exactly if it holds more than half.

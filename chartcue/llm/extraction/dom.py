@@ -12,8 +12,8 @@ LABEL = "data-main"
 
 # Classes of elements, after the HTML standard.
 INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q rp "
-    "rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q "
+    "rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW_TEXT = "iframe noembed noframes noscript script style textarea title".split()
@@ -142,7 +142,7 @@ def _decoded(text: str) -> str:
 
 
 def parse(html: str) -> Page:
-    """Read any text as HTML. Scripts, styles, comments, the title and hidden elements are left out."""
+    """Read any text as HTML, without its scripts, styles, comments, title and hidden elements."""
     builder, at = _Builder(), int(html.startswith("﻿"))
     while markup := _MARKUP.search(html, at):
         if markup.start() > at:

@@ -10,19 +10,19 @@ HINT_WORDS = {
     "content": "article articlebody body content entry main post prose story text",
     "title": "headline heading lead standfirst subtitle title",
     "layout": "col column container grid inner layout outer page row site wrap wrapper",
-    "menu": "breadcrumb breadcrumbs crumbs menu menubar nav navbar navigation pager pagination skip "
-    "tabs toc toolbar topnav",
+    "menu": "breadcrumb breadcrumbs crumbs menu menubar nav navbar navigation pager pagination "
+    "skip tabs toc toolbar topnav",
     "header": "banner branding hdr head header logo masthead top topbar",
     "footer": "bottom colophon contentinfo copyright foot footer ftr imprint legal",
     "sidebar": "aside complementary more popular rail recommended related side sidebar teaser "
     "trending widget",
-    "notice": "alert consent cookie cookies dialog disclaimer gdpr modal notice notification overlay "
-    "paywall popup",
-    "advert": "ad adbox ads adsbygoogle adslot adv advert advertisement advertising promo promotion "
-    "sponsor sponsored",
+    "notice": "alert consent cookie cookies dialog disclaimer gdpr modal notice notification "
+    "overlay paywall popup",
+    "advert": "ad adbox ads adsbygoogle adslot adv advert advertisement advertising promo "
+    "promotion sponsor sponsored",
     "form": "form login newsletter search signup subscribe",
-    "comments": "cmt comment commentlist comments discussion feedback replies reply respond responses "
-    "thread",
+    "comments": "cmt comment commentlist comments discussion feedback replies reply respond "
+    "responses thread",
     "extras": "author bio byline dateline meta share sharing social tags",
 }
 _HINTS = {word: hint for hint, words in HINT_WORDS.items() for word in words.split()}
@@ -90,7 +90,9 @@ def _places(page: Page, prose: list[int]) -> list[str]:
     ]
     core = max(holders, default=0)
     inside = _inherited(page, [node == core for node in range(len(prose))])
-    places = ["inside" if flag else "before" if n < core else "after" for n, flag in enumerate(inside)]
+    places = [
+        "inside" if flag else "before" if n < core else "after" for n, flag in enumerate(inside)
+    ]
     node = core
     while node >= 0:
         places[node] = "core" if node == core else "around"
@@ -125,7 +127,9 @@ def node_features(page: Page) -> list[list[str]]:
         for node in range(count)
     ]
     in_marked = _inherited(page, marked)
-    in_content = _inherited(page, ["content" in hints[n] and not in_marked[n] for n in range(count)])
+    in_content = _inherited(
+        page, ["content" in hints[n] and not in_marked[n] for n in range(count)]
+    )
     prose = subtree_sums(page, [(own[n] - own_links[n]) * (not in_marked[n]) for n in range(count)])
     places, any_content = _places(page, prose), any(in_content)
 

@@ -1,8 +1,9 @@
-"""Labelled pages in the common layouts of the web, for those who have no labelled pages of their own.
+"""Labelled pages in the common layouts of the web, for those who have none of their own.
 
-A page is put together from parts whose role is known, so its labels are exact. Its words are filler,
-since the model looks at markup and at amounts of text. Some pages use semantic elements, some name
-their boxes, and some give no hint at all, so that the model learns not to depend on any one cue.
+A page is put together from parts whose role is known, so its labels are exact. Its words are
+filler, since the model looks at markup and at amounts of text. Some pages use semantic elements,
+some name their boxes, and some give no hint at all, so that the model learns not to depend on any
+one cue.
 """
 
 import random
@@ -72,8 +73,9 @@ class _Composer:
 
     def _teasers(self) -> str:
         title = f"<h3>{self._maybe(0.4, 'Related ')}{self._words(1, 3)}</h3>"
-        blurbs = "".join(self._blurb("Read more") for _ in self._some(0, 1 + (self._style != "bare")))
-        links = self._links(9) if self._style == "bare" else self._maybe(0.7, self._links(9))
+        bare = self._style == "bare"
+        blurbs = "".join(self._blurb("Read more") for _ in self._some(0, 1 if bare else 2))
+        links = self._links(9) if bare else self._maybe(0.7, self._links(9))
         return self._box("sidebar", self._maybe(0.7, title) + blurbs + links)
 
     def _insert(self) -> str:
@@ -90,7 +92,8 @@ class _Composer:
     def _comments(self) -> str:
         bare = self._style == "bare"
         tag = self._rng.choice(["div", "li", "article" if self._style == "semantic" else "div"])
-        name, body = self._maybe(0.7, self._name("comments")), self._maybe(0.4, self._name("content"))
+        name = self._maybe(0.7, self._name("comments"))
+        body = self._maybe(0.4, self._name("content"))
         author = self._rng.choice(['<a href="/">lorem</a>', "<b>lorem</b>", "<h4>lorem</h4>", ""])
         reply = self._maybe(0.5, '<a href="/">Reply</a>')
         entries = "".join(
@@ -101,7 +104,9 @@ class _Composer:
         if name and not bare and self._rng.random() < 0.2:
             return entries
         title = f"<h2>{self._rng.choice(['Comments', self._words(1, 3)])}</h2>"
-        return self._box("comments", self._maybe(0.7, title) + entries + self._maybe(0.3, self._form()))
+        return self._box(
+            "comments", self._maybe(0.7, title) + entries + self._maybe(0.3, self._form())
+        )
 
     def _sentence(self) -> str:
         inline = self._rng.choice(
@@ -146,18 +151,23 @@ class _Composer:
             parts = [self._passage() for _ in passages]
         body = "".join(part + self._maybe(0.08, self._insert()) for part in parts)
         if self._rng.random() < 0.4:
-            lead = self._maybe(0.3, f"<p{self._maybe(0.5, self._name('title'))}>{self._sentence()}</p>")
+            lead = self._maybe(
+                0.3, f"<p{self._maybe(0.5, self._name('title'))}>{self._sentence()}</p>"
+            )
             body = f"{lead}<div{self._maybe(0.7, self._name('content'))}>{body}</div>"
 
         level = self._rng.choice(["h1", "h1", "h1", "h1", "h2"])
-        title = f"<{level}{self._maybe(0.3, self._name('title'))}{_MAIN}>{self._words(1, 12)}</{level}>"
+        name = self._maybe(0.3, self._name("title"))
+        title = f"<{level}{name}{_MAIN}>{self._words(1, 12)}</{level}>"
         title += self._maybe(0.25 * (not bare), self._box("extras", self._blurb("Posted by")))
         if not bare and level == "h1" and self._rng.random() < 0.25:
-            title = self._rng.choice(["<header>{}</header>", '<div class="post-header">{}</div>']).format(title)
+            frame = self._rng.choice(["<header>{}</header>", '<div class="post-header">{}</div>'])
+            title = frame.format(title)
         elif self._rng.random() < 0.12:
             return f"{title}<div{self._name('content')}{_MAIN}>{body}</div>"
-        ending = self._maybe(0.15, self._box("footer", self._links(2))) + self._maybe(0.15, self._comments())
-        tag = self._rng.choice(["article", "article", "main"]) if self._style == "semantic" else "div"
+        ending = self._maybe(0.15, self._box("footer", self._links(2)))
+        ending += self._maybe(0.15, self._comments())
+        tag = (self._maybe(0.7, "article") or "main") if self._style == "semantic" else "div"
         name = self._maybe(0.85 if tag == "div" else 0.3, self._name("content"))
         return f"<{tag}{name}{_MAIN}>{self._maybe(0.92, title)}{body}{ending}</{tag}>"
 
@@ -167,17 +177,20 @@ class _Composer:
         if self._style != "bare":
             logo = self._rng.choice([logo, f"<h1>{self._words(1, 3)}</h1>", self._blurb("Log in")])
         menu = self._box("menu", self._links(2))
-        top = self._rng.choice([menu, self._box("header", logo + menu), self._box("header", logo) + menu])
+        top = self._rng.choice(
+            [menu, self._box("header", logo + menu), self._box("header", logo) + menu]
+        )
         footer = self._box("footer", self._blurb("©") + self._maybe(0.4, self._links(2)))
 
-        middle = self._article() + self._maybe(0.25, self._insert()) + self._maybe(0.35, self._comments())
+        middle = self._article() + self._maybe(0.25, self._insert())
+        middle += self._maybe(0.35, self._comments())
         if self._rng.random() < 0.4:
             tag = "main" if self._style == "semantic" else "div"
             middle = f"<{tag}{self._maybe(0.7, self._name('content'))}>{middle}</{tag}>"
         columns = [middle, self._maybe(0.5, self._teasers())]
         self._rng.shuffle(columns)
         if self._style != "semantic" and self._rng.random() < 0.2:
-            middle = f"<table><tr>{''.join(f'<td>{column}</td>' for column in columns)}</tr></table>"
+            middle = "<table><tr><td>{}</td><td>{}</td></tr></table>".format(*columns)
         else:
             middle = "".join(columns)
         for _ in self._some(0, 2):
@@ -186,12 +199,14 @@ class _Composer:
 
         body = self._maybe(0.9, top) + self._maybe(0.5, self._insert()) + middle
         body += self._maybe(0.2, self._insert()) + self._maybe(0.9, footer)
-        return self._rng.choices(["{}", "<div>{}</div>", "<form><input>{}</form>"], [16, 4, 1])[0].format(body)
+        (frame,) = self._rng.choices(["{}", "<div>{}</div>", "<form><input>{}</form>"], [16, 4, 1])
+        return frame.format(body)
 
     def fragment(self) -> str:
         """A page whose text stands directly in its body."""
         lines = [f"<p>{self._sentence()}</p>" for _ in self._some(0, 4)]
-        text = self._maybe(0.5, f"<h1>{self._words(1, 9)}</h1>") + "".join(lines) or self._sentence()
+        title = self._maybe(0.5, f"<h1>{self._words(1, 9)}</h1>")
+        text = title + "".join(lines) or self._sentence()
         menu, footer = self._box("menu", self._links(2)), self._box("footer", self._blurb("©"))
         return f"<body{_MAIN}>{self._maybe(0.5, menu)}{text}{self._maybe(0.5, footer)}</body>"
 

@@ -46,7 +46,9 @@ def _labelled_states(page: Page) -> list[int]:
         inherited = parent >= 0 and is_main[parent]
         is_main.append(attributes[LABEL] == "yes" if LABEL in attributes else inherited)
     below = subtree_sums(page, is_main)
-    return [_CONTENT if own else _WRAPPER if held else _BOILERPLATE for own, held in zip(is_main, below)]
+    return [
+        _CONTENT if own else _WRAPPER if held else _BOILERPLATE for own, held in zip(is_main, below)
+    ]
 
 
 @dataclass(frozen=True)
@@ -87,9 +89,10 @@ def common_layouts_model(pages: int = 700) -> ContentModel:
 
 
 def fit_content_model(labelled: DataFrame, sample_pages: int = 1000) -> ContentModel:
-    """`ContentModel.fit` on a fixed random sample of at most `sample_pages` non-null `html` values."""
+    """`ContentModel.fit` on a fixed sample of at most `sample_pages` non-null `html` values."""
     known = labelled.select("html").filter(F.isnotnull("html"))
-    return ContentModel.fit(row.html for row in known.orderBy(F.xxhash64("html")).take(sample_pages))
+    sample = known.orderBy(F.xxhash64("html")).take(sample_pages)
+    return ContentModel.fit(row.html for row in sample)
 
 
 def extract_main_text(pages: DataFrame, model: ContentModel | None = None) -> DataFrame:
@@ -98,7 +101,8 @@ def extract_main_text(pages: DataFrame, model: ContentModel | None = None) -> Da
     Menus, headers, footers, sidebars, notices, adverts, forms and readers' comments are left out.
     Character references are decoded, white space becomes single spaces, and so do the gaps between
     blocks. A null page, like one without an article, gives an empty text, and broken markup is read
-    as far as possible. Each row is handled on its own without a shuffle, whatever its other columns.
+    as far as possible. Each row is handled on its own without a shuffle, whatever its other
+    columns.
     """
     shared = pages.sparkSession.sparkContext.broadcast(model or common_layouts_model())
 

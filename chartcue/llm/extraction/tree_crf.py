@@ -45,7 +45,7 @@ def _sum_by(groups: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class TreeCrf:
-    """Log-potentials by state and feature, and by parent's state, child's state and kind of edge."""
+    """Log-potentials by state and feature, and by parent's state, child's state and edge kind."""
 
     node_weights: np.ndarray
     edge_weights: np.ndarray

@@ -21,7 +21,7 @@ _ELEMENTS_AT_ONCE = 512
 
 
 def bands_needed(similarity: float, rows_per_band: int, miss_rate: float) -> int:
-    """How many bands make two sets of that similarity share one, but for a chance of `miss_rate`."""
+    """How many bands make two sets that similar share one, but for a chance of `miss_rate`."""
     if similarity >= 1:
         return 1
     return math.ceil(math.log(miss_rate) / math.log1p(-(similarity**rows_per_band)))
@@ -42,7 +42,9 @@ class CirculantMinHash:
         self._scatter, shifted = permutation(1), permutation(2)
         ring = np.concatenate([shifted, shifted[:size]])
         # Overlapping items: item i holds the second permutation at i, i + 1 and so on.
-        self._shifts = np.ndarray(len(shifted), f"V{ring.itemsize * size}", ring, strides=ring.strides)
+        self._shifts = np.ndarray(
+            len(shifted), f"V{ring.itemsize * size}", ring, strides=ring.strides
+        )
 
     def signature(self, hashes: np.ndarray) -> np.ndarray:
         """The signature of a set that is not empty, given as 64-bit hashes."""

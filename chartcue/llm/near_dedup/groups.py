@@ -38,7 +38,7 @@ def _digest() -> Column:
 
 
 def _distinct_texts(docs: DataFrame, shingle_words: int, bands: int, rows: int) -> DataFrame:
-    """One `node` per distinct text, with its `digest`, least `doc_id`, `n_shingles` and `buckets`."""
+    """A `node` per distinct text, with its `digest`, least `doc_id`, `n_shingles` and `buckets`."""
     band = partial(band_texts, shingle_words, bands, rows)
     texts = docs.select(doc_id(), _digest(), whole_text())
     banded = with_computed(texts, band, "n_shingles long, buckets array<long>", "text")

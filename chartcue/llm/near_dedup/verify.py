@@ -25,12 +25,14 @@ class Similarity:
     threshold: Fraction
 
     def shingles(self, text: bytes) -> set[bytes]:
-        """The distinct shingles, with A to Z in lower case. Fewer words than one has are one too."""
+        """The distinct shingles, with A to Z in lower case. A shorter text is a single one."""
         words = text.lower().split()
         shifted = (words[shift:] for shift in range(min(self.shingle_words, len(words))))
         return set(map(b" ".join, zip(*shifted)))
 
-    def is_reached(self, common: int | np.ndarray, both_sizes: int | np.ndarray) -> bool | np.ndarray:
+    def is_reached(
+        self, common: int | np.ndarray, both_sizes: int | np.ndarray
+    ) -> bool | np.ndarray:
         """Whether two sets with that many common elements are similar enough, in whole numbers."""
         union = both_sizes - common
         return common * self.threshold.denominator >= union * self.threshold.numerator

@@ -64,7 +64,7 @@ def exact_copy_groups(spark: SparkSession, source: str) -> DataFrame:
 
 
 def near_copy_groups(spark: SparkSession, source: str) -> DataFrame:
-    """Every document with its group of texts that are linked by 85% of their three-word shingles."""
+    """Every document with its group of texts, linked by 85% of their three-word shingles."""
     docs = read_table(spark, source, "documents")
     marked = mark_near_copies(docs, shingle_words=3, threshold=0.85)
     return marked.select("doc_id", "n_shingles", "component_id", "kept")

@@ -111,7 +111,7 @@ class BpeTokenizer:
             for part in self._added_pattern.split(text) if has_added else (text,):
                 if has_added and part in self._added:
                     added[len(words)] = self._added[part]
-                    # Any word of one byte can hold the token's place, since it has nothing to merge.
+                    # A word of one byte holds the token's place, since it has nothing to merge.
                     words.append("?")
                     continue
                 for normalize in self._normalizers:
@@ -144,8 +144,9 @@ class BpeTokenizer:
 def with_token_ids(docs: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
     """Add `token_ids`, the ids of the whole `text` as little-endian unsigned 32-bit integers.
 
-    No special tokens are added, but those spelled out in a text are recognised. A null or empty text
-    has no ids. Each row is encoded on its own without a shuffle, so ids may be null or repeated.
+    No special tokens are added, but those spelled out in a text are recognised. A null or empty
+    text has no ids. Each row is encoded on its own without a shuffle, so ids may be null or
+    repeated.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
@@ -159,7 +160,8 @@ def with_token_ids(docs: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
 def with_decoded_text(tokens: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
     """Add `decoded`, the text of each row's `token_ids`, which is empty if those are null or empty.
 
-    A tokenizer without a decoder joins its tokens with spaces. Bytes that are no UTF-8 become U+FFFD.
+    A tokenizer without a decoder joins its tokens with spaces. Bytes that are no UTF-8 become
+    U+FFFD.
     """
     shared = tokens.sparkSession.sparkContext.broadcast(tokenizer)
 

@@ -1,9 +1,10 @@
 """Byte-pair merging with a segment tree over the ranks of adjacent pairs.
 
-Each word has a tree with one leaf per symbol, which holds the rank of the pair that starts there and
-then its position. Inner nodes hold the least of their children, so the root is the leftmost pair of
-the lowest rank. A merge changes three leaves and the nodes above them, so a word of n bytes takes
-O(n log n). The trees of all words of similar length advance together, one merge per numpy step.
+Each word has a tree with one leaf per symbol, which holds the rank of the pair that starts there
+and then its position. Inner nodes hold the least of their children, so the root is the leftmost
+pair of the lowest rank. A merge changes three leaves and the nodes above them, so a word of n bytes
+takes O(n log n). The trees of all words of similar length advance together, one merge per numpy
+step.
 """
 
 import numpy as np
@@ -16,7 +17,7 @@ _GONE = -1
 
 
 class MergeTable:
-    """The rank of each mergeable pair of ids, in a hash table that is probed many keys at a time."""
+    """The rank of each mergeable pair of ids, in a hash table probed many keys at a time."""
 
     def __init__(self, merges: list[tuple[int, int, int]]) -> None:
         """Take the left, right and merged id of each merge, in order of rank."""

@@ -59,8 +59,9 @@ def encode_texts(
                 continue
             block = Block.of(texts[rows])
             cuts = cut_into_pieces(block)
+            pieces = Block(block.data, cuts).to_arrow()
             # A dictionary lists values in order of first occurrence, so the known ones come first.
-            coded = pa.concat_arrays([known, Block(block.data, cuts).to_arrow()]).dictionary_encode()
+            coded = pa.concat_arrays([known, pieces]).dictionary_encode()
             fresh = coded.dictionary[len(known) :].cast(pa.string())
             parts = (fresh[part].to_numpy(zero_copy_only=False) for part in slices(fresh, 1 << 17))
             known_ids = pa.concat_arrays([known_ids, *(encode(part.tolist()) for part in parts)])

@@ -84,7 +84,8 @@ def encode(ids: np.ndarray, table: FrequencyTable, most_lanes: int = _MOST_LANES
         state[full] >>= 32
         state += state // frequency * (TOTAL - frequency) + table.first_slots[step]
         if at % span == 0:
-            checkpoints[at // span] = (written, zlib.crc32(ids[at : at + span].astype("<u4")), states)
+            crc = zlib.crc32(ids[at : at + span].astype("<u4"))
+            checkpoints[at // span] = (written, crc, states)
     checkpoints["word"] = written - checkpoints["word"]
     header = _HEADER.pack(_MAGIC, table.crc, len(ids), lanes, span)
     body = b"".join([header, checkpoints.tobytes(), *reversed(words)])

@@ -75,7 +75,8 @@ def tokenize(
         tokenizer.no_padding()
 
         def encode(texts: list[str]) -> pa.BinaryArray:
-            ids = [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+            ids = [encoding.ids for encoding in encodings]
             packed = np.fromiter(chain.from_iterable(ids), f"<u{id_bytes}").view(np.uint8)
             return Block(packed, id_bytes * offsets_of(np.fromiter(map(len, ids), int))).to_arrow()
 
@@ -128,12 +129,15 @@ def write_token_store(
     """
     spark, id_type = tokens.sparkSession, f"<u{id_bytes}"
     tokens = stage(tokens.select(doc_id(), F.coalesce("token_ids", F.lit(b"")).alias("token_ids")))
-    table = spark.sparkContext.broadcast(rans.FrequencyTable.from_counts(_count_ids(tokens, id_type)))
+    table = spark.sparkContext.broadcast(
+        rans.FrequencyTable.from_counts(_count_ids(tokens, id_type))
+    )
 
     def encode_shard(batches: Batches) -> Batches:
         shard, start = TaskContext.get().partitionId(), 0
         # Counting each row's index entry as well keeps a block of empty documents bounded.
-        for rows in in_chunks(rows_of(batches), lambda row: len(row[1]) + 16, id_bytes * block_tokens):
+        chunks = in_chunks(rows_of(batches), lambda row: len(row[1]) + 16, id_bytes * block_tokens)
+        for rows in chunks:
             doc_ids, packed = map(list, zip(*rows))
             lengths = [len(ids) // id_bytes for ids in packed]
             ids = np.frombuffer(b"".join(packed), id_type)

@@ -109,7 +109,8 @@ def fit_toxicity(
     learner = FtrlProximal(FEATURES + 1, alpha=1.0, beta=1.0, l1=l1 * epochs, l2=0.0)
     for _ in range(epochs):
         for features, toxic in examples:
-            learner.learn(features.astype(np.intp), toxic, offset + (-_MARGIN if toxic else _MARGIN))
+            handicap = -_MARGIN if toxic else _MARGIN
+            learner.learn(features.astype(np.intp), toxic, offset + handicap)
     intercept = _PRIOR_LOGIT + learner.weights(np.array([_INTERCEPT]))[1].sum()
     return ToxicityModel(float(intercept), *learner.weights(np.arange(FEATURES, dtype=np.int32)))
 

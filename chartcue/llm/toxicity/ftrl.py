@@ -29,7 +29,7 @@ class FtrlProximal:
         return active, (np.copysign(self._l1, sums) - sums) / stiffness
 
     def learn(self, features: np.ndarray, label: int, offset: float = 0.0) -> None:
-        """Take one step on an example with these distinct features and a fixed part of its logit."""
+        """Take one step on an example with these distinct features. `offset` adds to its logit."""
         active, weights = self.weights(features)
         gradient = 0.5 + 0.5 * math.tanh((offset + weights.sum()) / 2) - label
         squares = self._squared_sums[active]

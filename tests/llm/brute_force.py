@@ -14,7 +14,9 @@ def covered_symbols(sequences, length):
     """For each (id, sequence), flags for the symbols in a window that a smaller id has too."""
     earliest = {}
     for doc_id, symbols in sorted((row for row in sequences if row[0] is not None), reverse=True):
-        earliest.update((symbols[at : at + length], doc_id) for at in range(len(symbols) - length + 1))
+        earliest.update(
+            (symbols[at : at + length], doc_id) for at in range(len(symbols) - length + 1)
+        )
     for doc_id, symbols in sequences:
         covered = [False] * len(symbols)
         for at in range(len(symbols) - length + 1):
@@ -56,7 +58,7 @@ def shingles_of(text, size):
 
 
 def near_copy_marks(rows, size, threshold):
-    """Per row: id, shingles, the least id reachable by comparing all pairs, and whether it stays."""
+    """Per row: id, shingles, the least id that links among all pairs reach, and if it stays."""
     sets = [shingles_of(text, size) for _, text in rows]
     labels, least = list(range(len(rows))), Fraction(str(threshold))
     for a, b in combinations(range(len(rows)), 2):
