@@ -4,6 +4,8 @@ A stage takes the session, the documents that the stage before it kept, and the
 tables. All but the last return some of their rows with all their columns.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from chartcue.llm.runtime import stage
 from chartcue.llm.tokens.bpe import BpeTokenizer, with_decoded_text, with_token_ids
 from chartcue.llm.tokens.spec import tokenizer_path
 from chartcue.llm.toxicity.classifier import drop_toxic
+from chartcue.session import build_session
+from chartcue.sources.scratch import scratch_folder, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,7 +43,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop each row whose text holds an item of the source's benchmark. Null and empty ones stay."""
+    """Drop each row whose text holds an item of the source's benchmark. Empty ones stay."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -63,9 +67,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the source's documents. Each result is written as Parquet and reread."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, destination: str | None = None) -> DataFrame:
+    """Apply all stages to the source's documents. Each result is written as Parquet and reread.
+
+    Only the last one stays, in the new folder `destination` or else in scratch.
+    """
+    destination = destination or scratch_folder(spark, "corpus")
+    *filters, (_, encode) = STAGES
+    with scratch_scope():
+        docs = read_table(spark, sf_dir, "documents")
+        for _, apply in filters:
+            docs = stage(apply(spark, docs, sf_dir))
+        encode(spark, docs, sf_dir).write.parquet(destination)
+    return spark.read.parquet(destination)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source", help="a folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("destination", help="a new folder that all executors can reach")
+    arguments = parser.parse_args()
+    encoded = run(build_session(), arguments.source, arguments.destination)
+    print(f"encoded {encoded.count()} documents")
