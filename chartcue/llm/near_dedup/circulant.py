@@ -71,6 +71,14 @@ def shingle_hashes(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
             yield window_hashes(hashes[first : first + count], max(count, 1))
 
 
+def list_shingles(shingle_words: int, batches: Iterator[pa.Array]) -> Iterator[dict]:
+    """Each text's `shingle_hashes` as a list of signed `shingles`."""
+    for texts in batches:
+        for rows in slices(texts):
+            sets = [hashes.view(np.int64) for hashes in shingle_hashes(texts[rows], shingle_words)]
+            yield {"shingles": pa.array(sets, pa.list_(pa.int64()))}
+
+
 def band_texts(
     shingle_words: int, bands: int, rows_per_band: int, batches: Iterator[pa.Array]
 ) -> Iterator[dict]:

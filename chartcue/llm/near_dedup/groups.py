@@ -6,15 +6,17 @@
 3. A bucket that still holds several components is cut into blocks of bounded size. Blocks meet in
    tiles, except that those of its largest component need not meet each other. So no link within a
    bucket is lost, and a tile reports only the few that unite components.
+4. A bucket that would take too many tiles, as when many texts share a long notice, is dissolved.
+   Its members are bucketed by their rarest shingles instead, which loses no link either.
 """
 
 from fractions import Fraction
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartcue.llm.near_dedup.circulant import band_texts, bands_needed
+from chartcue.llm.near_dedup.circulant import band_texts, bands_needed, list_shingles
 from chartcue.llm.near_dedup.verify import LINK_SCHEMA, Similarity
 from chartcue.llm.runtime import (
     attach,
@@ -27,10 +29,11 @@ from chartcue.llm.runtime import (
     with_computed,
 )
 from chartcue.operators.graphs import with_component
-from chartcue.operators.joins import join_splittable
+from chartcue.operators.joins import join_semi, join_splittable
 
 # What a text costs in a tile besides its shingles, so that a block holds few even of tiny texts.
 _TEXT_WEIGHT = 200
+_MOST_OUTER_BLOCKS = 8
 
 
 def _digest() -> Column:
@@ -90,6 +93,23 @@ def _open_buckets(members: DataFrame, block_weight: int) -> DataFrame:
     return buckets.filter("outer_blocks > 0").dropDuplicates(["largest", "roll"]).drop("roll")
 
 
+def _rare_shingle_buckets(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """A `bucket` for each of the rarest shingles of each `node`, if another node has it too.
+
+    Two sets that have a share t of their elements in common must share one of the rarest 1 - t of
+    each (Chaudhuri, Ganti and Kaushik, 2006). What many texts have in common is not among those.
+    """
+    hashed = partial(list_shingles, similarity.shingle_words)
+    listed = with_computed(texts, hashed, "shingles array<long>", F.col("text").cast("string"))
+    shingles = listed.select("node", "weight", F.explode("shingles").alias("bucket"))
+    counted = join_splittable(shingles, shingles.groupBy("bucket").count(), ["bucket"])
+    place = F.row_number().over(Window.partitionBy("node").orderBy("count", "bucket"))
+    size, share = F.col("weight") - _TEXT_WEIGHT, similarity.threshold
+    is_rare = (size - F.col("place") + 1) * share.denominator >= size * share.numerator
+    rare = counted.withColumn("place", place).filter(is_rare & (F.col("count") > 1))
+    return rare.select("node", "bucket")
+
+
 def _tile_links(
     members: DataFrame, buckets: DataFrame, texts: DataFrame, similarity: Similarity
 ) -> DataFrame:
@@ -118,8 +138,15 @@ def _components(
     """The `component` of each `node` that shares a bucket."""
     stars = stage(_star_links(members, texts, similarity))
     labels = stage(with_component(texts.select("node", "weight"), "node", stars))
-    others = join_splittable(members.filter("node != pivot"), labels, ["node"])
+    others = join_splittable(members.filter("node != pivot").drop("pivot"), labels, ["node"])
     buckets = stage(_open_buckets(others, block_weight))
+    is_crowded = F.col("outer_blocks") > _MOST_OUTER_BLOCKS
+    if not buckets.filter(is_crowded).isEmpty():
+        crowd = join_semi(members, buckets.filter(is_crowded), ["bucket"])
+        rebucketed = _rare_shingle_buckets(stage(join_semi(texts, crowd, ["node"])), similarity)
+        rebucketed = stage(join_splittable(rebucketed, labels, ["node"]))
+        others = others.unionByName(rebucketed)
+        buckets = stage(buckets.filter(~is_crowded).union(_open_buckets(rebucketed, block_weight)))
     if buckets.isEmpty():
         return labels
     bridges = stage(_tile_links(others, buckets, texts, similarity))

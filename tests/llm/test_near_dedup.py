@@ -71,6 +71,16 @@ def test_a_large_group_costs_no_more_than_its_members(spark, corpus):
     assert work.shuffled < 1500 * 1499 / 2 / 10
 
 
+def test_a_notice_in_every_text_is_not_paid_for_in_pairs(spark, corpus):
+    notice = prose(-1, 100)
+    rows = [(n, f"{notice} {prose(n // 2, 25)} end{n}") for n in range(1000)]
+    with measured_work(spark) as work:
+        marked = mark_near_copies(corpus(rows), block_weight=3000).collect()
+    assert all(row.component_id == row.doc_id // 2 * 2 for row in marked)
+    # Tiles for its 35 crowded buckets alone would take over 300,000 rows with a text each.
+    assert work.shuffled < 250_000
+
+
 def test_no_documents(corpus):
     assert mark_near_copies(corpus([])).collect() == []
 
