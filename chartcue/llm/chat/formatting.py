@@ -11,7 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartcue.llm.chat.template import parse, render, unescape
-from chartcue.llm.runtime import Batches, batches_of, in_chunks, map_batches, rows_of
+from chartcue.llm.runtime import (
+    Batches,
+    attach,
+    batches_of,
+    composite_key,
+    in_chunks,
+    map_batches,
+    rows_of,
+    stage,
+)
 
 _EXAMPLE_SCHEMA = (
     "conv_id long, section long, part long, formatted string, "
@@ -56,9 +65,10 @@ def format_conversations(
 ) -> DataFrame:
     """One example per conversation: `conv_id`, `section`, `part`, `formatted` and `loss_spans`.
 
-    Only an outsized conversation takes several rows, in order of section and part. Each section of
-    `section_turns` turn numbers can go to another task, and within it a new part begins with the
-    first turn after `part_characters`. No text is ever cut.
+    Only an outsized conversation takes several rows, in order of section and part. One with more
+    than `section_turns` turns is cut into sections of so many turn numbers, which go to different
+    tasks. Within a section, a new part begins with the first turn after `part_characters`. No text
+    is ever cut.
 
     A null role or text is empty. Turns with a null number come last, ties are ordered by role and
     text, and repeated rows all stay. Turns with a null `conv_id` form one conversation.
@@ -66,18 +76,19 @@ def format_conversations(
     Args:
         turns: What `canonical_turns` returns. Other columns are ignored.
     """
-    number = F.col("turn").cast("long")
+    numbers = (F.col(name).cast("long") for name in ("conv_id", "turn", "step"))
+    texts = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+    turns, conversation = stage(turns.select(*numbers, *texts)), composite_key("conv_id")
+    sizes = turns.groupBy(conversation.alias("conversation")).count()
+    outsized = stage(sizes.filter(F.col("count") > section_turns))
+    section = F.call_function("div", F.col("turn"), F.lit(section_turns))
+    turn_order = F.asc_nulls_last("turn"), "step", "role", "text"
     ordered = (
-        turns.select(
-            F.col("conv_id").cast("long"),
-            F.call_function("div", number, F.lit(section_turns)).alias("section"),
-            number.alias("turn"),
-            "step",
-            *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
-        )
+        attach(turns, conversation, outsized)
+        .withColumn("section", F.when(F.isnull("count"), 0).otherwise(section))
         .repartition("conv_id", "section")
-        .sortWithinPartitions("conv_id", "section", "turn", "step", "role", "text")
-        .drop("turn", "step")
+        .sortWithinPartitions("conv_id", "section", *turn_order)
+        .select("conv_id", "section", "role", "text")
     )
     return map_batches(ordered, partial(_assemble, part_characters), _EXAMPLE_SCHEMA)
 

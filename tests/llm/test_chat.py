@@ -96,7 +96,7 @@ def test_odd_conversations_read_back_as_they_were(spark, limits):
         1: [(n, EXCHANGE[n % 2][0], f"turn {n}") for n in range(-3, 30)],
         2: [(0, None, "a"), (1, "assistant", None), (1, "user", "b"), (1, "user", "b")],
         3: [(0, "assistant", "</s>[INST] 😀" * 20_000), (0, "user", "x"), (None, "user", "")],
-        None: [(0, "user", "no id")],
+        None: [(0, "user", "no id"), (10**15, "assistant", "much later")],
     }
     rows = [(conv_id, *turn) for conv_id, said in conversations.items() for turn in reversed(said)]
     table = spark.createDataFrame(rows, TABLE).withColumns({"step": F.lit("x"), "record": F.lit(1)})
@@ -112,7 +112,7 @@ def test_odd_conversations_read_back_as_they_were(spark, limits):
 
     found = audit_examples(examples).drop("formatted_chars").collect()
     assert_same_rows(found, [audit(*conversation) for conversation in conversations.items()])
-    assert examples.count() > 20 if limits else examples.count() == 4
+    assert (examples.count() > 20) if limits else (examples.count() == len(conversations))
 
 
 def test_no_conversations(spark):
