@@ -21,14 +21,15 @@ def fits_broadcast(df: DataFrame) -> bool:
 
 
 def sieve(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
-    """Drop nearly all rows whose `column` is not among those of the stored rows `keys`.
+    """Drop rows whose integer `column` is certainly not among those of the stored rows `keys`.
 
-    Put this before a join with `keys`. If those can be broadcast, that join shuffles nothing and
-    this does nothing. Otherwise they set bits in a Bloom filter of bounded size, which the scan of
-    `df` consults. Too many keys only let more rows through to the join.
+    Put this before a join with `keys`. If those can be broadcast, that join shuffles nothing, and
+    this only lets the scan of a large `df` skip what lies between them. Otherwise they set bits in
+    a Bloom filter of bounded size, which the scan consults. Too many keys only let more rows
+    through to the join.
     """
     if fits_broadcast(keys):
-        return df
+        return df if fits_broadcast(df) else df.filter(in_ranges_of(keys, column))
     words = min(keys.count() * _BITS_PER_KEY // 64 + 1, _MOST_WORDS)
     word = F.pmod(F.xxhash64(column), F.lit(words))
     # A shift looks only at the low six bits of its distance.

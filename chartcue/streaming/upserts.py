@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from chartcue.operators.joins import join_semi
-from chartcue.operators.pruning import in_ranges_of, sieve
+from chartcue.operators.pruning import fits_broadcast, in_ranges_of, sieve
 from chartcue.operators.ranking import keep_greatest
 from chartcue.sources.published import PublishedTable
 from chartcue.sources.schemas import COUNT, schema_of
@@ -82,7 +82,7 @@ class UpsertTable:
         if matching is not None and batch_ids:
             if self._sorted_by in matching.columns:
                 rows = rows.filter(in_ranges_of(matching, self._sorted_by))
-                rows = sieve(rows, matching, self._sorted_by)
+                rows = rows if fits_broadcast(matching) else sieve(rows, matching, self._sorted_by)
             rows = join_semi(rows, matching, matching.columns)
         if self._keys and len(batch_ids) > 1:
             rows = keep_greatest(rows, self._keys, "batch")

@@ -11,7 +11,6 @@ from chartcue.functions.codes import is_true
 from chartcue.functions.times import run_clock, shift_time, time_slot
 from chartcue.operators.filters import filter_between, filter_present
 from chartcue.operators.joins import join_anti, least_per_key, narrow_to
-from chartcue.operators.pruning import in_ranges_of
 from chartcue.operators.spans import least_in_span
 from chartcue.plans.observations import is_attestation_item, live_observations
 from chartcue.plans.scope import codable_notes, is_open_visit
@@ -29,11 +28,6 @@ MATCH_SCHEMA = schema_of(note_id=ID, patient_id=ID, history_at=TIME, attestation
 _MINUTE = timedelta(minutes=1)
 
 
-def _look_up(df: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The rows with the keys of some stored rows, skipping what the layout of `df` allows."""
-    return narrow_to(df.filter(in_ranges_of(stored, key)), stored, key)
-
-
 def stream_ready_visits(
     spark: SparkSession,
     source: str,
@@ -55,9 +49,9 @@ def stream_ready_visits(
     def update(rows: DataFrame, batch_id: int) -> None:
         finals.upsert(rows, batch_id)
         tables = read_tables(spark, source, "visits", "notes")
-        changed = _look_up(tables["notes"], finals.written_by(batch_id), "note_id")
+        changed = narrow_to(tables["notes"], finals.written_by(batch_id), "note_id")
         touched = materialize(filter_present(changed, "visit_id").select("visit_id").distinct())
-        notes = _look_up(codable_notes(tables, config), touched, "visit_id")
+        notes = narrow_to(codable_notes(tables, config), touched, "visit_id")
         notes = materialize(notes.select("note_id", "visit_id"))
         totals = (
             notes.join(finals.read(matching=notes.select("note_id")), "note_id", "left")
@@ -68,7 +62,7 @@ def stream_ready_visits(
                 F.bool_and(F.isnotnull("final_at")).alias("all_final"),
             )
         )
-        visits = _look_up(tables["visits"], touched, "visit_id").join(totals, "visit_id", "left")
+        visits = narrow_to(tables["visits"], touched, "visit_id").join(totals, "visit_id", "left")
         ready = is_true(F.col("all_final")) & ~is_true(is_open_visit(config))
         worklist.upsert(visits.withColumn("ready", ready), batch_id)
 
@@ -161,10 +155,11 @@ def stream_attestation_match(
     arriving = attestations.union(
         signatures.select(*keys, "history_at", F.lit(True), F.lit(None))
     ).toDF(*event_keys, "attestation_id")
-    events = UpsertTable(spark, f"{destination}/events", arriving.schema, event_keys)
+    events = table_by_note(spark, f"{destination}/events", arriving.schema, event_keys)
     matches = UpsertTable(spark, f"{destination}/matches", MATCH_SCHEMA, [*keys, "history_at"])
 
     def update(arrived: DataFrame, batch_id: int) -> None:
+        arrived = materialize(arrived)
         stored = events.read(matching=arrived.select(*keys), before=batch_id)
         merged = least_per_key(arrived.unionByName(stored), event_keys, "attestation_id")
         events.upsert(merged, batch_id)
