@@ -1,6 +1,7 @@
 """What the model sees of each node: its markup, its text, and its place on the page."""
 
 import re
+from collections import defaultdict
 from functools import lru_cache
 
 from chartcue.llm.extraction.dom import INLINE, Page
@@ -81,38 +82,69 @@ def edge_kinds(page: Page) -> list[int]:
     return [0 if tag in INLINE else 1 if tag in _TEXT_BLOCKS else 2 for tag in page.tags]
 
 
-def _places(page: Page, prose: list[int]) -> list[str]:
-    """Where each node lies relative to the core, the innermost container with most of the prose."""
-    holders = [
-        node
-        for node, size in enumerate(prose)
-        if 3 * size > 2 * prose[0] and page.tags[node] not in _NO_CONTAINERS
-    ]
-    core = max(holders, default=0)
-    inside = _inherited(page, [node == core for node in range(len(prose))])
-    places = [
-        "inside" if flag else "before" if n < core else "after" for n, flag in enumerate(inside)
-    ]
-    node = core
+def _places(page: Page, landmark: int) -> list[str]:
+    """Where each node lies relative to one of them."""
+    inside = _inherited(page, [node == landmark for node in range(len(page.tags))])
+    places = ["before"] * landmark + ["inside" if flag else "after" for flag in inside[landmark:]]
+    node = landmark
     while node >= 0:
-        places[node] = "core" if node == core else "around"
+        places[node] = "itself" if node == landmark else "around"
         node = page.parents[node]
     return places
 
 
+def _cards(page: Page, sizes: list[int]) -> list[bool]:
+    """Whether each node is one of several alike that all open with a name or a link.
+
+    Comments and teasers do, while the sections of an article open with a heading.
+    """
+    opens_so: dict[int, bool] = {}
+    for node, text, is_link in page.pieces:
+        if node >= 0 and (size := len(text.strip())):
+            is_lead = is_link or (size < 40 and page.tags[node] not in ("h1", "h2", "h3"))
+            while node >= 0 and node not in opens_so:
+                opens_so[node] = is_lead and sizes[node] > size
+                node = page.parents[node]
+    alike = defaultdict(list)
+    for node in opens_so:
+        if page.tags[node] in ("article", "div", "li"):
+            names = page.attributes[node].get("class", "").split()
+            alike[page.parents[node], page.tags[node], *names[:1]].append(node)
+    cards = [False] * len(sizes)
+    for nodes in alike.values():
+        if len(nodes) > 1 and all(map(opens_so.get, nodes)):
+            for node in nodes:
+                cards[node] = True
+    return cards
+
+
+def _core(page: Page, prose: list[int]) -> int:
+    """The innermost container with two thirds of the prose."""
+    holders = (node for node, size in enumerate(prose) if 3 * size > 2 * prose[0])
+    return max((node for node in holders if page.tags[node] not in _NO_CONTAINERS), default=0)
+
+
+def _story(page: Page, prose: list[int], headline: int) -> int:
+    """The innermost container with the headline and some more prose."""
+    node = headline
+    while node > 0 and prose[node] <= prose[headline]:
+        node = page.parents[node]
+    return node
+
+
 def node_features(page: Page) -> list[list[str]]:
     """The names of the features that each node has."""
-    count = len(page.tags)
-    own, own_links, stock = [0] * count, [0] * count, [0] * count
+    nodes = range(len(page.tags))
+    own, own_links, stock = ([0] * len(nodes) for _ in range(3))
     for node, text, is_link in page.pieces:
         if node >= 0 and (size := len(text.strip())):
             own[node] += size
             own_links[node] += size * is_link
             stock[node] += size * (size < 200 and bool(_STOCK_PHRASES.search(text)))
     sizes, links, stock = (subtree_sums(page, values) for values in (own, own_links, stock))
-    headlines = subtree_sums(page, [tag == "h1" for tag in page.tags])
+    titles = subtree_sums(page, [tag == "h1" for tag in page.tags])
     mains = subtree_sums(page, [tag == "main" for tag in page.tags])
-    fields = subtree_sums(page, [node in page.with_fields for node in range(count)])
+    fields = subtree_sums(page, [node in page.with_fields for node in nodes])
     hints = [
         _hints(tag, " ".join(attrs.get(name, "") for name in ("class", "id", "role", "itemprop")))
         for tag, attrs in zip(page.tags, page.attributes)
@@ -123,37 +155,43 @@ def node_features(page: Page) -> list[list[str]]:
     marked = [
         bool(hints[node] - _HARMLESS)
         and not mains[node]
-        and not (headlines[node] and 2 * (sizes[node] - links[node]) > unlinked)
-        for node in range(count)
+        and not (titles[node] and 2 * (sizes[node] - links[node]) > unlinked)
+        for node in nodes
     ]
-    in_marked = _inherited(page, marked)
-    in_content = _inherited(
-        page, ["content" in hints[n] and not in_marked[n] for n in range(count)]
-    )
-    prose = subtree_sums(page, [(own[n] - own_links[n]) * (not in_marked[n]) for n in range(count)])
-    places, any_content = _places(page, prose), any(in_content)
-
-    features, headline_seen = [], False
+    in_marked, in_card = _inherited(page, marked), _inherited(page, _cards(page, sizes))
+    in_content = _inherited(page, ["content" in hints[n] and not in_marked[n] for n in nodes])
+    carded = subtree_sums(page, [own[n] * in_card[n] for n in nodes])
+    plain = [0 if in_marked[n] or in_card[n] else own[n] - own_links[n] for n in nodes]
+    prose, any_content = subtree_sums(page, plain), any(in_content)
+
+    unmarked = [n for n in nodes if (in_content[n] or not in_marked[n]) and links[n] < sizes[n]]
+    headline = next((n for level in ("h1", "h2") for n in unmarked if page.tags[n] == level), 0)
+    story = _story(page, prose, headline)
+    story_kind = f"{page.tags[headline]}/{min(prose[story] // 200, 2)}"
+    by_core, by_story = _places(page, _core(page, prose)), _places(page, story)
+
+    features = []
     for node, tag in enumerate(page.tags):
-        size, place = max(sizes[node], 1), places[node]
+        size, core, told = max(sizes[node], 1), by_core[node], by_story[node]
         mark = "own" if marked[node] else "above" if in_marked[node] else "none"
         scope = "in" if in_content[node] else "out" if any_content else "none"
-        kind = "h1" if headlines[node] else "text" if tag in _TEXT_BLOCKS else "box"
+        kind = "h1" if titles[node] else "text" if tag in _TEXT_BLOCKS else "box"
         kind = "inline" if tag in INLINE else kind
-        headline_seen = headline_seen or (tag == "h1" and (in_content[node] or mark == "none"))
         features.append(
             [
                 f"tag={tag}",
                 f"mark={mark}",
                 f"mark={mark} scope={scope} kind={kind}",
-                f"place={place} kind={kind} mark={mark}",
-                f"place={place} scope={scope} headline={headline_seen if headlines[0] else None}",
+                f"core={core} kind={kind} mark={mark}",
+                f"core={core} story={told} headline={page.tags[headline]}",
+                f"story={told} {story_kind} mark={mark}",
+                f"story={told} scope={scope} own={bool(own[node])}",
+                f"cards={2 * carded[node] // size} item={tag in ('li', 'ul', 'ol')}",
                 f"size={min(sizes[node].bit_length(), 11)} kind={kind}",
-                f"own={bool(own[node])} place={place}",
                 f"links={4 * links[node] // size} kind={kind}",
                 f"stock={2 * stock[node] // size if stock[node] else None}",
                 f"prose={4 * prose[node] // max(prose[0], 1)} kind={kind}",
-                f"fields={bool(fields[node])} place={place}",
+                f"fields={bool(fields[node])} core={core}",
                 *(f"hint={hint}" for hint in sorted(hints[node])),
             ]
         )

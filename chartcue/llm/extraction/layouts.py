@@ -7,7 +7,7 @@ one cue.
 """
 
 import random
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from chartcue.llm.extraction.dom import LABEL
 from chartcue.llm.extraction.features import HINT_WORDS
@@ -29,7 +29,16 @@ class _Composer:
     def __init__(self, rng: random.Random) -> None:
         self._rng = rng
         self._style = rng.choices(["semantic", "named", "bare"], [4, 4, 3])[0]
-        self._longest = rng.choice([12, 40, 80, 160] if self._style != "bare" else [60, 100, 160])
+        self._beside = False
+        self._longest = rng.choice([12, 40, 80, 160])
+
+    def _outside(self, part: Callable[[], str]) -> str:
+        """A part beside the article. There it may be long, and lack any hint on any page."""
+        style, self._style = self._style, self._maybe(0.75, self._style) or "bare"
+        self._beside = True
+        html = part()
+        self._style, self._beside = style, False
+        return html
 
     def _maybe(self, chance: float, html: str) -> str:
         return html if self._rng.random() < chance else ""
@@ -61,8 +70,10 @@ class _Composer:
         return f"<ul>{''.join(f'<li>{link}</li>' for link in links)}</ul>"
 
     def _blurb(self, phrase: str) -> str:
-        bare = self._style == "bare"
-        text = f"{self._maybe(0.7 if bare else 0.4, phrase)} {self._words(2, 15 if bare else 70)}"
+        if self._style == "bare" and not self._beside:
+            text = f"{phrase} {self._words(2, 15)}"
+        else:
+            text = f"{self._maybe(0.4, phrase)} {self._words(2, self._rng.choice([15, 70]))}"
         text += self._maybe(0.5, f' <a href="/">{self._words(1, 4)}</a>')
         return self._rng.choice([text, f"<p>{text}</p>"])
 
@@ -76,6 +87,11 @@ class _Composer:
         bare = self._style == "bare"
         blurbs = "".join(self._blurb("Read more") for _ in self._some(0, 1 if bare else 2))
         links = self._links(9) if bare else self._maybe(0.7, self._links(9))
+        if self._rng.random() < 0.25:
+            tag = self._rng.choice(["article", "div", "li"])
+            card = f'<{tag}><h3><a href="/">{{}}</a></h3><p>{{}}</p></{tag}>'
+            cards = (card.format(self._words(2, 9), self._words(5, 40)) for _ in self._some(2, 4))
+            blurbs, links = "".join(cards), ""
         return self._box("sidebar", self._maybe(0.7, title) + blurbs + links)
 
     def _insert(self) -> str:
@@ -94,12 +110,14 @@ class _Composer:
         tag = self._rng.choice(["div", "li", "article" if self._style == "semantic" else "div"])
         name = self._maybe(0.7, self._name("comments"))
         body = self._maybe(0.4, self._name("content"))
-        author = self._rng.choice(['<a href="/">lorem</a>', "<b>lorem</b>", "<h4>lorem</h4>", ""])
+        author = self._rng.choice(['<a href="/">lorem</a>', "<b>lorem</b>", "<h4>lorem</h4>"])
+        hidden = bare and not self._beside
+        author = self._maybe(1 if hidden else 0.75, author)
         reply = self._maybe(0.5, '<a href="/">Reply</a>')
         entries = "".join(
-            f"<{tag}{name}{_NOT_MAIN}>{author}<p{body}>{self._words(3, 30 if bare else 120)}</p>"
+            f"<{tag}{name}{_NOT_MAIN}>{author}<p{body}>{self._words(3, 120)}</p>"
             f"{reply}</{tag}>"
-            for _ in self._some(1, 6)
+            for _ in self._some(2 if hidden else 1, 6)
         )
         if name and not bare and self._rng.random() < 0.2:
             return entries
@@ -139,7 +157,7 @@ class _Composer:
 
     def _article(self) -> str:
         bare, shape = self._style == "bare", self._rng.random()
-        passages = self._some(3 if bare else 1, self._rng.choice([3, 6, 12]))
+        passages = self._some(1, self._rng.choice([3, 6, 12]))
         if shape < 0.1:
             parts = [f"{self._sentence()}<br><br>" for _ in passages]
         elif shape < 0.2:
@@ -169,7 +187,8 @@ class _Composer:
         ending += self._maybe(0.15, self._comments())
         tag = (self._maybe(0.7, "article") or "main") if self._style == "semantic" else "div"
         name = self._maybe(0.85 if tag == "div" else 0.3, self._name("content"))
-        return f"<{tag}{name}{_MAIN}>{self._maybe(0.92, title)}{body}{ending}</{tag}>"
+        title = self._maybe(0.8, title) or self._maybe(0.5, f"<b>{self._words(1, 9)}</b><br>")
+        return f"<{tag}{name}{_MAIN}>{title}{body}{ending}</{tag}>"
 
     def page(self) -> str:
         """The page's HTML, with its labels."""
@@ -180,14 +199,16 @@ class _Composer:
         top = self._rng.choice(
             [menu, self._box("header", logo + menu), self._box("header", logo) + menu]
         )
-        footer = self._box("footer", self._blurb("©") + self._maybe(0.4, self._links(2)))
+        links = self._maybe(0.4, self._links(2))
+        footer = self._outside(lambda: self._box("footer", self._blurb("©") + links))
+        above, below, last = (self._outside(self._insert) for _ in range(3))
 
-        middle = self._article() + self._maybe(0.25, self._insert())
-        middle += self._maybe(0.35, self._comments())
+        middle = self._article() + self._maybe(0.25, below)
+        middle += self._maybe(0.35, self._outside(self._comments))
         if self._rng.random() < 0.4:
             tag = "main" if self._style == "semantic" else "div"
             middle = f"<{tag}{self._maybe(0.7, self._name('content'))}>{middle}</{tag}>"
-        columns = [middle, self._maybe(0.5, self._teasers())]
+        columns = [middle, self._maybe(0.5, self._outside(self._teasers))]
         self._rng.shuffle(columns)
         if self._style != "semantic" and self._rng.random() < 0.2:
             middle = "<table><tr><td>{}</td><td>{}</td></tr></table>".format(*columns)
@@ -197,18 +218,22 @@ class _Composer:
             name = self._maybe(0.9, self._name("layout")) or ' class="content-sidebar-wrap"'
             middle = f"<div{name}>{middle}</div>"
 
-        body = self._maybe(0.9, top) + self._maybe(0.5, self._insert()) + middle
-        body += self._maybe(0.2, self._insert()) + self._maybe(0.9, footer)
+        body = self._maybe(0.9, top) + self._maybe(0.5, above) + middle
+        body += self._maybe(0.2, last) + self._maybe(0.9, footer)
         (frame,) = self._rng.choices(["{}", "<div>{}</div>", "<form><input>{}</form>"], [16, 4, 1])
         return frame.format(body)
 
-    def fragment(self) -> str:
-        """A page whose text stands directly in its body."""
-        lines = [f"<p>{self._sentence()}</p>" for _ in self._some(0, 4)]
-        title = self._maybe(0.5, f"<h1>{self._words(1, 9)}</h1>")
-        text = title + "".join(lines) or self._sentence()
-        menu, footer = self._box("menu", self._links(2)), self._box("footer", self._blurb("©"))
-        return f"<body{_MAIN}>{self._maybe(0.5, menu)}{text}{self._maybe(0.5, footer)}</body>"
+    def plain_page(self) -> str:
+        """A page whose text stands directly in its body, or in a cell of a table."""
+        line = self._rng.choice(["<p>{}</p>", "{}<br><br>"])
+        text = self._maybe(0.5, f"<h1>{self._words(1, 9)}</h1>")
+        text += "".join(line.format(self._sentence()) for _ in self._some(1, 4))
+        menu = self._maybe(0.6, self._box("menu", self._links(2)))
+        ending = self._rng.choice([self._blurb("©"), self._links(2)])
+        footer = self._maybe(0.6, self._box("footer", ending))
+        if self._rng.random() < 0.4:
+            return f"<table><tr><td>{menu}</td><td{_MAIN}>{text}</td></tr></table>{footer}"
+        return f"<body{_MAIN}>{menu}{text}{footer}</body>"
 
 
 def composed_pages(count: int, seed: int = 0) -> Iterator[str]:
@@ -216,4 +241,4 @@ def composed_pages(count: int, seed: int = 0) -> Iterator[str]:
     rng = random.Random(seed)
     for _ in range(count):
         composer = _Composer(rng)
-        yield composer.fragment() if rng.random() < 0.12 else composer.page()
+        yield composer.plain_page() if rng.random() < 0.18 else composer.page()

@@ -83,7 +83,7 @@ class ContentModel:
 
 
 @cache
-def common_layouts_model(pages: int = 700) -> ContentModel:
+def common_layouts_model(pages: int = 900) -> ContentModel:
     """A model that has learned from so many composed pages. It is trained at its first use."""
     return ContentModel.fit(composed_pages(pages))
 

@@ -41,6 +41,9 @@ PAGES = {
     "no hints": f"""<div>{LINKS}</div><div><div class="k3"><h1>Title</h1><p>{A}</p><p>{B}</p>
         <p>{C}</p></div><div class="k4"><h3>See also</h3>{LIST}</div></div>
         <div>&copy; {NOISE}</div>""",
+    "long comments without hints": f"""<div>{LINKS}</div><div class="k1"><p>{NOISE}</p></div>
+        <div class="k2"><h1>Title</h1><p>{A}</p><p>{B}</p><p>{C}</p></div>
+        <div class="k3">{f'<div class="k4"><b>A Reader</b><p>{RANT}</p></div>' * 9}</div>""",
     "a table": f"""<table><tr><td colspan=2>{LINKS}<tr><td>{LIST}<td><h2>Title</h2>{A}<br><br>{B}
         <br><br>{C}<tr><td colspan=2>All rights reserved</table>""",
     "all in a form": f"""<form id="aspnetForm"><input type=hidden><div class="menu">{LINKS}</div>
