@@ -53,17 +53,6 @@ def stable_order(values: np.ndarray) -> np.ndarray:
     return keyed.view(np.int64) & 0xFFFFFFFF
 
 
-def pack_records(records: np.ndarray) -> bytes:
-    """All first bytes of the records, then all second ones and so on, which compresses well."""
-    return records.view(np.uint8).reshape(len(records), records.itemsize).T.tobytes()
-
-
-def unpack_records(packed: bytes, layout: np.dtype) -> np.ndarray:
-    """Undo `pack_records`."""
-    planes = np.frombuffer(packed, np.uint8).reshape(layout.itemsize, -1)
-    return np.frombuffer(planes.T.tobytes(), layout)
-
-
 def mix(values: np.ndarray) -> np.ndarray:
     """A bijection of unsigned 64-bit integers in which every bit depends on every other."""
     mixed = values ^ (values >> 30)

@@ -6,49 +6,52 @@ That depends on the window's content only, so equal windows have equal anchors a
 is thus enough to sort the suffixes that start at anchors and to extend their matches to the left,
 as in a sparse suffix array (Khan et al., 2009).
 
-An anchor whose hash occurs once in the corpus starts no match, so its suffix is left out too. Hashes
-only ever rule matches out; every match is established later by comparing the text itself.
+A first pass counts the anchors' hashes. An anchor that occurs once starts no match, so its suffix
+is left out too. The suffixes of a hot one could not all meet in one task, so each of its windows
+gets a dense suffix of its own. Hashes only ever rule matches out; every match is established by
+comparing the text itself.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartcue.llm.blocks import (
-    Block,
-    mix,
-    pack_records,
-    ranges,
-    run_offsets,
-    slices,
-    stable_order,
-    unpack_records,
-    window_hashes,
-)
+from chartcue.llm.blocks import Block, mix, ranges, run_offsets, slices, stable_order, window_hashes
 from chartcue.llm.repeats.alphabets import Alphabet
+from chartcue.llm.repeats.packets import PACKET_SCHEMA, deal, receive, shard_of
 from chartcue.llm.runtime import (
     Batches,
     doc_id,
+    group_count,
     in_chunks,
     map_batches,
     map_groups,
-    shuffle_partitions,
     stage,
     whole_text,
 )
-from chartcue.operators.joins import join_splittable
 
 _WINDOWS_AT_ONCE = 1 << 15
 _ANCHORS_AT_ONCE = 1 << 20
-_SIGHTING = np.dtype([("check", "<u4"), ("doc_id", "<i8"), ("repeated", "?")])
-_SUFFIX_SCHEMA = "doc_id long, version int, position long, before binary, suffix binary"
+_REMEMBERED_PASSAGES = 1 << 17
+# Hot anchors are broadcast as a bitmap of at most so many bytes. Others that share a bit with one
+# count as hot too, which costs time but changes no result.
+_HOT_BITMAP_BYTES = 1 << 25
+
+# A check is the low half of an anchor's hash.
+_SIGHTING = np.dtype([("check", "<u4"), ("doc_id", "<i8"), ("count", "<u4")])
+_REPEAT = np.dtype([("check", "<u4"), ("doc_id", "<i8"), ("is_hot", "?")])
+_LISTED_SCHEMA = "doc_id long, checks binary, hot_checks array<long>"
+_SUFFIX_SCHEMA = (
+    "doc_id long, version int, position long, before binary, suffix binary, dense boolean, "
+    "copied long"
+)
 
 
 class Anchors(NamedTuple):
@@ -65,18 +68,22 @@ class Anchors(NamedTuple):
 class Suffixes:
     """The suffixes that may start a match.
 
-    A row has the `doc_id` and `version` of its text, its `position` there, the `suffix` up to the
-    end of its last window, and the symbols `before` it from the start of its first window. A `dense`
-    row stands for one window only, which is its whole suffix. It needs to meet only its equals,
-    while any other row must meet all that start with the same `anchor_length` symbols.
-
-    `sample` holds a share `rate` of about `count` rows. It serves only to balance the work.
+    Attributes:
+        rows: Each has the `doc_id` and `version` of its text, its `position` there, the `suffix` up
+            to the end of its last window, and the symbols `before` it from the start of its first.
+            A `dense` one is a single window and needs to meet only its equals. Any other must meet
+            all that start with the same `anchor_length` symbols.
+        count: The number of those rows.
+        sample: A share `rate` of them, which serves only to balance the work.
+        copies: The `doc_id`, `version`, `start` and `end` of hot passages that were combined with a
+            copy from an earlier document in the same task, and so need no suffixes.
     """
 
     rows: DataFrame
+    count: int
     sample: DataFrame
     rate: float
-    count: int
+    copies: DataFrame
 
 
 def anchor_length(length: int) -> int:
@@ -120,16 +127,8 @@ def find_anchors(values: np.ndarray, offsets: np.ndarray, length: int) -> Iterat
         yield Anchors(mix(grams[at]), rows[within], base + at, base + firsts, base + stops)
 
 
-def _repeats(checks: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The earlier and the later index of equal hashes that are neighbours in order of `checks`."""
-    order = stable_order(checks)
-    ordered = hashes[order]
-    equal = np.flatnonzero(ordered[1:] == ordered[:-1])
-    return order[equal], order[equal + 1]
-
-
 def _deal_sightings(alphabet: Alphabet, length: int, buckets: int, batches: Batches) -> Batches:
-    """Send each anchor's `check`, the low half of its hash, to the bucket of its high half."""
+    """Send each anchor's check to the bucket of the other half of its hash."""
 
     def sighted() -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for batch in batches:
@@ -140,88 +139,113 @@ def _deal_sightings(alphabet: Alphabet, length: int, buckets: int, batches: Batc
 
     for chunk in in_chunks(sighted(), lambda found: len(found[0]), _ANCHORS_AT_ONCE):
         hashes, ids = map(np.concatenate, zip(*chunk))
-        sightings = np.zeros(len(hashes), _SIGHTING)
-        sightings["check"], sightings["doc_id"] = hashes, ids
-        earlier, later = _repeats(sightings["check"], hashes)
-        sightings["repeated"][earlier] = sightings["repeated"][later] = True
-        # One sighting is enough to tell the hash's own bucket, so a hot hash cannot flood it.
-        hashes[later] = mix(ids[later].view(np.uint64))
-        targets = (hashes >> 32) % buckets
-        order = stable_order(targets)
-        sightings, targets = sightings.take(order), targets[order]
-        runs = run_offsets(targets)
-        packed = pa.array([pack_records(sightings[a:b]) for a, b in pairwise(runs)], pa.binary())
-        yield pa.record_batch({"bucket": targets[runs[:-1]].astype(np.int64), "sightings": packed})
-
-
-def _repeated_checks(bucket: pa.Table) -> pa.Table:
-    """The checks of a bucket that were sighted more than once, packed by document."""
-    parts = [unpack_records(packed, _SIGHTING) for packed in bucket["sightings"].to_pylist()]
-    checks, ids, repeated = (np.concatenate([p[name] for p in parts]) for name in _SIGHTING.names)
-    earlier, later = _repeats(checks, checks)
-    repeated[earlier] = repeated[later] = True
-    checks, ids = checks[repeated], ids[repeated]
-    runs = run_offsets(ids)
-    packed = Block(checks.view(np.uint8), checks.itemsize * runs).to_arrow()
-    return pa.table({"doc_id": ids[runs[:-1]], "checks": packed})
-
-
-def _spell_suffixes(alphabet: Alphabet, length: int, batches: Batches) -> Batches:
-    """Find the anchors again, and spell out the suffixes of those whose check is listed."""
-    for batch in batches:
-        for part in (batch[rows] for rows in slices(batch["text"])):
-            wanted = np.sort(Block.of(part["checks"].flatten()).data.view("<u4"))
-            symbols = alphabet(part["text"])
-            found = find_anchors(symbols.values(), symbols.offsets, length)
-            for chunk in in_chunks(found, lambda anchors: len(anchors.rows), _WINDOWS_AT_ONCE):
-                hashes, *places = map(np.concatenate, zip(*chunk))
-                checks = hashes.astype(np.uint32)
-                listed = wanted.take(np.searchsorted(wanted, checks), mode="clip") == checks
-                rows, positions, firsts, stops = (values[listed] for values in places)
+        checks, counts = hashes.astype(np.uint32), np.zeros(len(hashes), np.uint32)
+        order = stable_order(checks)
+        runs = run_offsets(hashes[order])
+        # The first sighting of a hash carries the count of all, so a hot one floods no bucket. The
+        # others are known to be repeats, and any bucket can pass them on.
+        counts[order[runs[:-1]]] = np.diff(runs)
+        own_bucket = (hashes >> 32).view(np.int64) % buckets
+        targets = np.where(counts > 0, own_bucket, shard_of(ids, buckets))
+        yield deal(_SIGHTING, [checks, ids, counts], targets)
+
+
+def _deal_repeats(shards: int, hot_from: int, bucket: pa.Table) -> pa.RecordBatch:
+    """Send the repeated checks back to their documents. One sighting of each hot one is marked."""
+    checks, ids, counts = receive(bucket, _SIGHTING)
+    order = stable_order(checks)
+    runs = run_offsets(checks[order])
+    totals = np.add.reduceat(counts[order], runs[:-1], dtype=np.int64)
+    repeated, is_hot = counts == 0, np.zeros(len(checks), bool)
+    repeated[order[np.repeat(totals > 1, np.diff(runs))]] = True
+    is_hot[order[runs[:-1][totals >= hot_from]]] = True
+    fields = [values[repeated] for values in (checks, ids, is_hot)]
+    return deal(_REPEAT, fields, shard_of(ids[repeated], shards))
+
+
+def _list_by_document(shard: pa.Table) -> pa.RecordBatch:
+    fields = receive(shard, _REPEAT)
+    order = np.argsort(fields[1], kind="stable")
+    checks, ids, is_hot = (values[order] for values in fields)
+    runs, hot = run_offsets(ids), np.flatnonzero(is_hot)
+    hot_offsets = np.searchsorted(hot, runs).astype(np.int32)
+    return pa.record_batch(
+        {
+            "doc_id": ids[runs[:-1]],
+            "checks": Block(checks.view(np.uint8), checks.itemsize * runs).to_arrow(),
+            "hot_checks": pa.ListArray.from_arrays(hot_offsets, checks[hot].astype(np.int64)),
+        }
+    )
+
+
+def _hot_bitmap(listed: DataFrame) -> np.ndarray:
+    """Bytes in which each hot check sets the bit of its number, going round at the end."""
+    hot = listed.select(F.explode("hot_checks").alias("check"))
+    size = min(128 * hot.count() + 1, _HOT_BITMAP_BYTES)
+    bits = F.bit_or(F.expr("shiftleft(1, int(check & 7))"))
+    numbers, values = hot.groupBy(F.shiftright("check", 3) % size).agg(bits).toArrow()
+    bitmap = np.zeros(size, np.uint8)
+    bitmap[numbers.to_numpy()] = values.to_numpy()
+    return bitmap
+
+
+class _Combiner:
+    """Remembers the least id under which a task has seen each of a bounded number of passages."""
+
+    def __init__(self) -> None:
+        self._least_ids: dict[bytes, int] = {}
+
+    def copies(self, passages: list[bytes], ids: np.ndarray) -> np.ndarray:
+        """Which of the passages a smaller id has too, among these or those seen before."""
+        if len(self._least_ids) > _REMEMBERED_PASSAGES:
+            self._least_ids.clear()
+        for passage, own_id in zip(passages, ids.tolist()):
+            self._least_ids[passage] = min(self._least_ids.get(passage, own_id), own_id)
+        return np.array([self._least_ids[passage] for passage in passages], np.int64) < ids
+
+
+def _spell_suffixes(
+    alphabet: Alphabet, length: int, hot_bitmap: np.ndarray, seen: _Combiner, texts: pa.RecordBatch
+) -> Batches:
+    """Find the anchors of some texts again, and spell out the suffixes of the repeated ones."""
+    wanted = np.sort(Block.of(texts["checks"]).data.view("<u4"))
+    symbols, ids = alphabet(texts["text"]), texts["doc_id"].to_numpy()
+    found = find_anchors(symbols.values(), symbols.offsets, length)
+    for chunk in in_chunks(found, lambda anchors: len(anchors.rows), _WINDOWS_AT_ONCE):
+        hashes, rows, positions, firsts, stops = map(np.concatenate, zip(*chunk))
+        checks = hashes.astype(np.uint32)
+        repeated = wanted.take(np.searchsorted(wanted, checks), mode="clip") == checks
+        is_hot = (hot_bitmap[(checks >> 3) % len(hot_bitmap)] >> (checks & 7)) & 1 == 1
+        sparse, hot = np.flatnonzero(repeated & ~is_hot), np.flatnonzero(repeated & is_hot)
+        is_copy = seen.copies(symbols.spell(firsts[hot], stops[hot]).to_pylist(), ids[rows[hot]])
+        copies, hot = hot[is_copy], hot[~is_copy]
+        counts = stops[hot] - firsts[hot] - length + 1
+        windows, copy_starts = ranges(firsts[hot], counts), firsts[copies]
+
+        for anchors, first, position, stop, dense, copied in (
+            (sparse, firsts[sparse], positions[sparse], stops[sparse], False, 0),
+            (np.repeat(hot, counts), windows, windows, windows + length, True, 0),
+            (copies, copy_starts, copy_starts, copy_starts, False, stops[copies] - copy_starts),
+        ):
+            if len(anchors):
                 yield pa.record_batch(
                     {
-                        "doc_id": part["doc_id"].take(rows),
-                        "version": part["version"].take(rows),
-                        "position": positions - symbols.offsets[rows],
-                        "before": symbols.spell(firsts, positions),
-                        "suffix": symbols.spell(positions, stops),
+                        "doc_id": ids[rows[anchors]],
+                        "version": texts["version"].take(rows[anchors]),
+                        "position": position - symbols.offsets[rows[anchors]],
+                        "before": symbols.spell(first, position),
+                        "suffix": symbols.spell(position, stop),
+                        "dense": np.full(len(anchors), dense),
+                        "copied": np.full(len(anchors), copied),
                     }
                 )
 
 
-def _spell_windows(alphabet: Alphabet, length: int, batches: Batches) -> Batches:
-    """Replace each suffix by one for every window that it stands for."""
+def _spell_task(alphabet: Alphabet, length: int, hot: Broadcast, batches: Batches) -> Batches:
+    seen = _Combiner()
     for batch in batches:
-        symbols = alphabet(batch["covered"])
-        counts = np.diff(symbols.offsets) - length + 1
-        rows, firsts = np.repeat(np.arange(len(batch)), counts), ranges(symbols.offsets[:-1], counts)
-        origins = batch["position"].to_numpy() - np.diff(alphabet(batch["before"]).offsets)
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"].take(rows),
-                "version": batch["version"].take(rows),
-                "position": ranges(origins, counts),
-                "before": symbols.spell(firsts, firsts),
-                "suffix": symbols.spell(firsts, firsts + length),
-            }
-        )
-
-
-def _repeated_anchor_suffixes(docs: DataFrame, alphabet: Alphabet, length: int) -> DataFrame:
-    texts = docs.select(doc_id(), version(), whole_text()).filter(F.isnotnull("doc_id"))
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    # Minimizers pick 2 / (w + 1) of the positions, where w is the number of choices per window.
-    anchors = 2 * size // alphabet.SYMBOL_BYTES // (length - anchor_length(length) + 2)
-    buckets = max(2 * shuffle_partitions(docs.sparkSession), anchors // _ANCHORS_AT_ONCE)
-
-    deal = partial(_deal_sightings, alphabet, length, buckets)
-    sightings = map_batches(texts.drop("version"), deal, "bucket long, sightings binary")
-    repeated = map_groups(sightings, "bucket", _repeated_checks, "doc_id long, checks binary")
-    # A task holds few rows of any one document, so combining before the shuffle would gain nothing.
-    by_document = repeated.repartition("doc_id").groupBy("doc_id")
-    listed = by_document.agg(F.collect_list("checks").alias("checks"))
-    spell = partial(_spell_suffixes, alphabet, length)
-    return map_batches(texts.join(listed, "doc_id"), spell, _SUFFIX_SCHEMA)
+        for rows in slices(batch["text"]):
+            yield from _spell_suffixes(alphabet, length, hot.value, seen, batch[rows])
 
 
 def candidate_suffixes(
@@ -229,34 +253,29 @@ def candidate_suffixes(
 ) -> Suffixes:
     """The suffixes needed to find all repeated windows of `length` symbols, in scratch tables.
 
-    All suffixes of an anchor must meet in one task. Where they would fill more than a fiftieth of
-    `group_size`, they are replaced by dense ones, which can be spread freely.
+    An anchor is hot if its suffixes would fill more than a fiftieth of `group_size`.
     """
     if length < 1 or group_size < 1:
         raise ValueError("the window length and the group size must be positive")
-    sparse = stage(_repeated_anchor_suffixes(docs, alphabet, length))
-    count = sparse.count()
-    sparse = sparse.withColumn("dense", F.lit(False))
-
-    most = max(1, group_size // 50)
-    rate = min(1.0, 64 / most)
-    sample = stage(sparse.sample(rate, seed=0))
-    anchor = F.xxhash64(alphabet.prefix(F.col("suffix"), F.lit(anchor_length(length))))
-    sizes = sample.groupBy(anchor.alias("anchor")).count()
-    hot = stage(sizes.filter(F.col("count") > most * rate).select("anchor").hint("rebalance"))
-    if hot.isEmpty():
-        return Suffixes(sparse, sample, rate, count)
-
-    def pick(suffixes: DataFrame, how: str) -> DataFrame:
-        keyed = suffixes.withColumn("anchor", anchor)
-        return join_splittable(keyed, hot, ["anchor"], how).drop("anchor")
-
-    crowded = pick(sparse, "left_semi").withColumn("covered", F.concat("before", "suffix"))
-    dense = stage(map_batches(crowded, partial(_spell_windows, alphabet, length), _SUFFIX_SCHEMA))
-    dense = dense.withColumn("dense", F.lit(True))
-    return Suffixes(
-        pick(sparse, "left_anti").unionByName(dense),
-        pick(sample, "left_anti").unionByName(dense.sample(rate, seed=0)),
-        rate,
-        count + dense.count(),
+    spark, hot_from = docs.sparkSession, group_size // 50 + 2
+    texts = docs.select(doc_id(), version(), whole_text()).filter(F.isnotnull("doc_id"))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    # Minimizers pick 2 / (w + 1) of the positions, where w is the number of choices per window.
+    anchors = 2 * size // alphabet.SYMBOL_BYTES // (length - anchor_length(length) + 2)
+    buckets = group_count(spark, anchors, 2 * _ANCHORS_AT_ONCE)
+
+    sight = partial(_deal_sightings, alphabet, length, buckets)
+    packets = map_batches(texts.drop("version"), sight, PACKET_SCHEMA)
+    count = partial(_deal_repeats, buckets, hot_from)
+    packets = map_groups(packets, "target", count, PACKET_SCHEMA)
+    listed = stage(map_groups(packets, "target", _list_by_document, _LISTED_SCHEMA))
+
+    hot = spark.sparkContext.broadcast(_hot_bitmap(listed))
+    spell = partial(_spell_task, alphabet, length, hot)
+    suspects = texts.join(listed.drop("hot_checks"), "doc_id")
+    spelled = stage(map_batches(suspects, spell, _SUFFIX_SCHEMA))
+    rows, rate = spelled.filter("copied = 0").drop("copied"), min(1.0, 64 / hot_from)
+    copies = spelled.filter("copied > 0").selectExpr(
+        "doc_id", "version", "position AS start", "position + copied AS end"
     )
+    return Suffixes(rows, rows.count(), stage(rows.sample(rate, seed=0)), rate, copies)

@@ -34,7 +34,7 @@ def _compare_from(known: int, ours: bytes, theirs: bytes) -> tuple[int, bool]:
 
 
 def merge_runs(runs: Sequence[Run]) -> tuple[list[int], list[int]]:
-    """For all strings in sorted order: their runs' numbers, and their longest-common-prefix array."""
+    """For all strings in sorted order: their runs' numbers, and their common prefixes' lengths."""
     count = len(runs)
     heads = [next(run)[0] for run in runs]
     losers, shared = [0] * count, [0] * count

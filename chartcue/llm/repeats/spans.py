@@ -8,35 +8,75 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartcue.llm.blocks import slices
+from chartcue.llm.blocks import run_offsets, slices
 from chartcue.llm.repeats.alphabets import Alphabet
-from chartcue.llm.repeats.anchors import version
-from chartcue.llm.runtime import composite_key, doc_id, hidden_name, whole_text, with_computed
+from chartcue.llm.repeats.anchors import Suffixes, version
+from chartcue.llm.repeats.packets import PACKET_SCHEMA, deal, receive, shard_of
+from chartcue.llm.runtime import (
+    Batches,
+    attach,
+    composite_key,
+    doc_id,
+    group_count,
+    hidden_name,
+    in_chunks,
+    map_batches,
+    map_groups,
+    stage,
+    whole_text,
+    with_computed,
+)
 
-SPAN_SCHEMA = "doc_id long, version int, start long, end long"
+SPANS_AT_ONCE = 1 << 18
+
+_SPAN = np.dtype([("doc_id", "<i8"), ("version", "<i4"), ("start", "<u4"), ("size", "<u4")])
 _RUNS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
-def _maximal_runs(packed: np.ndarray) -> list[tuple[int, int]]:
-    """Unite the spans that overlap or touch. Each has its start in the high half, its end below."""
-    ordered = np.sort(packed)
-    starts, reach = ordered >> 32, np.maximum.accumulate(ordered & 0xFFFFFFFF)
-    gaps = np.ones(len(ordered) + 1, bool)
-    gaps[1:-1] = starts[1:] > reach[:-1]
-    return list(zip(starts[gaps[:-1]].tolist(), reach[gaps[1:]].tolist()))
+def span_shards(suffixes: Suffixes) -> int:
+    """Among how many groups to share the documents, so that each has a bounded number of spans."""
+    found = suffixes.count + suffixes.copies.count()
+    return group_count(suffixes.rows.sparkSession, found, 4 * SPANS_AT_ONCE)
+
+
+def deal_spans(
+    shards: int, ids: np.ndarray, versions: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> pa.RecordBatch:
+    """Packets that take half-open spans of symbols to the shards of their documents."""
+    return deal(_SPAN, [ids, versions, starts, ends - starts], shard_of(ids, shards))
+
+
+def _deal_copies(shards: int, batches: Batches) -> Batches:
+    for chunk in in_chunks(batches, len, SPANS_AT_ONCE):
+        yield deal_spans(shards, *(column.to_numpy() for column in pa.concat_batches(chunk)))
+
+
+def _unite(shard: pa.Table) -> pa.RecordBatch:
+    """For each text, the `edges` at which its maximal runs of spans start and end, in turn."""
+    ids, versions, starts, sizes = fields = receive(shard, _SPAN)
+    order = np.lexsort((versions.astype(np.int64) << 32 | starts, ids))
+    ids, versions, starts, sizes = (values[order] for values in fields)
+    texts = np.append(0, np.cumsum((ids[1:] != ids[:-1]) | (versions[1:] != versions[:-1])))
+    # With the text's number in their high half, the spans of all texts lie on one line.
+    starts = texts << 32 | starts
+    reach = np.maximum.accumulate(starts + sizes)
+    gaps = np.concatenate([[True], starts[1:] > reach[:-1], [True]])
+    edges = np.stack([starts[gaps[:-1]], reach[gaps[1:]]], axis=1).ravel()
+    firsts, offsets = run_offsets(texts)[:-1], run_offsets(edges >> 32).astype(np.int32)
+    listed = pa.ListArray.from_arrays(offsets, edges & 0xFFFFFFFF)
+    return pa.record_batch({"doc_id": ids[firsts], "version": versions[firsts], "edges": listed})
 
 
 def _cut(alphabet: Alphabet, batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[dict]:
-    for texts, spans in batches:
+    for texts, found in batches:
         for rows in slices(texts, 1 << 21):
             counts, removed, kept = [], [], []
-            for text, found in zip(texts[rows].to_pylist(), spans[rows]):
+            for text, inner_edges in zip(texts[rows].to_pylist(), found[rows].to_pylist()):
                 symbols = alphabet.split(text)
-                runs = _maximal_runs(found.values.to_numpy()) if found.is_valid else []
-                edges = [0, *(edge for run in runs for edge in run), len(symbols)]
+                edges = [0, *(inner_edges or ()), len(symbols)]
                 kept.append(alphabet.join(symbols[a:b] for a, b in zip(edges[::2], edges[1::2])))
+                removed.append(list(zip(edges[1::2], edges[2::2])))
                 counts.append(len(symbols))
-                removed.append(runs)
             yield {
                 alphabet.COUNT_COLUMN: counts,
                 "n_removed": [sum(end - start for start, end in runs) for runs in removed],
@@ -45,18 +85,23 @@ def _cut(alphabet: Alphabet, batches: Iterator[tuple[pa.Array, pa.Array]]) -> It
             }
 
 
-def cut_spans(docs: DataFrame, spans: DataFrame, alphabet: Alphabet) -> DataFrame:
-    """Add each text's number of symbols, `n_removed`, the maximal `removed_spans` and the rest."""
-    key, found = hidden_name("key"), hidden_name("spans")
-    packed = spans.select(
-        composite_key("doc_id", "version").alias(key),
-        (F.shiftleft("start", 32) + F.col("end")).alias(found),
-    )
-    by_text = packed.repartition(key).groupBy(key).agg(F.collect_list(found).alias(found))
-    joined = docs.withColumn(key, composite_key(doc_id(), version())).join(by_text, key, "left")
+def cut_spans(
+    docs: DataFrame, alphabet: Alphabet, packets: DataFrame, copies: DataFrame, shards: int
+) -> DataFrame:
+    """Add each text's number of symbols, `n_removed`, the maximal `removed_spans` and the rest.
+
+    Args:
+        packets: Spans to remove, from `deal_spans` with this number of `shards`.
+        copies: Further spans, as in `Suffixes`.
+    """
+    packets = packets.union(map_batches(copies, partial(_deal_copies, shards), PACKET_SCHEMA))
+    runs = map_groups(packets, "target", _unite, "doc_id long, version int, edges array<long>")
+    edges = hidden_name("edges")
+    runs = stage(runs).select(composite_key("doc_id", "version"), F.col("edges").alias(edges))
     schema = (
         f"{alphabet.COUNT_COLUMN} long, n_removed long, "
         f"removed_spans array<struct<start long, end long>>, {alphabet.KEPT_COLUMN} binary"
     )
-    cut = with_computed(joined, partial(_cut, alphabet), schema, whole_text().cast("binary"), found)
-    return cut.drop(key, found)
+    marked = attach(docs, composite_key(doc_id(), version()), runs)
+    text = whole_text().cast("binary")
+    return with_computed(marked, partial(_cut, alphabet), schema, text, edges).drop(edges)

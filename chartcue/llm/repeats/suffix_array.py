@@ -1,8 +1,8 @@
 """Removing repeated byte strings with a suffix array, built by a distributed merge sort.
 
 See Bingmann, Sanders and Schimek, "Communication-efficient string sorting" (2020). Each task sorts
-its suffixes, cuts them at sampled splitters, and sends every cut as a front-coded run. The task of a
-range merges its runs with a loser tree, which yields that range of the suffix array together with
+its suffixes, cuts them at sampled splitters, and sends every cut as a front-coded run. The task of
+a range merges its runs with a loser tree, which yields that range of the suffix array together with
 its longest-common-prefix (LCP) array. Equal windows are then intervals of the LCP array.
 """
 
@@ -16,26 +16,13 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartcue.llm.blocks import (
-    Block,
-    offsets_of,
-    pack_records,
-    run_offsets,
-    stable_order,
-    unpack_records,
-)
+from chartcue.llm.blocks import Block, offsets_of, run_offsets, stable_order
 from chartcue.llm.repeats.alphabets import ByteSymbols
 from chartcue.llm.repeats.anchors import Suffixes, anchor_length, candidate_suffixes
 from chartcue.llm.repeats.loser_tree import front_decoded, merge_runs
-from chartcue.llm.repeats.spans import SPAN_SCHEMA, cut_spans
-from chartcue.llm.runtime import (
-    Batches,
-    in_chunks,
-    map_batches,
-    map_groups,
-    shuffle_partitions,
-    stage,
-)
+from chartcue.llm.repeats.packets import PACKET_SCHEMA, pack, unpack
+from chartcue.llm.repeats.spans import cut_spans, deal_spans, span_shards
+from chartcue.llm.runtime import Batches, group_count, in_chunks, map_batches, map_groups
 
 # The splitters are broadcast. If there would be more than fit in here, the ranges grow instead.
 _SPLITTER_BYTES = 64 << 20
@@ -50,7 +37,7 @@ _ENTRY = np.dtype(
         ("follows_copy", "?"),
     ]
 )
-_RUN_SCHEMA = "range long, entries binary, tails binary, befores binary"
+_RUN_SCHEMA = "range int, entries binary, tails binary, befores binary"
 
 
 def _routes(suffixes: pa.RecordBatch, length: int) -> np.ndarray:
@@ -75,7 +62,7 @@ def _as_strings(matrix: np.ndarray) -> np.ndarray:
 def _choose_splitters(suffixes: Suffixes, length: int, group_size: int) -> np.ndarray:
     """Sorted routes at even distances in the sample. The first one precedes all others."""
     most = _SPLITTER_BYTES // (length + 9)
-    wanted = max(2 * shuffle_partitions(suffixes.rows.sparkSession), suffixes.count // group_size)
+    wanted = group_count(suffixes.rows.sparkSession, suffixes.count, group_size)
     distance = int(suffixes.count * suffixes.rate / min(wanted, most)) + 1
     ordered = suffixes.sample.select("suffix", "doc_id", "dense").orderBy("suffix", "doc_id")
     picked = ordered.withColumn("number", F.monotonically_increasing_id())
@@ -116,8 +103,8 @@ def _sorted_runs(splitters: Broadcast, length: int, group_size: int, batches: Ba
         entries = np.asarray(np.rec.fromarrays(fields, _ENTRY))
         yield pa.record_batch(
             {
-                "range": targets[runs[:-1]],
-                "entries": [pack_records(entries[a:b]) for a, b in pairwise(runs)],
+                "range": targets[runs[:-1]].astype(np.int32),
+                "entries": [pack(entries[a:b]) for a, b in pairwise(runs)],
                 "tails": Block(tails.data, tails.offsets[runs]).to_arrow(),
                 "befores": Block(befores.data, befores.offsets[runs]).to_arrow(),
             }
@@ -125,8 +112,8 @@ def _sorted_runs(splitters: Broadcast, length: int, group_size: int, batches: Ba
 
 
 def _merge_range(runs: pa.Table) -> tuple[np.ndarray, np.ndarray, pa.BinaryArray]:
-    """One range of the suffix array: its entries, its LCP array and the bytes before each suffix."""
-    parts = [unpack_records(packed, _ENTRY) for packed in runs["entries"].to_pylist()]
+    """One range of the suffix array: its entries, its LCP array and the bytes before each entry."""
+    parts = [unpack(packed, _ENTRY) for packed in runs["entries"].to_pylist()]
     decoders = [
         front_decoded(part["lcp"].tolist(), part["size"].tolist(), tails)
         for part, tails in zip(parts, runs["tails"].to_pylist())
@@ -145,11 +132,11 @@ def _longest_match(lcps: np.ndarray) -> np.ndarray:
     return np.maximum(lcps, np.append(lcps[1:], 0))
 
 
-def _repeated_spans(length: int, runs: pa.Table) -> pa.Table:
+def _repeated_spans(length: int, shards: int, runs: pa.Table) -> pa.RecordBatch:
     """For each suffix of a range, the span of its windows that an earlier document has too.
 
-    The windows that start `shift` bytes before two suffixes are equal if the suffixes lie in one LCP
-    interval of depth `length - shift`, and their reversed contexts in one of depth `shift`.
+    The windows that start `shift` bytes before two suffixes are equal if the suffixes lie in one
+    LCP interval of depth `length - shift`, and their reversed contexts in one of depth `shift`.
     """
     entries, lcps, befores = _merge_range(runs)
     contexts = pc.binary_reverse(befores)
@@ -174,17 +161,13 @@ def _repeated_spans(length: int, runs: pa.Table) -> pa.Table:
         most_shift[later], repeated[later] = shift, True
 
     positions = entries["position"][repeated]
-    return pa.table(
-        {
-            "doc_id": ids[repeated],
-            "version": entries["version"][repeated],
-            "start": positions - most_shift[repeated],
-            "end": positions - least_shift[repeated] + length,
-        }
-    )
+    starts, ends = positions - most_shift[repeated], positions - least_shift[repeated] + length
+    return deal_spans(shards, ids[repeated], entries["version"][repeated], starts, ends)
 
 
-def remove_repeated_bytes(docs: DataFrame, length: int = 50, group_size: int = 200_000) -> DataFrame:
+def remove_repeated_bytes(
+    docs: DataFrame, length: int = 50, group_size: int = 200_000
+) -> DataFrame:
     """Remove every byte covered by a string of `length` bytes that a smaller `doc_id` also has.
 
     Adds `n_bytes` of the text in UTF-8, `n_removed`, the maximal `removed_spans` as half-open byte
@@ -203,6 +186,8 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, group_size: int = 2
     suffixes = candidate_suffixes(docs, ByteSymbols, length, group_size)
     splitters = _choose_splitters(suffixes, length, group_size)
     shared = docs.sparkSession.sparkContext.broadcast(splitters)
-    runs = map_batches(suffixes.rows, partial(_sorted_runs, shared, length, group_size), _RUN_SCHEMA)
-    spans = map_groups(runs, "range", partial(_repeated_spans, length), SPAN_SCHEMA)
-    return cut_spans(docs, stage(spans), ByteSymbols)
+    sort = partial(_sorted_runs, shared, length, group_size)
+    runs = map_batches(suffixes.rows, sort, _RUN_SCHEMA)
+    shards = span_shards(suffixes)
+    spans = map_groups(runs, "range", partial(_repeated_spans, length, shards), PACKET_SCHEMA)
+    return cut_spans(docs, ByteSymbols, spans, suffixes.copies, shards)

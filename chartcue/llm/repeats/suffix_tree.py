@@ -1,9 +1,9 @@
 """Removing repeated passages of words with prefix-partitioned suffix trees.
 
 See Mansour et al., "ERA: efficient serial and parallel suffix tree construction for very long
-strings" (2011). Suffixes are grouped by a prefix that is lengthened word by word until its group fits
-in memory. Each group is one subtree, which is built and searched on its own. An inner node is a
-repeat that cannot be extended to the right; extending it to the left makes it maximal.
+strings" (2011). Suffixes are grouped by a prefix that is lengthened word by word until its group
+fits in memory. Each group is one subtree, which is built and searched on its own. An inner node is
+a repeat that cannot be extended to the right; extending it to the left makes it maximal.
 """
 
 from collections import defaultdict
@@ -13,17 +13,18 @@ from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
 
-import pyarrow as pa
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartcue.llm.repeats.alphabets import WordSymbols
 from chartcue.llm.repeats.anchors import Suffixes, anchor_length, candidate_suffixes
-from chartcue.llm.repeats.spans import SPAN_SCHEMA, cut_spans
+from chartcue.llm.repeats.packets import PACKET_SCHEMA
+from chartcue.llm.repeats.spans import SPANS_AT_ONCE, cut_spans, deal_spans, span_shards
 from chartcue.llm.runtime import (
     Batches,
     attach,
-    batches_of,
+    in_chunks,
     map_batches,
     rows_of,
     shuffle_partitions,
@@ -31,9 +32,6 @@ from chartcue.llm.runtime import (
 )
 
 _NO_WITNESS = (1 << 63) - 1
-_SPANS = pa.schema(
-    {"doc_id": pa.int64(), "version": pa.int32(), "start": pa.int64(), "end": pa.int64()}
-)
 
 # A leaf: the suffix's words, its doc_id, version and position, and the words before it as text.
 Leaf = tuple[list[bytes], int, int, int, bytes]
@@ -78,7 +76,7 @@ def maximal_repeats(root: Node, length: int) -> Iterator[tuple[int, int, int, in
         pending += children
         if depth < shallowest:
             continue
-        # Each left context that is long enough, with the first document in which it precedes the node.
+        # Each left context that is long enough, with the first document that has it here.
         earliest: dict[bytes, int] = {}
         for _, doc_id, version, position, context in leaves:
             for extension in range(context.count(b" "), max(length - depth, 0) - 1, -1):
@@ -88,7 +86,7 @@ def maximal_repeats(root: Node, length: int) -> Iterator[tuple[int, int, int, in
                 context = context.partition(b" ")[2]
 
 
-def _search_subtrees(length: int, batches: Batches) -> Batches:
+def _search_subtrees(length: int, shards: int, batches: Batches) -> Batches:
     """Build and search one subtree after the other, from rows sorted by subtree and id."""
 
     def places() -> Iterator[tuple[int, int, int, int]]:
@@ -100,7 +98,8 @@ def _search_subtrees(length: int, batches: Batches) -> Batches:
             if len(leaves) > 1:
                 yield from maximal_repeats(build_subtree(leaves), length)
 
-    return batches_of(places(), _SPANS)
+    for chunk in in_chunks(places(), lambda _: 1, SPANS_AT_ONCE):
+        yield deal_spans(shards, *np.array(chunk, np.int64).T.copy())
 
 
 def _prefix_key(depth: Column) -> Column:
@@ -143,7 +142,9 @@ def assign_subtrees(suffixes: Suffixes, length: int, group_size: int) -> DataFra
     )
 
 
-def remove_repeated_words(docs: DataFrame, length: int = 13, group_size: int = 100_000) -> DataFrame:
+def remove_repeated_words(
+    docs: DataFrame, length: int = 13, group_size: int = 100_000
+) -> DataFrame:
     """Remove every word covered by `length` consecutive words that a smaller `doc_id` also has.
 
     Words are the unchanged stretches between ASCII white space. Adds `n_words`, `n_removed`, the
@@ -166,6 +167,7 @@ def remove_repeated_words(docs: DataFrame, length: int = 13, group_size: int = 1
         .repartition("subtree")
         .sortWithinPartitions("subtree", "witness", "doc_id")
     )
-    spans = map_batches(leaves, partial(_search_subtrees, length), SPAN_SCHEMA)
-    cut = cut_spans(docs, stage(spans), WordSymbols)
+    shards = span_shards(suffixes)
+    spans = map_batches(leaves, partial(_search_subtrees, length, shards), PACKET_SCHEMA)
+    cut = cut_spans(docs, WordSymbols, spans, suffixes.copies, shards)
     return cut.withColumn("kept_text", F.col("kept_text").cast("string"))

@@ -44,15 +44,19 @@ def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: s
 
 
 def map_groups(
-    df: DataFrame, key: str, function: Callable[[pa.Table], pa.Table], schema: str
+    df: DataFrame, key: str, function: Callable[[pa.Table], pa.RecordBatch], schema: str
 ) -> DataFrame:
-    """`applyInArrow` for a function of this library. The caller bounds the size of a group."""
+    """`applyInArrow` for groups of bounded size, numbered from 0, which take turns among tasks."""
     ship_library(df.sparkSession)
-    return df.groupBy(key).applyInArrow(lambda group: function(group), schema)
+    dealt = df.repartitionById(shuffle_partitions(df.sparkSession), key).groupBy(key)
+    return dealt.applyInArrow(lambda group: pa.table(function(group)), schema)
 
 
 def with_computed(
-    df: DataFrame, function: Callable[[Iterator], Iterator[dict]], schema: str, *inputs: Column | str
+    df: DataFrame,
+    function: Callable[[Iterator], Iterator[dict]],
+    schema: str,
+    *inputs: Column | str,
 ) -> DataFrame:
     """Add the columns in `schema`, computed from `inputs`. Other columns never enter Python.
 
@@ -96,6 +100,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def group_count(spark: SparkSession, items: int, group_size: int) -> int:
+    """Enough groups for at most `group_size` items each, and the same number for every task."""
+    tasks = shuffle_partitions(spark)
+    return tasks * (items // (tasks * group_size) + 1)
+
+
 def hidden_name(stem: str) -> str:
     """A name for a working column that no column of the caller has."""
     return f"_{stem}_{uuid.uuid4().hex[:12]}"
