@@ -138,12 +138,12 @@ def _decoded(text: str) -> str:
     if "&" not in text:
         return text
     # Python refuses to read numbers of thousands of digits, and none of them is a character.
-    return unescape(re.sub(r"&#\d{1000,};?", "�", text))
+    return unescape(re.sub(r"&#\d{1000,};?", "\ufffd", text))
 
 
 def parse(html: str) -> Page:
     """Read any text as HTML, without its scripts, styles, comments, title and hidden elements."""
-    builder, at = _Builder(), int(html.startswith("﻿"))
+    builder, at = _Builder(), int(html.startswith("\ufeff"))
     while markup := _MARKUP.search(html, at):
         if markup.start() > at:
             builder.text(html[at : markup.start()])

@@ -70,7 +70,7 @@ def test_the_article_is_found_in_unseen_layouts(layout):
         ("a<script>b", "a"),
         ("a<p class='b", "a"),
         ("<div>" * 5000 + "a", "a"),
-        ("&#" + "9" * 5000 + ";", "�"),
+        ("&#" + "9" * 5000 + ";", "\ufffd"),
     ],
     ids=lambda value: value[:20],
 )

@@ -23,8 +23,8 @@ from tests.support.compare import assert_same_rows
 # Deliberately awkward text, made up for the tests.
 PIECES = [
     *("a", "The", "it's", "'LL", "7", "42", ".", ",", "!?", "'", "<|endoftext|>", "<|", "|>"),
-    *(" ", " ", "  ", "\n", "\n\n", "\t", "\r", "\x1c", "\x85", "\xa0", " ", "　", "\0"),
-    *("é", "é", "́", "İ", "ΟΔΟΣ", "ß", "ǅ", "Ж", "中文", "한", "½", "😀", "﻿"),
+    *(" ", " ", "  ", "\n", "\n\n", "\t", "\r", "\x1c", "\x85", "\xa0", "\u2003", "\u3000", "\0"),
+    *("é", "e\u0301", "\u0301", "İ", "ΟΔΟΣ", "ß", "ǅ", "Ж", "中文", "한", "½", "😀", "\ufeff"),
     "<|startoftext|>",
     "<|ENDOFTEXT|>",
 ]
