@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from chartcue.functions.codes import decode_code
 from chartcue.operators.filters import filter_between
-from chartcue.operators.pruning import sieve
+from chartcue.operators.pruning import fits_broadcast, sieve
 
 # The metadata of a column by which a stored table is bucketed: how many such columns it has.
 BUCKET_KEYS = "bucket_keys"
@@ -78,7 +78,9 @@ def join_semi(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame
 
 def narrow_to(df: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """`join_semi` of a large table with stored rows, which shuffles little more than it keeps."""
-    return join_semi(sieve(df, stored, key), stored, [key])
+    keys = stored.select(key)
+    few = keys if fits_broadcast(keys) else keys.distinct()
+    return join_splittable(sieve(df, keys, key), few, [key], "left_semi")
 
 
 def join_anti(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:

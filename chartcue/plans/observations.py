@@ -16,7 +16,6 @@ from chartcue.operators.joins import (
     lookup_via_bridge,
     narrow_to,
 )
-from chartcue.operators.pruning import sieve
 from chartcue.plans.clock import Clock
 from chartcue.sources.schemas import NOTE_KEYS
 from chartcue.sources.scratch import materialize
@@ -101,11 +100,12 @@ def observation_facts(
     attests, names_service = is_attestation_item(config), is_service_item(config)
     observed = live_observations(tables, attests | names_service)
     observed = filter_lookback(observed, "recorded_at", clock.first_run_time, config.lookback_days)
-    notes = wanted.select("note_id", *clock.keys)
+    observed = narrow_to(observed, wanted, "note_id")
+    if clock.keys:
+        runs = wanted.select("note_id", *clock.keys).distinct()
+        observed = join_splittable(observed, runs, ["note_id"])
     observed = materialize(
-        join_splittable(sieve(observed, notes, "note_id"), notes.distinct(), ["note_id"])
-        .groupBy(*NOTE_KEYS, *clock.keys, "observation_doc_id")
-        .agg(
+        observed.groupBy(*NOTE_KEYS, *clock.keys, "observation_doc_id").agg(
             F.max(F.when(attests, F.col("recorded_at"))).alias("attested_at"),
             F.max(F.when(names_service, F.col("recorded_at"))).alias("service_named_at"),
         )
