@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartcue.llm.blocks import slices
-from chartcue.llm.runtime import doc_id, hidden_name, stage, whole_text, with_computed
+from chartcue.llm.runtime import (
+    Batches,
+    doc_id,
+    hidden_name,
+    map_batches,
+    stage,
+    whole_text,
+    with_computed,
+)
 from chartcue.llm.toxicity.features import FEATURES, present_features
 from chartcue.llm.toxicity.ftrl import FtrlProximal
 
@@ -61,18 +70,29 @@ def _list_features(batches: Iterator[pa.Array]) -> Iterator[dict]:
             yield {"features": pa.ListArray.from_arrays(offsets, features.astype(np.int32))}
 
 
-def _examples(texts: DataFrame, chosen: list[tuple]) -> list[tuple[np.ndarray, int]]:
-    """The features and the label of each chosen document, in order of key."""
-    keys, labels = zip(*chosen)
+def _examples(texts: DataFrame, chosen: list[tuple]) -> DataFrame:
+    """The `features` and the `label` of each chosen document, in one partition in order of key."""
+    keys, labels = np.array(chosen, np.int64).reshape(-1, 2).T.copy()
     sample = texts.sparkSession.createDataFrame(pa.table({"key": keys, "label": labels}))
     picked = texts.join(F.broadcast(sample), "key").dropDuplicates(["key"])
-    table = with_computed(picked, _list_features, "features array<int>", "text")
-    table = table.select("key", "label", "features").toArrow()
+    listed = with_computed(picked, _list_features, "features array<int>", "text").drop("text")
+    return listed.repartition(1).sortWithinPartitions("key")
+
+
+def _train(offset: float, epochs: int, l1: float, batches: Batches) -> Batches:
+    """The weights that are not zero. Each step builds on the last, so one task takes them all."""
     examples = [
-        (np.append(features.values.to_numpy(), np.int32(_INTERCEPT)), label)
-        for features, label in zip(table["features"], table["label"].to_pylist())
+        (np.append(features.values.to_numpy(), np.int32(_INTERCEPT)), toxic)
+        for batch in batches
+        for features, toxic in zip(batch["features"], batch["label"].to_pylist())
     ]
-    return [examples[row] for row in np.argsort(table["key"].to_numpy())]
+    learner = FtrlProximal(FEATURES + 1, alpha=1.0, beta=1.0, l1=l1 * epochs, l2=0.0)
+    for _ in range(epochs):
+        for features, toxic in examples:
+            handicap = -_MARGIN if toxic else _MARGIN
+            learner.learn(features.astype(np.intp), toxic, offset + handicap)
+    features, weights = learner.weights(np.arange(FEATURES + 1, dtype=np.int32))
+    yield pa.record_batch({"feature": features, "weight": weights})
 
 
 def fit_toxicity(
@@ -105,14 +125,12 @@ def fit_toxicity(
     # The classes are sampled at different rates, which shifts the odds by a known amount.
     clean_rate, toxic_rate = ((len(chosen[c]) + 1) / (totals.get(c, 0) + 1) for c in (0, 1))
     offset = _PRIOR_LOGIT + math.log(toxic_rate / clean_rate)
-    examples = _examples(texts, chosen[0] + chosen[1]) if any(chosen) else []
-    learner = FtrlProximal(FEATURES + 1, alpha=1.0, beta=1.0, l1=l1 * epochs, l2=0.0)
-    for _ in range(epochs):
-        for features, toxic in examples:
-            handicap = -_MARGIN if toxic else _MARGIN
-            learner.learn(features.astype(np.intp), toxic, offset + handicap)
-    intercept = _PRIOR_LOGIT + learner.weights(np.array([_INTERCEPT]))[1].sum()
-    return ToxicityModel(float(intercept), *learner.weights(np.arange(FEATURES, dtype=np.int32)))
+    examples, train = _examples(texts, chosen[0] + chosen[1]), partial(_train, offset, epochs, l1)
+    learned = map_batches(examples, train, "feature int, weight float").toArrow()
+    features, weights = (column.to_numpy() for column in learned)
+    of_text = features != _INTERCEPT
+    intercept = _PRIOR_LOGIT + float(weights[~of_text].sum())
+    return ToxicityModel(intercept, features[of_text], weights[of_text])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "score") -> DataFrame:
