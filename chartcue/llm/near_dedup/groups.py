@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartcue.llm.near_dedup.circulant import band_texts, bands_needed, list_shingles
+from chartcue.llm.near_dedup.components import linked_components
 from chartcue.llm.near_dedup.verify import LINK_SCHEMA, Similarity
 from chartcue.llm.runtime import (
     attach,
@@ -28,7 +29,6 @@ from chartcue.llm.runtime import (
     whole_text,
     with_computed,
 )
-from chartcue.operators.graphs import with_component
 from chartcue.operators.joins import join_semi, join_splittable
 
 # What a text costs in a tile besides its shingles, so that a block holds few even of tiny texts.
@@ -58,10 +58,11 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
 
 
 def _candidate_texts(docs: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame:
-    """The `text` and `weight` of each `node` that shares a bucket."""
+    """The `text`, `doc_id` and `weight` of each `node` that shares a bucket."""
     wanted = nodes.join(members.select("node").distinct(), "node").select(
         composite_key("doc_id", "digest").alias("key"),
         "node",
+        "doc_id",
         (F.col("n_shingles") + _TEXT_WEIGHT).alias("weight"),
     )
     text = whole_text().cast("binary").alias("text")
@@ -132,25 +133,32 @@ def _tile_links(
     return map_batches(ordered, similarity.connect_tiles, LINK_SCHEMA)
 
 
+def _united(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """Give one `component` to all rows whose components the links connect."""
+    merged = linked_components(stage(links)).toDF("component", "merged")
+    labels = join_splittable(labels, merged, ["component"], "left")
+    return stage(labels.withColumn("component", F.coalesce("merged", "component")).drop("merged"))
+
+
 def _components(
     members: DataFrame, texts: DataFrame, similarity: Similarity, block_weight: int
 ) -> DataFrame:
-    """The `component` of each `node` that shares a bucket."""
-    stars = stage(_star_links(members, texts, similarity))
-    labels = stage(with_component(texts.select("node", "weight"), "node", stars))
+    """The `component` and `doc_id` of each `node` that shares a bucket."""
+    alone = texts.drop("text").withColumn("component", F.col("node"))
+    labels = _united(alone, _star_links(members, texts, similarity))
     others = join_splittable(members.filter("node != pivot").drop("pivot"), labels, ["node"])
     buckets = stage(_open_buckets(others, block_weight))
-    is_crowded = F.col("outer_blocks") > _MOST_OUTER_BLOCKS
-    if not buckets.filter(is_crowded).isEmpty():
+    (most_blocks,) = buckets.agg(F.max("outer_blocks")).first()
+    if most_blocks is None:
+        return labels
+    if most_blocks > _MOST_OUTER_BLOCKS:
+        is_crowded = F.col("outer_blocks") > _MOST_OUTER_BLOCKS
         crowd = join_semi(members, buckets.filter(is_crowded), ["bucket"])
         rebucketed = _rare_shingle_buckets(stage(join_semi(texts, crowd, ["node"])), similarity)
         rebucketed = stage(join_splittable(rebucketed, labels, ["node"]))
         others = others.unionByName(rebucketed)
         buckets = stage(buckets.filter(~is_crowded).union(_open_buckets(rebucketed, block_weight)))
-    if buckets.isEmpty():
-        return labels
-    bridges = stage(_tile_links(others, buckets, texts, similarity))
-    return stage(with_component(labels.withColumnRenamed("component", "star"), "star", bridges))
+    return _united(labels, _tile_links(others, buckets, texts, similarity))
 
 
 def near_copy_classes(
@@ -179,13 +187,12 @@ def near_copy_classes(
     nodes = stage(_distinct_texts(docs, shingle_words, bands, rows_per_band))
     members = stage(_shared_buckets(nodes))
     texts = stage(_candidate_texts(docs, nodes, members))
-    labels = _components(members, texts, similarity, block_weight).select("node", "component")
+    labels = _components(members, texts, similarity, block_weight)
 
-    labelled = nodes.join(labels, "node", "left")
-    labelled = labelled.withColumn("component", F.coalesce("component", "node"))
-    least_ids = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    classes = join_splittable(labelled, least_ids, ["component"])
-    return classes.select("digest", "doc_id", "n_shingles", "component_id")
+    least_ids = labels.groupBy("component").agg(F.min("doc_id").alias("least_id"))
+    linked = join_splittable(labels, least_ids, ["component"]).select("node", "least_id")
+    component_id = F.coalesce("least_id", "doc_id").alias("component_id")
+    return nodes.join(linked, "node", "left").select("digest", "doc_id", "n_shingles", component_id)
 
 
 def mark_near_copies(docs: DataFrame, **options: float) -> DataFrame:

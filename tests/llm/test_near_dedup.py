@@ -8,6 +8,7 @@ import pytest
 
 from chartcue.llm.blocks import mix
 from chartcue.llm.near_dedup.circulant import CirculantMinHash, bands_needed, permutation
+from chartcue.llm.near_dedup.components import linked_components
 from chartcue.llm.near_dedup.groups import mark_near_copies
 from chartcue.llm.near_dedup.verify import Similarity
 from tests.llm.brute_force import near_copy_marks
@@ -81,6 +82,14 @@ def test_a_notice_in_every_text_is_not_paid_for_in_pairs(spark, corpus):
     assert work.shuffled < 250_000
 
 
+def test_components_reach_across_groups_of_links(spark):
+    three_chains = spark.range(120).selectExpr("id AS a", "id + 3 AS b")
+    found = linked_components(three_chains, links_per_group=50).collect()
+    assert sorted(row.node for row in found) == list(range(123))
+    assert len({row.component for row in found}) == 3
+    assert all(row.component % 3 == row.node % 3 for row in found)
+
+
 def test_no_documents(corpus):
     assert mark_near_copies(corpus([])).collect() == []
 
