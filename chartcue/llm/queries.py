@@ -10,7 +10,7 @@ from chartcue.llm.near_dedup.groups import mark_near_copies
 from chartcue.llm.repeats.suffix_array import remove_repeated_bytes
 from chartcue.llm.repeats.suffix_tree import remove_repeated_words
 from chartcue.llm.runtime import whole_text
-from chartcue.llm.tokens.bpe import BpeTokenizer, with_decoded_text, with_token_ids
+from chartcue.llm.tokens.bpe import BpeTokenizer, with_round_trip
 from chartcue.llm.tokens.spec import tokenizer_path
 from chartcue.llm.tokens.store import read_token_store, tokenize, write_token_store
 from chartcue.llm.toxicity.classifier import ToxicityModel, fit_toxicity, score_toxicity
@@ -105,10 +105,9 @@ def bpe_round_trips(
 ) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of their decoded text."""
     tokenizer = BpeTokenizer.from_file(tokenizer_path(WORD_TOKENIZER, tokenizer_dir))
-    tokens = with_token_ids(read_table(spark, source, "documents"), tokenizer)
-    return with_decoded_text(tokens, tokenizer).select(
+    return with_round_trip(read_table(spark, source, "documents"), tokenizer).select(
         "doc_id",
-        (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
+        "n_tokens",
         sha256(F.col("token_ids")).alias("ids_sha256"),
         sha256(F.col("decoded")).alias("decoded_sha256"),
     )

@@ -171,3 +171,17 @@ def with_decoded_text(tokens: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
                 yield {"decoded": shared.value.decode(packed[rows])}
 
     return with_computed(tokens, decode, "decoded string", "token_ids")
+
+
+def with_round_trip(docs: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
+    """`with_token_ids` and then `with_decoded_text`, plus `n_tokens`, in a single pass."""
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+
+    def encode_and_decode(batches: Iterator[pa.Array]) -> Iterator[dict]:
+        for packed in encode_texts(batches, shared.value.encode, shared.value.piecewise):
+            for ids in (packed[rows] for rows in slices(packed, 1 << 20)):
+                n_tokens = Block.of(ids).sizes // 4
+                yield {"n_tokens": n_tokens, "token_ids": ids, "decoded": shared.value.decode(ids)}
+
+    schema = "n_tokens long, token_ids binary, decoded string"
+    return with_computed(docs, encode_and_decode, schema, whole_text())

@@ -12,7 +12,12 @@ from tokenizers import Tokenizer
 
 from chartcue.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from chartcue.llm.tokens import rans
-from chartcue.llm.tokens.bpe import BpeTokenizer, with_decoded_text, with_token_ids
+from chartcue.llm.tokens.bpe import (
+    BpeTokenizer,
+    with_decoded_text,
+    with_round_trip,
+    with_token_ids,
+)
 from chartcue.llm.tokens.merge_tree import MergeTable, merge_words
 from chartcue.llm.tokens.pieces import encode_texts
 from chartcue.llm.tokens.spec import encodes_piecewise, read_tokenizer, tokenizer_path
@@ -83,6 +88,8 @@ class TestBpe:
             for (doc_id, _), ids in zip(ROWS, encoded)
         ]
         assert_same_rows(with_extras_intact(found, "doc_id", "token_ids", "decoded"), expected)
+        at_once = with_round_trip(corpus(ROWS), ours).filter("n_tokens * 4 = length(token_ids)")
+        assert_same_rows(with_extras_intact(at_once, "doc_id", "token_ids", "decoded"), expected)
         assert with_decoded_text(with_token_ids(corpus([]), ours), ours).collect() == []
 
     def test_the_lowest_rank_merges_first_and_the_leftmost_among_ties(self):
