@@ -7,14 +7,13 @@ tables. All but the last return some of their rows with all their columns.
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chartcue.llm.decontamination.leaks import drop_contaminated
 from chartcue.llm.exact_dedup import drop_exact_copies
 from chartcue.llm.near_dedup.groups import drop_near_copies
 from chartcue.llm.queries import TOXIC_FROM, WORD_TOKENIZER, read_table, toxicity_model
 from chartcue.llm.runtime import stage
-from chartcue.llm.tokens.bpe import BpeTokenizer, with_decoded_text, with_token_ids
+from chartcue.llm.tokens.bpe import BpeTokenizer, with_round_trip
 from chartcue.llm.tokens.spec import tokenizer_path
 from chartcue.llm.toxicity.classifier import drop_toxic
 from chartcue.session import build_session
@@ -53,9 +52,7 @@ def encode_and_decode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     A null or empty text has no tokens. Null and repeated ids are passed on as they are.
     """
     tokenizer = BpeTokenizer.from_file(tokenizer_path(WORD_TOKENIZER))
-    decoded = with_decoded_text(with_token_ids(docs, tokenizer), tokenizer)
-    n_tokens = (F.length("token_ids") / 4).cast("long").alias("n_tokens")
-    return decoded.select("doc_id", n_tokens, "token_ids", "decoded")
+    return with_round_trip(docs, tokenizer).select("doc_id", "n_tokens", "token_ids", "decoded")
 
 
 STAGES = [
