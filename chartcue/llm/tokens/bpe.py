@@ -15,6 +15,7 @@ from chartcue.llm.runtime import whole_text, with_computed
 from chartcue.llm.tokens.merge_tree import MergeTable, merge_words
 from chartcue.llm.tokens.pieces import encode_texts
 from chartcue.llm.tokens.spec import (
+    byte_alphabet,
     encodes_piecewise,
     has_plain_added_tokens,
     read_tokenizer,
@@ -23,13 +24,6 @@ from chartcue.llm.tokens.spec import (
 )
 
 
-def _byte_alphabet() -> list[str]:
-    """The character for each byte: itself if it is visible, else the next free one from U+0100."""
-    visible = {byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")}
-    spare = iter(range(256, 512))
-    return [chr(byte if byte in visible else next(spare)) for byte in range(256)]
-
-
 def _lower_case(text: str) -> str:
     """Lower-case each character on its own, so that a final sigma gets no special form."""
     return text.replace("Σ", "σ").lower()
@@ -74,7 +68,7 @@ class BpeTokenizer:
         longest_first = sorted(self._added, key=len, reverse=True)
         self._added_pattern = regex.compile(f"({'|'.join(map(regex.escape, longest_first))})")
 
-        vocabulary, alphabet = model["vocab"], _byte_alphabet()
+        vocabulary, alphabet = model["vocab"], byte_alphabet()
         word_end = model.get("end_of_word_suffix") or ""
         self._inner_ids = np.array([vocabulary[letter] for letter in alphabet])
         self._final_ids = np.array([vocabulary[letter + word_end] for letter in alphabet])

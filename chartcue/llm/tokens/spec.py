@@ -70,3 +70,10 @@ def encodes_piecewise(spec: dict) -> bool:
         and not any(set(token["content"]) & set(" \n,.") for token in spec["added_tokens"])
         and not spec["model"].get("dropout")
     )
+
+
+def byte_alphabet() -> list[str]:
+    """The character for each byte: itself if it is visible, else the next free one from U+0100."""
+    visible = {byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")}
+    spare = iter(range(256, 512))
+    return [chr(byte if byte in visible else next(spare)) for byte in range(256)]

@@ -7,17 +7,15 @@
 """
 
 import json
-import os
 import zlib
 from collections.abc import Iterator
-from itertools import chain
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from chartcue.llm.blocks import Block, offsets_of, slices
 from chartcue.llm.runtime import (
@@ -31,8 +29,9 @@ from chartcue.llm.runtime import (
     with_computed,
 )
 from chartcue.llm.tokens import rans
+from chartcue.llm.tokens.library import LibraryTokenizer
 from chartcue.llm.tokens.pieces import encode_texts
-from chartcue.llm.tokens.spec import encodes_piecewise, read_tokenizer
+from chartcue.llm.tokens.spec import read_tokenizer
 from chartcue.sources.files import Folder
 
 _MANIFEST = "manifest.json"
@@ -60,27 +59,14 @@ def tokenize(
     Args:
         id_bytes: The width of the packed ids, 2 or 4.
     """
-    definition = read_tokenizer(tokenizer_file)
-    largest = max(end_id or 0, *Tokenizer.from_str(definition).get_vocab().values())
-    if largest >> 8 * id_bytes:
+    tokenizer = LibraryTokenizer(read_tokenizer(tokenizer_file))
+    if (largest := max(end_id or 0, tokenizer.largest_id)) >> 8 * id_bytes:
         raise ValueError(f"id {largest} does not fit into {id_bytes} bytes")
-    piecewise = encodes_piecewise(json.loads(definition))
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def encode_task(batches: Iterator[pa.Array]) -> Iterator[dict]:
-        # Spark has already given every core a task.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(shared.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-
-        def encode(texts: list[str]) -> pa.BinaryArray:
-            encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            ids = [encoding.ids for encoding in encodings]
-            packed = np.fromiter(chain.from_iterable(ids), f"<u{id_bytes}").view(np.uint8)
-            return Block(packed, id_bytes * offsets_of(np.fromiter(map(len, ids), int))).to_arrow()
-
-        return ({"token_ids": ids} for ids in encode_texts(batches, encode, piecewise))
+        encode = partial(shared.value.encode, id_bytes=id_bytes)
+        return ({"token_ids": ids} for ids in encode_texts(batches, encode, shared.value.piecewise))
 
     ending = b"" if end_id is None else end_id.to_bytes(id_bytes, "little")
     encoded = with_computed(docs, encode_task, "token_ids binary", whole_text())

@@ -2,6 +2,7 @@
 
 import json
 import random
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -18,6 +19,7 @@ from chartcue.llm.tokens.bpe import (
     with_round_trip,
     with_token_ids,
 )
+from chartcue.llm.tokens.library import LibraryTokenizer
 from chartcue.llm.tokens.merge_tree import MergeTable, merge_words
 from chartcue.llm.tokens.pieces import encode_texts
 from chartcue.llm.tokens.spec import encodes_piecewise, read_tokenizer, tokenizer_path
@@ -144,6 +146,15 @@ class TestRans:
 
 
 class TestStore:
+    @pytest.mark.parametrize("name", [BYTE_TOKENIZER, WORD_TOKENIZER])
+    def test_encoding_word_by_word_changes_no_id(self, name):
+        definition, texts = read_tokenizer(tokenizer_path(name)), awkward_texts()
+        texts += [f" a{letter}b" for letter in map(chr, range(0x530))]
+        encode = partial(LibraryTokenizer(definition).encode, id_bytes=4)
+        (found,) = encode_texts([pa.array(texts)], encode, piecewise=True)
+        expected = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
+        assert list(map(unpacked, found.to_pylist())) == [each.ids for each in expected]
+
     def test_documents_come_back_in_order_of_id(self, spark, corpus, tmp_path):
         path = tokenizer_path(BYTE_TOKENIZER)
         tokens = tokenize(corpus(ROWS), path, end_id=2, id_bytes=2)
