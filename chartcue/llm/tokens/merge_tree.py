@@ -3,10 +3,12 @@
 Each word has a tree with one leaf per symbol, which holds the rank of the pair that starts there
 and then its position. Inner nodes hold the least of their children, so the root is the leftmost
 pair of the lowest rank. A merge changes three leaves and the nodes above them, so a word of n bytes
-takes O(n log n). The trees of all words of similar length advance together, one merge per numpy
-step.
+takes O(n log n). The trees of many words of similar length advance together, one merge per numpy
+step. A word with few such companions, as a very long one is, gets a tree of its own.
 """
 
+from functools import cached_property
+
 import numpy as np
 
 from chartcue.llm.blocks import mix, offsets_of, ranges
@@ -14,6 +16,8 @@ from chartcue.llm.blocks import mix, offsets_of, ranges
 _NO_RANK = np.iinfo(np.int32).max
 _NO_MERGE = _NO_RANK << 32
 _GONE = -1
+# One numpy step costs about as much as so many single merges.
+_FEWEST_TOGETHER = 16
 
 
 class MergeTable:
@@ -50,6 +54,43 @@ class MergeTable:
             searching = searching[(found != keys[searching]) & (found != _GONE)]
         return self._ranks[slots]
 
+    @cached_property
+    def rank_by_pair(self) -> dict[int, int]:
+        """The same ranks for single lookups, by `left << 32 | right`."""
+        filled = self._keys != _GONE
+        return dict(zip(self._keys[filled].tolist(), self._ranks[filled].tolist()))
+
+
+def _merge_row(row: np.ndarray, table: MergeTable) -> None:
+    """Merge one word in place. Its cells number a power of two, and the last is gone."""
+    cells, width, rank_of = row.tolist(), len(row), table.rank_by_pair.get
+    following, preceding = list(range(1, width + 1)), list(range(-1, width - 1))
+    # Node 1 is the root, and node i has the nodes 2i and 2i + 1 below it.
+    tree = [_NO_MERGE] * (2 * width)
+
+    def update(at: int) -> None:
+        rank = None if cells[at] == _GONE else rank_of(cells[at] << 32 | cells[following[at]])
+        node, least = width + at, _NO_MERGE if rank is None else rank << 32 | at
+        while node and tree[node] != least:
+            tree[node] = least
+            if tree[node ^ 1] < least:
+                least = tree[node ^ 1]
+            node >>= 1
+
+    for at in range(cells.index(_GONE)):
+        update(at)
+    while (best := tree[1]) < _NO_MERGE:
+        left = best & 0xFFFFFFFF
+        right = following[left]
+        cells[left], cells[right] = table.merged.item(best >> 32), _GONE
+        following[left] = following[right]
+        preceding[following[left]] = left
+        update(right)
+        if left:
+            update(preceding[left])
+        update(left)
+    row[:] = cells
+
 
 def _merge_rows(cells: np.ndarray, height: int, table: MergeTable) -> None:
     """Merge in place. Each word has a row of 2 ** height cells, of which the last is gone."""
@@ -96,7 +137,11 @@ def merge_words(
         target = ranges(np.arange(len(words)) << height, sizes[words])
         cells = np.full(len(words) << height, _GONE)
         cells[target] = symbols[source]
-        _merge_rows(cells, height, table)
+        if len(words) >= _FEWEST_TOGETHER:
+            _merge_rows(cells, height, table)
+        else:
+            for row in cells.reshape(len(words), -1):
+                _merge_row(row, table)
         symbols[source] = cells[target]
     remaining = symbols != _GONE
     return symbols[remaining], offsets_of(remaining)[offsets]

@@ -100,6 +100,17 @@ class TestBpe:
         ids, offsets = merge_words(*words, table)
         assert ids.tolist() == [1, 10, 12, 13, 2] and offsets.tolist() == [0, 2, 2, 4, 5]
 
+    def test_a_text_gets_the_same_ids_alone_as_among_many(self, both):
+        (ours, _), texts = both, awkward_texts()[-300:]
+        alone = [ours.encode([text])[0].as_py() for text in texts]
+        assert ours.encode(texts * 20).to_pylist() == alone * 20
+
+    def test_very_long_words_are_encoded_whole(self, both):
+        (ours, theirs), rng = both, random.Random(0)
+        words = ["a" * 100_001, "".join(rng.choices("etaoinshré", k=100_000)), "=-" * 32_768]
+        expected = [theirs.encode(word, add_special_tokens=False).ids for word in words]
+        assert list(map(unpacked, ours.encode(words).to_pylist())) == expected
+
     def test_an_unfamiliar_tokenizer_is_never_cut_or_guessed_at(self):
         spec = json.loads(read_tokenizer(tokenizer_path(BYTE_TOKENIZER)))
         assert encodes_piecewise(spec)
