@@ -1,15 +1,16 @@
 """Assembling canonical turns into training examples, and auditing those by reading them back."""
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartcue.llm.chat.layouts import LAYOUTS, Layout, canonical_turns
 from chartcue.llm.chat.template import parse, render, unescape
 from chartcue.llm.runtime import (
     Batches,
@@ -22,6 +23,9 @@ from chartcue.llm.runtime import (
     stage,
 )
 
+_SECTION_TURNS = 4096
+_PART_CHARACTERS = 1 << 22
+
 _EXAMPLE_SCHEMA = (
     "conv_id long, section long, part long, formatted string, "
     "loss_spans array<struct<start long, end long>>"
@@ -60,8 +64,38 @@ def _assemble(part_characters: int, batches: Batches) -> Batches:
     return batches_of(examples(), _EXAMPLES, lambda example: len(example[3]))
 
 
+def _conversation() -> Column:
+    return composite_key(F.col("conv_id").cast("long")).alias("conversation")
+
+
+def _with_more_rows(rows: DataFrame, most: int) -> DataFrame:
+    """Each `conversation` whose `count` of rows is above `most`. Only the ids are read."""
+    return stage(rows.groupBy(_conversation()).count().filter(F.col("count") > most))
+
+
+def _typed(turns: DataFrame) -> DataFrame:
+    numbers = (F.col(name).cast("long") for name in ("conv_id", "turn", "step"))
+    texts = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+    return turns.select(*numbers, *texts)
+
+
+def _examples(
+    turns: DataFrame, outsized: DataFrame, section_turns: int, part_characters: int
+) -> DataFrame:
+    section = F.call_function("div", F.col("turn"), F.lit(section_turns))
+    turn_order = F.asc_nulls_last("turn"), "step", "role", "text"
+    ordered = (
+        attach(turns, _conversation(), outsized)
+        .withColumn("section", F.when(F.isnull("count"), 0).otherwise(section))
+        .repartition("conv_id", "section")
+        .sortWithinPartitions("conv_id", "section", *turn_order)
+        .select("conv_id", "section", "role", "text")
+    )
+    return map_batches(ordered, partial(_assemble, part_characters), _EXAMPLE_SCHEMA)
+
+
 def format_conversations(
-    turns: DataFrame, section_turns: int = 4096, part_characters: int = 1 << 22
+    turns: DataFrame, section_turns: int = _SECTION_TURNS, part_characters: int = _PART_CHARACTERS
 ) -> DataFrame:
     """One example per conversation: `conv_id`, `section`, `part`, `formatted` and `loss_spans`.
 
@@ -76,21 +110,23 @@ def format_conversations(
     Args:
         turns: What `canonical_turns` returns. Other columns are ignored.
     """
-    numbers = (F.col(name).cast("long") for name in ("conv_id", "turn", "step"))
-    texts = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    turns, conversation = stage(turns.select(*numbers, *texts)), composite_key("conv_id")
-    sizes = turns.groupBy(conversation.alias("conversation")).count()
-    outsized = stage(sizes.filter(F.col("count") > section_turns))
-    section = F.call_function("div", F.col("turn"), F.lit(section_turns))
-    turn_order = F.asc_nulls_last("turn"), "step", "role", "text"
-    ordered = (
-        attach(turns, conversation, outsized)
-        .withColumn("section", F.when(F.isnull("count"), 0).otherwise(section))
-        .repartition("conv_id", "section")
-        .sortWithinPartitions("conv_id", "section", *turn_order)
-        .select("conv_id", "section", "role", "text")
-    )
-    return map_batches(ordered, partial(_assemble, part_characters), _EXAMPLE_SCHEMA)
+    turns = stage(_typed(turns))
+    return _examples(turns, _with_more_rows(turns, section_turns), section_turns, part_characters)
+
+
+def format_records(
+    records: DataFrame,
+    section_turns: int = _SECTION_TURNS,
+    part_characters: int = _PART_CHARACTERS,
+    layouts: Sequence[Layout] = LAYOUTS,
+) -> DataFrame:
+    """`canonical_turns` and then `format_conversations`, without storing the turns between them.
+
+    A conversation is outsized here if it has more than `section_turns` records, which their ids
+    tell before any is parsed. Null, tied and repeated rows are treated as by those two functions.
+    """
+    turns = _typed(canonical_turns(records, layouts))
+    return _examples(turns, _with_more_rows(records, section_turns), section_turns, part_characters)
 
 
 def _audit(batches: Batches) -> Batches:
@@ -116,10 +152,20 @@ def audit_examples(examples: DataFrame) -> DataFrame:
     """What each conversation's examples say, from nothing but their text and their loss mask.
 
     Returns `n_turns`; `turns_sha256` of each role and text, with a line break after both;
-    `loss_chars` and `loss_sha256` of the unescaped text under the mask; and `formatted_chars`. A
-    digest must see its input in order, so the parts of a conversation stream through one at a time.
+    `loss_chars` and `loss_sha256` of the unescaped text under the mask; and `formatted_chars`.
+
+    Pass stored examples, since they are read more than once. A conversation in one row is audited
+    where it lies. A digest must see its input in order, so the parts of any other are brought
+    together and stream through one at a time.
     """
-    ordered = examples.repartition("conv_id").sortWithinPartitions(
+    divided = _with_more_rows(examples, 1)
+    keyed = examples.select(_conversation(), *_EXAMPLES.names)
+    whole, parts = (keyed.join(divided, "conversation", how) for how in ("left_anti", "left_semi"))
+    ordered = parts.repartition("conv_id").sortWithinPartitions(
         "conv_id", F.asc_nulls_last("section"), "part"
     )
-    return map_batches(ordered.select("conv_id", "formatted", "loss_spans"), _audit, _AUDIT_SCHEMA)
+
+    def audits(rows: DataFrame) -> DataFrame:
+        return map_batches(rows.select("conv_id", "formatted", "loss_spans"), _audit, _AUDIT_SCHEMA)
+
+    return audits(whole).union(audits(ordered))

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from chartcue.llm.chat import template
-from chartcue.llm.chat.formatting import audit_examples, format_conversations
+from chartcue.llm.chat.formatting import audit_examples, format_conversations, format_records
 from chartcue.llm.chat.layouts import (
     Layout,
     Turn,
@@ -89,8 +89,13 @@ def test_an_unknown_layout_stops_the_job_until_it_is_declared(spark):
     assert_same_rows(canonical_turns(records, [own]).collect(), [(1, 0, 0, "user", "Hi")])
 
 
+def format_in_two_steps(records, *limits):
+    return format_conversations(canonical_turns(records), *limits)
+
+
+@pytest.mark.parametrize("formatter", [format_records, format_in_two_steps])
 @pytest.mark.parametrize("limits", [(), (2, 100)], ids=["whole", "in parts"])
-def test_odd_conversations_read_back_as_they_were(spark, limits):
+def test_odd_conversations_read_back_as_they_were(spark, limits, formatter):
     # In the order in which they must come out.
     conversations = {
         1: [(n, EXCHANGE[n % 2][0], f"turn {n}") for n in range(-3, 30)],
@@ -100,7 +105,7 @@ def test_odd_conversations_read_back_as_they_were(spark, limits):
     }
     rows = [(conv_id, *turn) for conv_id, said in conversations.items() for turn in reversed(said)]
     table = spark.createDataFrame(rows, TABLE).withColumns({"step": F.lit("x"), "record": F.lit(1)})
-    examples = format_conversations(canonical_turns(as_records(table)), *limits)
+    examples = formatter(as_records(table), *limits)
 
     def audit(conv_id, said):
         spoken = "".join(f"{role or ''}\n{text or ''}\n" for _, role, text in said)
@@ -115,6 +120,7 @@ def test_odd_conversations_read_back_as_they_were(spark, limits):
     assert (examples.count() > 20) if limits else (examples.count() == len(conversations))
 
 
-def test_no_conversations(spark):
-    turns = canonical_turns(as_records(spark.createDataFrame([], TABLE)))
-    assert audit_examples(format_conversations(turns)).collect() == []
+@pytest.mark.parametrize("formatter", [format_records, format_in_two_steps])
+def test_no_conversations(spark, formatter):
+    records = as_records(spark.createDataFrame([], TABLE))
+    assert audit_examples(formatter(records)).collect() == []
