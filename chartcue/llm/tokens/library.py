@@ -2,14 +2,14 @@
 
 import json
 import os
-import re
-from operator import attrgetter
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from chartcue.llm.blocks import Block
+from chartcue.llm.blocks import Block, offsets_of
 from chartcue.llm.tokens.spec import (
     BYTE_LEVEL_PATTERN,
     byte_alphabet,
@@ -18,7 +18,25 @@ from chartcue.llm.tokens.spec import (
 )
 
 # Latin or Cyrillic letters after an optional space, which the byte-level pattern never splits.
-_PLAIN_WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ſЀ-џ]+")
+_PLAIN_WORD = r"^ ?[A-Za-zÀ-ÖØ-öø-ſЀ-џ]+$"
+_WORDS_PER_CALL = 48
+
+
+def _inert_byte(spec: dict) -> int | None:
+    """A control byte that no merge involves, if plain words reach the model as they are."""
+    model = spec["model"]
+    affixes = ("continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+    if (
+        not encodes_piecewise(spec)
+        or word_pattern(spec) != BYTE_LEVEL_PATTERN
+        or spec["normalizer"] is not None
+        or any(token["content"].strip().isalpha() for token in spec["added_tokens"])
+        or "merges" not in model
+        or any(map(model.get, affixes))
+    ):
+        return None
+    inert = model["vocab"].keys() - set("".join(map("".join, model["merges"])))
+    return next((byte for byte, letter in enumerate(byte_alphabet()[:32]) if letter in inert), None)
 
 
 class LibraryTokenizer:
@@ -31,30 +49,43 @@ class LibraryTokenizer:
         self._tokenizer.no_padding()
         self.largest_id = max(self._tokenizer.get_vocab().values())
         self.piecewise = encodes_piecewise(spec)
-        self._keeps_plain_words = (
-            self.piecewise
-            and word_pattern(spec) == BYTE_LEVEL_PATTERN
-            and spec["normalizer"] is None
-            and not any(token["content"].strip().isalpha() for token in spec["added_tokens"])
-        )
+        self._separator = _inert_byte(spec)
+        self._letters = np.array(list(map(ord, byte_alphabet())), "<u2")
+
+    def _encode_any(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encoded = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        ids = [encoding.ids for encoding in encoded]
+        sizes = np.fromiter(map(len, ids), np.int64)
+        return np.fromiter(chain.from_iterable(ids), np.int64), offsets_of(sizes)
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Hand the bare model many words at once, with a byte that never merges after each."""
+        block, model = Block.of(words), self._tokenizer.model
+        letters = self._letters[np.insert(block.data, block.offsets[1:], self._separator)]
+        joined = letters.tobytes().decode("utf-16-le")
+        cuts = (block.offsets[:-1] + np.arange(len(words)))[::_WORDS_PER_CALL].tolist()
+        calls = [joined[start:stop] for start, stop in pairwise([*cuts, None])]
+        encoded = Tokenizer(model).encode_batch_fast(calls, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encoded), np.int64)
+        ends = np.flatnonzero(ids == model.token_to_id(chr(self._letters[self._separator])))
+        return np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))
 
     def encode(self, texts: list[str], id_bytes: int) -> pa.BinaryArray:
         """The ids of each text, packed as little-endian unsigned integers of that width.
 
-        A plain word goes straight to the library's model, which takes less than half the time.
+        Plain words go straight to the library's model, which takes a fraction of the time.
         """
         # Spark has already given every core a task.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        words = [self._keeps_plain_words and bool(_PLAIN_WORD.fullmatch(text)) for text in texts]
-        others = [text for text, is_word in zip(texts, words) if not is_word]
-        encoded = iter(self._tokenizer.encode_batch_fast(others, add_special_tokens=False))
-        merge, alphabet, id_of = self._tokenizer.model.tokenize, byte_alphabet(), attrgetter("id")
-        ids, offsets = [], [0]
-        for text, is_word in zip(texts, words):
-            if is_word:
-                ids += map(id_of, merge(text.encode().decode("latin-1").translate(alphabet)))
-            else:
-                ids += next(encoded).ids
-            offsets.append(len(ids))
-        packed = np.array(ids, f"<u{id_bytes}").view(np.uint8)
-        return Block(packed, id_bytes * np.array(offsets)).to_arrow()
+
+        def packed(ids: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+            return Block(ids.astype(f"<u{id_bytes}").view(np.uint8), id_bytes * offsets).to_arrow()
+
+        strings = pa.array(texts, pa.large_string())
+        if self._separator is None:
+            return packed(*self._encode_any(strings))
+        is_word = pc.match_substring_regex(strings, _PLAIN_WORD)
+        others = packed(*self._encode_any(strings.filter(pc.invert(is_word))))
+        words = packed(*self._encode_words(strings.filter(is_word)))
+        places = pc.rank(is_word, tiebreaker="first").to_numpy() - 1
+        return pa.concat_arrays([others, words]).take(places)
