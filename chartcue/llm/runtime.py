@@ -1,9 +1,12 @@
 """What the operators need from Spark: Python on the executors, staged tables and safe joins."""
 
+import ctypes
+import sys
 import threading
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 from typing import TypeVar
 
@@ -15,7 +18,12 @@ from pyspark.sql import functions as F
 from chartcue.operators.joins import join_splittable
 from chartcue.sources.scratch import scratch_folder
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FRUGAL_SETTINGS = {
+    # Nothing needs the shuffle files behind a written table, and they can outgrow the corpus.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch on its way to Python exists several times, and all of them outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "6m",
+}
 _SHIPPING = threading.Lock()
 
 Batches = Iterator[pa.RecordBatch]
@@ -37,10 +45,22 @@ def ship_library(spark: SparkSession) -> None:
         spark.sparkContext.addPyFile(str(archive))
 
 
+def _release_memory() -> None:
+    """Hand back what a task has freed. Its worker lives on, and would otherwise keep its peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`mapInArrow` for a function of this library."""
     ship_library(df.sparkSession)
-    return df.mapInArrow(function, schema)
+
+    def run(batches: Batches) -> Batches:
+        yield from function(batches)
+        _release_memory()
+
+    return df.mapInArrow(run, schema)
 
 
 def map_groups(
@@ -69,6 +89,7 @@ def with_computed(
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for columns in function(batches):
             yield pa.record_batch(columns).to_struct_array()
+        _release_memory()
 
     # The mark keeps Spark from evaluating the function again for each use of its result.
     udf = F.arrow_udf(compute, schema).asNondeterministic()
@@ -78,20 +99,28 @@ def with_computed(
     return computed.withColumns({name: F.col(result)[name] for name in fields}).drop(result)
 
 
+@contextmanager
+def frugal_jobs(spark: SparkSession) -> Iterator[None]:
+    """Spare memory and disk in the jobs of this block, then restore the session's settings."""
+    before = {name: spark.conf.get(name) for name in _FRUGAL_SETTINGS}
+    try:
+        for name, value in _FRUGAL_SETTINGS.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def stage(df: DataFrame) -> DataFrame:
     """Write the rows to the shared scratch folder, tightly compressed, and read them back.
 
-    The table survives the loss of executors. Nothing needs the shuffle files behind it any more,
-    and they can be larger than the corpus, so Spark is told to release them at once.
+    The table survives the loss of executors. The shuffle files behind it are released at once.
     """
     spark = df.sparkSession
     folder = scratch_folder(spark, "stage")
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with frugal_jobs(spark):
         df.write.parquet(folder, compression="zstd")
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(folder)
 
 

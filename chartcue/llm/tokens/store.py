@@ -21,6 +21,7 @@ from chartcue.llm.blocks import Block, offsets_of, slices
 from chartcue.llm.runtime import (
     Batches,
     doc_id,
+    frugal_jobs,
     in_chunks,
     map_batches,
     rows_of,
@@ -89,7 +90,9 @@ def _count_ids(tokens: DataFrame, id_type: str) -> np.ndarray:
         yield pa.record_batch({"id": present, "count": counts[present]})
 
     partial = map_batches(tokens.select("token_ids"), count, "id long, count long")
-    ids, totals = (column.to_numpy() for column in partial.groupBy("id").sum("count").toArrow())
+    with frugal_jobs(tokens.sparkSession):
+        summed = partial.groupBy("id").sum("count").toArrow()
+    ids, totals = (column.to_numpy() for column in summed)
     counts = np.zeros(ids.max(initial=0) + 1, np.int64)
     counts[ids] = totals
     return counts
@@ -142,7 +145,8 @@ def write_token_store(
 
     ordered = tokens.orderBy("doc_id", F.xxhash64("token_ids"))
     blocks = map_batches(ordered, encode_shard, _BLOCK_SCHEMA)
-    blocks.write.options(**_BLOCK_FILE_OPTIONS).parquet(f"{folder}/blocks")
+    with frugal_jobs(spark):
+        blocks.write.options(**_BLOCK_FILE_OPTIONS).parquet(f"{folder}/blocks")
 
     sizes = sorted(_read_blocks(spark, folder).groupBy("shard").sum("n_tokens").collect())
     starts = offsets_of(np.array([size for _, size in sizes], np.int64)).tolist()
