@@ -2,16 +2,19 @@
 
 import unicodedata
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
 
 from chartcue.llm.blocks import Block, slices
+from chartcue.llm.tokens.spec import WORD_ENDING_MARKS
 
 _BLOCK_BYTES = 3 << 20
 _REMEMBERED_PIECES = 1 << 19
 _OTHER, _SPACE, _LETTER = range(3)
+_CUT_BYTES = f" \n{WORD_ENDING_MARKS}".encode()
+_IS_CUT_BYTE = np.isin(np.arange(256), list(_CUT_BYTES))
 
 Encode = Callable[[list[str]], pa.BinaryArray]
 
@@ -35,40 +38,67 @@ def _kind_by_last_two_bytes() -> np.ndarray:
 def cut_into_pieces(block: Block) -> np.ndarray:
     """Offsets at which no word of the usual split patterns can be cut.
 
-    Those are the ends of the texts, a space or line break after anything but white space, and a
-    comma or full stop after a letter.
+    Those are the ends of the texts, a space or line break after anything but white space, a mark
+    after a letter, and an ASCII letter after such a line break.
     """
     data = block.data
-    spots = np.flatnonzero(np.logical_or.reduce([data == byte for byte in b" \n,."]))
+    spots = np.flatnonzero(data <= max(_CUT_BYTES))
+    spots = spots[_IS_CUT_BYTE[data[spots]]]
+    found = data[spots]
     before = _kind_by_last_two_bytes()[data.take(spots - 2, mode="clip"), data[spots - 1]]
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[spots] = (before == _LETTER) | ((before == _OTHER) & (data[spots] <= ord(" ")))
+    cuts[spots] = (before == _LETTER) | ((before == _OTHER) & (found <= ord(" ")))
+    breaks = spots[found == ord("\n")]
+    lowered = data.take(breaks + 1, mode="clip") | 0x20
+    cuts[breaks[cuts[breaks] & (lowered >= ord("a")) & (lowered <= ord("z"))] + 1] = True
     cuts[block.offsets] = True
     return np.flatnonzero(cuts)
 
 
+class KnownPieces:
+    """The ids of a bounded number of pieces. They only save time, so they may be lost at will."""
+
+    def __init__(self, encode: Encode) -> None:
+        self._encode = encode
+        self._pieces = self._ids = pa.array([], pa.binary())
+
+    def encode(self, block: Block) -> pa.BinaryArray:
+        """The packed ids of each text. Only the pieces that are new are really encoded."""
+        cuts, count = cut_into_pieces(block), len(self._pieces)
+        pieces = Block(block.data, cuts).to_arrow()
+        # A dictionary lists values in order of first occurrence, so the known ones come first.
+        coded = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
+        known, fresh = coded.dictionary, coded.dictionary[count:].cast(pa.string())
+        parts = (fresh[part].to_numpy(zero_copy_only=False) for part in slices(fresh, 1 << 17))
+        known_ids = pa.concat_arrays([self._ids, *(self._encode(part.tolist()) for part in parts)])
+        ids = Block.of(known_ids.take(coded.indices[count:]))
+
+        # Frequent words turn up early, so the oldest pieces are the ones worth remembering.
+        while len(known) > _REMEMBERED_PIECES or known.nbytes > 32 * _REMEMBERED_PIECES:
+            known = known[: len(known) * 3 // 4]
+        self._pieces, self._ids = known, known_ids[: len(known)]
+        return Block(ids.data, ids.offsets[np.searchsorted(cuts, block.offsets)]).to_arrow()
+
+
+def text_encoder(encode: Encode, piecewise: bool) -> Callable[[Iterable[pa.Array]], Iterator]:
+    """A function from batches of texts to their packed ids, which can be broadcast.
+
+    With `piecewise`, `encode` sees only pieces that are new to this function. A worker keeps a
+    broadcast between tasks, so its later tasks start with the common words known.
+    """
+    return partial(_encode_batches, encode, KnownPieces(encode) if piecewise else None)
+
+
+def _encode_batches(
+    encode: Encode, known: KnownPieces | None, batches: Iterable[pa.Array]
+) -> Iterator[pa.BinaryArray]:
+    for texts in batches:
+        for part in (texts[rows] for rows in slices(texts, _BLOCK_BYTES)):
+            yield known.encode(Block.of(part)) if known else encode(part.fill_null("").to_pylist())
+
+
 def encode_texts(
     batches: Iterable[pa.Array], encode: Encode, piecewise: bool
 ) -> Iterator[pa.BinaryArray]:
     """The packed ids of every text. With `piecewise`, `encode` sees only pieces that are new."""
-    known, known_ids = pa.array([], pa.binary()), pa.array([], pa.binary())
-    for texts in batches:
-        for rows in slices(texts, _BLOCK_BYTES):
-            if not piecewise:
-                yield encode(texts[rows].fill_null("").to_pylist())
-                continue
-            block = Block.of(texts[rows])
-            cuts = cut_into_pieces(block)
-            pieces = Block(block.data, cuts).to_arrow()
-            # A dictionary lists values in order of first occurrence, so the known ones come first.
-            coded = pa.concat_arrays([known, pieces]).dictionary_encode()
-            fresh = coded.dictionary[len(known) :].cast(pa.string())
-            parts = (fresh[part].to_numpy(zero_copy_only=False) for part in slices(fresh, 1 << 17))
-            known_ids = pa.concat_arrays([known_ids, *(encode(part.tolist()) for part in parts)])
-            ids = Block.of(known_ids.take(coded.indices[len(known) :]))
-            yield Block(ids.data, ids.offsets[np.searchsorted(cuts, block.offsets)]).to_arrow()
-
-            # Frequent words turn up early, so the oldest pieces are the ones worth remembering.
-            known = coded.dictionary
-            while len(known) > _REMEMBERED_PIECES or known.nbytes > 32 * _REMEMBERED_PIECES:
-                known, known_ids = known[: len(known) // 2], known_ids[: len(known) // 2]
+    return text_encoder(encode, piecewise)(batches)

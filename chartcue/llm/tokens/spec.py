@@ -10,6 +10,9 @@ MAX_TOKENIZER_BYTES = 64 << 20
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 WORD_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
+# Under both patterns, each of these marks ends the run of letters before it.
+WORD_ENDING_MARKS = '!"#$%&()*+,-.:;=?'
+
 _LOCAL_NORMALIZERS = (
     {"type": "NFC"},
     {"type": "Lowercase"},
@@ -63,11 +66,12 @@ def has_plain_added_tokens(spec: dict) -> bool:
 
 def encodes_piecewise(spec: dict) -> bool:
     """Whether `cut_into_pieces` is known never to change this tokenizer's ids."""
+    cut_at = set(f" \n{WORD_ENDING_MARKS}")
     return (
         word_pattern(spec) in (BYTE_LEVEL_PATTERN, WORD_LEVEL_PATTERN)
         and all(step in _LOCAL_NORMALIZERS for step in steps_of(spec["normalizer"]))
         and has_plain_added_tokens(spec)
-        and not any(set(token["content"]) & set(" \n,.") for token in spec["added_tokens"])
+        and not any(set(token["content"]) & cut_at for token in spec["added_tokens"])
         and not spec["model"].get("dropout")
     )
 

@@ -31,7 +31,7 @@ from chartcue.llm.runtime import (
 )
 from chartcue.llm.tokens import rans
 from chartcue.llm.tokens.library import LibraryTokenizer
-from chartcue.llm.tokens.pieces import encode_texts
+from chartcue.llm.tokens.pieces import text_encoder
 from chartcue.llm.tokens.spec import read_tokenizer
 from chartcue.sources.files import Folder
 
@@ -63,11 +63,11 @@ def tokenize(
     tokenizer = LibraryTokenizer(read_tokenizer(tokenizer_file))
     if (largest := max(end_id or 0, tokenizer.largest_id)) >> 8 * id_bytes:
         raise ValueError(f"id {largest} does not fit into {id_bytes} bytes")
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    encoder = text_encoder(partial(tokenizer.encode, id_bytes=id_bytes), tokenizer.piecewise)
+    shared = docs.sparkSession.sparkContext.broadcast(encoder)
 
     def encode_task(batches: Iterator[pa.Array]) -> Iterator[dict]:
-        encode = partial(shared.value.encode, id_bytes=id_bytes)
-        return ({"token_ids": ids} for ids in encode_texts(batches, encode, shared.value.piecewise))
+        return ({"token_ids": ids} for ids in shared.value(batches))
 
     ending = b"" if end_id is None else end_id.to_bytes(id_bytes, "little")
     encoded = with_computed(docs, encode_task, "token_ids binary", whole_text())

@@ -32,6 +32,7 @@ PIECES = [
     *("a", "The", "it's", "'LL", "7", "42", ".", ",", "!?", "'", "<|endoftext|>", "<|", "|>"),
     *(" ", " ", "  ", "\n", "\n\n", "\t", "\r", "\x1c", "\x85", "\xa0", "\u2003", "\u3000", "\0"),
     *("é", "e\u0301", "\u0301", "İ", "ΟΔΟΣ", "ß", "ǅ", "Ж", "中文", "한", "½", "😀", "\ufeff"),
+    *('"', "#", "$$", "%", "&", "(", ")", "*", "+", "-", ":", ";", "=", "?", "\nWord"),
     "<|startoftext|>",
     "<|ENDOFTEXT|>",
 ]
