@@ -9,39 +9,41 @@ import numpy as np
 from chartcue.llm.blocks import distinct, offsets_of, ranges
 
 MAX_WEIGHT = 8
-# The votes of a window for one bit must fit into 16 bits.
-MAX_WINDOW = 4096
+# A window's votes for a bit, less those against it, must fit into 16 bits.
+MAX_WINDOW = 4095
 
 _BLOCKS = 4
 _EVERY_LANE = 0x0001000100010001
-_SHIFTS = np.arange(16, dtype=np.uint64)[:, None]
+
+
+def _votes_by_weight_and_byte() -> np.ndarray:
+    """Each weight, for or against each bit of each byte, in the lanes of two 64-bit integers."""
+    signs = 2 * (np.arange(256)[:, None] >> np.arange(8) & 1) - 1
+    lanes = (signs.reshape(256, 2, 4) << 16 * np.arange(4)).sum(axis=2)
+    return np.concatenate([weight * lanes for weight in range(MAX_WEIGHT + 1)])
+
+
+_VOTES = _votes_by_weight_and_byte()
 
 
 class SlidingSimHash:
     """The running sums of the votes of weighted features, from which any window's follow.
 
     One 64-bit integer holds the counters of four bits, so sixteen sums cover a fingerprint. The
-    sums overflow, but their differences over a window are right.
+    sums overflow and borrow from each other, but their differences over a window are right.
     """
 
     def __init__(self, hashes: np.ndarray, weights: np.ndarray) -> None:
-        weights = weights.astype(np.uint64)
-        votes = hashes >> _SHIFTS
-        votes &= _EVERY_LANE
-        votes *= weights
-        self._votes = np.zeros((len(_SHIFTS), len(hashes) + 1), np.uint64)
-        np.cumsum(votes, axis=1, out=self._votes[:, 1:])
-        self._weights = offsets_of(weights.view(np.int64)).view(np.uint64)
+        choices = np.repeat(weights.astype(np.intp) << 8, 8) + hashes.view(np.uint8)
+        self._sums = np.zeros((len(hashes) + 1, 16), np.int64)
+        np.cumsum(_VOTES.take(choices, axis=0).reshape(-1, 16), axis=0, out=self._sums[1:])
+        # With this bias, a counter's top bit is set exactly if the votes for it prevail.
+        self._biased = self._sums + 0x7FFF * _EVERY_LANE
 
     def fingerprints(self, size: int) -> np.ndarray:
         """For each `size` consecutive features, the bits that most of their weight votes for."""
-        half = (self._weights[size:] - self._weights[:-size]) >> 1
-        counters = self._votes[:, size:] - self._votes[:, :-size]
-        # With this bias, a counter's top bit is set exactly if it holds more than half.
-        counters += (0x7FFF - half) * _EVERY_LANE
-        counters &= _EVERY_LANE << 15
-        counters >>= 15 - _SHIFTS
-        return np.bitwise_or.reduce(counters, axis=0)
+        counters = (self._biased[size:] - self._sums[:-size]).view(np.int16)
+        return np.packbits(counters < 0, bitorder="little").view(np.uint64)
 
 
 def _blocks(fingerprints: np.ndarray) -> np.ndarray:
