@@ -65,8 +65,10 @@ def find_leaks(
         benchmark: Has `item_id` and `text`.
         shingle_words: Passages are verified on runs of so many words, weighted by their length.
         threshold: The least share of weight that an item and a passage as long must have in common.
-        radius: In how many of 64 bits the fingerprints of a candidate may differ. For tens of
-            thousands of items, 3 is much faster, and still finds every verbatim copy.
+            Every passage that reaches it is found, also one cut short by an end of the text.
+        radius: In how many of 64 bits the item-sized fingerprints of the passages that are tried
+            first may differ. It changes neither the items found nor their similarity. For tens of
+            thousands of items, 3 is much faster.
         block_characters: About the most text of items that is broadcast and indexed at once. A
             larger benchmark takes several scans of the documents.
     """

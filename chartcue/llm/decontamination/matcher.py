@@ -2,12 +2,14 @@
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from chartcue.llm.blocks import Words
+from chartcue.llm.blocks import Words, run_offsets
+from chartcue.llm.decontamination.overlap import ShingleIndex, shingle_weights
 from chartcue.llm.decontamination.simhash import (
     MAX_WEIGHT,
     MAX_WINDOW,
@@ -50,28 +52,50 @@ def weighted_similarity(ours: Counter, theirs: Counter) -> float:
     return 2 * (ours & theirs).total() / (ours.total() + theirs.total())
 
 
+def _weights(words: Words) -> np.ndarray:
+    return np.minimum(words.ends - words.starts, MAX_WEIGHT)
+
+
 def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Each word's hash and weight. Longer words are rarer, and so say more."""
-    return words.hashes(), np.minimum(words.ends - words.starts, MAX_WEIGHT)
+    return words.hashes(), _weights(words)
+
+
+def _search(
+    index: HammingIndex, words: Words, covered: int, base: int, prints: np.ndarray
+) -> np.ndarray:
+    """The texts, first words and stored fingerprints of the matches that lie within one text."""
+    windows, probes = index.search(prints)
+    starts = base + windows
+    rows = np.searchsorted(words.offsets, starts, "right") - 1
+    within = starts + covered <= words.offsets[rows + 1]
+    return np.stack([rows, starts - words.offsets[rows], probes])[:, within]
 
 
 class ItemMatcher:
-    """Proposes passages by the SimHash of item-sized windows, and verifies them on their shingles.
+    """Proposes passages by the SimHash of their windows, and verifies them on their shingles.
 
-    Every window of an item is indexed, and every window of a text is looked up. So a passage is
-    always found if one of its windows lies within `radius` of the item's, as for any verbatim copy.
+    A passage is as long as the item, or cut short by an end of the text. Those with an item-sized
+    window within `radius` of the item's are tried first. Trimmed and edited quotes often lie
+    farther away, so shingle-sized windows are indexed too, and propose every passage that can reach
+    the threshold. The best similarity is therefore that of trying all passages, at any radius.
     """
 
     def __init__(self, items: pa.Array, radius: int, shingle_words: int, threshold: float) -> None:
         self._items = Words.normalized(items)
         self._shingle_words, self._threshold = shingle_words, threshold
         hashes, weights = _features(self._items)
-        probes = defaultdict(list)
-        for item in np.flatnonzero(self._items.counts):
+        probes, shingles = defaultdict(list), defaultdict(list)
+        for item in np.flatnonzero(self._items.counts).tolist():
             own = slice(*self._items.offsets[item : item + 2])
             size = window_size(own.stop - own.start)
-            prints = SlidingSimHash(hashes[own], weights[own]).fingerprints(size)
+            sliding = SlidingSimHash(hashes[own], weights[own])
+            prints = sliding.fingerprints(size)
             probes[size].append((prints, np.full(len(prints), item), np.arange(len(prints))))
+            size = min(shingle_words, int(own.stop - own.start))
+            prints = sliding.fingerprints(size)
+            shingles[size].append((item, prints, shingle_weights(weights[own], size)))
+        self._shingles = {size: ShingleIndex(size, parts) for size, parts in shingles.items()}
         self._indexes = {}
         for size, parts in probes.items():
             prints, owners, shifts = map(np.concatenate, zip(*parts))
@@ -80,11 +104,12 @@ class ItemMatcher:
     def _windows(self, words: Words) -> Iterator[tuple[int, int, int, np.ndarray]]:
         """Runs of fingerprints: the index they are for, their own size, and their first word."""
         hashes, weights = _features(words)
-        widest = max(self._indexes, default=0)
+        sizes = sorted({*self._indexes, *self._shingles})
+        widest = max(sizes, default=0)
         for base in range(0, len(hashes), _WINDOWS_AT_ONCE):
             part = slice(base, base + _WINDOWS_AT_ONCE + widest)
             sliding = SlidingSimHash(hashes[part], weights[part])
-            for size in self._indexes:
+            for size in sizes:
                 yield size, size, base, sliding.fingerprints(size)[:_WINDOWS_AT_ONCE]
         # A text that is shorter than a window can still hold most of an item, so it counts as one.
         for row in np.flatnonzero((words.counts > 0) & (words.counts < widest)):
@@ -95,35 +120,48 @@ class ItemMatcher:
                 if size > stop - first:
                     yield size, stop - first, first, whole
 
-    def _candidates(self, words: Words) -> dict[tuple[int, int], Counter]:
-        """For each text and item, the words at which the item might start, with their votes."""
-        candidates = defaultdict(Counter)
-        for size, covered, base, prints in self._windows(words):
-            index, owners, shifts = self._indexes[size]
-            windows, probes = index.search(prints)
-            starts = base + windows
-            rows = np.searchsorted(words.offsets, starts, "right") - 1
-            within = starts + covered <= words.offsets[rows + 1]
-            found = np.stack([rows, owners[probes], starts - shifts[probes]], axis=1)[within]
-            for row, item, start in found.tolist():
-                candidates[row, item][start] += 1
+    def _candidates(self, words: Words) -> dict[tuple[int, int], list[tuple[float, int]]]:
+        """For each text and item, where it might start, by falling bound on the similarity."""
+        votes, matches = defaultdict(Counter), defaultdict(list)
+        for size, covered, *run in self._windows(words):
+            if size in self._indexes:
+                index, owners, shifts = self._indexes[size]
+                rows, starts, probes = _search(index, words, covered, *run)
+                found = np.stack([rows, owners[probes], starts - shifts[probes]], axis=1)
+                for row, item, start in found.tolist():
+                    votes[row, item][start] += 1
+            if size in self._shingles and covered == size:
+                matches[size].append(_search(self._shingles[size].fingerprints, words, size, *run))
+        candidates = defaultdict(list)
+        for pair, counts in votes.items():
+            ranked = sorted(counts.items(), key=lambda vote: (-vote[1], vote[0]))
+            candidates[pair] = [(1.0, start) for start, _ in ranked]
+        weights = _weights(words)
+        for size, parts in matches.items():
+            rows, places, probes = np.concatenate(parts, axis=1)
+            for first, stop in pairwise(run_offsets(rows).tolist()):
+                row, own = int(rows[first]), slice(first, stop)
+                text = weights[slice(*words.offsets[row : row + 2])], places[own], probes[own]
+                for item, passages in self._shingles[size].passages(*text, self._threshold):
+                    candidates[row, item] += passages
         return candidates
 
     def leaks(self, texts: pa.Array) -> Iterator[Leak]:
         """The best passage for each text and item that reach the threshold."""
         words = Words.normalized(texts)
-        for (row, item), votes in self._candidates(words).items():
+        for (row, item), passages in self._candidates(words).items():
             wanted = self._items.spelled(*self._items.offsets[item : item + 2])
             size = min(self._shingle_words, len(wanted))
             shingles = weighted_shingles(wanted, size)
             text_first, text_stop = words.offsets[row : row + 2].tolist()
             best = Leak(row, item, 0, 0, 0.0)
-            for start, _ in sorted(votes.items(), key=lambda vote: (-vote[1], vote[0])):
+            for bound, start in passages:
+                if bound <= best.similarity:
+                    break
+                start += text_first
                 first, stop = max(start, text_first), min(start + len(wanted), text_stop)
                 passage = weighted_shingles(words.spelled(first, stop), size)
                 if (similarity := weighted_similarity(shingles, passage)) > best.similarity:
                     best = Leak(row, item, first - text_first, stop - first, similarity)
-                if similarity == 1:
-                    break
             if best.similarity >= self._threshold:
                 yield best

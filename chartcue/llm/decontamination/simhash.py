@@ -54,14 +54,15 @@ class HammingIndex:
     """Finds every stored fingerprint that differs from a query in at most `radius` bits.
 
     Of their four 16-bit blocks, one must then differ in at most `radius // 4` bits. Each block's
-    table lists a fingerprint under all values that near, so a query takes four lookups.
+    table lists a fingerprint under all values that near, so a query takes four lookups. Below a
+    radius of 3 it takes fewer, since one of any `radius + 1` blocks is equal.
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int) -> None:
         self._fingerprints, self._radius = fingerprints, radius
         flips = np.flatnonzero(np.bitwise_count(np.arange(1 << 16)) <= radius // _BLOCKS)
         self._tables = []
-        for block in _blocks(fingerprints):
+        for block in _blocks(fingerprints)[: radius + 1]:
             keys = (block[:, None] ^ flips).ravel()
             sizes = np.bincount(keys, minlength=1 << 16)
             entries = (np.argsort(keys) // len(flips)).astype(np.int32)

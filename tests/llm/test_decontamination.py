@@ -75,6 +75,65 @@ def test_altered_items_are_found_as_by_trying_every_passage():
     assert len(leaks) >= 0.95 * len(expected) > 70
 
 
+def closest_by_brute_force(item, text, shingle_words):
+    """The best similarity over every stretch as long as the item, cut at the ends of the text."""
+    wanted, words = item.encode().split(), text.encode().split()
+    size = min(shingle_words, len(wanted))
+    shingles = weighted_shingles(wanted, size)
+    passages = (words[max(at, 0) : at + len(wanted)] for at in range(1 - len(wanted), len(words)))
+    return max(weighted_similarity(shingles, weighted_shingles(p, size)) for p in passages)
+
+
+def assert_found_as_by_brute_force(items, texts, shingle_words, threshold):
+    expected = {
+        (row, number): similarity
+        for row, text in enumerate(texts)
+        for number, item in enumerate(items)
+        if (similarity := closest_by_brute_force(item, text, shingle_words)) >= threshold
+    }
+    leaks = ItemMatcher(pa.array(items), 7, shingle_words, threshold).leaks(pa.array(texts))
+    assert sorted((leak[:2], leak.similarity) for leak in leaks) == sorted(expected.items())
+    return list(expected.values())
+
+
+@pytest.mark.parametrize("length", [27, 33, 41, 51, 63, 120])
+def test_trimmed_and_edited_quotes_are_found_down_to_the_threshold(length):
+    rng = np.random.default_rng(length)
+    item, texts = prose(length, length), []
+    # Made-up quotes, corrupted on purpose: trimmed, with words replaced, added or left out.
+    for n in range(120):
+        front, back = rng.integers(0, length // 7 + 1, 2)
+        words = item.split()[front : length - back]
+        for at in rng.integers(0, len(words), n % 4):
+            words[at : at + rng.integers(2)] = ["altered"] * rng.integers(2)
+        texts.append(" ".join([prose(1000 + n, n % 3 * 20), *words, prose(2000 + n, n % 5 * 9)]))
+    similarities = assert_found_as_by_brute_force([item], texts, 5, 0.8)
+    assert min(similarities) < 0.82 and 30 < len(similarities) < len(texts)
+
+
+@pytest.mark.parametrize(
+    "shingle_words, threshold", [(1, 0.9), (2, 0.8), (3, 0.5), (5, 0.8), (9, 1)]
+)
+def test_repetitive_and_short_texts_are_matched_as_by_brute_force(shingle_words, threshold):
+    rng = np.random.default_rng(shingle_words)
+    items, texts = (
+        [" ".join(rng.choice(["a", "of", "lengthiest"], n)) for n in range(1, most)]
+        for most in (16, 50)
+    )
+    assert assert_found_as_by_brute_force(items, texts, shingle_words, threshold)
+
+
+def test_trimmed_quotes_in_long_documents_are_marked_and_dropped(spark, corpus):
+    items = [(n, prose(n, 51)) for n in range(12)]
+    quotes = [" ".join(text.split()[3:48]) for _, text in items]
+    rows = [(n, f"{prose(100, 8170)} {quote} {prose(101, 40)}") for n, quote in enumerate(quotes)]
+    docs = corpus([*rows, (99, " ".join(quotes[0].split()[:25]))])
+    benchmark = spark.createDataFrame(items, ITEMS)
+    found = with_extras_intact(mark_contaminated(docs, benchmark), "doc_id", "item_id")
+    assert_same_rows(found, [*((n, n) for n in range(12)), (99, None)])
+    assert [row.doc_id for row in drop_contaminated(docs, benchmark).collect()] == [99]
+
+
 def test_odd_documents_and_items_in_several_blocks(spark, corpus):
     first, second, short = prose(1, 28), prose(2, 60), "Is it so?"
     items = [(1, first), (9, first), (2, second), (None, short), (4, None), (5, "?!"), (2, second)]
