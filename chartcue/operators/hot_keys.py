@@ -1,5 +1,6 @@
 """Giving the few very large keys a plan of their own, so that all others can take the cheap one."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -11,34 +12,50 @@ from chartcue.sources.scratch import materialize
 # The session setting for the most rows of one key that are ever gathered in one task.
 HOT_KEY_SETTING = "spark.chartcue.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 50_000
+# The session setting for about how many rows, of all its keys together, one task sorts.
+TASK_ROWS_SETTING = "spark.chartcue.taskRows"
+_DEFAULT_TASK_ROWS = 250_000
 
 Plan = Callable[[DataFrame], DataFrame]
 
 
+def task_count(df: DataFrame) -> int:
+    """How many tasks keep every core busy and each task's share of the rows bounded.
+
+    Spark sizes tasks by compressed bytes. That gives one task millions of narrow rows, of which
+    every sort and aggregate in its stage then holds a copy. This counts the rows instead.
+    """
+    spark = df.sparkSession
+    share = int(spark.conf.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS)))
+    return max(math.ceil(df.count() / share), spark.sparkContext.defaultParallelism)
+
+
 def route_by_key_size(df: DataFrame, keys: Sequence[str], ordinary: Plan, hot: Plan) -> DataFrame:
     """Apply `hot` to the rows of hot keys and `ordinary` to all others.
 
-    This first counts the rows per key, which reads the key columns only. So `df` should be a scan
-    or a stored table. Keys must not be null.
+    This first counts the rows, per key and in all, which reads the key columns only. So `df` should
+    be a scan or a stored table. Keys must not be null.
 
     Args:
         ordinary: Gets its rows partitioned by key, and so can deduplicate, sort and group within a
-            key without another shuffle.
+            key without another shuffle. More rows make more partitions, not larger ones.
         hot: Must never gather a key in one task. It is not even planned if no key is hot.
     """
     limit = int(df.sparkSession.conf.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
     hot_keys = materialize(df.groupBy(*keys).count().filter(F.col("count") > limit).drop("count"))
+    tasks = task_count(df)
     if hot_keys.isEmpty():
-        return ordinary(df.repartition(*keys))
-    small = join_splittable(df, hot_keys, keys, "left_anti").repartition(*keys)
+        return ordinary(df.repartition(tasks, *keys))
+    small = join_splittable(df, hot_keys, keys, "left_anti").repartition(tasks, *keys)
     return ordinary(small).unionByName(hot(join_splittable(df, hot_keys, keys, "left_semi")))
 
 
-def with_range(df: DataFrame, order_by: Sequence[str]) -> DataFrame:
+def with_range(df: DataFrame, order_by: Sequence[str], ranges: int | None = None) -> DataFrame:
     """Cut rows into ranges of about equal size, numbered in `_range` in the order of `order_by`.
 
     Unlike slots of time, ranges also divide a burst. Rows that tie stay together. The cuts come
-    from a random sample, so the result is stored before anything reads it twice.
+    from a random sample, so the result is stored before anything reads it twice. Spark chooses the
+    number of `ranges` unless it is given.
     """
-    ranged = df.repartitionByRange(*order_by).withColumn("_range", F.spark_partition_id())
-    return materialize(ranged)
+    cut = df.repartitionByRange(ranges, *order_by) if ranges else df.repartitionByRange(*order_by)
+    return materialize(cut.withColumn("_range", F.spark_partition_id()))

@@ -14,10 +14,16 @@ from pyspark.sql import functions as F
 
 from chartcue.functions.codes import is_true
 from chartcue.functions.times import shift_time, time_slot
-from chartcue.operators.hot_keys import route_by_key_size, with_range
+from chartcue.operators.hot_keys import route_by_key_size, task_count, with_range
 from chartcue.operators.joins import join_splittable
 
 
+def _distinct_by_range(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    """The distinct rows in ranges of bounded size, each `_range` in a task of its own."""
+    tasks = task_count(rows)
+    return with_range(rows.distinct(), order_by, tasks).repartitionById(tasks, "_range")
+
+
 def with_next(
     df: DataFrame, keys: Sequence[str], order_by: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
@@ -33,7 +39,7 @@ def with_next(
         return rows.distinct().withColumn("next", following.over(in_key))
 
     def sliced(rows: DataFrame) -> DataFrame:
-        local = with_range(rows.distinct(), [*keys, *order_by]).withColumns(
+        local = _distinct_by_range(rows, [*keys, *order_by]).withColumns(
             {"_next": following.over(in_range), "_opens_range": F.row_number().over(in_range) == 1}
         )
         closes_range = F.isnull("_next")
@@ -64,7 +70,7 @@ def collapse_runs(
         return _runs(rows.distinct(), keys, order_by, value)
 
     def sliced(rows: DataFrame) -> DataFrame:
-        ranged = with_range(rows.distinct(), [*keys, *order_by])
+        ranged = _distinct_by_range(rows, [*keys, *order_by])
         return _stitch_runs(_runs(ranged, [*keys, "_range"], order_by, value), keys, value)
 
     return route_by_key_size(df, keys, whole, sliced)
