@@ -42,3 +42,11 @@ def largest_task(spark, source, query):
 
 def test_status_periods_are_found_in_bounded_tasks(spark, log):
     assert largest_task(spark, log, analytics.status_intervals) <= 3 * TASK_ROWS
+
+
+def test_sittings_are_found_in_bounded_tasks_beside_a_busy_account(spark, settings, log):
+    settings({hot_keys.HOT_KEY_SETTING: 200})
+    history = f"{log}/note_history.parquet"
+    busy = spark.read.parquet(history).filter("note_id < 5").withColumn("user_id", F.expr("-1L"))
+    busy.write.mode("append").parquet(history)
+    assert largest_task(spark, log, analytics.user_work_sessions) <= 3 * TASK_ROWS
