@@ -50,3 +50,7 @@ def test_sittings_are_found_in_bounded_tasks_beside_a_busy_account(spark, settin
     busy = spark.read.parquet(history).filter("note_id < 5").withColumn("user_id", F.expr("-1L"))
     busy.write.mode("append").parquet(history)
     assert largest_task(spark, log, analytics.user_work_sessions) <= 3 * TASK_ROWS
+
+
+def test_status_steps_are_counted_in_bounded_tasks(spark, log):
+    assert largest_task(spark, log, analytics.status_transitions) <= 3 * TASK_ROWS
