@@ -71,6 +71,22 @@ def _with_hash(columns: Iterable[str], salt: int) -> list[str]:
     return [*quoted, f"hash({salt}, {', '.join(quoted)})"]
 
 
+def join_by_first_key(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An equi-join on all `keys` that is partitioned by the first alone, which must not be hot.
+
+    Joins, windows and aggregates that have only that key in common can then share one shuffle.
+    """
+    hidden = {key: f"_right_{key}" for key in keys}
+    first, *others = keys
+    matches = F.col(first) == F.col(hidden[first])
+    for key in others:
+        # Spark would partition by every key that is compared with an equals sign.
+        matches &= F.col(key).between(F.col(hidden[key]), F.col(hidden[key]))
+    return left.join(right.withColumnsRenamed(hidden), matches, how).drop(*hidden.values())
+
+
 def join_semi(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep the rows whose keys occur in `other`, however often they occur there."""
     return join_splittable(df, other.select(*keys).distinct(), keys, "left_semi")
@@ -83,6 +99,12 @@ def narrow_to(df: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     return join_splittable(sieve(df, keys, key), few, [key], "left_semi")
 
 
+def prune_to(df: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """`narrow_to` without a shuffle of `df`. Some other rows may stay, for a later join to drop."""
+    keys = stored.select(key)
+    return narrow_to(df, keys, key) if fits_broadcast(keys) else sieve(df, keys, key)
+
+
 def join_anti(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep the rows whose keys do not occur in `other`."""
     return join_splittable(df, other.select(*keys).distinct(), keys, "left_anti")

@@ -10,7 +10,15 @@ from chartcue.config import PINNED_RUN, ReportConfig
 from chartcue.functions.codes import sentinel_fallback, yes_no_flag
 from chartcue.functions.text import text_equals
 from chartcue.operators.filters import filter_between, filter_equals
-from chartcue.operators.joins import group_max, join_role, join_splittable, join_time_window
+from chartcue.operators.hot_keys import task_count
+from chartcue.operators.joins import (
+    group_max,
+    join_by_first_key,
+    join_role,
+    join_splittable,
+    join_time_window,
+    prune_to,
+)
 from chartcue.operators.pruning import fits_broadcast, sieve
 from chartcue.operators.ranking import keep_greatest, latest_per_key
 from chartcue.plans.clock import Clock, single_run
@@ -84,17 +92,29 @@ def describe_changes(
         keep: Columns of `changes` to carry along after the activity's own.
         in_force: Given a role, whether the roster row joined in that role applies to the change.
     """
+    authored = _join_author(changes, roster, in_force("author"))
+    attended = _join_attending(authored, roster, config, in_force("editor"))
+    return _activity_rows(attended, config, keep)
+
+
+def _join_author(notes: DataFrame, roster: DataFrame, where: Column | None = None) -> DataFrame:
+    return join_role(notes, roster, "author_id", "provider_id", "author", "inner", where)
+
+
+def _join_attending(
+    changes: DataFrame, roster: DataFrame, config: ReportConfig, where: Column | bool = True
+) -> DataFrame:
+    is_attending = text_equals("editor_occupation", config.attending_role) & where
+    return join_role(changes, roster, "user_id", "provider_id", "editor", "left", is_attending)
+
+
+def _activity_rows(attended: DataFrame, config: ReportConfig, keep: Sequence[str]) -> DataFrame:
+    """Shape changes that have met their note, author and attending."""
     label = status_label(config)
     if config.finalized_only:
-        changes = filter_equals(changes, to_be_signed=0)
+        attended = filter_equals(attended, to_be_signed=0)
         label = F.lit(config.finalized_label)
 
-    authored = join_role(
-        changes, roster, "author_id", "provider_id", "author", "inner", in_force("author")
-    )
-    is_attending = text_equals("editor_occupation", config.attending_role) & in_force("editor")
-    attended = join_role(authored, roster, "user_id", "provider_id", "editor", "left", is_attending)
-
     by_resident = text_equals("author_occupation", config.resident_role)
     described = {
         "signed_at": F.col("created_at"),
@@ -111,6 +131,32 @@ def describe_changes(
     return attended.withColumns(described).select(*ACTIVITY_SCHEMA.names, *keep)
 
 
+def _with_own_visits(
+    notes: DataFrame, tables: Tables, config: ReportConfig, clock: Clock
+) -> DataFrame:
+    """`keep_in_scope`, shuffling only the visits of these notes."""
+    if not fits_broadcast(tables["visits"]):
+        notes = materialize(notes)
+        tables = {**tables, "visits": sieve(tables["visits"], notes, "visit_id")}
+    return keep_in_scope(notes, tables, config, clock)
+
+
+def _describe_note_by_note(
+    changes: DataFrame, tables: Tables, config: ReportConfig, clock: Clock
+) -> DataFrame:
+    """The activity rows of the stored latest changes of many windows that share a run time.
+
+    A note meets its visit and author once, whatever its number of days. Its changes stay narrow
+    until the last join, which leaves the full rows partitioned by note for all that follows. No
+    note is hot, since only the ties of each of its days are left.
+    """
+    roster = materialize(build_roster(tables, config))
+    notes = prune_to(codable_notes(tables, config), changes, "note_id")
+    authored = _join_author(_with_own_visits(notes, tables, config, clock), roster)
+    attended = _join_attending(changes, roster, config).repartition(task_count(changes), "note_id")
+    return _activity_rows(join_by_first_key(attended, authored, HISTORY_KEYS), config, clock.keys)
+
+
 def _describe_stored_changes(
     changes: DataFrame,
     tables: Tables,
@@ -120,11 +166,7 @@ def _describe_stored_changes(
 ) -> DataFrame:
     """The activity rows of stored changes. Only their own notes and visits are shuffled."""
     notes = sieve(codable_notes(tables, config), changes, "note_id")
-    changes = join_splittable(changes, notes, HISTORY_KEYS)
-    if not fits_broadcast(tables["visits"]):
-        changes = materialize(changes)
-        tables = {**tables, "visits": sieve(tables["visits"], changes, "visit_id")}
-    changes = keep_in_scope(changes, tables, config, clock)
+    changes = _with_own_visits(join_splittable(changes, notes, HISTORY_KEYS), tables, config, clock)
     keep = [*clock.keys, *{"history_at"}.intersection(changes.columns)]
     if clock.varies:
         rosters = build_roster_periods(tables, config, clock)
@@ -174,6 +216,8 @@ def describe_latest_changes(
     """The rows of `latest_note_status` for each run, from stored `last_window_changes`."""
     # Repeats of a code would multiply once per role, only to collapse again at the end.
     tables = {**tables, "provider_ids": tables["provider_ids"].distinct()}
+    if clock.shares_run_time:
+        return _describe_note_by_note(changes, tables, config, clock).distinct()
     described = _describe_stored_changes(changes, tables, config, clock)
     # Only ties are left of each note, so one shuffle can serve both this and the next join.
     return described.repartition(*NOTE_KEYS, *clock.keys).distinct()

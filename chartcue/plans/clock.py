@@ -41,6 +41,11 @@ class Clock:
         """Whether rows can have a later run time than the first."""
         return self.run_time is not self.first_run_time
 
+    @property
+    def shares_run_time(self) -> bool:
+        """Whether several windows are judged at one time, so that a note looks the same in all."""
+        return bool(self.keys) and not self.varies
+
     def stamp_window(self, df: DataFrame) -> DataFrame:
         """Put the window's bounds on every row."""
         return df.withColumns({"window_start": self.window_start, "window_end": self.window_end})

@@ -14,7 +14,7 @@ from chartcue.operators.joins import (
     least_per_key,
     lookup_first,
     lookup_via_bridge,
-    narrow_to,
+    prune_to,
 )
 from chartcue.plans.clock import Clock
 from chartcue.sources.schemas import NOTE_KEYS
@@ -92,7 +92,8 @@ def observation_facts(
     """`attested` and `service` per wanted note and run of the clock, both from one scan.
 
     Observations are narrowed to those notes, and values to those observations, before either is
-    aggregated. So what is shuffled follows the size of the day and not that of the archive.
+    aggregated. So what is shuffled follows the size of the day and not that of the archive. A few
+    other notes may come along. Runs that share their run time share one row, without their keys.
 
     Args:
         wanted: Stored rows with a `note_id` and the clock's keys.
@@ -100,12 +101,13 @@ def observation_facts(
     attests, names_service = is_attestation_item(config), is_service_item(config)
     observed = live_observations(tables, attests | names_service)
     observed = filter_lookback(observed, "recorded_at", clock.first_run_time, config.lookback_days)
-    observed = narrow_to(observed, wanted, "note_id")
-    if clock.keys:
-        runs = wanted.select("note_id", *clock.keys).distinct()
+    observed = prune_to(observed, wanted, "note_id")
+    run_keys = () if clock.shares_run_time else clock.keys
+    if run_keys:
+        runs = wanted.select("note_id", *run_keys).distinct()
         observed = join_splittable(observed, runs, ["note_id"])
     observed = materialize(
-        observed.groupBy(*NOTE_KEYS, *clock.keys, "observation_doc_id").agg(
+        observed.groupBy(*NOTE_KEYS, *run_keys, "observation_doc_id").agg(
             F.max(F.when(attests, F.col("recorded_at"))).alias("attested_at"),
             F.max(F.when(names_service, F.col("recorded_at"))).alias("service_named_at"),
         )
@@ -115,11 +117,11 @@ def observation_facts(
         return is_recent(time, clock.run_time, config.lookback_days)
 
     topics = filter_present(observed, "service_named_at").select("observation_doc_id")
-    values = narrow_to(active_values(tables), topics, "observation_doc_id")
+    values = prune_to(active_values(tables), topics, "observation_doc_id")
     values = least_per_key(values, VALUE_KEYS, "item_value")
     return (
         join_left_lookup(observed, values, VALUE_KEYS)
-        .groupBy(*NOTE_KEYS, *clock.keys)
+        .groupBy(*NOTE_KEYS, *run_keys)
         .agg(
             F.bool_or(counts("attested_at")).alias("attested"),
             F.min(F.when(counts("service_named_at"), F.col("item_value"))).alias("service"),

@@ -11,6 +11,7 @@ from chartcue.config import PINNED_RUN, PINNED_WINDOW, ReportConfig
 from chartcue.functions.codes import is_true, yes_no_flag
 from chartcue.functions.times import day_of
 from chartcue.operators.filters import is_on_days
+from chartcue.operators.joins import join_by_first_key
 from chartcue.operators.ranking import sort_rows
 from chartcue.plans.activity import (
     build_activity,
@@ -80,8 +81,11 @@ def _report(latest: DataFrame, facts: DataFrame, clock: Clock) -> DataFrame:
     The latest changes are distinct and every dropped column follows from the note id, so the
     report is distinct without another shuffle.
     """
-    # Both sides are already partitioned by these keys.
-    observed = latest.join(facts, [*NOTE_KEYS, *clock.keys], "left")
+    # Either join leaves the latest changes in the partitions that they already have.
+    if clock.shares_run_time:
+        observed = join_by_first_key(latest, facts, NOTE_KEYS, "left")
+    else:
+        observed = latest.join(facts, [*NOTE_KEYS, *clock.keys], "left")
     flagged = observed.withColumn("attestation_present", yes_no_flag(F.col("attested")))
     return clock.stamp_window(flagged).select(*clock.keys, *REPORT_SCHEMA.names)
 

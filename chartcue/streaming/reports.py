@@ -62,15 +62,19 @@ def stream_daily_report(
     start, end = day_window("report_date")
     own_day = replace(single_run(config), window_start=start, window_end=end, keys=("report_date",))
     keys = ["report_date", "note_id"]
-    reports = table_by_note(spark, f"{destination}/reports", DATED_REPORT_SCHEMA, keys)
+    reports = table_by_note(
+        spark, f"{destination}/reports", DATED_REPORT_SCHEMA, keys, sort_per_file=True
+    )
 
     def update(changes: DataFrame, batch_id: int) -> None:
         tables = read_tables(spark, source, *ROSTER_TABLES, *SCOPE_TABLES, *SERVICE_TABLES)
         tables["note_history"] = changes
-        arrived = materialize(report_of_history(tables, config, own_day))
-        stored = reports.read(matching=arrived.select(*keys), before=batch_id)
-        # Only ties are left of each note and day, so they need no combining before the shuffle.
-        candidates = arrived.unionByName(stored).repartition(*keys)
+        candidates = report_of_history(tables, config, own_day)
+        if reports.batch_ids(before=batch_id):
+            arrived = materialize(candidates)
+            stored = reports.read(matching=arrived.select(*keys), before=batch_id)
+            # Only ties are left of each note and day, so they need no combining before the shuffle.
+            candidates = arrived.unionByName(stored).repartition("note_id")
         reports.upsert(latest_per_key(candidates, keys, "signed_at"), batch_id)
 
     dated = change_stream(spark, source, pace).withColumn("report_date", day_of("history_at"))

@@ -27,6 +27,8 @@ class UpsertTable:
         keys: Columns that are never null. Without any, every batch just adds its rows.
         sorted_by: An integer column by which rows are looked up. Batches are stored in its order,
             so that a lookup reads only the pages in which its values lie.
+        sort_per_file: Sort each file of a new batch by itself. That spares wide rows a shuffle, but
+            a lookup reads pages of all those files until the batch is folded.
     """
 
     def __init__(
@@ -37,6 +39,7 @@ class UpsertTable:
         keys: Sequence[str] = (),
         fan_in: int = 16,
         sorted_by: str | None = None,
+        sort_per_file: bool = False,
     ) -> None:
         if fan_in < 2:
             raise ValueError("at least two batches must be folded at a time")
@@ -44,6 +47,7 @@ class UpsertTable:
         self._keys = keys
         self._fan_in = fan_in
         self._sorted_by = sorted_by
+        self._sort_per_file = sort_per_file
 
     def batch_ids(self, before: int | None = None) -> list[int]:
         """The stored batches, in order; all of them or those `before` one."""
@@ -59,6 +63,10 @@ class UpsertTable:
         if self._sorted_by is None:
             self._batches.replace_partition(batch_id, rows, forget)
             return
+        if self._sort_per_file and not forget:
+            ordered = rows.sortWithinPartitions(self._sorted_by)
+            self._batches.replace_partition(batch_id, ordered, **_LOOKUP_LAYOUT)
+            return
         # Sorting reads the rows twice, first for a sample.
         with cached(rows):
             ordered = rows.orderBy(self._sorted_by)
@@ -99,7 +107,13 @@ class UpsertTable:
 
 
 def table_by_note(
-    spark: SparkSession, location: str, schema: StructType, keys: Sequence[str] = ("note_id",)
+    spark: SparkSession,
+    location: str,
+    schema: StructType,
+    keys: Sequence[str] = ("note_id",),
+    sort_per_file: bool = False,
 ) -> UpsertTable:
     """A table in which each batch looks up the notes that it touches."""
-    return UpsertTable(spark, location, schema, keys, sorted_by="note_id")
+    return UpsertTable(
+        spark, location, schema, keys, sorted_by="note_id", sort_per_file=sort_per_file
+    )

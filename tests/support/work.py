@@ -35,6 +35,7 @@ class Work:
 
     read: int = 0
     shuffled: int = 0
+    shuffled_bytes: int = 0
     largest_task: int = 0
 
 
@@ -56,6 +57,7 @@ def measured_work(spark):
         stage = core.statusStore().lastStageAttempt(stage_id)
         work.read += stage.inputRecords()
         work.shuffled += stage.shuffleWriteRecords()
+        work.shuffled_bytes += stage.shuffleWriteBytes()
         if stage.shuffleReadRecords() > work.largest_task:
             tasks = core.statusStore().taskList(stage_id, stage.attemptId(), stage.numTasks())
             fetched = (

@@ -17,7 +17,7 @@ from chartcue.streaming.runner import Pace
 from chartcue.streaming.upserts import UpsertTable, table_by_note
 from tests.support.compare import assert_matches_spec, assert_same_rows
 from tests.support.failures import stopped_after_publishing
-from tests.support.hospital import NOON, TICK, Hospital, write_rows
+from tests.support.hospital import ATTESTATION_ITEM, NOON, SERVICE_ITEM, TICK, Hospital, write_rows
 from tests.support.work import measured_work
 
 HOUR = timedelta(hours=1)
@@ -156,6 +156,49 @@ def test_a_small_batch_reads_only_the_state_that_it_touches(spark, tmp_path):
     assert work.read < 20_000
 
 
+def test_a_batch_sorted_file_by_file_is_not_shuffled_and_can_be_looked_up(spark, tmp_path):
+    table = table_by_note(spark, str(tmp_path), schema_of(note_id=ID), sort_per_file=True)
+    scattered = spark.range(0, 400_000, 1, 4).selectExpr("id * 7919 % 400000 AS note_id")
+    with measured_work(spark) as storing:
+        table.upsert(scattered, 0)
+    touched = materialize(spark.createDataFrame([(7,), (300_018,)], "note_id long"))
+    with measured_work(spark) as lookup:
+        assert sorted(table.read(matching=touched).collect()) == [(7,), (300_018,)]
+    assert storing.shuffled == 0 and lookup.read < 20_000
+
+
+def test_the_details_of_a_note_are_not_shuffled_once_per_day(spark, settings, tmp_path):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    hospital = Hospital.with_catalogs()
+    # This name is made up for the test: so long and random that no compression hides its copies.
+    name = random.Random(0).randbytes(40_000).hex()
+    author = hospital.provider("Attending")
+    note = hospital.note(hospital.visit(patient_name=name), author)
+    for age in range(100):
+        hospital.change(note, author, NOON - timedelta(days=age))
+    source = hospital.write(tmp_path)
+    with measured_work(spark) as work:
+        report = streaming.stream_daily_report(spark, source)
+    assert assert_matches_spec(report, source, "stream_daily_report") == 100
+    assert len(name) / 2 < work.shuffled_bytes < 10 * len(name)
+
+
+def test_a_streamed_report_matches_a_note_on_all_its_keys(spark, settings, tmp_path):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    hospital = Hospital.with_catalogs()
+    author = hospital.provider("Attending")
+    note = hospital.note(hospital.visit(), author)
+    hospital.change(note, author)
+    hospital.observation(note, SERVICE_ITEM, "Renal")
+    for other in ({"patient_id": 1}, {"archive_type": 1}, {"archive_type": None}):
+        hospital.change(note, author, NOON + HOUR, **other)
+    for other in ({"patient_id": 1}, {"chart_id": 1}, {"chart_id": None}):
+        hospital.observation(note, ATTESTATION_ITEM, **other)
+    report = streaming.stream_daily_report(spark, hospital.write(tmp_path))
+    found = report.select("signed_at", "attestation_present", "service").collect()
+    assert_same_rows(found, [(NOON, "No", "Renal")])
+
+
 def test_a_stream_leaves_the_session_as_it_was(spark, feed):
     before = spark.conf.getAll
     feed.deliver([change(1, NOON)])
