@@ -24,6 +24,8 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
+            # Beyond this many stages Spark forgets skipped ones, which `measured_work` asks for.
+            "spark.ui.retainedStages": "100000",
         },
     )
     session.sparkContext.setLogLevel("OFF")
