@@ -3,7 +3,7 @@
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartcue.operators.joins import join_splittable
@@ -15,6 +15,8 @@ _DEFAULT_HOT_KEY_ROWS = 50_000
 # The session setting for about how many rows, of all its keys together, one task sorts.
 TASK_ROWS_SETTING = "spark.chartcue.taskRows"
 _DEFAULT_TASK_ROWS = 250_000
+# A hot key has at least this many times the rows of an average bucket of keys.
+_BUCKET_HEADROOM = 4
 
 Plan = Callable[[DataFrame], DataFrame]
 
@@ -25,15 +27,38 @@ def task_count(df: DataFrame) -> int:
     Spark sizes tasks by compressed bytes. That gives one task millions of narrow rows, of which
     every sort and aggregate in its stage then holds a copy. This counts the rows instead.
     """
-    spark = df.sparkSession
+    return _tasks_for(df.sparkSession, df.count())
+
+
+def _tasks_for(spark: SparkSession, row_count: int) -> int:
     share = int(spark.conf.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS)))
-    return max(math.ceil(df.count() / share), spark.sparkContext.defaultParallelism)
+    return max(math.ceil(row_count / share), spark.sparkContext.defaultParallelism)
+
+
+def _find_hot_keys(df: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame | None:
+    """Exactly the keys that have too many rows for one task, or None if there are none.
+
+    Counting every key would fill tasks with millions of counters. A hot key overfills the bucket
+    that it hashes to, so buckets are counted first, and then only the keys of overfilled ones.
+    """
+    limit = int(df.sparkSession.conf.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+
+    def above_limit(rows: DataFrame, *by: str) -> DataFrame | None:
+        found = materialize(rows.groupBy(*by).count().filter(F.col("count") > limit).drop("count"))
+        return None if found.isEmpty() else found
+
+    buckets = _BUCKET_HEADROOM * row_count // max(limit, 1) + 1
+    hashed = df.select(*keys, F.pmod(F.xxhash64(*keys), F.lit(buckets)).alias("_bucket"))
+    overfilled = above_limit(hashed, "_bucket")
+    if overfilled is None:
+        return None
+    return above_limit(join_splittable(hashed, overfilled, ["_bucket"], "left_semi"), *keys)
 
 
 def route_by_key_size(df: DataFrame, keys: Sequence[str], ordinary: Plan, hot: Plan) -> DataFrame:
     """Apply `hot` to the rows of hot keys and `ordinary` to all others.
 
-    This first counts the rows, per key and in all, which reads the key columns only. So `df` should
+    This first counts the rows, up to three times, which reads the key columns only. So `df` should
     be a scan or a stored table. Keys must not be null.
 
     Args:
@@ -41,10 +66,10 @@ def route_by_key_size(df: DataFrame, keys: Sequence[str], ordinary: Plan, hot: P
             key without another shuffle. More rows make more partitions, not larger ones.
         hot: Must never gather a key in one task. It is not even planned if no key is hot.
     """
-    limit = int(df.sparkSession.conf.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
-    hot_keys = materialize(df.groupBy(*keys).count().filter(F.col("count") > limit).drop("count"))
-    tasks = task_count(df)
-    if hot_keys.isEmpty():
+    row_count = df.count()
+    hot_keys = _find_hot_keys(df, keys, row_count)
+    tasks = _tasks_for(df.sparkSession, row_count)
+    if hot_keys is None:
         return ordinary(df.repartition(tasks, *keys))
     small = join_splittable(df, hot_keys, keys, "left_anti").repartition(tasks, *keys)
     return ordinary(small).unionByName(hot(join_splittable(df, hot_keys, keys, "left_semi")))

@@ -54,3 +54,36 @@ def test_sittings_are_found_in_bounded_tasks_beside_a_busy_account(spark, settin
 
 def test_status_steps_are_counted_in_bounded_tasks(spark, log):
     assert largest_task(spark, log, analytics.status_transitions) <= 3 * TASK_ROWS
+
+
+def write_log(spark, folder, rows, **columns):
+    """A log made up for the tests from SQL expressions in `id`; `second` is a change's time."""
+    at = run_clock(NOON) + F.lit(timedelta(seconds=1)) * F.col("second")
+    changes = (
+        spark.range(0, rows, numPartitions=4)
+        .withColumns({name: F.expr(value) for name, value in columns.items()})
+        .withColumns({"history_at": at, "created_at": at})
+        .to(SOURCE_SCHEMAS["note_history"])
+    )
+    source = Hospital().write(folder, folders=["note_history"])
+    changes.write.mode("append").parquet(f"{source}/note_history.parquet")
+    return source
+
+
+def test_no_task_counts_all_of_many_short_notes(spark, settings, tmp_path):
+    settings({hot_keys.TASK_ROWS_SETTING: TASK_ROWS})
+    source = write_log(spark, tmp_path, 20_000, note_id="id div 2", second="id")
+    assert largest_task(spark, source, analytics.status_transitions) <= 3 * TASK_ROWS
+
+
+@pytest.mark.parametrize("largest, expected", [(100, []), (101, [-1] * 101)])
+def test_only_keys_above_the_limit_are_hot(spark, settings, largest, expected):
+    settings({hot_keys.HOT_KEY_SETTING: 100})
+    rows = spark.range(2000).select(F.expr(f"if(id < {largest}, -1, id)").alias("key"))
+    routed = hot_keys.route_by_key_size(
+        rows,
+        ["key"],
+        ordinary=lambda part: part.withColumn("hot", F.lit(False)),
+        hot=lambda part: part.withColumn("hot", F.lit(True)),
+    ).collect()
+    assert len(routed) == 2000 and [row.key for row in routed if row.hot] == expected
