@@ -66,6 +66,7 @@ def user_work_sessions(
         F.count("*").alias("change_count"),
         F.count_distinct("note_id").alias("note_count"),
         F.count_if(is_full_signature()).alias("signature_count"),
+        spread_by="note_id",
     )
 
 

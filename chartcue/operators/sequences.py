@@ -16,6 +16,7 @@ from chartcue.functions.codes import is_true
 from chartcue.functions.times import shift_time, time_slot
 from chartcue.operators.hot_keys import route_by_key_size, task_count, with_range
 from chartcue.operators.joins import join_splittable
+from chartcue.sources.scratch import materialize
 
 
 def _distinct_by_range(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
@@ -24,6 +25,18 @@ def _distinct_by_range(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
     return with_range(rows.distinct(), order_by, tasks).repartitionById(tasks, "_range")
 
 
+def _distinct_by_group(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The distinct rows of a stored table, dealt to tasks of bounded size by `columns`.
+
+    Only a hot group is left to Spark, which combines its copies before it shuffles them.
+    """
+
+    def distinct(part: DataFrame) -> DataFrame:
+        return part.distinct()
+
+    return route_by_key_size(rows, columns, distinct, distinct)
+
+
 def with_next(
     df: DataFrame, keys: Sequence[str], order_by: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
@@ -123,10 +136,19 @@ def _stitch_runs(pieces: DataFrame, keys: Sequence[str], value: str) -> DataFram
 
 
 def aggregate_sessions(
-    df: DataFrame, keys: Sequence[str], time: str, gap: timedelta, *aggregates: Column
+    df: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    gap: timedelta,
+    *aggregates: Column,
+    spread_by: str | None = None,
 ) -> DataFrame:
     """Aggregate a key's distinct rows by session: rows with pauses of at most `gap` between them.
 
+    Args:
+        spread_by: The column by which a hot key's rows are dealt to tasks; the time by default.
+            Its distinct values can be counted in those same tasks.
+
     Returns:
         The keys, `started_at`, `ended_at`, and the aggregates, which may be of any kind.
     """
@@ -139,8 +161,11 @@ def aggregate_sessions(
         return summarize(_label_sessions(rows.distinct(), keys, gap, time, time))
 
     def sliced(rows: DataFrame) -> DataFrame:
-        sessions = _label_sessions(slot_spans(rows, keys, time, gap), keys, gap)
-        slotted = rows.distinct().withColumn("slot", time_slot(time, gap))
+        rows = materialize(rows)
+        # Knowing their size, Spark can send the labels to the rows without shuffling those again.
+        sessions = materialize(_label_sessions(slot_spans(rows, keys, time, gap), keys, gap))
+        distinct = _distinct_by_group(rows, [*keys, spread_by or time])
+        slotted = distinct.withColumn("slot", time_slot(time, gap))
         return summarize(join_splittable(slotted, sessions, [*keys, "slot"]))
 
     return route_by_key_size(df, keys, whole, sliced)

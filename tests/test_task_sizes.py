@@ -87,3 +87,11 @@ def test_only_keys_above_the_limit_are_hot(spark, settings, largest, expected):
         hot=lambda part: part.withColumn("hot", F.lit(True)),
     ).collect()
     assert len(routed) == 2000 and [row.key for row in routed if row.hot] == expected
+
+
+@pytest.mark.parametrize("change", ["id", "least(id, 10000)"], ids=["all differ", "half copies"])
+def test_a_busy_account_is_itself_spread_over_bounded_tasks(spark, settings, tmp_path, change):
+    settings({hot_keys.TASK_ROWS_SETTING: TASK_ROWS, hot_keys.HOT_KEY_SETTING: TASK_ROWS})
+    columns = {"user_id": "1L", "note_id": f"{change} div 100", "second": change}
+    source = write_log(spark, tmp_path, 20_000, **columns)
+    assert largest_task(spark, source, analytics.user_work_sessions) <= 3 * TASK_ROWS
